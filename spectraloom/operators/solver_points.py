@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from spectraloom.functions.numeric import is_finite, is_positive, log_level, physical_power, physical_wavenumber
 from spectraloom.layout import FLAVORS, SOLVERS
 from spectraloom.operators.keyed import skew_safe_join
+from spectraloom.runtime import broadcast_if_small
 
 CURVE_KEY = ["config_id", "solver", "flavor", "z"]
 POINT_KEY = [*CURVE_KEY, "point_idx"]
@@ -26,9 +27,7 @@ def latest(column: str, where: Column | None = None) -> Column:
 def latest_points(points: DataFrame) -> DataFrame:
     """Keep the latest version of every point, whatever its values."""
     # Rows of equal time are copies, so k and pk always come from the same version.
-    return points.groupBy(*POINT_KEY).agg(
-        latest("k").alias("k"), latest("pk").alias("pk"), F.max("computed_at").alias("computed_at")
-    )
+    return points.groupBy(*POINT_KEY).agg(latest("k").alias("k"), latest("pk").alias("pk"))
 
 
 def is_usable() -> Column:
@@ -37,7 +36,13 @@ def is_usable() -> Column:
 
 def usable_points(points: DataFrame) -> DataFrame:
     """Keep the points whose latest version has a finite, positive k and pk."""
-    return latest_points(points).where(is_usable()).drop("computed_at")
+    return latest_points(points).where(is_usable())
+
+
+def dropped_points(points: DataFrame) -> DataFrame:
+    """The points that ``usable_points`` leaves out. Only those with a bad version are shuffled."""
+    suspects = broadcast_if_small(points.where(~is_usable()).select(*POINT_KEY).distinct())
+    return latest_points(skew_safe_join(points, suspects, POINT_KEY, "left_semi")).where(~is_usable())
 
 
 def in_physical_units(points: DataFrame, configs: DataFrame) -> DataFrame:

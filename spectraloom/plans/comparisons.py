@@ -9,17 +9,15 @@ from pyspark.sql import functions as F
 
 from spectraloom.functions.numeric import decade, divide, is_positive, relative_difference, root_mean_square
 from spectraloom.layout import FLAVORS, SOLVER_TOLERANCE
-from spectraloom.operators.counting import counted, tally
+from spectraloom.operators.counting import tally
 from spectraloom.operators.interpolation import align_series, resample_curves
 from spectraloom.operators.solver_points import (
     CURVE_KEY,
     POINT_KEY,
+    dropped_points,
     gather_curves,
     has_long_curves,
-    in_physical_units,
-    is_usable,
     latest,
-    latest_points,
     requested_curves,
     requested_points,
     usable_points,
@@ -144,22 +142,21 @@ def compare_solvers(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     data, out = Folder(spark, data_dir), output_folder(spark, output_dir)
     stored, configs = data.read("solver_points"), data.read("solver_configs")
-    current, counts = counted(latest_points(stored), dropped_points=~is_usable())
-    points = in_physical_units(current.where(is_usable()), configs)
     aligned = align_series(
-        points.withColumn("series", F.concat_ws("_", "solver", "flavor")),
+        physical_points(data).withColumn("series", F.concat_ws("_", "solver", "flavor")),
         keys=["config_id", "z"],
         base="a_nonlinear",
         others=[name for name in SERIES if name != "a_nonlinear"],
         long_curves=has_long_curves(stored),
     )
-    overlay = out.write("solver_overlay", with_nonlinear_difference(aligned))
-    _, n_skipped = concurrently(
+    overlay, n_dropped, n_skipped = concurrently(
         spark,
-        lambda: out.write("solver_differences", overlay.drop(*SERIES).where(F.col("rel_diff").isNotNull())),
+        lambda: out.write("solver_overlay", with_nonlinear_difference(aligned)),
+        lambda: dropped_points(stored).count(),
         configs.where(~is_positive("h")).count,
     )
-    out.report("comparison", skipped_configs=n_skipped, **counts())
+    out.write("solver_differences", overlay.drop(*SERIES).where(F.col("rel_diff").isNotNull()))
+    out.report("comparison", dropped_points=n_dropped, skipped_configs=n_skipped)
     return overlay
 
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from spectraloom.functions import curves
 from spectraloom.layout import PARAMETERS
@@ -34,7 +35,9 @@ def export_packed_text(spark: SparkSession, data_dir: str, output_dir: str | Non
     format_lines(records, len(axis)).write.mode("overwrite").partitionBy("kind", "split").text(out.file("packed"))
     write_axis_file(spark, out.file(AXIS_FILE), axis)
 
-    lines = spark.read.schema("line_text string, kind string, split string").text(out.file("packed"))
+    stored = spark.read.text(out.file("packed")).withColumnRenamed("value", "line_text")
+    # An empty export has no folders from which Spark could learn the partition columns.
+    lines = stored.to(StructType.fromDDL("kind string, split string, line_text string"))
     n_modes = len(read_axis_file(spark, out.file(AXIS_FILE)))
     return parse_lines(lines, n_modes, strict=True).where(is_record()).select(*columns, "spectrum")
 

@@ -2,20 +2,17 @@
 
 The ``sql`` folder beside a job's module has one statement per job whose result is fixed, written without
 regard for scale. The tests hold each job against its statement. Statements may read the tables and the
-common steps under ``plans/sql/common``, which are put in front of them as they are needed.
+common steps under ``plans/sql/common``.
 """
 
 import re
 from importlib.resources import files
-from importlib.resources.abc import Traversable
 
-_PACKAGE = files(__package__)
 
-
-def _read_folder(folder: Traversable) -> dict[str, str]:
+def _read_folder(path: str) -> dict[str, str]:
     return {
         file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
-        for file in folder.iterdir()
+        for file in files(__package__).joinpath(path).iterdir()
         if file.name.endswith(".sql")
     }
 
@@ -26,13 +23,14 @@ def _needed(statement: str, common: dict[str, str]) -> list[str]:
     return list(dict.fromkeys(step for name in direct for step in [*_needed(common[name], common), name]))
 
 
-def by_job() -> dict[str, str]:
-    """A self-contained statement for each job that has one."""
-    common = _read_folder(_PACKAGE / "plans" / "sql" / "common")
-    statements = _read_folder(_PACKAGE / "plans" / "sql") | _read_folder(_PACKAGE / "streaming" / "sql")
+def complete(statement: str) -> str:
+    """Put the common steps that a statement needs in front of it."""
+    common = _read_folder("plans/sql/common")
+    steps = [f"{name} AS MATERIALIZED (\n{common[name]})" for name in _needed(statement, common)]
+    return "WITH " + ",\n".join([*steps, f"result AS (\n{statement})"]) + "\nSELECT * FROM result"
 
-    def complete(statement: str) -> str:
-        steps = [f"{name} AS (\n{common[name]})" for name in _needed(statement, common)]
-        return "WITH " + ",\n".join([*steps, f"result AS (\n{statement})"]) + "\nSELECT * FROM result"
 
+def by_job() -> dict[str, str]:
+    """A self-contained statement for each job that has one."""
+    statements = _read_folder("plans/sql") | _read_folder("streaming/sql")
     return {name: complete(statements[name]) for name in sorted(statements)}

@@ -12,7 +12,7 @@ from spectraloom.operators.records import LINE_KEY, clean_records, in_shards, ti
 from spectraloom.sources.batched_table import BatchedTable, KeyedTable
 from spectraloom.sources.packed_text import is_clean, parse_lines, passes
 from spectraloom.sources.tables import Folder, output_folder
-from spectraloom.streaming.running import run_stream
+from spectraloom.streaming.running import aggregate_sink, append_to_table, run_stream
 
 PROGRESS_WINDOW = "10 minutes"
 BURST_GAP_MINUTES = 30
@@ -27,13 +27,6 @@ def _timed(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("written_at").isNotNull())
 
 
-def _append_to_table(rows: DataFrame, out: Folder, name: str, partition_by: list[str], interval: str | None) -> DataFrame:
-    """Run a stream into Spark's exactly-once file sink and return that table."""
-    path = out.table_path(name)
-    run_stream(rows.writeStream.format("parquet").partitionBy(*partition_by).option("path", path), out, name, interval)
-    return out.spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
-
-
 def stream_ingest_spectra(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
@@ -51,7 +44,7 @@ def stream_ingest_spectra(
         F.when(~is_clean(), F.col("verdict")).alias("reason"),
         "rejected_text",
     )
-    table = _append_to_table(routed, out, "ingested_lines", ["route", "kind"], interval)
+    table = append_to_table(routed, out, "ingested_lines", ["route", "kind"], interval)
     return table.where(F.col("route") == "accepted").drop("route", "reason", "rejected_text")
 
 
@@ -70,7 +63,7 @@ def stream_emulator_monitor(
     measures = ["rms_resid", "max_abs_resid", "n_outside"]
     records = clean_records(data.stream("shard_lines").drop("written_at"))
     scores = score(records, load_by_kind(data, variant), measures, chosen_by="kind")
-    return _append_to_table(scores.select(*LINE_KEY, "kind", *measures), out, "emulator_scores", ["kind"], interval)
+    return append_to_table(scores.select(*LINE_KEY, "kind", *measures), out, "emulator_scores", ["kind"], interval)
 
 
 def stream_sweep_progress(
@@ -94,7 +87,8 @@ def stream_sweep_progress(
         .select(F.col("window.start").alias("window_start"), "kind", "n_lines", "n_clean", "n_rejected")
     )
     table = KeyedTable(spark, out.file("sweep_progress"), progress.schema, ["window_start", "kind"])
-    run_stream(progress.writeStream.outputMode("update").foreachBatch(table.upsert), out, "sweep_progress", interval)
+    writer = progress.writeStream.outputMode("update").foreachBatch(aggregate_sink(table, table.upsert))
+    run_stream(writer, out, "sweep_progress", interval)
     return table.read()
 
 
@@ -120,7 +114,7 @@ def stream_mode_statistics(
         )
     )
     table = BatchedTable(spark, out.file("mode_statistics"), statistics.schema)
-    writer = statistics.writeStream.outputMode("complete").foreachBatch(table.replace)
+    writer = statistics.writeStream.outputMode("complete").foreachBatch(aggregate_sink(table, table.replace))
     run_stream(writer, out, "mode_statistics", interval)
     return table.read()
 
@@ -161,11 +155,8 @@ def stream_shard_activity(
         )
     )
     table = BatchedTable(spark, out.file("shard_bursts"), slots.drop("window").schema)
-
-    def publish(all_slots: DataFrame, batch: int) -> None:
-        table.replace(_merge_bursts(all_slots), batch)
-
-    run_stream(slots.writeStream.outputMode("complete").foreachBatch(publish), out, "shard_bursts", interval)
+    sink = aggregate_sink(table, lambda all_slots, batch: table.replace(_merge_bursts(all_slots), batch))
+    run_stream(slots.writeStream.outputMode("complete").foreachBatch(sink), out, "shard_bursts", interval)
     return table.read()
 
 

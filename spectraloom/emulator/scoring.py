@@ -32,14 +32,23 @@ class _Comparison:
         return curve_matrix(self.block, name, self.log_pred.shape[1])
 
     @cached_property
-    def log_error(self) -> np.ndarray:
+    def log_truth(self) -> np.ndarray:
         if "log_values" in self.block.column_names:
-            return self.log_pred - self._curves("log_values")
-        return self.log_pred - np.log10(self._curves("spectrum"))
+            return self._curves("log_values")
+        return np.log10(self._curves("spectrum"))
+
+    @cached_property
+    def known(self) -> np.ndarray:
+        """The modes at which the truth is not null."""
+        return ~np.isnan(self.log_truth)
+
+    @cached_property
+    def log_error(self) -> np.ndarray:
+        return self.log_pred - self.log_truth
 
     @cached_property
     def resid(self) -> np.ndarray:
-        """(prediction - truth) / truth; NaN at modes where the truth is null."""
+        """(prediction - truth) / truth."""
         return np.expm1(np.log(10) * self.log_error)
 
 
@@ -48,9 +57,9 @@ MEASURES = {
     "log_pred": ("array<double>", lambda c: c.log_pred),
     "resid": ("array<double>", lambda c: c.resid),
     "rmse": ("double", lambda c: np.sqrt(np.mean(c.log_error**2, axis=1))),
-    "rms_resid": ("double", lambda c: np.sqrt(np.nanmean(c.resid**2, axis=1))),
-    "mean_resid": ("double", lambda c: np.nanmean(c.resid, axis=1)),
-    "max_abs_resid": ("double", lambda c: np.nanmax(np.abs(c.resid), axis=1)),
+    "rms_resid": ("double", lambda c: np.sqrt(np.mean(c.resid**2, axis=1, where=c.known))),
+    "mean_resid": ("double", lambda c: np.mean(c.resid, axis=1, where=c.known)),
+    "max_abs_resid": ("double", lambda c: np.max(np.abs(c.resid), axis=1, where=c.known, initial=0)),
     "worst_mode_idx": ("int", lambda c: np.argmax(np.abs(c.resid), axis=1)),
     "n_outside": ("int", lambda c: np.sum(np.abs(c.resid) > RESIDUAL_WINDOW, axis=1)),
 }

@@ -1,5 +1,6 @@
 """Saved emulators: one row of ``emulators`` per model and one row of ``emulator_units`` per unit."""
 
+import logging
 from collections.abc import Mapping, Sequence
 
 import numpy as np
@@ -13,6 +14,8 @@ from spectraloom.layout import KINDS
 from spectraloom.runtime import collect_bounded, concurrently
 from spectraloom.sources.tables import SCHEMAS, Folder
 
+log = logging.getLogger(__name__)
+
 # Restored models are broadcast, so their size is checked first: at most 800 MB of weights together.
 MAX_MODELS = 1_000
 MAX_WEIGHTS = 100_000_000
@@ -30,8 +33,10 @@ def _assemble(header: dict, units: pa.Table) -> Emulator:
         widths.append(layer.num_rows)
     if not parts or widths[-1] != len(scalers.output_mean):
         raise ValueError(f"model {header['model_name']} needs one unit per mode in its last layer")
-    names = tuple(header["input_names"])
-    return Emulator(header["kind"], names, scalers, tuple(widths[1:-1]), np.concatenate(parts))
+    theta = np.concatenate(parts)
+    if n_missing := np.isnan(theta).sum():
+        log.warning("model %s lacks %d of its numbers and will predict NaN", header["model_name"], n_missing)
+    return Emulator(header["kind"], tuple(header["input_names"]), scalers, tuple(widths[1:-1]), theta)
 
 
 def load_emulators(folder: Folder, names: Sequence[str] | None = None) -> dict[str, Emulator]:

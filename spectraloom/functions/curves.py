@@ -40,10 +40,6 @@ def product(first: ColumnOrName, second: ColumnOrName) -> Column:
     return F.zip_with(first, second, lambda left, right: left * right)
 
 
-def ratio(dividend: ColumnOrName, divisor: ColumnOrName) -> Column:
-    return F.zip_with(dividend, divisor, numeric.divide)
-
-
 def packed(curve: ColumnOrName, parameters: Sequence[str] = PARAMETERS) -> Column:
     """One array of the named parameters followed by the curve."""
     return F.concat(F.array(*parameters), curve)

@@ -1,6 +1,7 @@
 """Moving between Arrow columns and NumPy matrices inside tasks, without per-row Python."""
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, nullcontext
 
 import numpy as np
 import pyarrow as pa
@@ -46,11 +47,12 @@ def map_blocks(
     compute: Callable[[pa.RecordBatch], NewColumns],
     added: str,
     dropped: Sequence[str] = (),
+    task_context: AbstractContextManager = nullcontext(),
 ) -> DataFrame:
     """Add the columns of the DDL string ``added``, which ``compute`` derives block by block.
 
     Every column of ``rows`` travels to the Python worker, so select what is needed first. Those
-    named in ``dropped`` do not travel back.
+    named in ``dropped`` do not travel back. Each task enters ``task_context`` once for all its blocks.
     """
     ship_library(rows.sparkSession)
     kept = [field for field in rows.schema if field.name not in dropped]
@@ -63,9 +65,9 @@ def map_blocks(
         return values.cast(data_type) if isinstance(values, pa.Array) else pa.array(values, data_type)
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, BLOCK_ROWS):
-                block = batch.slice(start, BLOCK_ROWS)
+        blocks = (batch.slice(start, BLOCK_ROWS) for batch in batches for start in range(0, len(batch), BLOCK_ROWS))
+        with task_context:
+            for block in blocks:
                 computed = compute(block)
                 columns = {field.name: block[field.name] for field in kept}
                 columns |= {name: as_arrow(computed[name], kind) for name, kind in new_types.items()}

@@ -1,0 +1,60 @@
+"""Writing blocks of doubles in scientific notation with 18 decimals.
+
+Formatting one number at a time would be most of a text export's cost, and the JVM pads with zeros after the
+seventeenth digit. So the digits of ordinary positive numbers are computed for a whole block at once.
+"""
+
+from fractions import Fraction
+
+import numpy as np
+import pyarrow as pa
+
+NUMBER_FORMAT = "%.18e"
+
+_EXPONENTS = range(-99, 100)
+_SUFFIXES = np.array([list(f"e{exponent:+03d} ".encode()) for exponent in _EXPONENTS], np.uint8)
+
+# The factors that bring 19 digits before the point, each as a double and the remainder that it misses.
+_FACTORS = [Fraction(10) ** (18 - exponent) for exponent in _EXPONENTS]
+_FACTOR = np.array([float(factor) for factor in _FACTORS])
+_FACTOR_REST = np.array([float(factor - Fraction(float(factor))) for factor in _FACTORS])
+
+_ROWS_AT_ONCE = 32
+
+
+def _halves(value: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    stretched = value * (2.0**27 + 1)
+    high = stretched - (stretched - value)
+    return high, value - high
+
+
+def _leading_digits(values: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    """The nearest integer to each scaled value, from a product and its exact error (Dekker, 1971)."""
+    factors = _FACTOR[slots]
+    product = values * factors
+    (a, b), (c, d) = _halves(values), _halves(factors)
+    error = a * c - product + a * d + b * c + b * d + values * _FACTOR_REST[slots]
+    return product.astype(np.uint64) + np.rint(error).astype(np.int64).view(np.uint64)
+
+
+def _lines(matrix: np.ndarray) -> list[str]:
+    values = matrix.ravel()
+    ordinary = (values > 1e-99) & (values < 1e99)
+    values = np.where(ordinary, values, 1.0)
+    slots = np.floor(np.log10(values)).astype(np.intp) - _EXPONENTS.start
+    leading = _leading_digits(values, slots)
+    ordinary &= (leading >= 10**18) & (leading < 10**19)
+
+    spelled = pa.array(np.where(ordinary, leading, 10**18)).cast(pa.string())
+    digits = np.frombuffer(spelled.buffers()[2], np.uint8, 19 * values.size).reshape(-1, 19)
+    point = np.full((values.size, 1), ord("."), np.uint8)
+    text = np.hstack([digits[:, :1], point, digits[:, 1:], _SUFFIXES.take(slots, axis=0)]).reshape(len(matrix), -1)
+    return [
+        line[:-1].tobytes().decode() if whole else " ".join(NUMBER_FORMAT % value for value in row.tolist())
+        for line, row, whole in zip(text, matrix, ordinary.reshape(matrix.shape).all(axis=1))
+    ]
+
+
+def scientific_lines(matrix: np.ndarray) -> list[str]:
+    """Each row as its numbers in ``NUMBER_FORMAT``, separated by single spaces."""
+    return [line for start in range(0, len(matrix), _ROWS_AT_ONCE) for line in _lines(matrix[start:][:_ROWS_AT_ONCE])]

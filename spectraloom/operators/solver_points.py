@@ -16,7 +16,7 @@ POINT_KEY = [*CURVE_KEY, "point_idx"]
 # A curve with more points than this is never handled by one task.
 LONG_CURVE = 50_000
 
-_GRID_CHUNK = 4096
+_STRETCH = 64
 
 
 def latest(column: str, where: Column | None = None) -> Column:
@@ -103,25 +103,25 @@ def requested_curves(configs: DataFrame) -> DataFrame:
     )
 
 
-def requested_points(configs: DataFrame) -> DataFrame:
-    """Every point that the configs ask for, with its wavenumber as ``kh`` and as ``k``.
+def missing_points(configs: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Every point that the configs ask for and that was not delivered, with its wavenumber ``kh`` and ``k``.
 
-    Grids are dealt out in chunks before they are expanded, so one large config does not load one task.
+    Grids are matched in stretches of 64 points, each delivered stretch being one bit mask, and are expanded
+    only afterwards. The join is thus small, and one large grid still spreads over many tasks.
     """
-    last = F.col("n_points") - 1
-    chunks = (
-        requested_curves(configs.where(has_grid()))
-        .select(
-            *CURVE_KEY,
-            *["h", "kh_min", "kh_max", "n_points"],
-            F.explode(F.sequence(F.lit(0), last, F.lit(_GRID_CHUNK))).alias("start"),
-        )
-        .repartition(int(configs.sparkSession.conf.get("spark.sql.shuffle.partitions")), *CURVE_KEY, "start")
+    index, start, last = F.col("point_idx"), F.col("start"), F.col("n_points") - 1
+    masks = delivered.groupBy(*CURVE_KEY, (index - index % _STRETCH).alias("start")).agg(
+        F.bit_or(F.expr(f"shiftleft(1L, point_idx % {_STRETCH})")).alias("mask")
+    )
+    stretches = requested_curves(configs.where(has_grid())).withColumn(
+        "start", F.explode(F.sequence(F.lit(0), last, F.lit(_STRETCH)))
     )
-    stop = F.col("start") + F.least(last - F.col("start"), F.lit(_GRID_CHUNK - 1))
-    kh = log_level(F.col("point_idx"), F.col("kh_min"), F.col("kh_max"), F.col("n_points"))
+    kh = log_level(index, F.col("kh_min"), F.col("kh_max"), F.col("n_points"))
+    n_tasks = int(configs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        chunks.withColumn("point_idx", F.explode(F.sequence("start", stop)))
-        .withColumn("kh", kh)
-        .select(*POINT_KEY, "kh", physical_wavenumber("kh", "h").alias("k"))
+        stretches.repartition(n_tasks, *CURVE_KEY, "start")
+        .join(masks, [*CURVE_KEY, "start"], "left")
+        .withColumn("point_idx", F.explode(F.sequence(start, F.least(last, start + (_STRETCH - 1)))))
+        .where(F.isnull("mask") | (F.getbit("mask", index - start) == 0))
+        .select(*POINT_KEY, kh.alias("kh"), physical_wavenumber(kh, "h").alias("k"))
     )

@@ -13,13 +13,12 @@ from spectraloom.operators.counting import tally
 from spectraloom.operators.interpolation import align_series, resample_curves
 from spectraloom.operators.solver_points import (
     CURVE_KEY,
-    POINT_KEY,
     dropped_points,
     gather_curves,
     has_long_curves,
     latest,
+    missing_points,
     requested_curves,
-    requested_points,
     usable_points,
 )
 from spectraloom.plans.inputs import physical_points
@@ -76,8 +75,7 @@ def solver_variant_sweep(
 def missing_evaluation_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the points that the configs ask for and that have no usable result yet."""
     data = Folder(spark, data_dir)
-    delivered = usable_points(data.read("solver_points"))
-    return requested_points(data.read("solver_configs")).join(delivered, POINT_KEY, "left_anti")
+    return missing_points(data.read("solver_configs"), usable_points(data.read("solver_points")))
 
 
 def solver_curve_completeness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -91,7 +91,9 @@ def spread(rows: DataFrame, key: str, rows_per_task: int) -> DataFrame:
     """Partition small rows that are costly to process by their number instead of their bytes."""
     n_rows = rows.count()
     slots = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(max(1, min(slots, n_rows), math.ceil(n_rows / rows_per_task)), key)
+    # A whole number of tasks per slot leaves no slot idle at the end.
+    n_tasks = slots * math.ceil(n_rows / (slots * rows_per_task))
+    return rows.repartition(max(1, min(n_rows, n_tasks)), key)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

@@ -14,11 +14,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spectraloom.functions.matrices import NewColumns, column_matrix, curve_array, curve_matrix, map_blocks
+from spectraloom.functions.scientific import NUMBER_FORMAT, scientific_lines
 from spectraloom.layout import N_MODES, PARAMETERS
 from spectraloom.sources import files
 
-# How numbers are written, and every spelling of a number that is read, in either case.
-NUMBER_FORMAT = "%.18e"
+# Every spelling of a number that is read, in either case.
 NUMBER = r"[+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:e[+-]?[0-9]+)?|nan|inf|infinity)"
 
 AXIS_FILE = "k_modes.txt"
@@ -121,15 +121,11 @@ def parse_lines(
 def format_lines(
     records: DataFrame, n_modes: int = N_MODES, parameters: Sequence[str] = PARAMETERS
 ) -> DataFrame:
-    """Replace the parameters and ``spectrum`` by one ``line_text`` that reads back exactly.
-
-    Python formats the numbers, as the JVM pads them with zeros after the seventeenth digit.
-    """
-    template = " ".join([NUMBER_FORMAT] * (len(parameters) + n_modes))
+    """Replace the parameters and ``spectrum`` by one ``line_text`` that reads back exactly."""
 
     def render(block: pa.RecordBatch) -> NewColumns:
         numbers = np.hstack([column_matrix(block, parameters), curve_matrix(block, "spectrum", n_modes)])
-        return {"line_text": [template % tuple(row) for row in numbers.tolist()]}
+        return {"line_text": scientific_lines(numbers)}
 
     return map_blocks(records, render, "line_text string", dropped=[*parameters, "spectrum"])
 

@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from spectraloom.emulator.network import Emulator
 from spectraloom.functions.matrices import NewColumns, column_matrix, curve_array, curve_matrix, map_blocks
-from spectraloom.layout import RESIDUAL_WINDOW
-from spectraloom.sources.tables import ParameterRange
+from spectraloom.layout import RESIDUAL_WINDOW, ParameterRange
 
 # Predictions that make a task of a reasonable length and output size.
 ROWS_PER_TASK = 50_000
@@ -80,24 +79,26 @@ def _log_predictions(block: pa.RecordBatch, emulators: Mapping[str, Emulator], c
 def score(
     rows: DataFrame,
     emulators: Emulator | Mapping[str, Emulator],
-    measures: Sequence[str],
+    measures: Sequence[str] | Mapping[str, str],
     chosen_by: str | None = None,
     keep_truth: bool = False,
 ) -> DataFrame:
     """Predict every row from its parameters, matched by name, and add the named ``MEASURES``.
 
-    Of several emulators, a row uses the one that its column ``chosen_by`` names. Without that column
-    their predictions are multiplied, as a linear and a boost emulator give a non-linear spectrum.
+    A mapping gives the new columns other names. Of several emulators, a row uses the one that its column
+    ``chosen_by`` names. Without that column their predictions are multiplied, as a linear and a boost emulator
+    give a non-linear spectrum.
     """
     models = {emulators.kind: emulators} if isinstance(emulators, Emulator) else dict(emulators)
     shared = rows.sparkSession.sparkContext.broadcast(models)
+    columns = dict(measures) if isinstance(measures, Mapping) else {name: name for name in measures}
 
     def measure(block: pa.RecordBatch) -> NewColumns:
         with np.errstate(all="ignore"):
             comparison = _Comparison(block, _log_predictions(block, shared.value, chosen_by))
-            return {name: MEASURES[name][1](comparison) for name in measures}
+            return {column: MEASURES[name][1](comparison) for column, name in columns.items()}
 
-    added = ", ".join(f"{name} {MEASURES[name][0]}" for name in measures)
+    added = ", ".join(f"`{column}` {MEASURES[name][0]}" for column, name in columns.items())
     return map_blocks(rows, measure, added, dropped=[] if keep_truth else ["log_values", "spectrum"])
 
 

@@ -45,8 +45,7 @@ class EmulatorModel(Model, HasPredictionCol, DefaultParamsReadable, DefaultParam
         self._set(predictionCol=predictionCol)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        predicted = score(dataset, self.emulator, ["log_pred"], keep_truth=True)
-        return predicted.toDF(*dataset.columns, self.getPredictionCol())
+        return score(dataset, self.emulator, {self.getPredictionCol(): "log_pred"}, keep_truth=True)
 
     def write(self) -> _ModelWriter:
         return _ModelWriter(self)

@@ -78,6 +78,11 @@ def population_std(value: ColumnOrName) -> Column:
     return F.when(F.min(value) == F.max(value), 0.0).otherwise(F.stddev_pop(value))
 
 
+def correlation(first: ColumnOrName, second: ColumnOrName) -> Column:
+    """Aggregate: Pearson's correlation, null if either side is constant."""
+    return F.try_divide(F.covar_pop(first, second), population_std(first) * population_std(second))
+
+
 def linear_level(index: Column, lo: Column, hi: Column, n_levels: int) -> Column:
     """One of ``n_levels`` evenly spaced levels. The first is exactly lo and the last exactly hi."""
     if n_levels < 2:

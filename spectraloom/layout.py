@@ -1,9 +1,31 @@
 """The vocabulary and default sizes that all jobs share."""
 
 from fractions import Fraction
+from typing import NamedTuple
 
-# The cosmological parameters, in the order in which tables and packed text store them.
-PARAMETERS = ("omega_b", "omega_cdm", "h", "n_s", "ln10_10_a_s", "c_min", "eta_0", "z")
+
+class ParameterRange(NamedTuple):
+    """A parameter's column name, its closed range and its array name in archive files."""
+
+    param: str
+    lo: float
+    hi: float
+    file_label: str | None = None
+
+
+# The cosmological parameters in the order in which tables and packed text store them, with the ranges that
+# apply where a data folder has no ``param_space``.
+DEFAULT_RANGES = (
+    ParameterRange("omega_b", 0.01865, 0.02625, "omega_b"),
+    ParameterRange("omega_cdm", 0.05, 0.255, "omega_cdm"),
+    ParameterRange("h", 0.64, 0.82, "h"),
+    ParameterRange("n_s", 0.84, 1.1, "n_s"),
+    ParameterRange("ln10_10_a_s", 1.61, 3.91, "ln10^{10}A_s"),
+    ParameterRange("c_min", 2.0, 4.0, "c_min"),
+    ParameterRange("eta_0", 0.5, 1.0, "eta_0"),
+    ParameterRange("z", 0.0, 5.0, "z"),
+)
+PARAMETERS = tuple(span.param for span in DEFAULT_RANGES)
 
 # The same parameters, in the order in which newly trained networks take them.
 MODEL_INPUTS = ("z", "h", "eta_0", "c_min", "omega_b", "n_s", "ln10_10_a_s", "omega_cdm")

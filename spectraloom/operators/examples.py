@@ -2,10 +2,13 @@
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spectraloom.functions import curves
+from spectraloom.functions.matrices import NewColumns, curve_matrix, map_blocks
 from spectraloom.functions.numeric import population_std
 from spectraloom.layout import MODEL_INPUTS, N_MODES, PARAMETERS
 
@@ -91,9 +94,25 @@ def standardize(examples: DataFrame, statistics: DataFrame, inputs: Sequence[str
     )
 
 
-def with_wavenumber(rows: DataFrame, modes: DataFrame) -> DataFrame:
-    """Insert each mode's ``k`` after the ``mode_idx`` column."""
-    columns = rows.columns
-    after = columns.index("mode_idx") + 1
-    axis = modes.select(F.col("mode_idx").cast("int").alias("mode_idx"), "k")
-    return rows.join(axis, "mode_idx").select(*columns[:after], "k", *columns[after:])
+def with_zigzags(spectra: DataFrame, axis: np.ndarray, threshold: float) -> DataFrame:
+    """Replace complete ``log_values`` by ``n_zigzags``, the ``first_mode_idx`` of one and their ``max_kink``.
+
+    A mode's kink is its distance from the line through its neighbours, in log k and log value. A zigzag is a
+    kink between two opposite ones, all beyond the threshold. Real features bend one way for several modes.
+    """
+    log_k = np.log(axis)
+    share = (log_k[1:-1] - log_k[:-2]) / (log_k[2:] - log_k[:-2])
+
+    def measure(block: pa.RecordBatch) -> NewColumns:
+        values = curve_matrix(block, "log_values", len(axis))
+        kinks = values[:, 1:-1] - (1 - share) * values[:, :-2] - share * values[:, 2:]
+        sides = np.sign(kinks) * (np.abs(kinks) > threshold)
+        turns = sides[:, :-1] * sides[:, 1:] < 0
+        zigzags = turns[:, :-1] & turns[:, 1:]
+        return {
+            "n_zigzags": zigzags.sum(axis=1),
+            "first_mode_idx": zigzags.argmax(axis=1) + 2,
+            "max_kink": np.abs(kinks[:, 1:-1]).max(axis=1, where=zigzags, initial=0),
+        }
+
+    return map_blocks(spectra, measure, "n_zigzags int, first_mode_idx int, max_kink double", ["log_values"])

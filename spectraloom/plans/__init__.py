@@ -14,18 +14,20 @@ from spectraloom.plans.comparisons import (
     resample_solver_curves,
     solver_agreement_limit,
     solver_boost,
+    solver_boost_differences,
     solver_curve_completeness,
     solver_difference_summary,
     solver_variant_sweep,
 )
 from spectraloom.plans.dataset_reports import (
     dataset_shape,
+    noisy_spectra,
     parameter_sensitivity,
     spectra_long_form,
     split_leakage,
     unusable_archive_rows,
 )
-from spectraloom.plans.designs import design_strata_audit, latin_hypercube_design
+from spectraloom.plans.designs import design_correlations, design_strata_audit, latin_hypercube_design
 from spectraloom.plans.estimates import (
     approx_distinct_samples,
     approx_solver_difference_quantiles,
@@ -43,7 +45,13 @@ from spectraloom.plans.evaluation import (
     residual_summary,
     worst_test_examples,
 )
-from spectraloom.plans.exchange import design_archive_roundtrip, export_packed_text, spectra_archive_roundtrip
+from spectraloom.plans.exchange import (
+    design_archive_roundtrip,
+    export_packed_text,
+    import_design_archives,
+    import_example_archives,
+    spectra_archive_roundtrip,
+)
 from spectraloom.plans.preparation import (
     clean_and_split,
     extend_prepared_dataset,
@@ -91,6 +99,7 @@ __all__ = [
     "compare_solvers",
     "dataset_shape",
     "design_archive_roundtrip",
+    "design_correlations",
     "design_strata_audit",
     "design_to_emulator",
     "emulator_architecture_search",
@@ -106,6 +115,8 @@ __all__ = [
     "failure_rate_by_parameter",
     "fine_tune_emulator",
     "full_batch_refinement",
+    "import_design_archives",
+    "import_example_archives",
     "import_shard_records",
     "joint_split",
     "latin_hypercube_design",
@@ -113,6 +124,7 @@ __all__ = [
     "mean_baseline_residuals",
     "merge_shards",
     "missing_evaluation_points",
+    "noisy_spectra",
     "nonlinear_emulator_accuracy",
     "nonlinear_spectra",
     "parameter_sensitivity",
@@ -128,6 +140,7 @@ __all__ = [
     "resume_staged_training",
     "solver_agreement_limit",
     "solver_boost",
+    "solver_boost_differences",
     "solver_curve_completeness",
     "solver_difference_summary",
     "solver_variant_sweep",

@@ -68,7 +68,9 @@ def least_squares_baseline(spark: SparkSession, data_dir: str, output_dir: str |
         len(KINDS) * (len(PARAMETERS) + N_MODES),
         "the training statistics",
     )
-    fits = [(kind, *fit) for kind in KINDS for fit in _solve_normal_equations(statistics.filter(pc.field("kind") == kind))]
+    fits = [
+        (kind, *fit) for kind in KINDS for fit in _solve_normal_equations(statistics.filter(pc.field("kind") == kind))
+    ]
     schema = "kind string, mode_idx int, intercept double, coefficients array<double>"
     fitted = out.write("least_squares_coefficients", local_rows(spark, fits, schema))
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spectraloom.functions.numeric import decade, divide, is_positive, relative_difference, root_mean_square
-from spectraloom.layout import FLAVORS, SOLVER_TOLERANCE
+from spectraloom.layout import FLAVORS, SOLVER_TOLERANCE, SOLVERS
 from spectraloom.operators.counting import tally
 from spectraloom.operators.interpolation import align_series, resample_curves
 from spectraloom.operators.solver_points import (
@@ -132,6 +132,17 @@ def resample_solver_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     return resample_curves(physical_points(data), data.axis(), has_long_curves(data.read("solver_points")))
 
 
+def _overlay(data: Folder) -> DataFrame:
+    aligned = align_series(
+        physical_points(data).withColumn("series", F.concat_ws("_", "solver", "flavor")),
+        keys=["config_id", "z"],
+        base="a_nonlinear",
+        others=[name for name in SERIES if name != "a_nonlinear"],
+        long_curves=has_long_curves(data.read("solver_points")),
+    )
+    return with_nonlinear_difference(aligned)
+
+
 def compare_solvers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Overlay both solvers' stored curves at solver a's non-linear points, with their relative difference.
 
@@ -140,16 +151,9 @@ def compare_solvers(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     data, out = Folder(spark, data_dir), output_folder(spark, output_dir)
     stored, configs = data.read("solver_points"), data.read("solver_configs")
-    aligned = align_series(
-        physical_points(data).withColumn("series", F.concat_ws("_", "solver", "flavor")),
-        keys=["config_id", "z"],
-        base="a_nonlinear",
-        others=[name for name in SERIES if name != "a_nonlinear"],
-        long_curves=has_long_curves(stored),
-    )
     overlay, n_dropped, n_skipped = concurrently(
         spark,
-        lambda: out.write("solver_overlay", with_nonlinear_difference(aligned)),
+        lambda: out.write("solver_overlay", _overlay(data)),
         lambda: dropped_points(stored).count(),
         configs.where(~is_positive("h")).count,
     )
@@ -158,6 +162,25 @@ def compare_solvers(spark: SparkSession, data_dir: str, output_dir: str | None =
     return overlay
 
 
+def solver_boost_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell, per decade of k, whether the solvers' non-linear difference stems from the linear part or the boost.
+
+    A difference in the boost points to the non-linear model rather than to the cosmological settings.
+    """
+    boost_a, boost_b = (divide(f"{solver}_nonlinear", f"{solver}_linear") for solver in SOLVERS)
+    return (
+        _overlay(Folder(spark, data_dir))
+        .dropna(subset=SERIES)
+        .groupBy(decade("k").alias("k_decade"))
+        .agg(
+            F.count("*").alias("n_points"),
+            root_mean_square("rel_diff").alias("rms_nonlinear_diff"),
+            root_mean_square(relative_difference("b_linear", "a_linear")).alias("rms_linear_diff"),
+            root_mean_square(relative_difference(boost_b, boost_a)).alias("rms_boost_diff"),
+        )
+    )
+
+
 def point_differences(data: Folder) -> DataFrame:
     """``diff``, the relative difference of solver b, at each point of solver a that b's curve spans."""
     aligned = align_series(

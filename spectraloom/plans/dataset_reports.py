@@ -1,11 +1,14 @@
 """Reports on the prepared train and test sets, to read before any training is paid for."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spectraloom.functions import curves, numeric
-from spectraloom.layout import KINDS, N_MODES, PARAMETERS
-from spectraloom.operators.examples import ROW_KEY, diagnose_rows, slot_statistics, with_wavenumber
+from spectraloom.layout import KINDS, N_MODES, PARAMETERS, RESIDUAL_WINDOW
+from spectraloom.operators.axis import wavenumber, with_wavenumber
+from spectraloom.operators.examples import ROW_KEY, diagnose_rows, slot_statistics, with_zigzags
 from spectraloom.operators.keyed import skew_safe_join
 from spectraloom.plans.inputs import prepared_examples, prepared_tables
 from spectraloom.sources.tables import Folder
@@ -34,6 +37,22 @@ def unusable_archive_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnose_rows(*prepared_tables(Folder(spark, data_dir))).where(F.col("reason").isNotNull())
 
 
+def noisy_spectra(spark: SparkSession, data_dir: str, window: float = RESIDUAL_WINDOW) -> DataFrame:
+    """Find the stored spectra that jitter from mode to mode by more than the emulator's error window.
+
+    Such numerical noise is finite, so cleaning lets it through, yet no emulator can follow it and it sets a floor
+    under the test error. ``first_k`` tells where the jitter begins and ``max_kink`` how large it gets, in log10.
+    """
+    data = Folder(spark, data_dir)
+    axis = data.axis()
+    complete = data.read("prepared_spectra").where(curves.is_complete("log_values", len(axis)))
+    return (
+        with_zigzags(complete, axis, math.log10(1 + window))
+        .where(F.col("n_zigzags") > 0)
+        .withColumn("first_k", wavenumber(axis, "first_mode_idx"))
+    )
+
+
 def split_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the test rows whose parameters also occur in training data, which flatters a test score.
 
@@ -69,7 +88,7 @@ def spectra_long_form(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(*ROW_KEY, curves.by_mode("log_values", "log_value"))
         .withColumn("spectrum_value", numeric.pow10("log_value"))
     )
-    return with_wavenumber(values, data.read("k_modes"))
+    return with_wavenumber(values, data.axis())
 
 
 def parameter_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:

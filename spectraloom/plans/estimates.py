@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spectraloom.functions.curves import by_mode
 from spectraloom.functions.numeric import decade
 from spectraloom.layout import PARAMETERS
-from spectraloom.operators.examples import with_wavenumber
+from spectraloom.operators.axis import with_wavenumber
 from spectraloom.operators.records import clean_records
 from spectraloom.plans.comparisons import point_differences
 from spectraloom.plans.inputs import sweep_lines
@@ -35,7 +35,7 @@ def approx_spectrum_bands(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("kind", "mode_idx")
         .agg(F.count("*").alias("n_records"), *_quantiles(F.col("value"), {"q025": 0.025, "q500": 0.5, "q975": 0.975}))
     )
-    return with_wavenumber(bands, data.read("k_modes"))
+    return with_wavenumber(bands, data.axis())
 
 
 def approx_solver_difference_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from spectraloom.functions import curves
 from spectraloom.functions.numeric import pow10, relative_difference, root_mean_square
 from spectraloom.layout import PARAMETER_BINS, PARAMETERS, RESIDUAL_WINDOW, SEED
 from spectraloom.operators.design import by_parameter, inside_space
-from spectraloom.operators.examples import with_wavenumber
+from spectraloom.operators.axis import with_wavenumber
 from spectraloom.operators.interpolation import resample_curves
 from spectraloom.operators.keyed import skew_safe_join
 from spectraloom.operators.percentiles import exact_percentiles
@@ -54,7 +54,7 @@ def _describe(emulator: Emulator, axis: np.ndarray) -> dict:
         "inputs": emulator.input_names,
         "hidden_units": emulator.hidden_units,
         "n_modes": emulator.n_modes,
-        "k_range": axis[[0, -1]].tolist(),
+        "modes": axis.tolist(),
     }
 
 
@@ -89,8 +89,8 @@ def emulator_reconstruction_report(
     description of the model.
     """
     data, out = Folder(spark, data_dir), output_folder(spark, output_dir)
-    emulator = load_emulator(data, model_name)
-    out.report("reconstructed_model", model_name=model_name, **_describe(emulator, data.axis()))
+    emulator, axis = load_emulator(data, model_name), data.axis()
+    out.report("reconstructed_model", model_name=model_name, **_describe(emulator, axis))
 
     examples = prepared_examples(data, emulator.kind, "test")
     # Only ids take part in the draw, and its ``n_examples`` winners are broadcast to fetch their spectra.
@@ -109,7 +109,7 @@ def emulator_reconstruction_report(
         pred.alias("pred"),
         relative_difference(pred, truth).alias("resid"),
     )
-    return out.write("reconstruction_report", with_wavenumber(report, data.read("k_modes")))
+    return out.write("reconstruction_report", with_wavenumber(report, axis))
 
 
 def residual_summary(
@@ -125,7 +125,7 @@ def residual_summary(
     """
     data, out = Folder(spark, data_dir), output_folder(spark, output_dir)
     summary = _residuals_by_mode(_test_scores(data, variant, "resid"), ["kind"], "n_test", window)
-    return out.write("residual_summary", with_wavenumber(summary, data.read("k_modes")))
+    return out.write("residual_summary", with_wavenumber(summary, data.axis()))
 
 
 def residual_percentiles(spark: SparkSession, data_dir: str, variant: str = "main") -> DataFrame:
@@ -134,7 +134,7 @@ def residual_percentiles(spark: SparkSession, data_dir: str, variant: str = "mai
     residuals = materialize(_test_scores(data, variant, "resid").select("kind", "resid"))
     sizes = residuals.select("kind", curves.by_mode("resid", "resid")).withColumn("value", F.abs("resid"))
     bands = exact_percentiles(sizes, ["kind", "mode_idx"], {"p68": 0.68, "p95": 0.95, "p99": 0.99})
-    return with_wavenumber(bands.withColumnRenamed("n_values", "n_test"), data.read("k_modes"))
+    return with_wavenumber(bands.withColumnRenamed("n_values", "n_test"), data.axis())
 
 
 def worst_test_examples(spark: SparkSession, data_dir: str, variant: str = "main", n_examples: int = 9) -> DataFrame:
@@ -172,7 +172,8 @@ def emulator_loss_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
         [(name, model.kind, model.hidden_units) for name, model in models.items()],
         "model_name string, kind string, hidden_units array<int>",
     )
-    trials = prepared_examples(data).join(catalog.select("kind", "model_name"), "kind")
+    # The number of models was checked when they were restored.
+    trials = prepared_examples(data).join(F.broadcast(catalog.select("kind", "model_name")), "kind")
     losses = (
         score(trials, models, ["rmse"], chosen_by="model_name")
         .groupBy("model_name", "split")
@@ -195,7 +196,7 @@ def nonlinear_emulator_accuracy(
         .select(*PARAMETERS, curves.product("linear.spectrum", "boost.spectrum").alias("spectrum"))
     )
     scores = score(samples, load_by_kind(data, variant), ["resid"])
-    return with_wavenumber(_residuals_by_mode(scores, [], "n_samples", window), data.read("k_modes"))
+    return with_wavenumber(_residuals_by_mode(scores, [], "n_samples", window), data.axis())
 
 
 def emulator_versus_solver(spark: SparkSession, data_dir: str, model_name: str = "linear_main") -> DataFrame:

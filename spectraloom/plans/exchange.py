@@ -1,4 +1,4 @@
-"""Jobs that export data for single-machine tools, and prove each export by importing it again."""
+"""Jobs that exchange data with single-machine tools. Every export is proved by importing it again."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,8 +6,10 @@ from pyspark.sql.types import StructType
 
 from spectraloom.functions import curves
 from spectraloom.layout import PARAMETERS
+from spectraloom.operators.axis import log_axis
 from spectraloom.operators.examples import ROW_KEY
 from spectraloom.plans.inputs import prepared_examples, prepared_tables
+from spectraloom.plans.preparation import write_prepared
 from spectraloom.sources import archives
 from spectraloom.sources.packed_text import (
     AXIS_FILE,
@@ -77,3 +79,26 @@ def spectra_archive_roundtrip(
     dense = spectra.where((curves.length("log_values") == len(axis)) & ~F.exists("log_values", lambda x: x.isNull()))
     archives.write_examples(params.join(dense, ROW_KEY), folder, labels, axis, rows_per_archive)
     return archives.read_examples(spark, folder, labels, axis, kind, split)
+
+
+def import_design_archives(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pattern: str = "*.npz"
+) -> DataFrame:
+    """Turn the matching NPZ parameter archives in ``data_dir`` into ``design_samples``, with positions as ids."""
+    design = archives.read_design(spark, data_dir, _archive_labels(Folder(spark, data_dir)), pattern)
+    return output_folder(spark, output_dir).write("design_samples", design.withColumnRenamed("row_pos", "sample_id"))
+
+
+def import_example_archives(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, axis_file: str | None = None
+) -> DataFrame:
+    """Turn the NPZ train and test pairs in ``data_dir`` into the prepared tables that the training jobs read.
+
+    The spectra must be on the axis in ``axis_file``, by default the standard one.
+    """
+    axis = read_axis_file(spark, axis_file) if axis_file else log_axis()
+    imported = archives.read_examples(spark, data_dir, _archive_labels(Folder(spark, data_dir)), axis)
+    # Interleaving the four sets makes positions unique without counting any of them.
+    set_no = 2 * (F.col("kind") == "boost").cast("int") + (F.col("split") == "test").cast("int")
+    rows = imported.select((4 * F.col("row_pos") + set_no).alias("row_id"), "kind", "split", *PARAMETERS, "log_values")
+    return write_prepared(output_folder(spark, output_dir), rows, axis)

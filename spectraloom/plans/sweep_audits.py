@@ -10,7 +10,7 @@ from spectraloom.functions.curves import by_mode
 from spectraloom.functions.numeric import is_positive, relative_difference
 from spectraloom.layout import KINDS, PARAMETER_BINS, PARAMETERS
 from spectraloom.operators.design import by_parameter
-from spectraloom.operators.examples import with_wavenumber
+from spectraloom.operators.axis import with_wavenumber
 from spectraloom.operators.keyed import skew_safe_join
 from spectraloom.operators.ordering import consecutive_runs
 from spectraloom.operators.records import (
@@ -164,4 +164,4 @@ def bad_values_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(is_positive(-value)).alias("n_negative"),
         )
     )
-    return with_wavenumber(counts, data.read("k_modes"))
+    return with_wavenumber(counts, data.axis())

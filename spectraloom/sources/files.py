@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -40,17 +40,6 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
 
 
-def any_file_matches(spark: SparkSession, pattern: str) -> bool:
-    system, location = _locate(spark, pattern)
-    return any(status.isFile() for status in system.globStatus(location) or ())
-
-
-def rename(spark: SparkSession, source: str, target: str) -> None:
-    system, location = _locate(spark, source)
-    if not system.rename(location, _locate(spark, target)[1]):
-        raise OSError(f"could not rename {source} to {target}")
-
-
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Create a uniquely named folder that is removed when the application ends."""
     path = f"{parent}/scratch-{uuid.uuid4().hex}"

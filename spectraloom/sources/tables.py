@@ -9,13 +9,12 @@ import logging
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from spectraloom.layout import PARAMETERS
+from spectraloom.layout import DEFAULT_RANGES, PARAMETERS, ParameterRange
 from spectraloom.runtime import collect_bounded, shared_root, write_parquet
 from spectraloom.sources import files
 
@@ -24,6 +23,10 @@ log = logging.getLogger(__name__)
 MAX_MODES = 100_000
 MAX_PARAMETERS = 1_000
 
+# A backlog is worked off in batches that each save their progress. Files that are copied in with an old
+# modification time still count, whereas Spark by default skips those older than a week.
+STREAM_OPTIONS = {"maxBytesPerTrigger": 256 * 2**30, "maxFileAge": "36500d"}
+
 PARAMETER_FIELDS = ", ".join(f"{name} double" for name in PARAMETERS)
 
 SCHEMAS = {
@@ -54,15 +57,6 @@ SCHEMAS = {
 }
 
 
-class ParameterRange(NamedTuple):
-    """A parameter's column name, its closed range and its array name in archive files."""
-
-    param: str
-    lo: float
-    hi: float
-    file_label: str | None = None
-
-
 @dataclass(frozen=True)
 class Folder:
     spark: SparkSession
@@ -81,11 +75,9 @@ class Folder:
         reader = self.spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else self.spark.read
         return reader.parquet(self.table_path(name))
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, name: str) -> DataFrame:
         """Read a table's files as they arrive."""
-        reader = self.spark.readStream.schema(SCHEMAS[name])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = self.spark.readStream.schema(SCHEMAS[name]).options(**STREAM_OPTIONS)
         path = self.table_path(name)
         if files.is_file(self.spark, path):
             # A file stream takes folders and patterns only, so name the single file by a pattern.
@@ -114,14 +106,17 @@ class Folder:
         self.write("k_modes", self.spark.createDataFrame(modes).coalesce(1))
 
     def ranges(self) -> list[ParameterRange]:
-        """The rows of ``param_space`` in stored order."""
+        """The rows of ``param_space`` in stored order, or the default ranges if there is no such table."""
+        if not files.exists(self.spark, self.table_path("param_space")):
+            log.info("%s has no param_space; using the default ranges", self.path)
+            return list(DEFAULT_RANGES)
         space = collect_bounded(self.read("param_space"), MAX_PARAMETERS, "the parameter space")
         rows = space.sort_by("dim_idx").select(ParameterRange._fields).to_pylist()
         return [ParameterRange(**row) for row in rows]
 
     def report(self, name: str, **figures) -> None:
         """Log a job's figures and keep them beside its tables."""
-        log.info("%s: %s", name, figures)
+        log.info("%s: %.400s", name, figures)
         files.write_bytes(self.spark, self.file(f"{name}.json"), json.dumps(figures, indent=2).encode())
 
     def read_report(self, name: str) -> dict | None:

@@ -1,12 +1,18 @@
-"""Folders of text files, as tables of ``file_name``, ``line_no`` and ``line_text``."""
+"""Folders of text files, as tables of ``file_name``, ``line_no`` and ``line_text``.
 
-from pyspark.sql import DataFrame, SparkSession, Window
+A file that Spark writes is a subfolder ``file_name=<name>`` of numbered parts, so that no task has to write
+it whole and nothing is renamed or copied afterwards. Joined in the order of their numbers, the parts are the
+file, and it is read like one.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spectraloom.layout import KINDS
 from spectraloom.runtime import broadcast_if_small, materialize
 from spectraloom.sources import files
-from spectraloom.sources.tables import SCHEMAS
 
 # What follows the kind in the name of a worker's shard and of a merged file.
 SHARD_STEM = "rank"
@@ -19,45 +25,46 @@ def name_pattern(stem: str) -> str:
     return f"{{{','.join(KINDS)}}}_{stem}*{SUFFIX}"
 
 
+def _scan(spark: SparkSession, folder: str, pattern: str) -> tuple[DataFrame, Column, Column]:
+    """The matching text, with the name of the file and the number of the part that each line is in."""
+    stored_name = F.col("_metadata.file_name")
+    in_parts = f"{folder}/file_name={pattern}"
+    if files.matching(spark, in_parts):
+        part = F.regexp_extract(stored_name, r"^part-(\d+)", 1).cast("int")
+        return spark.read.option("basePath", folder).text(in_parts), F.col("file_name"), part
+    name = F.url_decode(F.replace(stored_name, F.lit("+"), F.lit("%2B")))
+    return spark.read.text(folder, pathGlobFilter=pattern), name, F.lit(0)
+
+
 def read_lines(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """Read the matching files of a folder and of its ``kind=`` subfolders like ``shard_lines``.
+    """Read the files whose names match a glob pattern. Lines count from 1 in each file.
 
-    Lines count from 1 in each file, and ``written_at`` is the file's modification time. Large files
-    are read in parallel pieces; a line's number is its place in its piece plus the earlier pieces.
+    Large files are read in parallel pieces; a line's number is its place in its piece plus the earlier pieces.
     """
-    candidates = [f"{folder}/{pattern}", f"{folder}/kind=*/{pattern}"]
-    paths = [path for path in candidates if files.any_file_matches(spark, path)]
-    if not paths:
-        return spark.createDataFrame([], SCHEMAS["shard_lines"])
-    # Where pieces begin depends on the cluster's size at the time, so the files are scanned once.
+    text, name, part = _scan(spark, folder, pattern)
+    # Where pieces begin depends on the cluster's size at the time, so the files are scanned only once.
     scanned = materialize(
-        spark.read.text(paths, recursiveFileLookup=True, pathGlobFilter=pattern).select(
-            F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
-            F.col("_metadata.file_block_start").alias("piece"),
+        text.select(
+            name.alias("file_name"),
+            part.alias("part"),
+            F.col("_metadata.file_block_start").alias("offset"),
             F.monotonically_increasing_id().alias("serial"),
             F.make_valid_utf8("value").alias("line_text"),
-            F.col("_metadata.file_modification_time").alias("written_at"),
         )
     )
-    pieces = scanned.groupBy("file_name", "piece").agg(
-        F.count("*").alias("n_lines"), F.max("serial").alias("last_serial")
+    piece = ["file_name", "part", "offset"]
+    pieces = scanned.groupBy(*piece).agg(F.count("*").alias("n_lines"), F.max("serial").alias("last_serial"))
+    last_line_no = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("part", "offset"))
+    shifts = pieces.select(*piece, (last_line_no - F.col("last_serial")).alias("shift"))
+    return scanned.join(broadcast_if_small(shifts), piece).select(
+        "file_name", (F.col("serial") + F.col("shift")).alias("line_no"), "line_text"
     )
-    last_line_no = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("piece"))
-    shifts = pieces.select("file_name", "piece", (last_line_no - F.col("last_serial")).alias("shift"))
-    return scanned.join(broadcast_if_small(shifts), ["file_name", "piece"]).select(
-        "file_name", (F.col("serial") + F.col("shift")).alias("line_no"), "line_text", "written_at"
-    )
-
 
-def write_lines(lines: DataFrame, folder: str, stem: str) -> None:
-    """Replace a folder by the files ``kind=<kind>/<kind>_<stem><number>.dat``.
 
-    Each partition gives one file per kind. The numbers are padded, so name order is partition order.
-    """
-    spark = lines.sparkSession
-    lines.select("kind", "line_text").write.mode("overwrite").partitionBy("kind").text(folder)
-    for kind in KINDS:
-        parts = files.matching(spark, f"{folder}/kind={kind}/part-*")
-        parts.sort(key=lambda path: int(path.rpartition("/")[2].split("-")[1]))
-        for number, part in enumerate(parts):
-            files.rename(spark, part, f"{folder}/kind={kind}/{kind}_{stem}{number:07d}{SUFFIX}")
+def write_lines(lines: DataFrame, folder: str, stem: str, order_by: Sequence[str] = ()) -> None:
+    """Replace a folder by one file ``<kind>_<stem>.dat`` per kind, with its lines in the given order."""
+    lines = lines.withColumn("target", F.concat("kind", F.lit(f"_{stem}{SUFFIX}")))
+    if order_by:
+        lines = lines.orderBy("target", *order_by)
+    named = lines.select(F.col("target").alias("file_name"), "line_text")
+    named.write.mode("overwrite").partitionBy("file_name").text(folder)

@@ -111,6 +111,6 @@ def report(folder: str, name: str) -> dict:
     return json.loads(Path(folder, f"{name}.json").read_text())
 
 
-def text_of(folder: Path, pattern: str = "*.dat") -> list[str]:
+def text_of(folder: Path, pattern: str) -> list[str]:
     """The lines of a folder's files, taken in name order."""
     return [line for path in sorted(folder.glob(pattern)) for line in path.read_text("utf-8").split("\n")[:-1]]

@@ -161,7 +161,8 @@ def joined(*parts: dict[str, list[tuple]]) -> dict[str, list[tuple]]:
 
 def _prepared() -> dict[str, list[tuple]]:
     sound = np.log10(spectrum("linear", sample(100))).tolist()
-    spoiled = [None, [], sound[:419], [*sound, 1.0], [NAN, None], *[[bad, *sound[1:]] for bad in (None, NAN, INF, -INF)]]
+    spoiled = [None, [], sound[:419], [*sound, 1.0], [NAN, None]]
+    spoiled += [[bad, *sound[1:]] for bad in (None, NAN, INF, -INF)]
     splits = [("train", "test")[i % 2] for i in range(len(spoiled))]
     twins = [(5100, "linear", "train", 100), (5101, "linear", "test", 100), (5102, "linear", "test", 100)]
     twins += [(5103, "boost", "test", 100), (5104, "boost", "train", 1000), (5105, "linear", "train", 900)]
@@ -177,6 +178,7 @@ def _prepared() -> dict[str, list[tuple]]:
             *[(i, kind, split, np.log10(spectrum(kind, sample(number))).tolist()) for i, kind, split, number in twins],
             (5201, "boost", "test", [NAN, *sound[1:]]),
             (5202, "linear", "test", sound),
+            (5203, "boost", "test", [value + 0.01 * (-1) ** i * (i > 400) for i, value in enumerate(sound)]),
         ],
     }
     return joined(
@@ -195,11 +197,13 @@ def _emulators() -> dict[str, list[tuple]]:
         kind, inputs = name.split("_")[0], MODEL_INPUTS if name.endswith("main") else PARAMETERS[::-1]
         order = [PARAMETERS.index(parameter) for parameter in inputs]
         logs = np.log10([spectrum(kind, sample(i)) for i in range(40)])
-        headers.append((name, kind, inputs, (LO + HI)[order] / 2, (HI - LO)[order] / 3, logs.mean(0), logs.std(0) + 1e-3))
+        scalers = (LO + HI)[order] / 2, (HI - LO)[order] / 3, logs.mean(0), logs.std(0) + 1e-3
+        headers.append((name, kind, inputs, *scalers))
         for depth, (n_inputs, n_units) in enumerate(pairwise([8, *hidden, 420])):
             for unit in range(n_units):
                 shape = (None, None) if depth == len(hidden) else (random.normal(1, 0.5), random.random())
-                units.append((name, depth, unit, random.normal(0, 0.7 / n_inputs**0.5, n_inputs), random.normal(0, 0.2), *shape))
+                weights = random.normal(0, 0.7 / n_inputs**0.5, n_inputs)
+                units.append((name, depth, unit, weights, random.normal(0, 0.2), *shape))
     return {"emulators": headers, "emulator_units": units[::-1]}
 
 

@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 from spectraloom import plans
 from spectraloom.layout import PARAMETERS
 from spectraloom.sources import archives
-from tests.checking import assert_same_rows, expected_rows, rows_of
+from tests.checking import assert_same_rows, expected_rows, rows_of, sql
 from tests.made_up import AXIS, LABELS, TABLES
 
 
@@ -65,3 +65,14 @@ def test_broken_pairs_are_rejected(spark, tmp_path, spectra, problem):
         np.savez(tmp_path / "boost_logpower_train.npz", **spectra)
     with pytest.raises(PySparkException, match=problem):
         archives.read_examples(spark, str(tmp_path), LABELS, AXIS).collect()
+
+
+def test_imported_archives_become_ordinary_tables(spark, odd_dir, out, tmp_path):
+    design = rows_of(plans.design_archive_roundtrip(spark, odd_dir, out).withColumnRenamed("row_pos", "sample_id"))
+    plans.spectra_archive_roundtrip(spark, odd_dir, out)
+    tables = str(tmp_path / "tables")
+    plans.import_design_archives(spark, f"{out}/design_archives", tables)
+    plans.import_example_archives(spark, f"{out}/spectra_archives", tables)
+    assert_same_rows(sql(tables, "FROM design_samples"), design)
+    statistics = expected_rows(odd_dir, "standardization_statistics")
+    assert_same_rows(plans.standardization_statistics(spark, tables), statistics)

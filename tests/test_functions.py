@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spectraloom.functions import curves, numeric
 from spectraloom.functions.matrices import curve_array, curve_matrix
-from spectraloom.operators.design import log_axis
+from spectraloom.operators.axis import log_axis
 from tests.made_up import AXIS, INF, NAN
 
 

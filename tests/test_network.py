@@ -37,7 +37,8 @@ def test_gradient_matches_finite_differences():
     def error(theta: np.ndarray) -> float:
         return np.sum((model.with_theta(theta).log_predict(inputs) - targets) ** 2)
 
-    slopes = [(error(model.theta + step) - error(model.theta - step)) / 2e-6 for step in 1e-6 * np.eye(model.theta.size)]
+    steps = 1e-6 * np.eye(model.theta.size)
+    slopes = [(error(model.theta + step) - error(model.theta - step)) / 2e-6 for step in steps]
     squared_error, gradient = model.squared_error_gradient(inputs, targets)
     assert squared_error == pytest.approx(error(model.theta))
     np.testing.assert_allclose(gradient, slopes, rtol=1e-5, atol=1e-6)
@@ -62,7 +63,8 @@ def test_missing_and_oversized_models_are_refused(spark, odd_dir, monkeypatch):
 
 def test_scalers_are_the_population_statistics(examples, odd_dir):
     rows = sql(odd_dir, "FROM examples WHERE kind = 'linear'")
-    inputs, targets = np.array([[row[name] for name in MODEL_INPUTS] for row in rows]), [row["log_values"] for row in rows]
+    inputs = np.array([[row[name] for name in MODEL_INPUTS] for row in rows])
+    targets = [row["log_values"] for row in rows]
     with shards_of(examples, n_workers=3, dtype=float) as data:
         expected = (inputs.mean(0), inputs.std(0), np.mean(targets, 0), np.std(targets, 0))
         np.testing.assert_allclose(np.concatenate(data.scalers()), np.concatenate(expected), rtol=1e-10)

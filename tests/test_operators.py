@@ -42,7 +42,8 @@ def test_runs_of_consecutive_ids(spark):
 @pytest.mark.parametrize("n_rows", [0, 1, 5, 6, 200_001])
 def test_split_takes_exactly_the_lowest_lots(spark, n_rows):
     rows = spark.range(n_rows).withColumn("lot", lot(["id"], 42, "test"))
-    assert ids(with_split(rows, ["id"]).where("split = 'test'")) == ids(rows.orderBy("lot").limit(math.ceil(n_rows / 5)))
+    lowest = rows.orderBy("lot").limit(math.ceil(n_rows / 5))
+    assert ids(with_split(rows, ["id"]).where("split = 'test'")) == ids(lowest)
 
 
 def test_split_is_exact_in_every_group_and_ignores_the_layout(spark):
@@ -116,7 +117,8 @@ def test_thinned_curves_resample_like_whole_ones(spark):
     k = np.unique(np.concatenate([np.geomspace(3e-4, 20, 5000), AXIS[100:110]]))
     pk = np.random.default_rng(2).uniform(1, 2, len(k))
     rows = [(0, "a", "linear", 0.0, i, *point) for i, point in enumerate(zip(k, pk))]
-    points = local_rows(spark, rows, "config_id bigint, solver string, flavor string, z double, point_idx int, k double, pk double")
+    fields = "config_id bigint, solver string, flavor string, z double, point_idx int, k double, pk double"
+    points = local_rows(spark, rows, fields)
     whole = rows_of(resample_curves(points, AXIS))
     assert whole[0]["n_covered"] == np.sum(AXIS >= 3e-4)
     assert_same_rows(resample_curves(points, AXIS, long_curves=True), whole, absolute=0)

@@ -1,5 +1,6 @@
 import os
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -21,6 +22,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         .config("spark.sql.adaptive.coalescePartitions.minPartitionNum", "3")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.driver.memory", "4g")
+        .config("spark.python.unix.domain.socket.enabled", "true")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -69,3 +72,12 @@ def folder_with(tmp_path_factory) -> Callable[..., str]:
 @pytest.fixture
 def out(tmp_path) -> str:
     return str(tmp_path / "out")
+
+
+@pytest.fixture(scope="module")
+def side_by_side(request) -> Iterator[Callable]:
+    """Starts ``work`` on the parameters of all a module's selected tests, as one tiny job leaves most cores idle."""
+    pool = ThreadPoolExecutor(4)
+    cases = [item for item in request.session.items if item.module is request.module]
+    yield lambda work: {case: pool.submit(work, **case.callspec.params) for case in cases}
+    pool.shutdown(cancel_futures=True)

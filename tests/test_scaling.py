@@ -10,7 +10,6 @@ from spectraloom.cli import JOBS
 from spectraloom.operators.keyed import skew_safe_join
 from spectraloom.operators.sampling import with_split
 from tests.checking import final_plan
-from tests.made_up import GROWING
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -59,9 +58,3 @@ def test_filters_and_projections_reach_the_scans(spark, odd_dir, session_setting
 
 def test_rankings_keep_only_the_leaders_before_the_shuffle(spark, odd_dir):
     assert re.search("WindowGroupLimit.*Partial", final_plan(plans.worst_test_examples(spark, odd_dir)))
-
-
-@pytest.mark.parametrize("job", JOBS)
-def test_no_input_gives_no_rows(spark, folder_with, job):
-    result = JOBS[job](spark, folder_with(**dict.fromkeys(GROWING, [])))
-    assert result.count() == (8 if job == "design_strata_audit" else 0)

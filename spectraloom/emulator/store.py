@@ -6,13 +6,14 @@ from collections.abc import Mapping, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from spectraloom.emulator.network import Emulator, Scalers
 from spectraloom.functions.matrices import curve_array, curve_matrix
 from spectraloom.layout import KINDS
 from spectraloom.runtime import collect_bounded, concurrently
-from spectraloom.sources.tables import SCHEMAS, Folder
+from spectraloom.sources.tables import SCHEMAS, Folder, output_folder
 
 log = logging.getLogger(__name__)
 
@@ -91,10 +92,18 @@ def _unit_rows(name: str, emulator: Emulator) -> list[pa.Table]:
     return tables
 
 
+def model_folder(spark: SparkSession, output_dir: str | None) -> Folder:
+    """An output folder that is known to accept models before any training is spent on them."""
+    folder = output_folder(spark, output_dir)
+    for name in ("emulators", "emulator_units"):
+        folder.claim_table(name)
+    return folder
+
+
 def save_emulators(folder: Folder, emulators: Mapping[str, Emulator], axis: np.ndarray | None = None) -> None:
     """Write the models, and the axis if it is known, as a folder's model tables.
 
-    Models of other names that the folder already holds are kept.
+    Models of other names that were saved there before are kept.
     """
     spark = folder.spark
     headers = pa.Table.from_pylist([_header_row(*model) for model in emulators.items()])

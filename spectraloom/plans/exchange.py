@@ -34,7 +34,7 @@ def export_packed_text(spark: SparkSession, data_dir: str, output_dir: str | Non
     data, out = Folder(spark, data_dir), output_folder(spark, output_dir)
     axis, columns = data.axis(), ["kind", "split", *PARAMETERS]
     records = prepared_examples(data).select(*columns, curves.pow10("log_values").alias("spectrum"))
-    format_lines(records, len(axis)).write.mode("overwrite").partitionBy("kind", "split").text(out.file("packed"))
+    format_lines(records, len(axis)).write.mode("overwrite").partitionBy("kind", "split").text(out.claim("packed"))
     write_axis_file(spark, out.file(AXIS_FILE), axis)
 
     stored = spark.read.text(out.file("packed")).withColumnRenamed("value", "line_text")
@@ -55,8 +55,8 @@ def design_archive_roundtrip(
     Archives hold no ids, so ``row_pos`` numbers the rows in ``sample_id`` order, and null comes back as NaN.
     """
     data, out = Folder(spark, data_dir), output_folder(spark, output_dir)
-    folder, labels = out.file("design_archives"), _archive_labels(data)
-    archives.write_design(data.read("design_samples"), folder, labels, rows_per_archive)
+    labels = _archive_labels(data)
+    folder = archives.write_design(data.read("design_samples"), out, labels, rows_per_archive)
     return archives.read_design(spark, folder, labels)
 
 
@@ -74,10 +74,10 @@ def spectra_archive_roundtrip(
     restrict what is imported; ``row_pos`` numbers each set's rows in ``row_id`` order.
     """
     data, out = Folder(spark, data_dir), output_folder(spark, output_dir)
-    folder, labels, axis = out.file("spectra_archives"), _archive_labels(data), data.axis()
+    labels, axis = _archive_labels(data), data.axis()
     params, spectra = prepared_tables(data)
     dense = spectra.where((curves.length("log_values") == len(axis)) & ~F.exists("log_values", lambda x: x.isNull()))
-    archives.write_examples(params.join(dense, ROW_KEY), folder, labels, axis, rows_per_archive)
+    folder = archives.write_examples(params.join(dense, ROW_KEY), out, labels, axis, rows_per_archive)
     return archives.read_examples(spark, folder, labels, axis, kind, split)
 
 

@@ -84,17 +84,29 @@ class Folder:
             path = self.file(f"{{{name}.parquet}}")
         return reader.parquet(path)
 
+    def claim(self, name: str) -> str:
+        """Reserve an entry for a job's output, which a rerun may then replace, and return its path.
+
+        An entry that is there already but that no job has written is someone's data, and is never replaced.
+        """
+        mark = self.file(f"_outputs/{name}")
+        if not files.exists(self.spark, mark):
+            if files.exists(self.spark, self.file(name)):
+                raise FileExistsError(f"{self.file(name)} is not the output of a job; choose another output folder")
+            files.write_bytes(self.spark, mark, b"")
+        return self.file(name)
+
+    def claim_table(self, name: str) -> str:
+        return self.claim(f"{name}.parquet")
+
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Replace a table and return what was written."""
-        return write_parquet(rows, self.table_path(name), partition_by)
+        """Write a table, in place of an earlier run's, and return what was written."""
+        return write_parquet(rows, self.claim_table(name), partition_by)
 
     def write_partitions(self, name: str, rows: DataFrame, partition_by: str) -> None:
-        """Replace only those partitions of a table for which there are rows."""
-        path = self.table_path(name)
-        if files.is_file(self.spark, path) or files.matching(self.spark, f"{path}/*.parquet"):
-            raise ValueError(f"{path} is not partitioned by {partition_by}; choose another output folder")
+        """Like ``write``, but partitions for which there are no rows are kept."""
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(partition_by).parquet(path)
+        writer.partitionBy(partition_by).parquet(self.claim_table(name))
 
     def axis(self) -> np.ndarray:
         """The wavenumbers of ``k_modes`` in mode order."""
@@ -102,6 +114,9 @@ class Folder:
         return modes.sort_by("mode_idx")["k"].to_numpy()
 
     def write_axis(self, axis: np.ndarray) -> None:
+        """Store the axis as ``k_modes``, unless the folder has this very axis already."""
+        if files.exists(self.spark, self.table_path("k_modes")) and np.array_equal(self.axis(), axis):
+            return
         modes = pa.table({"mode_idx": np.arange(len(axis)), "k": axis})
         self.write("k_modes", self.spark.createDataFrame(modes).coalesce(1))
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from spectraloom.layout import KINDS
 from spectraloom.runtime import broadcast_if_small, materialize
 from spectraloom.sources import files
+from spectraloom.sources.tables import Folder
 
 # What follows the kind in the name of a worker's shard and of a merged file.
 SHARD_STEM = "rank"
@@ -61,10 +62,10 @@ def read_lines(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
     )
 
 
-def write_lines(lines: DataFrame, folder: str, stem: str, order_by: Sequence[str] = ()) -> None:
-    """Replace a folder by one file ``<kind>_<stem>.dat`` per kind, with its lines in the given order."""
+def write_lines(lines: DataFrame, out: Folder, name: str, stem: str, order_by: Sequence[str] = ()) -> None:
+    """Write the folder ``name`` with one file ``<kind>_<stem>.dat`` per kind, its lines in the given order."""
     lines = lines.withColumn("target", F.concat("kind", F.lit(f"_{stem}{SUFFIX}")))
     if order_by:
         lines = lines.orderBy("target", *order_by)
     named = lines.select(F.col("target").alias("file_name"), "line_text")
-    named.write.mode("overwrite").partitionBy("file_name").text(folder)
+    named.write.mode("overwrite").partitionBy("file_name").text(out.claim(name))

@@ -54,9 +54,9 @@ def stream_solver_differences(
     data, out = Folder(spark, data_dir), output_folder(spark, output_dir)
     configs = data.read("solver_configs")
     points = data.stream("solver_points").where(F.col("flavor") == "nonlinear")
-    seen = BatchedTable(spark, out.file("seen_points"), points.schema)
+    seen = BatchedTable(out, "seen_points", points.schema)
     schema = _pointwise_summary(seen.read(), configs).schema
-    results = KeyedTable(spark, out.file("nonlinear_differences"), schema, _RESULT_KEY)
+    results = KeyedTable(out, "nonlinear_differences", schema, _RESULT_KEY)
 
     def revise(arrivals: DataFrame, batch: int) -> None:
         # Sorted files let Parquet skip the configs that lie outside a later batch.

@@ -86,7 +86,7 @@ def stream_sweep_progress(
         )
         .select(F.col("window.start").alias("window_start"), "kind", "n_lines", "n_clean", "n_rejected")
     )
-    table = KeyedTable(spark, out.file("sweep_progress"), progress.schema, ["window_start", "kind"])
+    table = KeyedTable(out, "sweep_progress", progress.schema, ["window_start", "kind"])
     writer = progress.writeStream.outputMode("update").foreachBatch(aggregate_sink(table, table.upsert))
     run_stream(writer, out, "sweep_progress", interval)
     return table.read()
@@ -113,7 +113,7 @@ def stream_mode_statistics(
             F.max("log_value").alias("max_log"),
         )
     )
-    table = BatchedTable(spark, out.file("mode_statistics"), statistics.schema)
+    table = BatchedTable(out, "mode_statistics", statistics.schema)
     writer = statistics.writeStream.outputMode("complete").foreachBatch(aggregate_sink(table, table.replace))
     run_stream(writer, out, "mode_statistics", interval)
     return table.read()
@@ -154,7 +154,7 @@ def stream_shard_activity(
             F.count("*").alias("n_lines"),
         )
     )
-    table = BatchedTable(spark, out.file("shard_bursts"), slots.drop("window").schema)
+    table = BatchedTable(out, "shard_bursts", slots.drop("window").schema)
     sink = aggregate_sink(table, lambda all_slots, batch: table.replace(_merge_bursts(all_slots), batch))
     run_stream(slots.writeStream.outputMode("complete").foreachBatch(sink), out, "shard_bursts", interval)
     return table.read()
@@ -201,8 +201,8 @@ def stream_pair_kinds(
     """
     data, out = Folder(spark, data_dir), output_folder(spark, output_dir)
     records = clean_records(_timed(data.stream("shard_lines")))
-    seen = BatchedTable(spark, out.file("seen_records"), records.schema, ["kind"])
-    pairs = BatchedTable(spark, out.file("paired_spectra"), _pair_kinds(seen.read(), seen.read()).schema)
+    seen = BatchedTable(out, "seen_records", records.schema, ["kind"])
+    pairs = BatchedTable(out, "paired_spectra", _pair_kinds(seen.read(), seen.read()).schema)
 
     def pair_arrivals(arrivals: DataFrame, batch: int) -> None:
         seen.append(arrivals, batch)

@@ -13,7 +13,8 @@ from tests import made_up
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session = (
-        SparkSession.builder.master("local[*]")
+        # A task gets a second attempt, as it would on a cluster.
+        SparkSession.builder.master("local[*, 2]")
         .config("spark.sql.shuffle.partitions", "8")
         # Far from UTC and off the full hour, so that no job can depend on the session's zone.
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")

@@ -36,10 +36,11 @@ def as_table(name: str, rows: list[tuple]) -> pa.Table:
 
 
 def add_file(folder: Path | str, name: str, rows: list[tuple]) -> None:
-    """Let one more file arrive in a table."""
+    """Let one more file arrive in a table, whole at once."""
     table = Path(folder) / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(as_table(name, rows), table / f"part-{len(list(table.iterdir()))}.parquet")
+    pq.write_table(as_table(name, rows), table / "_arriving")
+    (table / "_arriving").rename(table / f"part-{len(list(table.iterdir()))}.parquet")
 
 
 def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:

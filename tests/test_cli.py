@@ -4,8 +4,8 @@ from spectraloom.cli import JOBS, main
 from tests.checking import report, sql
 
 
-def test_jobs_chain_through_a_folder(spark, folder_with, tmp_path, capsys):
-    folder, saved = folder_with(), str(tmp_path / "causes")
+def test_jobs_chain_through_a_folder(spark, tmp_path, capsys):
+    folder, saved = str(tmp_path / "work"), str(tmp_path / "causes")
     main(["latin_hypercube_design", folder, "--output", folder, "--set", "n_samples=5", "--show", "1"])
     assert "omega_cdm" in capsys.readouterr().out
     assert len(sql(folder, "FROM design_samples")) == 5

@@ -1,12 +1,14 @@
 """A stream's result must not depend on arrival order, batch boundaries or stops."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from spectraloom import streaming
-from tests.checking import assert_same_rows, rows_of
+from tests.checking import assert_same_rows, expected_rows, rows_of, without
 from tests.made_up import TABLES, add_file
 
 
@@ -40,3 +42,24 @@ def test_a_difference_disappears_with_its_last_pair_and_stays_gone(spark, folder
     for arrival in ([row for row in points if row[-1] > first_time], original):
         add_file(folder, "solver_points", arrival)
         assert streaming.stream_solver_differences(spark, folder, out).count() == 0
+
+
+def test_with_an_interval_a_job_keeps_following_and_quarantines_bad_lines(spark, odd_dir, folder_with, out):
+    folder = folder_with(shard_lines=TABLES["shard_lines"][:10])
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(streaming.stream_ingest_spectra, spark, folder, out, interval="100 milliseconds")
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            add_file(folder, "shard_lines", TABLES["shard_lines"][10:])
+            while query.isActive and not Path(out, "checkpoints/ingested_lines/commits/1").exists():
+                time.sleep(0.1)
+        finally:
+            query.stop()
+    assert_same_rows(running.result(), expected_rows(odd_dir, "stream_ingest_spectra"))
+
+    quarantine = spark.read.parquet(f"{out}/ingested_lines.parquet").where("route = 'quarantine'")
+    faulty = [row for row in expected_rows(odd_dir, "quarantine_shard_lines") if row["reason"] != "stray_file"]
+    assert_same_rows(quarantine.select("file_name", "line_no", "reason"), without(faulty, "n_tokens", "bad_position"))

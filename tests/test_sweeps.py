@@ -50,6 +50,18 @@ def test_sweep_solves_each_sample_once_and_writes_shards(spark, odd_dir, out, tm
     assert report(out, "sweep") == {"submitted": len(results), "finished": len(solved), "failed": 4}
 
 
+def test_a_lost_worker_neither_loses_nor_repeats_a_sample(spark, odd_dir, tmp_path):
+    def solver(settings, k):
+        if settings["z"] == HI[-1] and not (tmp_path / "lost once").exists():
+            (tmp_path / "lost once").touch()
+            os._exit(1)
+        return STAND_IN(settings, k)
+
+    results = plans.spectra_sweep(spark, odd_dir, solver=solver)
+    assert (tmp_path / "lost once").exists()
+    assert_same_rows(results.drop("error_text"), sql(odd_dir, "FROM stand_in_spectra"))
+
+
 def test_a_wrong_answer_fails_its_own_sample_only(spark, folder_with):
     def solver(settings, k):
         return [(k[:5], k[:5]), None, (0 * k, k), (k, 2 * k)][int(settings["z"])]

@@ -1,7 +1,11 @@
 """Moving between Arrow columns and NumPy matrices inside tasks, without per-row Python."""
 
+from collections import deque
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, nullcontext
+from itertools import islice
+from threading import Event
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +46,32 @@ def curve_array(matrix: np.ndarray, present: np.ndarray | None = None) -> pa.Lis
     return pa.ListArray.from_arrays(offsets, pa.array(matrix.ravel()), mask=pa.array(~present))
 
 
+def draining(transform: Callable[[Iterator], Iterator], batches: Iterator, patience: float = 5.0) -> Iterator:
+    """Yield ``transform(batches)``, reading ahead whenever a result is not taken for ``patience`` seconds.
+
+    Spectra fill a worker's TCP connection in both directions. If the kernel then drops a segment, it can ignore
+    all acknowledgements until the worker reads again, and a worker that is blocked on writing would hang for good.
+    """
+    fetched = deque()
+
+    def inputs() -> Iterator:
+        while (batch := fetched.popleft() if fetched else next(batches, None)) is not None:
+            yield batch
+
+    def read_ahead(taken: Event) -> None:
+        while not taken.wait(patience):
+            fetched.extend(islice(batches, 1))
+
+    with ThreadPoolExecutor(max_workers=1) as helper:
+        for result in transform(inputs()):
+            reading = helper.submit(read_ahead, taken := Event())
+            try:
+                yield result
+            finally:
+                taken.set()
+            reading.result()
+
+
 def map_blocks(
     rows: DataFrame,
     compute: Callable[[pa.RecordBatch], NewColumns],
@@ -73,4 +103,4 @@ def map_blocks(
                 columns |= {name: as_arrow(computed[name], kind) for name, kind in new_types.items()}
                 yield pa.record_batch(columns)
 
-    return rows.mapInArrow(extend, StructType(kept + new))
+    return rows.mapInArrow(lambda batches: draining(extend, batches), StructType(kept + new))

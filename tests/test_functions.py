@@ -1,4 +1,5 @@
 import math
+import threading
 
 import numpy as np
 import pyarrow as pa
@@ -6,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spectraloom.functions import curves, numeric
-from spectraloom.functions.matrices import curve_array, curve_matrix
+from spectraloom.functions.matrices import curve_array, curve_matrix, draining
 from spectraloom.operators.axis import log_axis
 from tests.made_up import AXIS, INF, NAN
 
@@ -78,3 +79,28 @@ def test_matrices_survive_arrow():
 def test_ragged_curves_are_no_matrix():
     with pytest.raises(ValueError, match="2 values"):
         curve_matrix(pa.record_batch({"curve": [[1.0], [2.0, 3.0, 4.0]]}), "curve", 2)
+
+
+def test_input_is_drained_while_output_is_stuck_and_its_errors_are_not_lost():
+    exhausted = threading.Event()
+
+    def batches():
+        yield from (1, 2, 3)
+        exhausted.set()
+
+    def broken():
+        yield 1
+        exhausted.set()
+        raise ConnectionError
+
+    results = draining(lambda inputs: (10 * batch for batch in inputs), batches(), patience=0.01)
+    assert next(results) == 10
+    assert exhausted.wait(5)
+    assert list(results) == [20, 30]
+
+    exhausted.clear()
+    results = draining(iter, broken(), patience=0.01)
+    assert next(results) == 1
+    assert exhausted.wait(5)
+    with pytest.raises(ConnectionError):
+        next(results)

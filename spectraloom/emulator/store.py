@@ -112,4 +112,4 @@ def save_emulators(folder: Folder, emulators: Mapping[str, Emulator], axis: np.n
         folder.write_axis(axis)
     # A model exists once its header does, so the units go first.
     for name, rows in (("emulator_units", units), ("emulators", headers)):
-        folder.write_partitions(name, spark.createDataFrame(rows, SCHEMAS[name]), "model_name")
+        folder.write_partitions(name, spark.createDataFrame(rows, SCHEMAS[name]).hint("rebalance"), "model_name")

@@ -20,7 +20,11 @@ def as_column(value: ColumnOrName) -> Column:
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.and_, conditions)
+    return reduce(operator.and_, conditions, F.lit(True))
+
+
+def any_of(conditions: Iterable[Column]) -> Column:
+    return reduce(operator.or_, conditions, F.lit(False))
 
 
 def is_finite(value: ColumnOrName) -> Column:

@@ -4,7 +4,7 @@ from collections import Counter
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spectraloom.runtime import MAX_BROADCAST_ROWS, collect_bounded, materialize
@@ -23,16 +23,24 @@ def sorted_slices(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
 
 
 def with_position(
-    rows: DataFrame, order_by: Sequence[str], within: Sequence[str] = (), name: str = "position"
+    rows: DataFrame,
+    order_by: Sequence[str],
+    within: Sequence[str] = (),
+    name: str = "position",
+    length: str | None = None,
 ) -> DataFrame:
     """Number rows from 0 without gaps, in the given order, separately for a few groups.
 
-    A position is the place in a slice plus the sizes of the earlier slices. Only those sizes leave
-    the executors: at most one row per shuffle partition plus one per group.
+    With a ``length`` column, a row takes up that many positions and gets the first of them. A position is the
+    place in a slice plus the sizes of the earlier slices. Only those sizes leave the executors: at most one row
+    per shuffle partition plus one per group.
     """
     sliced = sorted_slices(rows, [*within, *order_by])
+    if length:
+        so_far = F.sum(length).over(Window.partitionBy("_slice").orderBy("_serial"))
+        sliced = sliced.withColumn("_serial", so_far - F.col(length))
     keys = [*within, "_slice"]
-    sizes = sliced.groupBy(*keys).agg(F.count("*").alias("size"), F.min("_serial").alias("first"))
+    sizes = sliced.groupBy(*keys).agg(F.sum(length or F.lit(1)).alias("size"), F.min("_serial").alias("first"))
     slices = collect_bounded(sizes, MAX_BROADCAST_ROWS, "the slices of a numbering").sort_by("_slice")
 
     earlier, shifts = Counter(), []

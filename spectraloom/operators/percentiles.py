@@ -16,6 +16,9 @@ from spectraloom.runtime import collect_bounded
 
 MAX_SEARCHES = 100_000
 
+# If no group has more values than this, Spark's own function is safe, and faster.
+SMALL_GROUP = 10_000
+
 
 def _cell(n_cells: int) -> Column:
     """A coarser, order-preserving stand-in for ``value`` that always tells ``lo`` from ``hi``."""
@@ -47,7 +50,11 @@ def _narrow(values: DataFrame, searches: DataFrame, groups: Sequence[str], n_cel
 
 
 def exact_percentiles(
-    values: DataFrame, groups: Sequence[str], fractions: Mapping[str, float], n_cells: int = 1024
+    values: DataFrame,
+    groups: Sequence[str],
+    fractions: Mapping[str, float],
+    n_cells: int = 1024,
+    small_group: int = SMALL_GROUP,
 ) -> DataFrame:
     """Return each group's ``n_values`` and one interpolated percentile of ``value`` per named fraction.
 
@@ -56,11 +63,17 @@ def exact_percentiles(
     """
     groups = list(groups)
     values = values.select(*groups, "value").where(F.col("value").isNotNull())
+    size = F.count("*").alias("n_values")
+    spans = values.groupBy(*groups).agg(size, F.min("value").alias("lo"), F.max("value").alias("hi"))
+    spans = collect_bounded(spans, MAX_SEARCHES, "the percentile groups")
+    if spans["n_values"].to_numpy().max(initial=0) <= small_group:
+        direct = F.percentile("value", list(fractions.values()))
+        return values.groupBy(*groups).agg(size, *[direct[i].alias(name) for i, name in enumerate(fractions)])
+
     positions = {name: fraction * (F.col("n_values") - 1) for name, fraction in fractions.items()}
     ranks = [bound(position) for position in positions.values() for bound in (F.floor, F.ceil)]
     searches = (
-        values.groupBy(*groups)
-        .agg(F.count("*").alias("n_values"), F.min("value").alias("lo"), F.max("value").alias("hi"))
+        values.sparkSession.createDataFrame(spans)
         .withColumns({"below": F.lit(0).cast("bigint"), "size": F.col("n_values")})
         .withColumn("rank", F.explode(F.array_distinct(F.array(*ranks))))
     )

@@ -12,6 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spectraloom.functions.numeric import any_of
 from spectraloom.layout import HELD_OUT, SEED
 from spectraloom.runtime import collect_bounded, materialize
 
@@ -41,6 +42,32 @@ def portions(rows: DataFrame, keys: Sequence[str], n_portions: int) -> list[Data
     return [staged.where(F.col("portion") == number).drop("portion") for number in range(n_portions)]
 
 
+def _cuts(drawn: DataFrame, share: Fraction) -> dict[str, int]:
+    """The highest ``lot`` among the lowest ceil(share * n) of each ``group``; absent where that is none."""
+    cuts, wanted, candidates = {}, {}, drawn
+    for bits in _UNRESOLVED_BITS:
+        cell = F.shiftright("lot", bits)
+        histogram = candidates.groupBy("group", cell.alias("cell")).agg(
+            F.count("*").alias("size"), F.max("lot").alias("highest")
+        )
+        table = collect_bounded(histogram, MAX_GROUPS * _MAX_CELLS, "the histogram of a split")
+        open_cells = []
+        for group, cells in table.sort_by("cell").to_pandas().groupby("group"):
+            totals = cells["size"].to_numpy().cumsum()
+            count = wanted.get(group, math.ceil(share * int(totals[-1])))
+            last = int(np.searchsorted(totals, count))
+            if totals[last] == count:
+                cuts[group] = int(cells["highest"].iloc[last])
+            elif count:
+                # The cut runs through this cell, so the next pass looks inside it.
+                open_cells.append((F.col("group") == group) & (cell == int(cells["cell"].iloc[last])))
+                wanted[group] = count - int(totals[last] - cells["size"].iloc[last])
+        if not open_cells:
+            return cuts
+        candidates = drawn.where(any_of(open_cells))
+    raise ValueError("cannot split exactly: several rows at the cut have the same key")
+
+
 def lowest_lots(rows: DataFrame, lots: Column, share: Fraction, within: str | None = None) -> Column:
     """Return a condition that holds for exactly ceil(share * n) of a group's n rows.
 
@@ -51,31 +78,8 @@ def lowest_lots(rows: DataFrame, lots: Column, share: Fraction, within: str | No
     if not 0 <= share <= 1:
         raise ValueError(f"share must be between 0 and 1, not {share}")
     group = F.col(within) if within else F.lit("all")
-    drawn = rows.select(group.alias("group"), lots.alias("lot"))
-    chosen, candidates, still_wanted = F.lit(False), F.lit(True), {}
-
-    for bits in _UNRESOLVED_BITS:
-        histogram = (
-            drawn.where(candidates)
-            .groupBy("group", F.shiftright("lot", bits).alias("cell"))
-            .agg(F.count("*").alias("size"), F.max("lot").alias("highest"))
-        )
-        table = collect_bounded(histogram, MAX_GROUPS * _MAX_CELLS, "the histogram of a split")
-        candidates, wanted, still_wanted = F.lit(False), still_wanted, {}
-        for name, cells in table.sort_by("cell").to_pandas().groupby("group"):
-            totals = cells["size"].to_numpy().cumsum()
-            count = wanted.get(name, math.ceil(share * int(totals[-1])))
-            last = int(np.searchsorted(totals, count))
-            if totals[last] == count:
-                chosen |= (group == name) & (lots <= int(cells["highest"].iloc[last]))
-            elif count:
-                candidates |= (F.col("group") == name) & (
-                    F.shiftright("lot", bits) == int(cells["cell"].iloc[last])
-                )
-                still_wanted[name] = count - int(totals[last] - cells["size"].iloc[last])
-        if not still_wanted:
-            return chosen
-    raise ValueError("cannot split exactly: several rows at the cut have the same key")
+    cuts = _cuts(rows.select(group.alias("group"), lots.alias("lot")), share)
+    return any_of((lots <= cut) & (group == name) if within else lots <= cut for name, cut in cuts.items())
 
 
 def with_split(

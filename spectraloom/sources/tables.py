@@ -80,8 +80,8 @@ class Folder:
         reader = self.spark.readStream.schema(SCHEMAS[name]).options(**STREAM_OPTIONS)
         path = self.table_path(name)
         if files.is_file(self.spark, path):
-            # A file stream takes folders and patterns only, so name the single file by a pattern.
-            path = self.file(f"{{{name}.parquet}}")
+            # A file stream has to watch a folder.
+            return reader.parquet(self.path, pathGlobFilter=f"{name}.parquet")
         return reader.parquet(path)
 
     def claim(self, name: str) -> str:

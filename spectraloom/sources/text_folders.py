@@ -29,8 +29,7 @@ def name_pattern(stem: str) -> str:
 def _scan(spark: SparkSession, folder: str, pattern: str) -> tuple[DataFrame, Column, Column]:
     """The matching text, with the name of the file and the number of the part that each line is in."""
     stored_name = F.col("_metadata.file_name")
-    in_parts = f"{folder}/file_name={pattern}"
-    if files.matching(spark, in_parts):
+    if in_parts := files.matching(spark, f"{folder}/file_name={pattern}"):
         part = F.regexp_extract(stored_name, r"^part-(\d+)", 1).cast("int")
         return spark.read.option("basePath", folder).text(in_parts), F.col("file_name"), part
     name = F.url_decode(F.replace(stored_name, F.lit("+"), F.lit("%2B")))

@@ -88,7 +88,7 @@ def stream_sweep_progress(
     )
     table = KeyedTable(out, "sweep_progress", progress.schema, ["window_start", "kind"])
     writer = progress.writeStream.outputMode("update").foreachBatch(aggregate_sink(table, table.upsert))
-    run_stream(writer, out, "sweep_progress", interval)
+    run_stream(writer, out, "sweep_progress", interval, small_state=True)
     return table.read()
 
 
@@ -115,7 +115,7 @@ def stream_mode_statistics(
     )
     table = BatchedTable(out, "mode_statistics", statistics.schema)
     writer = statistics.writeStream.outputMode("complete").foreachBatch(aggregate_sink(table, table.replace))
-    run_stream(writer, out, "mode_statistics", interval)
+    run_stream(writer, out, "mode_statistics", interval, small_state=True)
     return table.read()
 
 
@@ -156,7 +156,8 @@ def stream_shard_activity(
     )
     table = BatchedTable(out, "shard_bursts", slots.drop("window").schema)
     sink = aggregate_sink(table, lambda all_slots, batch: table.replace(_merge_bursts(all_slots), batch))
-    run_stream(slots.writeStream.outputMode("complete").foreachBatch(sink), out, "shard_bursts", interval)
+    writer = slots.writeStream.outputMode("complete").foreachBatch(sink)
+    run_stream(writer, out, "shard_bursts", interval, small_state=True)
     return table.read()
 
 

@@ -78,7 +78,8 @@ def test_portions_hold_every_row_once(spark):
     assert min(map(len, parts)) > 60
 
 
-def test_percentiles_are_exact_despite_ties_and_outliers(spark):
+@pytest.mark.parametrize("small_group", [0, 10_000], ids=["narrowed", "direct"])
+def test_percentiles_are_exact_despite_ties_and_outliers(spark, small_group):
     random = np.random.default_rng(1)
     groups = {
         "heavy tail": np.exp(random.normal(0, 3, 3000)),
@@ -93,7 +94,7 @@ def test_percentiles_are_exact_despite_ties_and_outliers(spark):
         {"name": name, "n_values": len(group)} | {key: float(np.quantile(group, p)) for key, p in fractions.items()}
         for name, group in groups.items()
     ]
-    assert_same_rows(exact_percentiles(values.repartition(4), ["name"], fractions, n_cells=32), expected)
+    assert_same_rows(exact_percentiles(values.repartition(4), ["name"], fractions, 32, small_group), expected)
 
 
 def test_interpolation_is_a_power_law_inside_the_range_only(spark):

@@ -35,7 +35,7 @@ def export_packed_text(spark: SparkSession, data_dir: str, output_dir: str | Non
     axis, columns = data.axis(), ["kind", "split", *PARAMETERS]
     records = prepared_examples(data).select(*columns, curves.pow10("log_values").alias("spectrum"))
     format_lines(records, len(axis)).write.mode("overwrite").partitionBy("kind", "split").text(out.claim("packed"))
-    write_axis_file(spark, out.file(AXIS_FILE), axis)
+    write_axis_file(spark, out.claim(AXIS_FILE), axis)
 
     stored = spark.read.text(out.file("packed")).withColumnRenamed("value", "line_text")
     # An empty export has no folders from which Spark could learn the partition columns.

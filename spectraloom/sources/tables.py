@@ -6,13 +6,16 @@ a file or a folder of files, so the output of one job can be the data of the nex
 
 import json
 import logging
+import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from spectraloom.layout import DEFAULT_RANGES, PARAMETERS, ParameterRange
 from spectraloom.runtime import collect_bounded, shared_root, write_parquet
@@ -75,13 +78,20 @@ class Folder:
         reader = self.spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else self.spark.read
         return reader.parquet(self.table_path(name))
 
+    def loose_files(self, reader: DataFrameReader | DataStreamReader, pattern: str) -> DataFrame:
+        """Load the files that lie directly in this folder and match a glob pattern, whatever lies beside them."""
+        # A recursive lookup keeps Spark from taking neighbouring tables for partitions.
+        found = reader.load(str(self.path), pathGlobFilter=pattern, recursiveFileLookup=True)
+        depth = len(re.split("/+", files.qualified(self.spark, self.file("file"))))
+        return found.where(F.size(F.split("_metadata.file_path", "/+")) == depth)
+
     def stream(self, name: str) -> DataFrame:
         """Read a table's files as they arrive."""
         reader = self.spark.readStream.schema(SCHEMAS[name]).options(**STREAM_OPTIONS)
         path = self.table_path(name)
         if files.is_file(self.spark, path):
             # A file stream has to watch a folder.
-            return reader.parquet(self.path, pathGlobFilter=f"{name}.parquet")
+            return self.loose_files(reader.format("parquet"), f"{name}.parquet")
         return reader.parquet(path)
 
     def claim(self, name: str) -> str:

@@ -33,7 +33,7 @@ def _scan(spark: SparkSession, folder: str, pattern: str) -> tuple[DataFrame, Co
         part = F.regexp_extract(stored_name, r"^part-(\d+)", 1).cast("int")
         return spark.read.option("basePath", folder).text(in_parts), F.col("file_name"), part
     name = F.url_decode(F.replace(stored_name, F.lit("+"), F.lit("%2B")))
-    return spark.read.text(folder, pathGlobFilter=pattern), name, F.lit(0)
+    return Folder(spark, folder).loose_files(spark.read.format("text"), pattern), name, F.lit(0)
 
 
 def read_lines(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:

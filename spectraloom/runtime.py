@@ -2,12 +2,14 @@
 and guards on everything that leaves the executors."""
 
 import io
+import itertools
 import math
 import tempfile
 import threading
 import zipfile
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 from typing import TypeVar
 
@@ -64,6 +66,19 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return write_parquet(rows, f"{folder}/rows", partition_by)
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a function like ``materialize`` whose tables last only until the end of the ``with`` block."""
+    numbers = itertools.count()
+    with files.temporary_folder(spark, shared_root(spark)) as folder:
+        yield lambda rows: write_parquet(rows, f"{folder}/{next(numbers)}")
+
+
+def lookup_side(stored: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark a stored table of short rows for broadcast if its row count allows; else leave it to a shuffle join."""
+    return F.broadcast(stored) if stored.count() <= max_rows else stored
+
+
 def collect_bounded(rows: DataFrame, max_rows: int, what: str) -> pa.Table:
     """Fetch a table that does not grow with the data, and fail early if it has grown anyway."""
     table = rows.limit(max_rows + 1).toArrow()

@@ -49,6 +49,17 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     return path
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Create a uniquely named folder that is removed at the end of the ``with`` block."""
+    path = make_temporary_folder(spark, parent)
+    try:
+        yield path
+    finally:
+        system, location = _locate(spark, path)
+        system.delete(location, True)
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     system, location = _locate(spark, path)
     stream = system.create(location, True)

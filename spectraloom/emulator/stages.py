@@ -63,7 +63,7 @@ class EmulatorRegressor(
     kind = Param(Params._dummy(), "kind", "the kind of spectrum that is predicted", TypeConverters.toString)
     keyCols = Param(Params._dummy(), "keyCols", "the columns that identify a row", TypeConverters.toListString)
     hiddenUnits = Param(Params._dummy(), "hiddenUnits", "the size of each hidden layer", TypeConverters.toListInt)
-    phases = Param(Params._dummy(), "phases", "rate, batch size, epochs and patience per phase", TypeConverters.toList)
+    phases = Param(Params._dummy(), "phases", "the fields of a Phase, for each phase", TypeConverters.toList)
 
     def __init__(self, **params):
         super().__init__()

@@ -2,6 +2,7 @@
 
 import json
 import math
+from collections.abc import Iterator
 from functools import cache
 from pathlib import Path
 
@@ -11,6 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from spectraloom import statements
+from spectraloom.emulator.descent import Phase
+from spectraloom.emulator.network import Emulator
 from spectraloom.layout import PARAMETERS
 from spectraloom.sources.tables import SCHEMAS
 
@@ -92,6 +95,23 @@ def log_prediction(folder: str, name: str, row: dict) -> np.ndarray:
     return (layers[-1]["weights"] @ x + layers[-1]["bias"]) * header["output_std"] + header["output_mean"]
 
 
+def plain_adam(model: Emulator, rows: list[dict], phase: Phase) -> Iterator[Emulator]:
+    """The model after each epoch of textbook Adam over the rows in their given order, on this machine."""
+    inputs = np.array([[row[name] for name in model.input_names] for row in rows])
+    targets, group_size = np.array([row["log_values"] for row in rows]), phase.batch_size * phase.accumulation
+    first = second = time = 0
+    for _ in range(phase.max_epochs):
+        for group in np.split(np.arange(len(rows)), range(group_size, len(rows), group_size)):
+            gradient = 0
+            for batch in np.split(group, range(phase.batch_size, len(group), phase.batch_size)):
+                error, slope = model.squared_error_gradient(inputs[batch], targets[batch])
+                gradient += len(batch) / len(group) * slope / (2 * math.sqrt(error * targets[batch].size))
+            first, second, time = 0.9 * first + 0.1 * gradient, 0.999 * second + 0.001 * gradient**2, time + 1
+            step = first / (1 - 0.9**time) / (np.sqrt(second / (1 - 0.999**time)) + 1e-7)
+            model = model.with_theta(model.theta - phase.learning_rate * step)
+        yield model
+
+
 def rms(values) -> float:
     return float(np.sqrt(np.mean(np.square(values))))
 

@@ -7,15 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from spectraloom.emulator import store
-from spectraloom.emulator.descent import Adam, adam_epochs, full_batch_descent, held_out_rmse
+from spectraloom.emulator.descent import Adam, Phase, adam_epochs, full_batch_descent, held_out_rmse
 from spectraloom.emulator.network import Emulator, Scalers
 from spectraloom.emulator.store import load_emulator, load_emulators, save_emulators
-from spectraloom.emulator.training_set import FAN_IN, training_set
+from spectraloom.emulator.training_set import FAN_IN, Layout, training_set
 from spectraloom.layout import MODEL_INPUTS
 from spectraloom.plans.inputs import prepared_examples
 from spectraloom.runtime import materialize
 from spectraloom.sources.tables import Folder
-from tests.checking import assert_same_rows, sql
+from tests.checking import assert_same_rows, plain_adam, sql
 
 
 @pytest.fixture(scope="module")
@@ -65,27 +65,37 @@ def test_scalers_are_the_population_statistics(examples, odd_dir):
     rows = sql(odd_dir, "FROM examples WHERE kind = 'linear'")
     inputs = np.array([[row[name] for name in MODEL_INPUTS] for row in rows])
     targets = [row["log_values"] for row in rows]
-    with shards_of(examples, n_workers=3, dtype=float) as data:
+    with shards_of(examples, layout=Layout(3, 20), dtype=float) as data:
         expected = (inputs.mean(0), inputs.std(0), np.mean(targets, 0), np.std(targets, 0))
         np.testing.assert_allclose(np.concatenate(data.scalers()), np.concatenate(expected), rtol=1e-10)
 
 
-def test_exact_steps_do_not_depend_on_workers_or_waves(spark, examples, odd_dir):
+def test_exact_steps_do_not_depend_on_the_layout(spark, examples, odd_dir):
     model, paths = load_emulator(Folder(spark, odd_dir), "linear_main"), []
-    for options in ({"n_workers": 1}, {"n_workers": 2 * FAN_IN + 1}, {"n_workers": 2, "max_shard_rows": 30}):
-        with shards_of(examples, dtype=float, **options) as data:
+    for layout in (Layout(1), Layout(2 * FAN_IN + 1, stripe_rows=2), Layout(2, stripe_rows=10, stripes_per_shard=3)):
+        with shards_of(examples, dtype=float, layout=layout) as data:
             paths.append([losses for _, *losses in islice(full_batch_descent(data, model, 0.1), 3)])
     assert paths[0][2][0] < paths[0][0][0]
     np.testing.assert_allclose(paths[1:], [paths[0]] * 2, rtol=1e-12)
 
 
-@pytest.mark.parametrize("batch_size", [60, 10], ids=["exact steps", "averaged steps"])
+@pytest.mark.parametrize("batch_size", [60, 25])
 def test_epochs_learn_and_repeat_exactly_after_shards_are_lost(examples, batch_size):
-    with shards_of(examples, n_workers=2, max_shard_rows=50) as data:
+    phase = Phase(0.03, batch_size, 6)
+    with shards_of(examples, layout=Layout(2, stripe_rows=10, stripes_per_shard=5), seed=1) as data:
         model = Emulator.untrained("linear", MODEL_INPUTS, data.scalers(), [16], seed=0).astype(np.float32)
-        first = list(islice(adam_epochs(data, model, Adam.at(model.theta), 0.03, batch_size, (1,)), 6))
+        first = list(islice(adam_epochs(data, model, Adam.at(model.theta), phase), 6))
         assert first[-1][1] < 0.7 * held_out_rmse(data, model)
-        for wave in data.waves:
-            wave.unpersist(blocking=True)
-        again = islice(adam_epochs(data, model, first[3][0], 0.03, batch_size, (1,), first_epoch=4), 2)
+        data.shards.unpersist(blocking=True)
+        again = islice(adam_epochs(data, model, first[3][0], phase), 2)
         assert [loss for _, loss in again] == [loss for _, loss in first[4:]]
+
+
+@pytest.mark.parametrize("phase, n_steps", [(Phase(1e-2, 20, 1), 8), (Phase(1e-3, 20, 1, accumulation=3), 3)])
+def test_an_epoch_is_that_of_a_single_machine_on_every_row(spark, examples, odd_dir, phase, n_steps):
+    model = load_emulator(Folder(spark, odd_dir), "linear_main")
+    rows = sql(odd_dir, "FROM examples WHERE kind = 'linear' AND split = 'train' ORDER BY row_id")
+    with shards_of(examples, dtype=float, layout=Layout(3, stripe_rows=7, stripes_per_shard=2)) as data:
+        adam, _ = next(adam_epochs(data, model, Adam.at(model.theta), phase))
+    assert (len(rows), adam.n_steps) == (152, n_steps)
+    np.testing.assert_allclose(adam.theta, next(plain_adam(model, rows, phase)).theta, atol=1e-10)

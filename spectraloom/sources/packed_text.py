@@ -14,13 +14,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spectraloom.functions.matrices import NewColumns, column_matrix, curve_array, curve_matrix, map_blocks
-from spectraloom.functions.scientific import NUMBER_FORMAT, scientific_lines
 from spectraloom.layout import N_MODES, PARAMETERS
 from spectraloom.sources import files
 
 # Every spelling of a number that is read, in either case.
 NUMBER = r"[+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:e[+-]?[0-9]+)?|nan|inf|infinity)"
 
+NUMBER_FORMAT = "%.18e"
+
 AXIS_FILE = "k_modes.txt"
 
 # What the parser can say about a line. The first verdict that applies is given.
@@ -118,6 +119,12 @@ def parse_lines(
     return map_blocks(lines, parse, ", ".join(added), dropped=["line_text"])
 
 
+def scientific_lines(matrix: np.ndarray) -> list[str]:
+    """Each row as its numbers in ``NUMBER_FORMAT``, separated by single spaces."""
+    template = " ".join([NUMBER_FORMAT] * matrix.shape[1])
+    return [template % tuple(row) for row in matrix.tolist()]
+
+
 def format_lines(
     records: DataFrame, n_modes: int = N_MODES, parameters: Sequence[str] = PARAMETERS
 ) -> DataFrame:

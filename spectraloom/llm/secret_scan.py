@@ -71,8 +71,8 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
 
     def compute(column: pa.Array) -> Columns:
         texts = column.cast(pa.large_binary())
-        suspects = pc.if_else(pc.match_substring_regex(texts, _SUSPICIOUS), texts, None)
-        return {"findings": [find_secrets(text) if text else [] for text in suspects.to_pylist()]}
+        suspects = pc.match_substring_regex(texts, _SUSPICIOUS).to_pylist()
+        return {"findings": [find_secrets(text.as_py()) if suspect else [] for text, suspect in zip(texts, suspects)]}
 
     ddl = "findings array<struct<kind: string, start: long, end: long, encodings: array<string>>>"
     return map_texts(docs.select(doc_id(), whole_text()), compute, ddl)

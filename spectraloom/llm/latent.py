@@ -70,10 +70,15 @@ class LatentSpace:
     idf: np.ndarray
     vectors: np.ndarray
     singular_values: np.ndarray
+    query_weight: float
 
     def term_vectors(self) -> np.ndarray:
-        """What each occurrence of a term adds to the position of a passage."""
-        return self.idf[:, None] * self.vectors / self.singular_values
+        """What each occurrence of a term adds to the position of a passage.
+
+        Strong directions, such as a language, are scaled down to the strength of one query passage. Weak ones are not
+        scaled up, or the words around a query would drown it.
+        """
+        return self.idf[:, None] * self.vectors / np.maximum(self.singular_values, self.query_weight**0.5)
 
 
 def _term_lists(texts: DataFrame, is_query: bool) -> DataFrame:
@@ -154,14 +159,15 @@ def fit_latent_space(corpus: DataFrame, queries: DataFrame, rank: int, passes: i
         lists = store(_term_lists(corpus, False).union(_term_lists(queries, True)))
         frequencies, n_corpus, n_queries = _passage_frequencies(lists)
         idf = np.log((n_corpus + n_queries + 1) / (frequencies + 0.5)).astype(np.float32)
+        query_weight = max(1, n_corpus / max(1, n_queries))
         # Every task hands in a whole product, so there are no more tasks than can run at once.
         lists = lists.coalesce(spark.sparkContext.defaultParallelism)
         product = np.random.default_rng(seed).standard_normal((N_TERMS, rank + OVERSAMPLING), np.float32)
         for _ in range(passes):
             basis, _ = _orthonormal(product)
-            product = _gram_product(lists, idf, max(1, n_corpus / max(1, n_queries)), basis)
+            product = _gram_product(lists, idf, query_weight, basis)
     # Nyström's form: A.T @ A is about F @ F.T, where F is the product times the inverse root of basis.T @ product.
     values, rotation = np.linalg.eigh((basis.T @ product).astype(np.float64))
     kept = values > 1e-5 * values[-1]
     vectors, singular_values = _orthonormal(product @ (rotation[:, kept] / np.sqrt(values[kept])).astype(np.float32))
-    return LatentSpace(idf, vectors[:, :rank], singular_values[:rank])
+    return LatentSpace(idf, vectors[:, :rank], singular_values[:rank], query_weight)

@@ -59,12 +59,12 @@ class Texts:
     def count(self, members: bytes) -> np.ndarray:
         return list_sums(self.flag(members), self.offsets)
 
-    def split(self, separators: bytes = WHITESPACE) -> Pieces:
-        """The maximal runs of other bytes than the separators."""
+    def split(self, separators: bytes = WHITESPACE, cuts: np.ndarray | None = None) -> Pieces:
+        """The maximal runs of other bytes than the separators, cut again before the bytes at ``cuts``."""
         inside = ~self.flag(separators)
         joined = np.zeros(len(inside) + 1, bool)
         joined[1:-1] = inside[:-1] & inside[1:]
-        joined[self.offsets] = False
+        joined[self.offsets if cuts is None else np.append(self.offsets, cuts)] = False
         starts = np.flatnonzero(inside & ~joined[:-1])
         lengths = np.flatnonzero(inside & ~joined[1:]) + 1 - starts
         encoded = to_binary(self.data[inside], offsets_of(lengths)).dictionary_encode()

@@ -1,26 +1,27 @@
 """Token ids of whole texts, from a ``tokenizers`` definition."""
 
+import string
 from functools import lru_cache
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from spectraloom.llm.arrays import from_binary, offsets_of, ranges, to_binary
 from spectraloom.llm.texts import Texts
 
 REMEMBERED_WORDS = 600_000
-WORDS_PER_CALL = 2_000
+WORDS_PER_CALL = 500
 
-_PROBE = " It's  two Words,\tthen 12 3.5\n\nlines -- (é ß 語) !\r\nend \v\f x "
+_PROBE = " It's  two Words,\tthen. e.g.: so?! a;b 12 3.5\n\nlines -- (é ß 語) !\r\nend \v\f x "
 
 
 class Encoder:
     """Encodes without special tokens, truncation or padding.
 
-    A tokenizer that drops white space encodes each word on its own. It is then asked once per distinct word, which
-    gives the same ids several times faster.
+    A tokenizer that drops white space and parts letters from punctuation encodes each word on its own. If a probe
+    shows that it does, it is asked once per distinct word, which gives the same ids several times faster.
     """
 
     def __init__(self, definition: str) -> None:
@@ -28,6 +29,9 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.n_ids = max(self._tokenizer.get_vocab().values()) + 1
+        # This copy has a token for the line feed, which no word contains, to mark where each word ends.
+        self._marking = Tokenizer.from_str(self._tokenizer.to_str())
+        self._marking.add_tokens([AddedToken("\n", normalized=False)])
         self._known: dict[bytes, bytes] = {}
         probe = pa.array([_PROBE])
         self.by_word = np.array_equal(self._encode_whole(probe)[0], self._encode_by_word(probe)[0])
@@ -41,13 +45,16 @@ class Encoder:
         lists = [np.array(encoding.ids, np.uint32) for encoding in encodings]
         return np.concatenate(lists), offsets_of([len(ids) for ids in lists])
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        encoding = self._tokenizer.encode(list(map(bytes.decode, words)), is_pretokenized=True, add_special_tokens=False)
-        offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        return to_binary(np.array(encoding.ids, np.uint32), offsets).to_numpy(zero_copy_only=False)
+    def _encode_words(self, words: np.ndarray) -> np.ndarray:
+        (encoding,) = self._marking.encode_batch_fast([b"\n".join([*words, b""]).decode()], add_special_tokens=False)
+        ids = np.array(encoding.ids, np.uint32)
+        marks = np.flatnonzero(ids == self._marking.token_to_id("\n"))
+        return to_binary(np.delete(ids, marks), np.append(0, marks - np.arange(len(marks)))).to_numpy(zero_copy_only=False)
 
-    def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = Texts.of(texts).split()
+    def _encode_by_word(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        texts = Texts.of(column)
+        after_letter = texts.flag(string.ascii_letters.encode())[:-1] & texts.flag(b".,;:!?")[1:]
+        words = texts.split(cuts=np.flatnonzero(after_letter) + 1)
         vocabulary = words.vocabulary.to_numpy(zero_copy_only=False)
         spellings = np.fromiter(map(self._known.get, vocabulary), object, len(vocabulary))
         new = np.flatnonzero(np.equal(spellings, None))

@@ -1,7 +1,8 @@
 """Finding copies and paraphrases of benchmark items in a corpus, by latent semantic retrieval.
 
 Documents and items are cut into passages that overlap by half, and placed in one latent space. A passage whose cosine
-with one of an item's is high makes its surroundings a candidate. The words there then decide:
+with one of an item's is high, and not just by one rare word, makes its surroundings a candidate. The words there
+then decide:
 
 - ``copy``: the longest common subsequence holds nearly all of the item;
 - ``paraphrase``: it holds a good part, and the item's answer is there too;
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from spectraloom.llm.arrays import cut_lists, offsets_of, owners
 from spectraloom.llm.frames import ADDRESS, content_key, doc_id, join_with_nulls, whole_text, without_documents
-from spectraloom.llm.latent import PASSAGE_WORDS, LatentSpace, fit_latent_space, read_words, sum_rows, terms_of
+from spectraloom.llm.latent import N_TERMS, PASSAGE_WORDS, LatentSpace, fit_latent_space, read_words, sum_rows, terms_of
 from spectraloom.llm.texts import Columns, stream_blocks
 from spectraloom.runtime import materialize
 
@@ -42,13 +43,15 @@ class Criteria:
     """The settings of the decomposition and the thresholds of the checks.
 
     Items of fewer than ``min_item_words`` would match by chance and are left out. ``min_content`` is the share of an
-    item, or of its answer, that must be present when words are weighted by their rarity.
+    item, or of its answer, that must be present when words are weighted by their rarity. ``min_overlap`` is that share
+    for a single passage of the item, which need not line up with the document's.
     """
 
     rank: int = 120
     passes: int = 2
     seed: int = 0
     min_cosine: float = 0.6
+    min_overlap: float = 0.2
     min_item_words: int = 5
     min_content: float = 0.5
     copy_share: float = 0.8
@@ -87,19 +90,25 @@ class _Passages:
 
     @classmethod
     def of(cls, column: pa.Array, term_vectors: np.ndarray) -> "_Passages":
-        pieces, words = read_words(column)
-        halves, counts = cut_lists(pieces.offsets, PASSAGE_WORDS // 2)
+        words, offsets = read_words(column)
+        halves, counts = cut_lists(offsets, PASSAGE_WORDS // 2)
         texts = owners(offsets_of(counts))
-        goes_on = halves[1:] < pieces.offsets[texts + 1]
+        goes_on = halves[1:] < offsets[texts + 1]
         firsts = np.flatnonzero(goes_on | (counts[texts] == 1))
         sums = sum_rows(term_vectors, terms_of(words), np.append(halves, halves[-1]))
         vectors = sums[firsts] + sums[np.where(goes_on[firsts], firsts + 1, -1)]
         vectors /= np.sqrt(np.einsum("ij,ij->i", vectors, vectors))[:, None] + 1e-30
-        return cls(words, pieces.offsets, texts[firsts], halves[firsts] - pieces.offsets[texts[firsts]], vectors)
+        return cls(words, offsets, texts[firsts], halves[firsts] - offsets[texts[firsts]], vectors)
 
     def text(self, number: int) -> np.ndarray:
         return self.words[self.offsets[number] : self.offsets[number + 1]]
 
+    def terms(self, passages: np.ndarray) -> np.ndarray:
+        """The terms of some passages, one per column. Short passages are filled up with ``N_TERMS``."""
+        texts = self.texts[passages]
+        places = self.offsets[texts] + self.starts[passages] + np.arange(PASSAGE_WORDS)[:, None]
+        return np.where(places < self.offsets[texts + 1], terms_of(self.words.take(places, mode="clip")), N_TERMS)
+
 
 class _Index:
     """Some benchmark items in the latent space."""
@@ -108,8 +117,14 @@ class _Index:
         self._criteria, self._idf, self._term_vectors = criteria, space.idf, space.term_vectors()
         self._item_ids = items["item_id"].to_pylist()
         self._items = _Passages.of(items["text"].combine_chunks(), self._term_vectors)
-        pieces, words = read_words(items["answer"].combine_chunks())
-        self._answers = np.split(words, pieces.offsets[1:-1])
+        words, offsets = read_words(items["answer"].combine_chunks())
+        self._answers = np.split(words, offsets[1:-1])
+
+    def _overlaps(self, terms: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        """For each pair of passages, whether the one has enough of the terms wanted by the other."""
+        weights = np.append(self._idf, np.float32(0))[wanted]
+        found = reduce(np.logical_or, (wanted == term for term in terms))
+        return (weights * found).sum(axis=0) >= self._criteria.min_overlap * weights.sum(axis=0)
 
     def _candidates(self, passages: _Passages) -> Iterator[tuple[int, int, int, int, float]]:
         """Text, item, span of words and best cosine for each stretch of text around passages near one item."""
@@ -120,7 +135,8 @@ class _Index:
             near = np.flatnonzero(cosines >= self._criteria.min_cosine)
             row, query = np.divmod(near, len(queries.directions))
             found = passages.texts[first + row], queries.texts[query], passages.starts[first + row], cosines[near]
-            hits += zip(*(values.tolist() for values in found))
+            kept = self._overlaps(passages.terms(first + row), queries.terms(query))
+            hits += zip(*(values[kept].tolist() for values in found))
         for (text, item), group in groupby(sorted(hits), key=lambda hit: hit[:2]):
             reach, stretches = len(queries.text(item)), []
             for _, _, start, cosine in group:

@@ -42,8 +42,8 @@ def byte_events(column: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
 
 def word_events(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The 64-bit hash of every word, and a zero for every end of a text."""
-    words = Texts.of(column, lower=True).split()
-    return np.insert(words.hashes(), words.offsets[1:], 0).view(np.int64), words.offsets + np.arange(len(words.offsets))
+    words, offsets = Texts.of(column, lower=True).hash_words()
+    return np.insert(words, offsets[1:], 0).view(np.int64), offsets + np.arange(len(offsets))
 
 
 def _suffix(length: Column) -> Column:

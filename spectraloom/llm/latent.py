@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from spectraloom.llm.arrays import cut_lists, from_binary, offsets_of, owners, run_starts, to_binary
 from spectraloom.llm.frames import whole_text
-from spectraloom.llm.texts import NON_ALPHANUMERIC, Columns, Pieces, Texts, hash_strings, map_texts, stream_blocks
+from spectraloom.llm.texts import NON_ALPHANUMERIC, Columns, Texts, map_texts, stream_blocks
 from spectraloom.runtime import collect_bounded, scratch_tables
 
 TERM_BITS = 15
@@ -27,14 +27,16 @@ OVERSAMPLING = 8
 
 TERMS_PER_SLICE = 128
 ROWS_IN_CACHE = 1024
-TYPOGRAPHY = "«»‹›‘’‚“”„–—…¡¿·• "
 
 
-def read_words(column: pa.Array) -> tuple[Pieces, np.ndarray]:
-    """The words of texts, and for each a 64-bit hash that ignores case and punctuation."""
-    words = Texts.of(column, lower=True).split(NON_ALPHANUMERIC)
-    folded = pc.utf8_trim(pc.utf8_lower(words.vocabulary.cast(pa.large_string())), TYPOGRAPHY)
-    return words, hash_strings(folded.cast(pa.large_binary()))[words.ids]
+def read_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word that ignores case and punctuation, and the texts' offsets in those."""
+    texts = Texts.of(pc.utf8_lower(column))
+    is_gap = texts.flag(NON_ALPHANUMERIC).copy()
+    # In UTF-8, the signs of Latin-1 begin with C2, and dashes, quotes and other general punctuation with E2 80.
+    signs, marks = (np.flatnonzero(texts.data == lead) for lead in (0xC2, 0xE2))
+    is_gap[signs[:, None] + np.arange(2)] = is_gap[marks[texts.data[marks + 1] == 0x80, None] + np.arange(3)] = True
+    return texts.hash_words(is_gap)
 
 
 def terms_of(hashes: np.ndarray) -> np.ndarray:
@@ -83,8 +85,8 @@ class LatentSpace:
 
 def _term_lists(texts: DataFrame, is_query: bool) -> DataFrame:
     def compute(column: pa.Array) -> Columns:
-        words, hashes = read_words(column)
-        return {"terms": to_binary(terms_of(hashes), words.offsets)}
+        hashes, offsets = read_words(column)
+        return {"terms": to_binary(terms_of(hashes), offsets)}
 
     return map_texts(texts.select(F.lit(is_query).alias("is_query"), whole_text()), compute, "terms binary")
 

@@ -56,11 +56,11 @@ class Jaccard:
 
     def shingle_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The sorted, distinct 64-bit shingle hashes of each text, and their offsets."""
-        words, width = Texts.of(texts, lower=True).split(), self.shingle_words
-        n_words = np.diff(words.offsets)
+        words, offsets = Texts.of(texts, lower=True).hash_words()
+        n_words, width = np.diff(offsets), self.shingle_words
         places = offsets_of(n_words + width)
         padded = np.zeros(places[-1] + width, np.uint64)
-        padded[ranges(places[:-1], n_words)] = words.hashes()
+        padded[ranges(places[:-1], n_words)] = words
         factors = scramble(np.arange(1, width + 1)) | 1
         windows = sum(padded[shift : shift + places[-1]] * factor for shift, factor in enumerate(factors))
 

@@ -9,9 +9,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
-from xxhash import xxh3_64_intdigest
 
-from spectraloom.llm.arrays import from_binary, list_sums, offsets_of, to_binary
+from spectraloom.llm.arrays import from_binary, list_sums, offsets_of, ranges, scramble, to_binary
 from spectraloom.runtime import ship_library
 
 BLOCK_BYTES = 2 * 2**20
@@ -36,9 +35,6 @@ class Pieces:
     lengths: np.ndarray
     offsets: np.ndarray
 
-    def hashes(self) -> np.ndarray:
-        return hash_strings(self.vocabulary)[self.ids]
-
 
 @dataclass(frozen=True)
 class Texts:
@@ -59,22 +55,37 @@ class Texts:
     def count(self, members: bytes) -> np.ndarray:
         return list_sums(self.flag(members), self.offsets)
 
-    def split(self, separators: bytes = WHITESPACE, cuts: np.ndarray | None = None) -> Pieces:
-        """The maximal runs of other bytes than the separators, cut again before the bytes at ``cuts``."""
-        inside = ~self.flag(separators)
+    def _runs(self, inside: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The start and length of every run of flagged bytes. No run goes on across a cut."""
         joined = np.zeros(len(inside) + 1, bool)
         joined[1:-1] = inside[:-1] & inside[1:]
-        joined[self.offsets if cuts is None else np.append(self.offsets, cuts)] = False
+        joined[cuts] = False
         starts = np.flatnonzero(inside & ~joined[:-1])
-        lengths = np.flatnonzero(inside & ~joined[1:]) + 1 - starts
+        return starts, np.flatnonzero(inside & ~joined[1:]) + 1 - starts
+
+    def split(self, separators: bytes = WHITESPACE, cuts: np.ndarray | None = None) -> Pieces:
+        """The maximal runs of other bytes than the separators, cut again before the bytes at ``cuts``."""
+        inside = ~self.flag(separators)
+        starts, lengths = self._runs(inside, self.offsets if cuts is None else np.append(self.offsets, cuts))
         encoded = to_binary(self.data[inside], offsets_of(lengths)).dictionary_encode()
         offsets = np.searchsorted(starts, self.offsets)
         return Pieces(encoded.indices.to_numpy(), encoded.dictionary, starts, lengths, offsets)
 
-
-def hash_strings(strings: pa.Array) -> np.ndarray:
-    """64-bit hashes that are the same in every task."""
-    return np.fromiter(map(xxh3_64_intdigest, strings.to_numpy(zero_copy_only=False)), np.uint64, len(strings))
+    def hash_words(self, is_gap: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """A 64-bit hash of every word between the gaps, by default white space, and the texts' offsets in those."""
+        starts, lengths = self._runs(~(self.flag(WHITESPACE) if is_gap is None else is_gap), self.offsets)
+        windows = np.ndarray(len(self.data), "<u8", np.append(self.data, np.zeros(8, np.uint8)), strides=1)
+
+        def hash_chunks(at: np.ndarray, n_left: np.ndarray) -> np.ndarray:
+            """Up to eight bytes, salted with their distance from the end of the word."""
+            n_left = n_left.view(np.uint64)
+            return scramble((windows[at] << 64 - 8 * np.minimum(n_left, 8)) + n_left * 0x9E3779B97F4A7C15)
+
+        hashes, long = hash_chunks(starts, lengths), np.flatnonzero(lengths > 8)
+        n_more = (lengths[long] - 1) >> 3
+        word, skipped = np.repeat(long, n_more), 8 * ranges(1, n_more)
+        np.add.at(hashes, word, hash_chunks(starts[word] + skipped, lengths[word] - skipped))
+        return hashes, np.searchsorted(starts, self.offsets)
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:

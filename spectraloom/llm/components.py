@@ -8,6 +8,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spectraloom.operators.keyed import skew_safe_join
+
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("stack(2, node, parent, true, parent, node, false) AS (center, neighbour, is_upward)")
@@ -24,14 +26,15 @@ def _large_star(edges: DataFrame) -> DataFrame:
     arcs = _both_ways(edges)
     smallest = arcs.groupBy("center").agg(F.min(F.least("center", "neighbour")).alias("parent"))
     larger = arcs.where(F.col("neighbour") > F.col("center"))
-    return larger.join(smallest, "center").select(F.col("neighbour").alias("node"), "parent")
+    return skew_safe_join(larger, smallest, ["center"]).select(F.col("neighbour").alias("node"), "parent")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang each node and all its parents on the smallest of them."""
     smallest = edges.groupBy("node").agg(F.min("parent").alias("smallest"))
     moved = F.when(F.col("parent") == F.col("smallest"), F.col("node")).otherwise(F.col("parent"))
-    return edges.join(smallest, "node").select(moved.alias("node"), F.col("smallest").alias("parent")).distinct()
+    hung = skew_safe_join(edges, smallest, ["node"])
+    return hung.select(moved.alias("node"), F.col("smallest").alias("parent")).distinct()
 
 
 def connected_components(edges: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -47,5 +50,5 @@ def connected_components(edges: DataFrame, store: Callable[[DataFrame], DataFram
 
 def with_root(rows: DataFrame, components: DataFrame, column: str = "node") -> DataFrame:
     """Set ``root`` to the root of the node in ``column``. A node without edges is its own."""
-    found = rows.join(components.toDF(column, "found_root"), column, "left")
+    found = skew_safe_join(rows, components.toDF(column, "found_root"), [column], "left")
     return found.withColumn("root", F.coalesce("found_root", column)).drop("found_root")

@@ -31,6 +31,7 @@ from spectraloom.llm.arrays import (
 from spectraloom.llm.frames import ADDRESS
 from spectraloom.llm.partenum import Jaccard
 from spectraloom.llm.texts import Columns, as_batch, stream_blocks
+from spectraloom.operators.keyed import skew_safe_join
 
 SIGNATURES_PER_LANE = 1_000_000
 
@@ -125,7 +126,7 @@ def signature_buckets(
     buckets = holders.groupBy("signature").agg(F.count("*").alias("size"), membership.alias("bucket"))
     slot = Window.partitionBy("slot")
     return (
-        holders.join(buckets, "signature")
+        skew_safe_join(holders, buckets, ["signature"])
         .groupBy("slot", "size", "bucket")
         .count()
         .join(found.where(F.isnotnull("spare")).drop("shared"), "slot")

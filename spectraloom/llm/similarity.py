@@ -10,7 +10,6 @@
 Every link is thus either checked or implied by checked ones. Shingles are compared by 64-bit hashes.
 """
 
-from collections.abc import Callable
 from itertools import pairwise
 
 import numpy as np
@@ -33,12 +32,12 @@ from spectraloom.llm.frames import (
 from spectraloom.llm.partenum import Jaccard, sketch_matrix
 from spectraloom.llm.signature_buckets import signature_buckets
 from spectraloom.llm.texts import Columns, map_texts
+from spectraloom.operators.keyed import skew_safe_join
+from spectraloom.operators.ordering import Store
 from spectraloom.runtime import lookup_side, materialize, scratch_tables
 
 TILE_NODES = 512
 
-Store = Callable[[DataFrame], DataFrame]
-
 
 def _digests(texts: DataFrame, jaccard: Jaccard) -> DataFrame:
     def compute(column: pa.Array) -> Columns:
@@ -56,7 +55,7 @@ def _collapse_copies(texts: DataFrame, jaccard: Jaccard, store: Store) -> DataFr
     first = F.min(F.struct(F.isnull("doc_id").alias("is_last"), *ADDRESS, "row")).alias("first")
     firsts = rows.where(F.col("n_shingles") > 0).groupBy("high", "low").agg(first)
     at_first = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("content_key") == F.col("first.content_key"))
-    joined = rows.join(firsts, ["high", "low"], "left")
+    joined = skew_safe_join(rows, firsts, ["high", "low"], "left")
     node, is_copy = F.coalesce("first.row", "row").alias("node"), (F.isnotnull("first") & ~at_first).alias("is_copy")
     return store(joined.select(*ADDRESS, "n_shingles", "row", node, is_copy))
 
@@ -88,7 +87,7 @@ def _links_among(pairs: DataFrame, sets: DataFrame, jaccard: Jaccard) -> DataFra
 def _leader_pairs(members: DataFrame) -> DataFrame:
     rank = F.struct((-F.col("centrality")).alias("distance"), "node")
     leaders = members.groupBy("bucket").agg(F.min(rank).alias("leader"))
-    pairs = members.join(leaders, "bucket").groupBy("node").agg(F.min("leader")["node"].alias("other"))
+    pairs = skew_safe_join(members, leaders, ["bucket"]).groupBy("node").agg(F.min("leader")["node"].alias("other"))
     return pairs.where(F.col("node") != F.col("other"))
 
 
@@ -105,7 +104,7 @@ def _tiles(members: DataFrame, sets: DataFrame, tile_nodes: int) -> DataFrame:
     block = F.when(is_inner, F.col("n_outer") + F.pmod(draw, "n_inner")).otherwise(F.pmod(draw, "n_outer"))
     n_partners = F.col("n_outer") + F.when(is_inner, 0).otherwise(F.col("n_inner"))
     return (
-        members.join(buckets.where(F.col("n_outer") > 0), "bucket")
+        skew_safe_join(members, buckets.where(F.col("n_outer") > 0), ["bucket"])
         .join(sets.drop("shingles"), "node")
         .select("*", block.alias("block"), F.explode(F.sequence(F.lit(0), n_partners - 1)).alias("partner"))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
@@ -161,7 +160,7 @@ def similarity_components(docs: DataFrame, jaccard: Jaccard = Jaccard(), tile_no
     with scratch_tables(docs.sparkSession) as store:
         rows = _rooted_rows(docs, jaccard, tile_nodes, store)
         named = rows.groupBy("root").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("component_size"))
-        return materialize(rows.join(named, "root").select("doc_id", "n_shingles", "component_id", "component_size"))
+        return materialize(skew_safe_join(rows, named, ["root"]).drop("content_key", "root"))
 
 
 def drop_near_duplicates(docs: DataFrame, jaccard: Jaccard = Jaccard(), tile_nodes: int = TILE_NODES) -> DataFrame:
@@ -170,7 +169,8 @@ def drop_near_duplicates(docs: DataFrame, jaccard: Jaccard = Jaccard(), tile_nod
         rows = _rooted_rows(docs, jaccard, tile_nodes, store)
         place = F.struct(F.isnull("doc_id").alias("is_last"), *ADDRESS)
         groups = rows.groupBy("root").agg(F.min(place).alias("first"), F.count("*").alias("size")).where("size > 1")
-        counted = rows.join(groups, "root").groupBy(*ADDRESS, (place == F.col("first")).alias("stays")).count()
+        stays = (place == F.col("first")).alias("stays")
+        counted = skew_safe_join(rows, groups, ["root"]).groupBy(*ADDRESS, stays).count()
         affected = materialize(counted.where(~F.col("stays") | (F.col("count") > 1)))
     kept, repeated = without_documents(docs, affected), affected.where("stays")
     if repeated.isEmpty():

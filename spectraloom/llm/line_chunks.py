@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spectraloom.llm.frames import ADDRESS, content_key, doc_id, join_with_nulls, let, whole_text
+from spectraloom.operators.keyed import skew_safe_join
 from spectraloom.runtime import lookup_side, materialize, scratch_tables
 
 
@@ -88,7 +89,7 @@ def _repeats(docs: DataFrame, chunking: Chunking) -> DataFrame:
         frequent = store(chunks.groupBy("fingerprint").count().where(F.col("count") > 1).drop("count"))
         suspects = store(chunks.join(lookup_side(frequent), "fingerprint", "left_semi"))
         firsts = suspects.groupBy("fingerprint", "content").agg(F.min(place).alias("first"))
-        later = suspects.join(firsts, ["fingerprint", "content"]).where(place != F.col("first"))
+        later = skew_safe_join(suspects, firsts, ["fingerprint", "content"]).where(place != F.col("first"))
         return materialize(later.groupBy(*ADDRESS).agg(F.collect_set("span").alias("removed")))
 
 

@@ -41,18 +41,22 @@ def _assemble(header: dict, units: pa.Table) -> Emulator:
 
 
 def load_emulators(folder: Folder, names: Sequence[str] | None = None) -> dict[str, Emulator]:
-    """Restore the named models, by default all."""
+    """Restore the named models, by default all. They must fit the folder's axis, if it has one."""
     wanted = F.lit(True) if names is None else F.col("model_name").isin(*names)
     units = folder.read("emulator_units").where(wanted)
-    headers, n_weights = concurrently(
+    headers, n_weights, n_modes = concurrently(
         folder.spark,
         lambda: collect_bounded(folder.read("emulators").where(wanted), MAX_MODELS, "the saved models"),
         lambda: units.agg(F.sum(F.size("weights") + 1)).first()[0] or 0,
+        lambda: folder.n_modes if folder.has("k_modes") else None,
     )
     if missing := set(names or ()) - set(headers["model_name"].to_pylist()):
         raise KeyError(f"{folder.path} has no model named {', '.join(sorted(missing))}")
     if n_weights > MAX_WEIGHTS:
         raise ValueError(f"{n_weights} weights are too many to broadcast; restore fewer models at once")
+    for name, means in zip(headers["model_name"], headers["output_mean"]):
+        if n_modes not in (None, len(means)):
+            raise ValueError(f"{name} predicts {len(means)} modes, but the axis of {folder.path} has {n_modes}")
     table = units.toArrow()
     return {
         header["model_name"]: _assemble(header, table.filter(pc.field("model_name") == header["model_name"]))
@@ -60,7 +64,10 @@ def load_emulators(folder: Folder, names: Sequence[str] | None = None) -> dict[s
     }
 
 
-def load_emulator(folder: Folder, name: str) -> Emulator:
+def load_emulator(folder: Folder, name: str, axis: np.ndarray | None = None) -> Emulator:
+    """Restore one model. If it is to meet spectra from elsewhere, pass their ``axis``, which must be its own."""
+    if axis is not None and not np.array_equal(folder.axis(), axis):
+        raise ValueError(f"{name} of {folder.path} was trained on another axis")
     return load_emulators(folder, [name])[name]
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from spectraloom.functions import numeric
 from spectraloom.functions.numeric import ColumnOrName
-from spectraloom.layout import N_MODES, PARAMETERS
+from spectraloom.layout import PARAMETERS
 
 
 def length(curve: ColumnOrName) -> Column:
@@ -16,7 +16,7 @@ def length(curve: ColumnOrName) -> Column:
     return F.array_size(curve)
 
 
-def is_complete(curve: ColumnOrName, n_modes: int = N_MODES) -> Column:
+def is_complete(curve: ColumnOrName, n_modes: int) -> Column:
     """True if the curve has a finite value at each of ``n_modes`` modes. Never null."""
     # Unlike forall, these functions stay in generated code. NaN sorts above infinity, and
     # array_contains gives null instead of false when an element is null.

@@ -10,17 +10,17 @@ from pyspark.sql import functions as F
 from spectraloom.functions import curves
 from spectraloom.functions.matrices import NewColumns, curve_matrix, map_blocks
 from spectraloom.functions.numeric import population_std
-from spectraloom.layout import MODEL_INPUTS, N_MODES, PARAMETERS
+from spectraloom.layout import MODEL_INPUTS, PARAMETERS
 
 ROW_KEY = ["row_id", "kind", "split"]
 
 
-def usable_examples(params: DataFrame, spectra: DataFrame, n_modes: int = N_MODES) -> DataFrame:
+def usable_examples(params: DataFrame, spectra: DataFrame, n_modes: int) -> DataFrame:
     """Pair parameter rows with the spectrum rows that are finite at every mode."""
     return params.join(spectra.where(curves.is_complete("log_values", n_modes)), ROW_KEY)
 
 
-def diagnose_rows(params: DataFrame, spectra: DataFrame, n_modes: int = N_MODES) -> DataFrame:
+def diagnose_rows(params: DataFrame, spectra: DataFrame, n_modes: int) -> DataFrame:
     """Give every row key of either table the ``reason`` why it is unusable, or null, and ``n_bad_values``.
 
     Spectra are reduced to two numbers before the join, so no array is shuffled.

@@ -1,7 +1,7 @@
 """Exact positions in a global order, without ever moving a group into one task."""
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -9,17 +9,17 @@ from pyspark.sql import functions as F
 
 from spectraloom.runtime import MAX_BROADCAST_ROWS, collect_bounded, materialize
 
+Store = Callable[[DataFrame], DataFrame]
 
-def sorted_slices(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
+
+def sorted_slices(rows: DataFrame, order_by: Sequence[str], store: Store = materialize) -> DataFrame:
     """Cut the ordered rows into slices of about equal size.
 
     Adds ``_slice``, which rises with the order, and ``_serial``, which counts up within a slice.
     Spark samples the cuts anew on every evaluation, so the result is stored to pin them.
     """
     ordered = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
-    return materialize(
-        ordered.withColumns({"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
-    )
+    return store(ordered.withColumns({"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}))
 
 
 def with_position(
@@ -28,6 +28,7 @@ def with_position(
     within: Sequence[str] = (),
     name: str = "position",
     length: str | None = None,
+    store: Store = materialize,
 ) -> DataFrame:
     """Number rows from 0 without gaps, in the given order, separately for a few groups.
 
@@ -35,7 +36,7 @@ def with_position(
     place in a slice plus the sizes of the earlier slices. Only those sizes leave the executors: at most one row
     per shuffle partition plus one per group.
     """
-    sliced = sorted_slices(rows, [*within, *order_by])
+    sliced = sorted_slices(rows, [*within, *order_by], store)
     if length:
         so_far = F.sum(length).over(Window.partitionBy("_slice").orderBy("_serial"))
         sliced = sliced.withColumn("_serial", so_far - F.col(length))

@@ -39,9 +39,9 @@ def in_shards(lines: DataFrame, stem: str = SHARD_STEM) -> DataFrame:
     return lines.withColumn("kind", file_kind(stem)).where(F.col("kind").isNotNull())
 
 
-def clean_records(lines: DataFrame, with_spectrum: bool = True) -> DataFrame:
+def clean_records(lines: DataFrame, n_modes: int, with_spectrum: bool = True) -> DataFrame:
     """The clean records of the shards: where they came from, their kind, parameters and spectrum."""
-    parsed = parse_lines(in_shards(lines), with_spectrum=with_spectrum)
+    parsed = parse_lines(in_shards(lines), n_modes, with_spectrum=with_spectrum)
     return parsed.where(is_clean()).drop("verdict", "n_tokens", "bad_position", "rejected_text")
 
 
@@ -104,17 +104,17 @@ def with_sample_id(records: DataFrame, design: DataFrame) -> DataFrame:
     return skew_safe_join(records, ids, PARAMETERS, "left")
 
 
-def with_record_counts(design: DataFrame, lines: DataFrame) -> DataFrame:
+def with_record_counts(design: DataFrame, lines: DataFrame, n_modes: int) -> DataFrame:
     """Add ``n_linear`` and ``n_boost``, the clean records with each design sample's parameters."""
     counts = (
-        clean_records(lines.select("file_name", "line_text"), with_spectrum=False)
+        clean_records(lines.select("file_name", "line_text"), n_modes, with_spectrum=False)
         .groupBy(*PARAMETERS)
         .agg(*[F.count_if(F.col("kind") == kind).alias(f"n_{kind}") for kind in KINDS])
     )
     return skew_safe_join(design, counts, PARAMETERS, "left").fillna(0, ["n_linear", "n_boost"])
 
 
-def unfinished_samples(design: DataFrame, lines: DataFrame) -> DataFrame:
+def unfinished_samples(design: DataFrame, lines: DataFrame, n_modes: int) -> DataFrame:
     """The design samples that lack a clean record of either kind."""
-    counted = with_record_counts(design, lines)
+    counted = with_record_counts(design, lines, n_modes)
     return counted.where(F.least("n_linear", "n_boost") == 0).select(*design.columns)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from spectraloom.functions.curves import by_mode
 from spectraloom.functions.matrices import curve_matrix
 from spectraloom.functions.numeric import pow10, root_mean_square
-from spectraloom.layout import KINDS, N_MODES, PARAMETERS
+from spectraloom.layout import KINDS, PARAMETERS
 from spectraloom.operators.examples import slot_statistics
 from spectraloom.plans.inputs import prepared_examples
 from spectraloom.runtime import collect_bounded, local_rows
@@ -62,10 +62,11 @@ def least_squares_baseline(spark: SparkSession, data_dir: str, output_dir: str |
     One pass gathers the covariances, which leave an 8 by 8 system per kind; a second pass measures the
     errors. A kind without a unique fit gives no rows. Writes ``least_squares_coefficients``.
     """
-    examples, out = prepared_examples(Folder(spark, data_dir)), output_folder(spark, output_dir)
+    data, out = Folder(spark, data_dir), output_folder(spark, output_dir)
+    examples = prepared_examples(data)
     statistics = collect_bounded(
         slot_statistics(examples.where(F.col("split") == "train")),
-        len(KINDS) * (len(PARAMETERS) + N_MODES),
+        len(KINDS) * (len(PARAMETERS) + data.n_modes),
         "the training statistics",
     )
     fits = [

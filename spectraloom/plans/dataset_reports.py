@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spectraloom.functions import curves, numeric
-from spectraloom.layout import KINDS, N_MODES, PARAMETERS, RESIDUAL_WINDOW
+from spectraloom.layout import KINDS, PARAMETERS, RESIDUAL_WINDOW
 from spectraloom.operators.axis import wavenumber, with_wavenumber
 from spectraloom.operators.examples import ROW_KEY, diagnose_rows, slot_statistics, with_zigzags
 from spectraloom.operators.keyed import skew_safe_join
@@ -34,7 +34,8 @@ def dataset_shape(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unusable_archive_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the rows that training must skip: 'no_spectrum', 'no_params', 'wrong_length' or 'non_finite'."""
-    return diagnose_rows(*prepared_tables(Folder(spark, data_dir))).where(F.col("reason").isNotNull())
+    data = Folder(spark, data_dir)
+    return diagnose_rows(*prepared_tables(data), data.n_modes).where(F.col("reason").isNotNull())
 
 
 def noisy_spectra(spark: SparkSession, data_dir: str, window: float = RESIDUAL_WINDOW) -> DataFrame:
@@ -84,7 +85,7 @@ def spectra_long_form(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Folder(spark, data_dir)
     values = (
         data.read("prepared_spectra")
-        .where(curves.length("log_values") == N_MODES)
+        .where(curves.length("log_values") == data.n_modes)
         .select(*ROW_KEY, curves.by_mode("log_values", "log_value"))
         .withColumn("spectrum_value", numeric.pow10("log_value"))
     )

@@ -9,9 +9,8 @@ from spectraloom.functions.curves import by_mode
 from spectraloom.functions.numeric import decade
 from spectraloom.layout import PARAMETERS
 from spectraloom.operators.axis import with_wavenumber
-from spectraloom.operators.records import clean_records
 from spectraloom.plans.comparisons import point_differences
-from spectraloom.plans.inputs import sweep_lines
+from spectraloom.plans.inputs import sweep_records
 from spectraloom.sources.tables import Folder
 
 # A quantile's rank is off by at most one part in this many.
@@ -30,7 +29,7 @@ def approx_spectrum_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate, per kind and wavenumber, the median and the band that holds 95 percent of a sweep's spectra."""
     data = Folder(spark, data_dir)
     bands = (
-        clean_records(sweep_lines(data))
+        sweep_records(data)
         .select("kind", by_mode("spectrum", "value"))
         .groupBy("kind", "mode_idx")
         .agg(F.count("*").alias("n_records"), *_quantiles(F.col("value"), {"q025": 0.025, "q500": 0.5, "q975": 0.975}))
@@ -53,7 +52,7 @@ def approx_distinct_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     Unlike the number of records, this measure of progress does not rise with reruns.
     """
     shards = (
-        clean_records(sweep_lines(Folder(spark, data_dir)), with_spectrum=False)
+        sweep_records(Folder(spark, data_dir), with_spectrum=False)
         .groupBy("kind", "file_name")
         .agg(
             F.count("*").alias("n_records"),

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spectraloom.operators.examples import usable_examples
-from spectraloom.operators.records import LINE_KEY
+from spectraloom.operators.records import LINE_KEY, clean_records, in_shards
 from spectraloom.operators.solver_points import in_physical_units, usable_points
+from spectraloom.sources.packed_text import parse_lines
 from spectraloom.sources.tables import Folder
 from spectraloom.sources.text_folders import SHARD_STEM, name_pattern, read_lines
 
@@ -18,6 +19,22 @@ def sweep_lines(data: Folder, text_dir: str | None = None, pattern: str = SHARD_
     return lines.select(*LINE_KEY, "line_text")
 
 
+def sweep_records(data: Folder, with_spectrum: bool = True) -> DataFrame:
+    """The clean records among a folder's ``shard_lines``."""
+    return clean_records(sweep_lines(data), data.n_modes, with_spectrum)
+
+
+def stored_parse(data: Folder, text_dir: str | None, stem: str, n_modes: int, strict: bool = False) -> DataFrame:
+    """Parse the lines of the table's or a folder's files with this stem, and store only what they say."""
+
+    def parse(lines: DataFrame) -> DataFrame:
+        return parse_lines(in_shards(lines, stem), n_modes, strict=strict)
+
+    if text_dir is None:
+        return materialize(parse(sweep_lines(data)))
+    return read_lines(data.spark, text_dir, name_pattern(stem), parse)
+
+
 def prepared_tables(data: Folder, kind: str | None = None, split: str | None = None) -> list[DataFrame]:
     """The parameter and the spectrum table, each scanned for the given kind and split only."""
     wanted = F.lit(True)
@@ -28,8 +45,8 @@ def prepared_tables(data: Folder, kind: str | None = None, split: str | None = N
 
 
 def prepared_examples(data: Folder, kind: str | None = None, split: str | None = None) -> DataFrame:
-    """The paired rows whose log spectrum is finite at every mode."""
-    return usable_examples(*prepared_tables(data, kind, split))
+    """The paired rows whose log spectrum is finite at every mode of the folder's axis."""
+    return usable_examples(*prepared_tables(data, kind, split), data.n_modes)
 
 
 def physical_points(data: Folder) -> DataFrame:

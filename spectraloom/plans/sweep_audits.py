@@ -16,13 +16,12 @@ from spectraloom.operators.ordering import consecutive_runs
 from spectraloom.operators.records import (
     LINE_KEY,
     SAMPLE_KEY,
-    clean_records,
     in_shards,
     unfinished_samples,
     with_record_counts,
     worker_rank,
 )
-from spectraloom.plans.inputs import sweep_lines
+from spectraloom.plans.inputs import sweep_lines, sweep_records
 from spectraloom.runtime import materialize
 from spectraloom.sources.packed_text import is_clean, is_record, parse_lines
 from spectraloom.sources.tables import Folder
@@ -34,7 +33,7 @@ def sweep_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     Shards whose name holds no plain number are reported under rank -1.
     """
     data = Folder(spark, data_dir)
-    parsed = parse_lines(in_shards(data.read("shard_lines").drop("line_no")), with_spectrum=False)
+    parsed = parse_lines(in_shards(data.read("shard_lines").drop("line_no")), data.n_modes, with_spectrum=False)
     output = parsed.groupBy(worker_rank().alias("worker_rank")).agg(
         F.count_distinct("file_name").alias("n_files"),
         F.count("*").alias("n_lines"),
@@ -70,7 +69,7 @@ def sweep_sample_status(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise("missing")
     )
     return (
-        with_record_counts(data.read("design_samples"), data.read("shard_lines"))
+        with_record_counts(data.read("design_samples"), data.read("shard_lines"), data.n_modes)
         .join(failures, "sample_id", "left")
         .fillna(0, ["n_failures"])
         .select("sample_id", "n_linear", "n_boost", "n_failures", status.alias("status"))
@@ -80,7 +79,7 @@ def sweep_sample_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def pending_sample_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the unfinished samples as ranges of consecutive ids, ready for a new submission."""
     data = Folder(spark, data_dir)
-    pending = unfinished_samples(data.read("design_samples"), data.read("shard_lines"))
+    pending = unfinished_samples(data.read("design_samples"), data.read("shard_lines"), data.n_modes)
     return consecutive_runs(pending, "sample_id").withColumn("n_samples", F.col("last_id") - F.col("first_id") + 1)
 
 
@@ -129,7 +128,7 @@ def rerun_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     any mode. Each group is named by its first line.
     """
     key = list(SAMPLE_KEY)
-    records = materialize(clean_records(sweep_lines(Folder(spark, data_dir))))
+    records = materialize(sweep_records(Folder(spark, data_dir)))
     repeated = materialize(
         records.groupBy(*key)
         .agg(F.count("*").alias("n_records"), F.min(F.struct(*LINE_KEY)).alias("first"))
@@ -152,7 +151,7 @@ def bad_values_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Folder(spark, data_dir)
     value = F.col("value")
     counts = (
-        parse_lines(in_shards(sweep_lines(data)).drop(*LINE_KEY))
+        parse_lines(in_shards(sweep_lines(data)).drop(*LINE_KEY), data.n_modes)
         .where(is_record())
         .select("kind", by_mode("spectrum", "value"))
         .groupBy("kind", "mode_idx")

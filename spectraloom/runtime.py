@@ -53,7 +53,8 @@ def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
             # Spectra hardly ever repeat a value, so trying a dictionary only costs time.
             writer = writer.option(f"parquet.enable.dictionary#{name}.list.element", "false")
     writer.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    quoted = [f"`{name.replace('`', '``')}`" for name in rows.columns]
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*quoted)
 
 
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -66,6 +67,14 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return write_parquet(rows, f"{folder}/rows", partition_by)
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute rows once, into the shared folder. Unlike a table, the result keeps its partitions and their order."""
+    context, root = rows.sparkSession.sparkContext, shared_root(rows.sparkSession)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
+    return rows.checkpoint()
+
+
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Yield a function like ``materialize`` whose tables last only until the end of the ``with`` block."""
@@ -94,14 +103,6 @@ def local_rows(spark: SparkSession, rows: Sequence[tuple], ddl: str) -> DataFram
     return spark.createDataFrame(table, schema).coalesce(1)
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark narrow rows for broadcast if they are few enough; else leave them to a shuffle join."""
-    table = rows.limit(max_rows + 1).toArrow()
-    if table.num_rows > max_rows:
-        return rows
-    return F.broadcast(rows.sparkSession.createDataFrame(table, rows.schema))
-
-
 def spread(rows: DataFrame, key: str, rows_per_task: int) -> DataFrame:
     """Partition small rows that are costly to process by their number instead of their bytes."""
     n_rows = rows.count()

@@ -34,10 +34,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
+def matching(spark: SparkSession, pattern: str, files_only: bool = False) -> list[str]:
     """Return the sorted paths that match a glob pattern."""
     system, location = _locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
+    found = system.globStatus(location) or ()
+    return sorted(status.getPath().toString() for status in found if not files_only or status.isFile())
 
 
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
@@ -85,6 +86,12 @@ def _arrow_location(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
     return pyarrow.fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else path)
 
 
+def is_published(path: str) -> bool:
+    """Whether a ``qualified`` path is a file."""
+    system, location = _arrow_location(path)
+    return system.get_file_info(location).is_file
+
+
 def open_binary(path: str) -> pa.NativeFile:
     """Open a ``qualified`` path for random access."""
     system, location = _arrow_location(path)

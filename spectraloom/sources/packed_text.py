@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spectraloom.functions.matrices import NewColumns, column_matrix, curve_array, curve_matrix, map_blocks
-from spectraloom.layout import N_MODES, PARAMETERS
+from spectraloom.layout import PARAMETERS
 from spectraloom.sources import files
 
 # Every spelling of a number that is read, in either case.
@@ -89,7 +89,7 @@ def _parse_block(text: pa.Array, parameters: Sequence[str], n_modes: int) -> New
 
 def parse_lines(
     lines: DataFrame,
-    n_modes: int = N_MODES,
+    n_modes: int,
     parameters: Sequence[str] = PARAMETERS,
     with_spectrum: bool = True,
     strict: bool = False,
@@ -125,9 +125,7 @@ def scientific_lines(matrix: np.ndarray) -> list[str]:
     return [template % tuple(row) for row in matrix.tolist()]
 
 
-def format_lines(
-    records: DataFrame, n_modes: int = N_MODES, parameters: Sequence[str] = PARAMETERS
-) -> DataFrame:
+def format_lines(records: DataFrame, n_modes: int, parameters: Sequence[str] = PARAMETERS) -> DataFrame:
     """Replace the parameters and ``spectrum`` by one ``line_text`` that reads back exactly."""
 
     def render(block: pa.RecordBatch) -> NewColumns:

@@ -10,6 +10,7 @@ import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from spectraloom.layout import DEFAULT_RANGES, PARAMETERS, ParameterRange
+from spectraloom.layout import DEFAULT_RANGES, N_MODES, PARAMETERS, ParameterRange
 from spectraloom.runtime import collect_bounded, shared_root, write_parquet
 from spectraloom.sources import files
 
@@ -25,6 +26,7 @@ log = logging.getLogger(__name__)
 
 MAX_MODES = 100_000
 MAX_PARAMETERS = 1_000
+MAX_STUDIES = 100
 
 # A backlog is worked off in batches that each save their progress. Files that are copied in with an old
 # modification time still count, whereas Spark by default skips those older than a week.
@@ -57,6 +59,8 @@ SCHEMAS = {
         "config_id bigint, solver string, flavor string, z double, point_idx int, k double, "
         "pk double, computed_at timestamp"
     ),
+    "studies": "study string, modes array<double>",
+    "archive_files": "batch_id bigint, study string, file_name string, content binary",
 }
 
 
@@ -74,6 +78,9 @@ class Folder:
     def table_path(self, name: str) -> str:
         return self.file(f"{name}.parquet")
 
+    def has(self, name: str) -> bool:
+        return files.exists(self.spark, self.table_path(name))
+
     def read(self, name: str) -> DataFrame:
         reader = self.spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else self.spark.read
         return reader.parquet(self.table_path(name))
@@ -123,22 +130,36 @@ class Folder:
         modes = collect_bounded(self.read("k_modes"), MAX_MODES, "the wavenumber axis")
         return modes.sort_by("mode_idx")["k"].to_numpy()
 
+    @cached_property
+    def n_modes(self) -> int:
+        """The length of every spectrum in this folder: that of its axis, or without one of the standard axis."""
+        return len(self.axis()) if self.has("k_modes") else N_MODES
+
     def write_axis(self, axis: np.ndarray) -> None:
         """Store the axis as ``k_modes``, unless the folder has this very axis already."""
-        if files.exists(self.spark, self.table_path("k_modes")) and np.array_equal(self.axis(), axis):
+        if self.has("k_modes") and np.array_equal(self.axis(), axis):
             return
         modes = pa.table({"mode_idx": np.arange(len(axis)), "k": axis})
         self.write("k_modes", self.spark.createDataFrame(modes).coalesce(1))
 
     def ranges(self) -> list[ParameterRange]:
         """The rows of ``param_space`` in stored order, or the default ranges if there is no such table."""
-        if not files.exists(self.spark, self.table_path("param_space")):
+        if not self.has("param_space"):
             log.info("%s has no param_space; using the default ranges", self.path)
             return list(DEFAULT_RANGES)
         space = collect_bounded(self.read("param_space"), MAX_PARAMETERS, "the parameter space")
         rows = space.sort_by("dim_idx").select(ParameterRange._fields).to_pylist()
         return [ParameterRange(**row) for row in rows]
 
+    def labels(self) -> dict[str, str]:
+        """Each parameter's name in archive files."""
+        return {span.param: span.file_label for span in self.ranges()}
+
+    def study_axes(self, only: str | None = None) -> dict[str, np.ndarray]:
+        """The axis of every study, or of one."""
+        studies = collect_bounded(self.read("studies"), MAX_STUDIES, "the studies").to_pylist()
+        return {row["study"]: np.array(row["modes"]) for row in studies if only in (None, row["study"])}
+
     def report(self, name: str, **figures) -> None:
         """Log a job's figures and keep them beside its tables."""
         log.info("%s: %.400s", name, figures)

@@ -2,16 +2,19 @@
 
 A file that Spark writes is a subfolder ``file_name=<name>`` of numbered parts, so that no task has to write
 it whole and nothing is renamed or copied afterwards. Joined in the order of their numbers, the parts are the
-file, and it is read like one.
+file, and it is read like one. Plain files may lie beside such subfolders; one of the same name comes first.
+
+A line ends with a line feed, or with a carriage return and a line feed. Other carriage returns are text.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spectraloom.layout import KINDS
-from spectraloom.runtime import broadcast_if_small, materialize
+from spectraloom.runtime import lookup_side, materialize
 from spectraloom.sources import files
 from spectraloom.sources.tables import Folder
 
@@ -20,51 +23,65 @@ SHARD_STEM = "rank"
 COMBINED_STEM = "combined"
 SUFFIX = ".dat"
 
+# Large files are read in parallel pieces. A line's piece and its serial number in it give its place.
+_PIECE = ["file_name", "part", "offset"]
+SCAN_ORDER = (*_PIECE, "serial")
+
 
 def name_pattern(stem: str) -> str:
     """The glob pattern of the files of both kinds with this stem."""
     return f"{{{','.join(KINDS)}}}_{stem}*{SUFFIX}"
 
 
-def _scan(spark: SparkSession, folder: str, pattern: str) -> tuple[DataFrame, Column, Column]:
-    """The matching text, with the name of the file and the number of the part that each line is in."""
-    stored_name = F.col("_metadata.file_name")
-    if in_parts := files.matching(spark, f"{folder}/file_name={pattern}"):
-        part = F.regexp_extract(stored_name, r"^part-(\d+)", 1).cast("int")
-        return spark.read.option("basePath", folder).text(in_parts), F.col("file_name"), part
-    name = F.url_decode(F.replace(stored_name, F.lit("+"), F.lit("%2B")))
-    return Folder(spark, folder).loose_files(spark.read.format("text"), pattern), name, F.lit(0)
+def file_names(spark: SparkSession, folder: str, pattern: str) -> set[str]:
+    """The names that match a glob pattern, those of empty files included."""
+    plain = {path.rpartition("/")[2] for path in files.matching(spark, f"{folder}/{pattern}", files_only=True)}
+    return plain | {unquote(path.rpartition("=")[2]) for path in files.matching(spark, f"{folder}/file_name={pattern}")}
 
 
-def read_lines(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """Read the files whose names match a glob pattern. Lines count from 1 in each file.
+def scan_lines(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """The ``line_text`` of the matching files with its ``SCAN_ORDER``, which holds within one evaluation only."""
 
-    Large files are read in parallel pieces; a line's number is its place in its piece plus the earlier pieces.
-    """
-    text, name, part = _scan(spark, folder, pattern)
-    # Where pieces begin depends on the cluster's size at the time, so the files are scanned only once.
-    scanned = materialize(
-        text.select(
+    def located(text: DataFrame, name: Column, part: Column) -> DataFrame:
+        value = F.make_valid_utf8("value")
+        return text.select(
             name.alias("file_name"),
             part.alias("part"),
             F.col("_metadata.file_block_start").alias("offset"),
             F.monotonically_increasing_id().alias("serial"),
-            F.make_valid_utf8("value").alias("line_text"),
+            F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value).alias("line_text"),
         )
-    )
-    piece = ["file_name", "part", "offset"]
-    pieces = scanned.groupBy(*piece).agg(F.count("*").alias("n_lines"), F.max("serial").alias("last_serial"))
+
+    stored_name = F.col("_metadata.file_name")
+    plain = Folder(spark, folder).loose_files(spark.read.format("text").option("lineSep", "\n"), pattern)
+    lines = located(plain, F.url_decode(F.replace(stored_name, F.lit("+"), F.lit("%2B"))), F.lit(-1))
+    if in_parts := files.matching(spark, f"{folder}/file_name={pattern}"):
+        parts = spark.read.schema("value string, file_name string").option("basePath", folder).text(in_parts, lineSep="\n")
+        lines = lines.union(located(parts, F.col("file_name"), F.regexp_extract(stored_name, r"\d+", 0).cast("int")))
+    return lines
+
+
+def read_lines(
+    spark: SparkSession, folder: str, pattern: str = "*", convert: Callable[[DataFrame], DataFrame] = lambda lines: lines
+) -> DataFrame:
+    """Read the files whose names match a glob pattern. Lines count from 1 in each file.
+
+    Numbering stores the lines once. ``convert`` can first replace their text by something smaller, row for row.
+    """
+    scanned = materialize(convert(scan_lines(spark, folder, pattern)))
+    pieces = scanned.groupBy(*_PIECE).agg(F.count("*").alias("n_lines"), F.max("serial").alias("last_serial"))
     last_line_no = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("part", "offset"))
-    shifts = pieces.select(*piece, (last_line_no - F.col("last_serial")).alias("shift"))
-    return scanned.join(broadcast_if_small(shifts), piece).select(
-        "file_name", (F.col("serial") + F.col("shift")).alias("line_no"), "line_text"
+    shifts = materialize(pieces.select(*_PIECE, (last_line_no - F.col("last_serial")).alias("shift")))
+    return scanned.join(lookup_side(shifts), _PIECE).select(
+        "file_name", (F.col("serial") + F.col("shift")).alias("line_no"), *scanned.drop(*SCAN_ORDER).columns
     )
 
 
 def write_lines(lines: DataFrame, out: Folder, name: str, stem: str, order_by: Sequence[str] = ()) -> None:
-    """Write the folder ``name`` with one file ``<kind>_<stem>.dat`` per kind, its lines in the given order."""
+    """Write the folder ``name`` with one file ``<kind>_<stem>.dat`` per kind, without a shuffle.
+
+    Lines stand in the order of their partitions, and within each in the given one.
+    """
     lines = lines.withColumn("target", F.concat("kind", F.lit(f"_{stem}{SUFFIX}")))
-    if order_by:
-        lines = lines.orderBy("target", *order_by)
-    named = lines.select(F.col("target").alias("file_name"), "line_text")
+    named = lines.sortWithinPartitions("target", *order_by).select(F.col("target").alias("file_name"), "line_text")
     named.write.mode("overwrite").partitionBy("file_name").text(out.claim(name))

@@ -32,3 +32,28 @@ def skew_safe_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how:
     packed = F.struct(*keys)
     keyed = other.withColumn("_key", packed).drop(*keys)
     return rows.join(keyed, packed == F.col("_key"), how).drop("_key")
+
+
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = 128) -> DataFrame:
+    """An inner join in which a key may be crowded on both sides. Both are read twice, so pass stored rows.
+
+    Adaptive execution goes by the bytes that enter a task, not by the pairs that leave it. So each side of a key is
+    dealt into blocks of about ``tile_rows``, and every two blocks meet in a tile that has its own place in the shuffle.
+    """
+    sides = left.select(*keys, F.lit(0).alias("_side")).union(right.select(*keys, F.lit(1)))
+    sizes = [F.ceil(F.count_if(F.col("_side") == side) / tile_rows) for side in (0, 1)]
+    crowded = sides.groupBy(*keys).agg(F.array(*sizes).alias("_blocks")).where(F.expr("_blocks[0] * _blocks[1] > 1"))
+    tile = [*keys, "_block0", "_block1"]
+    n_tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def dealt(rows: DataFrame, side: int) -> DataFrame:
+        own, other = (F.coalesce(F.col("_blocks")[index], F.lit(1)) for index in (side, 1 - side))
+        return (
+            skew_safe_join(rows, crowded, keys, "left")
+            .withColumn(f"_block{side}", F.pmod(F.xxhash64(*rows.columns), own))
+            .withColumn(f"_block{1 - side}", F.explode(F.sequence(F.lit(0), other - 1)))
+            .drop("_blocks")
+            .repartition(n_tasks, *tile)
+        )
+
+    return dealt(left, 0).join(dealt(right, 1), tile).drop("_block0", "_block1")

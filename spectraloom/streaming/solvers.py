@@ -7,13 +7,16 @@ from spectraloom.functions.numeric import relative_difference
 from spectraloom.layout import SOLVERS
 from spectraloom.operators.keyed import skew_safe_join
 from spectraloom.operators.solver_points import in_physical_units, usable_points
-from spectraloom.sources.batched_table import BatchedTable, KeyedTable
+from spectraloom.runtime import scratch_tables
+from spectraloom.sources.batched_table import History, KeyedTable
 from spectraloom.sources.tables import Folder, output_folder
 from spectraloom.streaming.running import run_stream
 
 # Two points are at the same wavenumber if they differ by at most this share of it.
 SAME_K = 1e-9
 
+CONFIGS_PER_BUCKET = 4096
+
 _RESULT_KEY = ["config_id", "z"]
 
 
@@ -49,23 +52,21 @@ def stream_solver_differences(
 
     Any point may be recomputed at any time, so all are kept in the table ``seen_points`` rather than in
     executor memory. A batch revises only the results that it touches, from the latest version of each of
-    their points; a result that loses its last pair disappears.
+    their points, and reads only their buckets of configs. A result that loses its last pair disappears.
     """
     data, out = Folder(spark, data_dir), output_folder(spark, output_dir)
     configs = data.read("solver_configs")
     points = data.stream("solver_points").where(F.col("flavor") == "nonlinear")
-    seen = BatchedTable(out, "seen_points", points.schema)
-    schema = _pointwise_summary(seen.read(), configs).schema
-    results = KeyedTable(out, "nonlinear_differences", schema, _RESULT_KEY)
+    seen = History(out, "seen_points", F.expr(f"config_id div {CONFIGS_PER_BUCKET}"))
+    results = KeyedTable(out, "nonlinear_differences", _pointwise_summary(points, configs).schema, _RESULT_KEY)
 
     def revise(arrivals: DataFrame, batch: int) -> None:
-        # Sorted files let Parquet skip the configs that lie outside a later batch.
-        seen.append(arrivals.sortWithinPartitions("config_id"), batch)
-        new = seen.read_batch(batch)
-        touched = new.select(*_RESULT_KEY).distinct()
-        nearby = seen.read().where(F.col("config_id").between(*new.agg(F.min("config_id"), F.max("config_id")).first()))
-        revised = _pointwise_summary(skew_safe_join(nearby, touched, _RESULT_KEY, "left_semi"), configs)
-        results.upsert(touched.join(revised, _RESULT_KEY, "left"), batch)
+        with scratch_tables(spark) as store:
+            new = store(arrivals)
+            seen.add(new, batch)
+            touched = new.select(*_RESULT_KEY).distinct()
+            earlier = skew_safe_join(seen.near(new, batch), touched, _RESULT_KEY, "left_semi")
+            results.upsert(touched.join(_pointwise_summary(new.union(earlier), configs), _RESULT_KEY, "left"), batch)
 
     run_stream(points.writeStream.foreachBatch(revise), out, "nonlinear_differences", interval)
     return results.read().where(F.col("n_pairs").isNotNull())

@@ -8,19 +8,25 @@ from spectraloom.emulator.store import load_by_kind
 from spectraloom.functions import curves
 from spectraloom.functions.numeric import population_std
 from spectraloom.layout import PARAMETERS
-from spectraloom.operators.records import LINE_KEY, clean_records, in_shards, time_span, written_between
-from spectraloom.sources.batched_table import BatchedTable, KeyedTable
+from spectraloom.operators.keyed import tiled_join
+from spectraloom.operators.records import LINE_KEY, clean_records, in_shards
+from spectraloom.runtime import scratch_tables
+from spectraloom.sources.batched_table import BatchedTable, History, KeyedTable
 from spectraloom.sources.packed_text import is_clean, parse_lines, passes
 from spectraloom.sources.tables import Folder, output_folder
-from spectraloom.streaming.running import aggregate_sink, append_to_table, run_stream
+from spectraloom.streaming.running import aggregate_sink, append_to_table, run_stream, small_state_session
 
 PROGRESS_WINDOW = "10 minutes"
 BURST_GAP_MINUTES = 30
 PAIRING_MINUTES = 5
+BUCKET_MINUTES = 120
 
 # The same in microseconds.
 _GAP = BURST_GAP_MINUTES * 60_000_000
 _REACH = PAIRING_MINUTES * 60_000_000
+_BUCKET = BUCKET_MINUTES * 60_000_000
+
+_SPAN = ("first_written", "last_written", "n_lines")
 
 
 def _timed(lines: DataFrame) -> DataFrame:
@@ -35,8 +41,8 @@ def stream_ingest_spectra(
     ``ingested_lines`` has two partitions, which every batch commits together: 'accepted' with the clean
     records, which are returned, and 'quarantine' with the text and reason of all other non-blank lines.
     """
-    out = output_folder(spark, output_dir)
-    parsed = parse_lines(in_shards(Folder(spark, data_dir).stream("shard_lines")))
+    data, out = Folder(spark, data_dir), output_folder(spark, output_dir)
+    parsed = parse_lines(in_shards(data.stream("shard_lines")), data.n_modes)
     routed = parsed.where(passes("blank")).select(
         *[*LINE_KEY, "written_at", "kind", *PARAMETERS],
         F.when(is_clean(), curves.log10("spectrum")).alias("log_values"),
@@ -61,7 +67,7 @@ def stream_emulator_monitor(
     """
     data, out = Folder(spark, data_dir), output_folder(spark, output_dir)
     measures = ["rms_resid", "max_abs_resid", "n_outside"]
-    records = clean_records(data.stream("shard_lines").drop("written_at"))
+    records = clean_records(data.stream("shard_lines").drop("written_at"), data.n_modes)
     scores = score(records, load_by_kind(data, variant), measures, chosen_by="kind")
     return append_to_table(scores.select(*LINE_KEY, "kind", *measures), out, "emulator_scores", ["kind"], interval)
 
@@ -73,10 +79,10 @@ def stream_sweep_progress(
 
     The state is two counters per window and kind, and a batch rewrites only the windows that it touches.
     """
-    out = output_folder(spark, output_dir)
-    lines = in_shards(_timed(Folder(spark, data_dir).stream("shard_lines"))).drop(*LINE_KEY)
+    data, out = Folder(small_state_session(spark), data_dir), output_folder(spark, output_dir)
+    lines = in_shards(_timed(data.stream("shard_lines"))).drop(*LINE_KEY)
     progress = (
-        parse_lines(lines, with_spectrum=False)
+        parse_lines(lines, data.n_modes, with_spectrum=False)
         .where(passes("blank"))
         .groupBy(F.window("written_at", PROGRESS_WINDOW), "kind")
         .agg(
@@ -88,7 +94,7 @@ def stream_sweep_progress(
     )
     table = KeyedTable(out, "sweep_progress", progress.schema, ["window_start", "kind"])
     writer = progress.writeStream.outputMode("update").foreachBatch(aggregate_sink(table, table.upsert))
-    run_stream(writer, out, "sweep_progress", interval, small_state=True)
+    run_stream(writer, out, "sweep_progress", interval)
     return table.read()
 
 
@@ -99,9 +105,9 @@ def stream_mode_statistics(
 
     The scalers for training are then ready when the sweep ends. The state is one row per kind and mode.
     """
-    out = output_folder(spark, output_dir)
+    data, out = Folder(small_state_session(spark), data_dir), output_folder(spark, output_dir)
     statistics = (
-        clean_records(Folder(spark, data_dir).stream("shard_lines").select("file_name", "line_text"))
+        clean_records(data.stream("shard_lines").select("file_name", "line_text"), data.n_modes)
         .select("kind", curves.by_mode("spectrum", "value"))
         .withColumn("log_value", F.log10("value"))
         .groupBy("kind", "mode_idx")
@@ -115,24 +121,25 @@ def stream_mode_statistics(
     )
     table = BatchedTable(out, "mode_statistics", statistics.schema)
     writer = statistics.writeStream.outputMode("complete").foreachBatch(aggregate_sink(table, table.replace))
-    run_stream(writer, out, "mode_statistics", interval, small_state=True)
+    run_stream(writer, out, "mode_statistics", interval)
     return table.read()
 
 
-def _merge_bursts(slots: DataFrame) -> DataFrame:
-    """Join a file's consecutive time slots unless more than the gap lies between their lines."""
+def _joint_span() -> list[Column]:
+    return [combine(name).alias(name) for combine, name in zip((F.min, F.max, F.sum), _SPAN)]
+
+
+def _merge_bursts(spans: DataFrame) -> DataFrame:
+    """One row per file with its ``bursts``: its spans of time, joined unless more than the gap lies between them."""
     in_time = Window.partitionBy("file_name").orderBy("first_written")
-    pause = F.unix_micros("first_written") - F.unix_micros(F.lag("last_written").over(in_time))
+    reached = F.max("last_written").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        slots.withColumn("opens", pause > _GAP)
+        spans.withColumn("opens", F.unix_micros("first_written") - F.unix_micros(reached) > _GAP)
         .withColumn("burst", F.count_if("opens").over(in_time))
         .groupBy("file_name", "burst")
-        .agg(
-            F.min("first_written").alias("first_written"),
-            F.max("last_written").alias("last_written"),
-            F.sum("n_lines").alias("n_lines"),
-        )
-        .drop("burst")
+        .agg(*_joint_span())
+        .groupBy("file_name")
+        .agg(F.collect_list(F.struct(*_SPAN)).alias("bursts"))
     )
 
 
@@ -141,28 +148,27 @@ def stream_shard_activity(
 ) -> DataFrame:
     """Keep ``shard_bursts``, each shard's periods of writing, to reveal stalled workers and resubmissions.
 
-    A pause of more than 30 minutes ends a burst. No such pause fits inside a 30-minute slot, so the state
-    is one row per file and slot however many lines it holds, and a late line can still join two bursts.
+    A pause of more than 30 minutes ends a burst. No such pause fits inside a 30-minute slot, so a batch is first
+    reduced to one span per file and slot. These are merged with the stored bursts of the same files, so a late line
+    can still join two bursts, and no other file's row is rewritten.
     """
     out = output_folder(spark, output_dir)
-    slots = (
-        in_shards(_timed(Folder(spark, data_dir).stream("shard_lines")))
-        .groupBy("file_name", F.window("written_at", f"{BURST_GAP_MINUTES} minutes"))
-        .agg(
-            F.min("written_at").alias("first_written"),
-            F.max("written_at").alias("last_written"),
-            F.count("*").alias("n_lines"),
-        )
-    )
-    table = BatchedTable(out, "shard_bursts", slots.drop("window").schema)
-    sink = aggregate_sink(table, lambda all_slots, batch: table.replace(_merge_bursts(all_slots), batch))
-    writer = slots.writeStream.outputMode("complete").foreachBatch(sink)
-    run_stream(writer, out, "shard_bursts", interval, small_state=True)
-    return table.read()
+    lines = in_shards(_timed(Folder(spark, data_dir).stream("shard_lines")))
+    spans = lines.select("file_name", "written_at", "written_at", F.lit(1)).toDF("file_name", *_SPAN)
+    table = KeyedTable(out, "shard_bursts", _merge_bursts(spans).schema, ["file_name"])
+
+    def revise(arrivals: DataFrame, batch: int) -> None:
+        slot = F.floor(F.unix_micros("first_written") / _GAP).alias("slot")
+        new = arrivals.groupBy("file_name", slot).agg(*_joint_span()).drop("slot")
+        known = table.read().join(new, "file_name", "left_semi").select("file_name", F.inline("bursts"))
+        table.upsert(_merge_bursts(new.union(known)), batch)
+
+    run_stream(spans.writeStream.foreachBatch(revise), out, "shard_bursts", interval)
+    return table.read().select("file_name", F.inline("bursts"))
 
 
-def _pair_kinds(linear_side: DataFrame, boost_side: DataFrame) -> DataFrame:
-    """Pair linear with boost records of equal parameters that were written close together.
+def _new_pairs(new: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Pair linear with boost records of equal parameters that were written close together, one or both of them new.
 
     The time slot is part of the join key, so a sample's reruns at other times are never even compared.
     """
@@ -170,19 +176,20 @@ def _pair_kinds(linear_side: DataFrame, boost_side: DataFrame) -> DataFrame:
     def slot(offset: int) -> Column:
         return F.floor((F.unix_micros("written_at") + offset) / (2 * _REACH))
 
-    def side(records: DataFrame, kind: str, slots: Column) -> DataFrame:
-        return records.where(F.col("kind") == kind).select(
-            *PARAMETERS,
-            slots.alias("slot"),
+    def side(kind: str, slots: Column, *rounds: DataFrame) -> DataFrame:
+        first, second = (records.withColumn("round", F.lit(number)) for number, records in enumerate(rounds))
+        return first.union(second).where(F.col("kind") == kind).select(
+            *[*PARAMETERS, "round", slots.alias("slot")],
             F.col("file_name").alias(f"{kind}_file"),
             F.col("line_no").alias(f"{kind}_line"),
             F.unix_micros("written_at").alias(f"{kind}_time"),
             F.col("spectrum").alias(kind),
         )
 
+    linear = side("linear", slot(0), new.union(earlier), new)
+    boost = side("boost", F.explode(F.array(slot(-_REACH), slot(_REACH))), new, earlier)
     return (
-        side(linear_side, "linear", slot(0))
-        .join(side(boost_side, "boost", F.explode(F.array(slot(-_REACH), slot(_REACH)))), [*PARAMETERS, "slot"])
+        tiled_join(linear, boost, [*PARAMETERS, "slot", "round"])
         .where(F.abs(F.col("linear_time") - F.col("boost_time")) <= _REACH)
         .select(
             *["linear_file", "linear_line", "boost_file", "boost_line", *PARAMETERS],
@@ -198,19 +205,20 @@ def stream_pair_kinds(
 
     Lines of one call have equal parameters and were written at most five minutes apart. A partner may
     arrive however late, so records wait in the table ``seen_records`` rather than in executor memory, and a
-    batch reads only the span of time that its own lines can reach.
+    batch reads only the buckets of time that its own lines can reach.
     """
     data, out = Folder(spark, data_dir), output_folder(spark, output_dir)
-    records = clean_records(_timed(data.stream("shard_lines")))
-    seen = BatchedTable(out, "seen_records", records.schema, ["kind"])
-    pairs = BatchedTable(out, "paired_spectra", _pair_kinds(seen.read(), seen.read()).schema)
+    records = clean_records(_timed(data.stream("shard_lines")), data.n_modes)
+    seen = History(out, "seen_records", F.floor(F.unix_micros("written_at") / _BUCKET))
+    pairs = BatchedTable(out, "paired_spectra", _new_pairs(records, records).schema)
+    reach = [F.timestamp_micros(F.unix_micros("written_at") + offset) for offset in (-_REACH, _REACH)]
 
     def pair_arrivals(arrivals: DataFrame, batch: int) -> None:
-        seen.append(arrivals, batch)
-        new = seen.read_batch(batch)
-        first, last = time_span(new)
-        earlier = seen.read_before(batch).where(written_between(first - _REACH, last + _REACH))
-        pairs.append(_pair_kinds(new.union(earlier), new).union(_pair_kinds(new, earlier)), batch)
+        with scratch_tables(spark) as store:
+            new = store(arrivals)
+            seen.add(new, batch)
+            earlier = seen.near(new.withColumn("written_at", F.explode(F.array(*reach))), batch)
+            pairs.append(_new_pairs(new, earlier), batch)
 
     run_stream(records.writeStream.foreachBatch(pair_arrivals), out, "paired_spectra", interval)
     return pairs.read()

@@ -5,11 +5,13 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.conf import RuntimeConfig
 
 from spectraloom import streaming
 from tests.checking import assert_same_rows, expected_rows, rows_of, without
-from tests.made_up import TABLES, add_file
+from tests.made_up import TABLES, add_file, at, line, sample
 
 
 def forget_last_commit(out: str) -> None:
@@ -63,3 +65,18 @@ def test_with_an_interval_a_job_keeps_following_and_quarantines_bad_lines(spark,
     quarantine = spark.read.parquet(f"{out}/ingested_lines.parquet").where("route = 'quarantine'")
     faulty = [row for row in expected_rows(odd_dir, "quarantine_shard_lines") if row["reason"] != "stray_file"]
     assert_same_rows(quarantine.select("file_name", "line_no", "reason"), without(faulty, "n_tokens", "bad_position"))
+
+
+def test_the_pairs_of_one_crowded_sample_are_made_by_several_tasks(spark, folder_with, out):
+    texts = {kind: line(kind, sample(0)) for kind in ("linear", "boost")}
+    lines = [(f"{kind}_rank0.dat", number, text, at(0)) for kind, text in texts.items() for number in range(260)]
+    pairs = streaming.stream_pair_kinds(spark, folder_with(shard_lines=lines), out)
+    assert pairs.select("linear_line", "boost_line").distinct().count() == pairs.count() == 260**2
+    assert max(pq.read_metadata(path).num_rows for path in Path(out).glob("paired_spectra/*/*.parquet")) < 260**2 / 2
+
+
+def test_a_stream_never_changes_the_settings_of_the_shared_session(spark, odd_dir, monkeypatch):
+    changed, change = [], RuntimeConfig.set
+    monkeypatch.setattr(RuntimeConfig, "set", lambda settings, *pair: changed.append(settings) or change(settings, *pair))
+    streaming.stream_sweep_progress(spark, odd_dir)
+    assert changed and spark.conf not in changed

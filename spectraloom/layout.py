@@ -30,6 +30,9 @@ PARAMETERS = tuple(span.param for span in DEFAULT_RANGES)
 # The same parameters, in the order in which newly trained networks take them.
 MODEL_INPUTS = ("z", "h", "eta_0", "c_min", "omega_b", "n_s", "ln10_10_a_s", "omega_cdm")
 
+# The halo parameters of a cosmology that names none.
+DEFAULT_HALO = {"c_min": 3.0, "eta_0": 0.75}
+
 # A sweep stores two kinds of spectrum. The boost is the non-linear spectrum over the linear one.
 KINDS = ("linear", "boost")
 

@@ -111,7 +111,8 @@ def solve_configs(
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for config in batch.to_pylist():
-                yield pa.RecordBatch.from_pylist(_solve_config(config, solver_a, solver_b), arrow_schema)
+                for curves in _solve_config(config, solver_a, solver_b):
+                    yield pa.RecordBatch.from_pylist([curves], arrow_schema)
 
     calls = spread(configs.where(skip_reason().isNull()), "config_id", configs_per_task).select(
         *["config_id", "h", "kh_min", "kh_max", "n_points"],

@@ -9,12 +9,12 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from spectraloom import plans
 from spectraloom.layout import KINDS, PARAMETERS
 from spectraloom.solvers.stand_in import StandInSolver, scaled_stand_in
-from spectraloom.sources.batched_table import BatchedTable
 from tests.checking import assert_same_rows, expected_rows, parameters_of, report, rows_of, sql, text_of, without
 from tests.made_up import AXIS, HI, LO, config, sample
 
@@ -72,22 +72,25 @@ def test_a_wrong_answer_fails_its_own_sample_only(spark, folder_with):
     assert [row["boost"] and row["boost"][0] for row in rows] == [None, None, np.inf, 2.0]
 
 
-def test_resuming_skips_finished_and_stored_samples(spark, odd_dir, out, tmp_path, monkeypatch):
+def test_a_stop_with_default_settings_loses_no_finished_task(spark, odd_dir, out, tmp_path):
     solver, expected = logging_calls(STAND_IN, tmp_path), expected_rows(odd_dir, "resume_spectra_sweep")
-    append = BatchedTable.append
 
-    def append_then_stop(table, rows):
-        append(table, rows)
-        raise InterruptedError
+    def stopping(settings, k):
+        if settings["z"] == HI[-1]:
+            while not any(Path(out).glob("resumed_results.parquet/part-*")):
+                time.sleep(0.1)
+            time.sleep(2)
+            os._exit(1)
+        return STAND_IN(settings, k)
 
-    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(BatchedTable, "append", append_then_stop)
-        plans.resume_spectra_sweep(spark, odd_dir, out, solver, samples_per_commit=10)
-    assert 0 < len(calls_in(tmp_path)) < len(expected)
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        plans.resume_spectra_sweep(spark, odd_dir, out, stopping)
+    n_stored = spark.read.parquet(f"{out}/resumed_results.parquet").count()
+    assert 0 < n_stored < len(expected)
 
     for _ in range(2):
-        assert_same_rows(plans.resume_spectra_sweep(spark, odd_dir, out, solver, samples_per_commit=10), expected)
-        assert len(calls_in(tmp_path)) == len(expected)
+        assert_same_rows(plans.resume_spectra_sweep(spark, odd_dir, out, solver, samples_per_commit=2), expected)
+        assert len(calls_in(tmp_path)) == len(expected) - n_stored
     assert spark.read.parquet(f"{out}/resumed_failures.parquet").where("error_text <> ''").count() == 4
 
 

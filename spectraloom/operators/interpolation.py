@@ -41,24 +41,19 @@ def _self_contained_slices(points: DataFrame, keys: Sequence[str], series: Seque
     return sliced.unionByName(borrowed, allowMissingColumns=True)
 
 
-def align_series(
-    points: DataFrame, keys: Sequence[str], base: str, others: Sequence[str], long_curves: bool = False
-) -> DataFrame:
+def align_series(points: DataFrame, keys: Sequence[str], base: str, others: Sequence[str]) -> DataFrame:
     """Read the ``others`` at every point of the ``base`` series that has the same ``keys``.
 
     Takes ``series``, ``point_idx``, ``k`` and ``pk``. Returns the keys, ``point_idx``, ``k``, the base's
     ``previous_k`` and one column of values per series. All series are sorted together once, and
-    neighbours are found in that order rather than by a range join. With ``long_curves``, groups are
-    first cut into slices so that none has to fit into one task; the result is the same.
+    neighbours are found in that order rather than by a range join. Groups are cut into slices,
+    so that none has to fit into one task.
     """
     series = [base, *others]
     rows = points.select(*keys, "series", "point_idx", "k", "pk", (F.col("series") == base).alias("wanted"))
-    group = list(keys)
-    if long_curves:
-        rows = _self_contained_slices(rows, keys, series)
-        group.append("_slice")
+    rows = _self_contained_slices(rows, keys, series)
     # At an equal k the base sorts last, which makes the equal point its left neighbour.
-    by_k = Window.partitionBy(*group).orderBy("k", "wanted")
+    by_k = Window.partitionBy(*keys, "_slice").orderBy("k", "wanted")
     neighbours = {f"left_{name}": F.expr(f"lag(`{name}`) ignore nulls").over(by_k) for name in series}
     neighbours |= {f"right_{name}": F.expr(f"lead(`{name}`) ignore nulls").over(by_k) for name in others}
     return (
@@ -90,11 +85,10 @@ def _nearest_to_axis(points: DataFrame, axis: np.ndarray) -> DataFrame:
     )
 
 
-def resample_curves(points: DataFrame, axis: np.ndarray, long_curves: bool = False) -> DataFrame:
+def resample_curves(points: DataFrame, axis: np.ndarray) -> DataFrame:
     """One row per curve: its ``spectrum`` on the axis and ``n_covered``, the non-null modes.
 
-    With ``long_curves``, points are first reduced to the two per mode that can matter, which bounds
-    what is gathered into a row; the result is the same.
+    Points are first reduced to the two per mode that can matter, which bounds what is gathered into a row.
     """
     log_axis = np.log(axis)
 
@@ -110,7 +104,7 @@ def resample_curves(points: DataFrame, axis: np.ndarray, long_curves: bool = Fal
         outside = np.isnan(spectra)
         return {"spectrum": np.ma.array(spectra, mask=outside), "n_covered": (~outside).sum(axis=1)}
 
-    curves = gather_curves(_nearest_to_axis(points, axis) if long_curves else points).drop("point_idxs")
+    curves = gather_curves(_nearest_to_axis(points, axis)).drop("point_idxs")
     return map_blocks(
         curves, resample, "spectrum array<double>, n_covered int", dropped=["n_points", "k_values", "pk_values"]
     )

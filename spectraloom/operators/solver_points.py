@@ -8,14 +8,11 @@ from pyspark.sql import functions as F
 from spectraloom.functions.numeric import is_finite, is_positive, log_level, physical_power, physical_wavenumber
 from spectraloom.layout import FLAVORS, SOLVERS
 from spectraloom.operators.keyed import skew_safe_join
-from spectraloom.runtime import broadcast_if_small
 
 CURVE_KEY = ["config_id", "solver", "flavor", "z"]
 POINT_KEY = [*CURVE_KEY, "point_idx"]
 
-# A curve with more points than this is never handled by one task.
-LONG_CURVE = 50_000
-
+_PIECE = 16_384
 _STRETCH = 64
 
 
@@ -39,13 +36,7 @@ def usable_points(points: DataFrame) -> DataFrame:
     return latest_points(points).where(is_usable())
 
 
-def dropped_points(points: DataFrame) -> DataFrame:
-    """The points that ``usable_points`` leaves out. Only those with a bad version are shuffled."""
-    suspects = broadcast_if_small(points.where(~is_usable()).select(*POINT_KEY).distinct())
-    return latest_points(skew_safe_join(points, suspects, POINT_KEY, "left_semi")).where(~is_usable())
-
-
-def in_physical_units(points: DataFrame, configs: DataFrame) -> DataFrame:
+def in_physical_units(points: DataFrame, configs: DataFrame, keep_h: bool = False) -> DataFrame:
     """Convert solver a's points to 1/Mpc and Mpc^3. Configs without a usable h lose all points."""
     scaled = F.col("solver") == "a"
     hubble = configs.where(is_positive("h")).select("config_id", "h")
@@ -53,12 +44,8 @@ def in_physical_units(points: DataFrame, configs: DataFrame) -> DataFrame:
         "k": F.when(scaled, physical_wavenumber("k", "h")).otherwise(F.col("k")),
         "pk": F.when(scaled, physical_power("pk", "h")).otherwise(F.col("pk")),
     }
-    return skew_safe_join(points, hubble, ["config_id"]).withColumns(converted).drop("h")
-
-
-def has_long_curves(points: DataFrame, long_curve: int = LONG_CURVE) -> bool:
-    """Tell whether any curve can be long. On a stored table, Parquet's statistics answer this."""
-    return not points.where(F.col("point_idx") >= long_curve).isEmpty()
+    physical = skew_safe_join(points, hubble, ["config_id"]).withColumns(converted)
+    return physical if keep_h else physical.drop("h")
 
 
 def gather_curves(points: DataFrame) -> DataFrame:
@@ -77,6 +64,34 @@ def gather_curves(points: DataFrame) -> DataFrame:
     )
 
 
+def integrate_curves(points: DataFrame, integrand: Column) -> DataFrame:
+    """Per curve, ``n_points``, ``k_min``, ``k_max`` and the ``integral`` over ln k by the trapezoid rule.
+
+    Each piece of a curve is summed on its own, and then the gaps between the pieces, so no curve is gathered whole.
+    """
+
+    def trapezoid(left: Column, right: Column) -> Column:
+        return F.zeroifnull((left["value"] + right["value"]) / 2 * F.log(right["k"] / left["k"]))
+
+    point = F.struct("k", integrand.alias("value"))
+    in_piece = Window.partitionBy(*CURVE_KEY, "piece").orderBy("point_idx")
+    in_curve = Window.partitionBy(*CURVE_KEY).orderBy("piece")
+    return (
+        points.withColumns({"point": point, "piece": F.expr(f"point_idx div {_PIECE}")})
+        .withColumn("area", trapezoid(F.lag("point").over(in_piece), F.col("point")))
+        .groupBy(*CURVE_KEY, "piece")
+        .agg(F.count("*").alias("size"), F.sum("area").alias("area"), F.min("point").alias("first"), F.max("point").alias("last"))
+        .withColumn("gap", trapezoid(F.lag("last").over(in_curve), F.col("first")))
+        .groupBy(*CURVE_KEY)
+        .agg(
+            F.sum("size").cast("int").alias("n_points"),
+            F.min("first.k").alias("k_min"),
+            F.max("last.k").alias("k_max"),
+            F.sum(F.col("area") + F.col("gap")).alias("integral"),
+        )
+    )
+
+
 def requested_redshifts() -> Column:
     """The distinct finite, non-negative values of a config's ``redshifts``."""
     valid = F.filter("redshifts", lambda z: is_finite(z) & (z >= 0))

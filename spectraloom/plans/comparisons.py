@@ -4,6 +4,8 @@ Stored points are paired by their keys and wavenumbers, never by position. Of a
 the latest counts.
 """
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,10 +15,12 @@ from spectraloom.operators.counting import tally
 from spectraloom.operators.interpolation import align_series, resample_curves
 from spectraloom.operators.solver_points import (
     CURVE_KEY,
-    dropped_points,
     gather_curves,
-    has_long_curves,
+    in_physical_units,
+    integrate_curves,
+    is_usable,
     latest,
+    latest_points,
     missing_points,
     requested_curves,
     usable_points,
@@ -129,16 +133,29 @@ def solver_boost(spark: SparkSession, data_dir: str) -> DataFrame:
 def resample_solver_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put every curve, whatever its own grid and units, onto the shared axis; null outside its range."""
     data = Folder(spark, data_dir)
-    return resample_curves(physical_points(data), data.axis(), has_long_curves(data.read("solver_points")))
+    return resample_curves(physical_points(data), data.axis())
+
+
+def solver_sigma8(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reduce every curve of two or more usable points to sigma8, the RMS fluctuation in spheres of 8 Mpc/h.
+
+    Nothing is extrapolated, so ``k_min`` and ``k_max`` tell how much of the spectrum the integral covers.
+    """
+    data = Folder(spark, data_dir)
+    points = in_physical_units(usable_points(data.read("solver_points")), data.read("solver_configs"), keep_h=True)
+    x = 8 * F.col("k") / F.col("h")
+    # The closed form of the top-hat window cancels to noise near zero, where its series takes over.
+    window = F.when(x < 1e-3, 1 - x**2 / 10).otherwise(3 * (F.sin(x) - x * F.cos(x)) / x**3)
+    variances = integrate_curves(points, F.col("k") ** 3 * F.col("pk") * window**2 / (2 * math.pi**2))
+    return variances.where(F.col("n_points") >= 2).withColumn("sigma8", F.sqrt("integral")).drop("integral")
 
 
-def _overlay(data: Folder) -> DataFrame:
+def _overlay(points: DataFrame) -> DataFrame:
     aligned = align_series(
-        physical_points(data).withColumn("series", F.concat_ws("_", "solver", "flavor")),
+        points.withColumn("series", F.concat_ws("_", "solver", "flavor")),
         keys=["config_id", "z"],
         base="a_nonlinear",
         others=[name for name in SERIES if name != "a_nonlinear"],
-        long_curves=has_long_curves(data.read("solver_points")),
     )
     return with_nonlinear_difference(aligned)
 
@@ -150,11 +167,11 @@ def compare_solvers(spark: SparkSession, data_dir: str, output_dir: str | None =
     their values and how many configs were skipped for their h.
     """
     data, out = Folder(spark, data_dir), output_folder(spark, output_dir)
-    stored, configs = data.read("solver_points"), data.read("solver_configs")
+    points, configs = materialize(latest_points(data.read("solver_points"))), data.read("solver_configs")
     overlay, n_dropped, n_skipped = concurrently(
         spark,
-        lambda: out.write("solver_overlay", _overlay(data)),
-        lambda: dropped_points(stored).count(),
+        lambda: out.write("solver_overlay", _overlay(in_physical_units(points.where(is_usable()), configs))),
+        points.where(~is_usable()).count,
         configs.where(~is_positive("h")).count,
     )
     out.write("solver_differences", overlay.drop(*SERIES).where(F.col("rel_diff").isNotNull()))
@@ -169,7 +186,7 @@ def solver_boost_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     boost_a, boost_b = (divide(f"{solver}_nonlinear", f"{solver}_linear") for solver in SOLVERS)
     return (
-        _overlay(Folder(spark, data_dir))
+        _overlay(physical_points(Folder(spark, data_dir)))
         .dropna(subset=SERIES)
         .groupBy(decade("k").alias("k_decade"))
         .agg(
@@ -188,7 +205,6 @@ def point_differences(data: Folder) -> DataFrame:
         keys=["config_id", "flavor", "z"],
         base="a",
         others=["b"],
-        long_curves=has_long_curves(data.read("solver_points")),
     )
     return aligned.where(F.col("b").isNotNull()).withColumn("diff", relative_difference("b", "a"))
 

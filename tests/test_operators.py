@@ -13,7 +13,7 @@ from spectraloom.operators.ordering import consecutive_runs, with_position
 from spectraloom.operators.percentiles import exact_percentiles
 from spectraloom.operators.sampling import draw_rows, lot, lowest_lots, portions, with_split
 from spectraloom.plans.inputs import physical_points
-from spectraloom.runtime import broadcast_if_small, collect_bounded, local_rows
+from spectraloom.runtime import collect_bounded, local_rows, lookup_side
 from spectraloom.sources.tables import Folder
 from tests.checking import assert_same_rows, final_plan, rows_of
 from tests.made_up import AXIS, INF
@@ -78,8 +78,8 @@ def test_portions_hold_every_row_once(spark):
     assert min(map(len, parts)) > 60
 
 
-@pytest.mark.parametrize("small_group", [0, 10_000], ids=["narrowed", "direct"])
-def test_percentiles_are_exact_despite_ties_and_outliers(spark, small_group):
+@pytest.mark.parametrize("n_cells", [32, 10_000], ids=["several passes", "one pass"])
+def test_percentiles_are_exact_despite_ties_and_outliers(spark, n_cells):
     random = np.random.default_rng(1)
     groups = {
         "heavy tail": np.exp(random.normal(0, 3, 3000)),
@@ -94,7 +94,7 @@ def test_percentiles_are_exact_despite_ties_and_outliers(spark, small_group):
         {"name": name, "n_values": len(group)} | {key: float(np.quantile(group, p)) for key, p in fractions.items()}
         for name, group in groups.items()
     ]
-    assert_same_rows(exact_percentiles(values.repartition(4), ["name"], fractions, 32, small_group), expected)
+    assert_same_rows(exact_percentiles(values.repartition(4), ["name"], fractions, n_cells), expected)
 
 
 def test_interpolation_is_a_power_law_inside_the_range_only(spark):
@@ -108,10 +108,11 @@ def test_interpolation_is_a_power_law_inside_the_range_only(spark):
 def test_sliced_curves_align_like_whole_ones(spark, odd_dir, session_settings):
     points = physical_points(Folder(spark, odd_dir)).withColumn("series", F.concat_ws("_", "solver", "flavor"))
     arguments = (points, ["config_id", "z"], "a_nonlinear", ["a_linear", "b_linear", "b_nonlinear"])
-    whole = rows_of(align_series(*arguments))
+    with session_settings({"spark.sql.shuffle.partitions": "1"}):
+        whole = rows_of(align_series(*arguments))
     many_slices = {"spark.sql.shuffle.partitions": "60", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with session_settings(many_slices):
-        assert_same_rows(align_series(*arguments, long_curves=True), whole, absolute=0)
+        assert_same_rows(align_series(*arguments), whole, absolute=0)
 
 
 def test_thinned_curves_resample_like_whole_ones(spark):
@@ -120,14 +121,15 @@ def test_thinned_curves_resample_like_whole_ones(spark):
     rows = [(0, "a", "linear", 0.0, i, *point) for i, point in enumerate(zip(k, pk))]
     fields = "config_id bigint, solver string, flavor string, z double, point_idx int, k double, pk double"
     points = local_rows(spark, rows, fields)
-    whole = rows_of(resample_curves(points, AXIS))
-    assert whole[0]["n_covered"] == np.sum(AXIS >= 3e-4)
-    assert_same_rows(resample_curves(points, AXIS, long_curves=True), whole, absolute=0)
+    (curve,) = rows_of(resample_curves(points, AXIS))
+    whole = np.exp(np.interp(np.log(AXIS), np.log(k), np.log(pk), left=np.nan))
+    assert curve["n_covered"] == np.sum(AXIS >= 3e-4)
+    np.testing.assert_allclose(np.array(curve["spectrum"], float), whole, rtol=1e-15)
 
 
 def test_nothing_large_leaves_the_executors(spark, session_settings):
     with pytest.raises(ValueError, match="at most 5 rows"):
         collect_bounded(spark.range(6), 5, "ids")
     with session_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert "Broadcast" in final_plan(spark.range(9).join(broadcast_if_small(spark.range(5), 5), "id"))
-        assert "Broadcast" not in final_plan(spark.range(9).join(broadcast_if_small(spark.range(6), 5), "id"))
+        assert "Broadcast" in final_plan(spark.range(9).join(lookup_side(spark.range(5), 5), "id"))
+        assert "Broadcast" not in final_plan(spark.range(9).join(lookup_side(spark.range(6), 5), "id"))

@@ -3,13 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from spectraloom import plans
 from spectraloom.cli import JOBS
 from spectraloom.operators.keyed import skew_safe_join
 from spectraloom.operators.sampling import with_split
-from spectraloom.operators.solver_points import LONG_CURVE
 from tests.checking import assert_same_rows, expected_rows, final_plan
 from tests.made_up import TABLES
 
@@ -62,8 +63,38 @@ def test_rankings_keep_only_the_leaders_before_the_shuffle(spark, odd_dir):
     assert re.search("WindowGroupLimit.*Partial", final_plan(plans.worst_test_examples(spark, odd_dir)))
 
 
-@pytest.mark.parametrize("job", ["compare_solvers", "solver_agreement_limit", "resample_solver_curves"])
-def test_the_plans_for_long_curves_give_the_same_rows(spark, folder_with, job):
-    stretched = [(*row[:4], row[4] * LONG_CURVE, *row[5:]) for row in TABLES["solver_points"]]
+@pytest.mark.parametrize("job", ["compare_solvers", "solver_agreement_limit", "resample_solver_curves", "solver_sigma8"])
+def test_far_apart_point_numbers_give_the_same_rows(spark, folder_with, job):
+    stretched = [(*row[:4], row[4] * 50_000, *row[5:]) for row in TABLES["solver_points"]]
     folder = folder_with(solver_points=stretched)
     assert_same_rows(JOBS[job](spark, folder), expected_rows(folder, job))
+
+
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The physical plan of everything that is written or checkpointed."""
+    found = []
+
+    def record(owner: type, method: str, frame_of) -> None:
+        original = getattr(owner, method)
+
+        def recording(self, *arguments, **options):
+            found.append(frame_of(self)._jdf.queryExecution().executedPlan().toString())
+            return original(self, *arguments, **options)
+
+        monkeypatch.setattr(owner, method, recording)
+
+    record(DataFrame, "checkpoint", lambda frame: frame)
+    for method in ("parquet", "text"):
+        record(DataFrameWriter, method, lambda writer: writer._df)
+    return found
+
+
+def test_merging_shuffles_the_text_once(spark, odd_dir, written_plans):
+    returned = final_plan(plans.merge_shards(spark, odd_dir))
+    assert sum(map(shuffles, [*written_plans, returned])) == 1
+
+
+def test_a_comparison_reads_and_deduplicates_the_points_once(spark, odd_dir, written_plans):
+    plans.compare_solvers(spark, odd_dir)
+    assert len(re.findall("FileScan.*computed_at", "\n".join(written_plans))) == 1

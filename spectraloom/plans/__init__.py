@@ -17,6 +17,7 @@ from spectraloom.plans.comparisons import (
     solver_boost_differences,
     solver_curve_completeness,
     solver_difference_summary,
+    solver_sigma8,
     solver_variant_sweep,
 )
 from spectraloom.plans.dataset_reports import (
@@ -40,6 +41,7 @@ from spectraloom.plans.evaluation import (
     emulator_versus_solver,
     nonlinear_emulator_accuracy,
     predict_design_spectra,
+    recover_test_parameters,
     residual_by_parameter,
     residual_percentiles,
     residual_summary,
@@ -49,7 +51,7 @@ from spectraloom.plans.exchange import (
     design_archive_roundtrip,
     export_packed_text,
     import_design_archives,
-    import_example_archives,
+    import_example_series,
     spectra_archive_roundtrip,
 )
 from spectraloom.plans.preparation import (
@@ -67,6 +69,7 @@ from spectraloom.plans.shards import (
     quarantine_shard_lines,
     upsert_spectra_store,
 )
+from spectraloom.plans.studies import archives_to_residuals, import_example_archives, sweep_design_archives
 from spectraloom.plans.sweep_audits import (
     bad_values_by_mode,
     failure_causes,
@@ -78,6 +81,7 @@ from spectraloom.plans.sweep_audits import (
 )
 from spectraloom.plans.sweeps import external_solver_sweep, resume_spectra_sweep, spectra_sweep
 from spectraloom.plans.training import (
+    accumulated_gradient_training,
     emulator_architecture_search,
     emulator_learning_curve,
     fine_tune_emulator,
@@ -89,9 +93,11 @@ from spectraloom.plans.training import (
 from spectraloom.plans.workflow import design_to_emulator
 
 __all__ = [
+    "accumulated_gradient_training",
     "approx_distinct_samples",
     "approx_solver_difference_quantiles",
     "approx_spectrum_bands",
+    "archives_to_residuals",
     "bad_values_by_mode",
     "bind_solver_settings",
     "clean_and_split",
@@ -117,6 +123,7 @@ __all__ = [
     "full_batch_refinement",
     "import_design_archives",
     "import_example_archives",
+    "import_example_series",
     "import_shard_records",
     "joint_split",
     "latin_hypercube_design",
@@ -131,6 +138,7 @@ __all__ = [
     "pending_sample_ranges",
     "predict_design_spectra",
     "quarantine_shard_lines",
+    "recover_test_parameters",
     "rerun_conflicts",
     "resample_solver_curves",
     "residual_by_parameter",
@@ -143,6 +151,7 @@ __all__ = [
     "solver_boost_differences",
     "solver_curve_completeness",
     "solver_difference_summary",
+    "solver_sigma8",
     "solver_variant_sweep",
     "spectra_archive_roundtrip",
     "spectra_long_form",
@@ -150,6 +159,7 @@ __all__ = [
     "split_leakage",
     "standardization_statistics",
     "standardized_examples",
+    "sweep_design_archives",
     "sweep_run_summary",
     "sweep_sample_status",
     "train_boost_emulator",

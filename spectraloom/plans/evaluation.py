@@ -8,33 +8,36 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from spectraloom.emulator.inversion import fit_parameters
 from spectraloom.emulator.network import Emulator
 from spectraloom.emulator.scoring import ROWS_PER_TASK, predict_spectra, range_responses, score
 from spectraloom.emulator.store import load_by_kind, load_emulator, load_emulators
 from spectraloom.functions import curves
 from spectraloom.functions.numeric import pow10, relative_difference, root_mean_square
-from spectraloom.layout import PARAMETER_BINS, PARAMETERS, RESIDUAL_WINDOW, SEED
+from spectraloom.layout import DEFAULT_HALO, PARAMETER_BINS, PARAMETERS, RESIDUAL_WINDOW, SEED
 from spectraloom.operators.axis import with_wavenumber
 from spectraloom.operators.design import by_parameter, inside_space
 from spectraloom.operators.interpolation import resample_curves
 from spectraloom.operators.keyed import skew_safe_join
 from spectraloom.operators.percentiles import exact_percentiles
-from spectraloom.operators.records import clean_records, has_both_kinds, kinds_side_by_side
+from spectraloom.operators.records import has_both_kinds, kinds_side_by_side
 from spectraloom.operators.sampling import draw_rows
-from spectraloom.operators.solver_points import has_long_curves
-from spectraloom.plans.inputs import physical_points, prepared_examples, prepared_tables, sweep_lines
+from spectraloom.operators.solver_points import in_physical_units, usable_points
+from spectraloom.plans.inputs import prepared_examples, prepared_tables, sweep_records
 from spectraloom.runtime import local_rows, materialize, spread
 from spectraloom.sources.tables import Folder, output_folder
 
-# The halo parameters at which the emulator is asked about a solver's cosmology, which has none.
-DEFAULT_HALO = {"c_min": 3.0, "eta_0": 0.75}
+FITS_PER_TASK = 500
 
 
 def _test_scores(data: Folder, variant: str, *measures: str) -> DataFrame:
     return score(prepared_examples(data, split="test"), load_by_kind(data, variant), measures, chosen_by="kind")
 
 
-def _residuals_by_mode(scores: DataFrame, groups: list[str], count_name: str, window: float) -> DataFrame:
+def residuals_by_mode(
+    scores: DataFrame, groups: list[str], count_name: str, window: float = RESIDUAL_WINDOW
+) -> DataFrame:
+    """The number, mean and greatest size of each mode's ``resid`` values, and how many lie within the window."""
     return (
         scores.select(*groups, curves.by_mode("resid", "resid"))
         .groupBy(*groups, "mode_idx")
@@ -47,9 +50,16 @@ def _residuals_by_mode(scores: DataFrame, groups: list[str], count_name: str, wi
     )
 
 
+def truth_beside_prediction(examples: DataFrame, emulator: Emulator, axis: np.ndarray, keys: list[str]) -> DataFrame:
+    """One row per example and mode: its ``keys``, ``mode_idx``, ``k``, ``truth``, ``pred`` and ``resid``."""
+    scored = score(examples, emulator, ["log_pred"], keep_truth=True)
+    truth, pred = pow10("mode.log_values"), pow10("mode.log_pred")
+    modes = scored.select(*keys, curves.by_mode(F.arrays_zip("log_values", "log_pred"), "mode"))
+    resid = relative_difference(pred, truth).alias("resid")
+    return with_wavenumber(modes.select(*keys, "mode_idx", truth.alias("truth"), pred.alias("pred"), resid), axis)
+
+
 def _describe(emulator: Emulator, axis: np.ndarray) -> dict:
-    if emulator.n_modes != len(axis):
-        raise ValueError(f"the model predicts {emulator.n_modes} modes, but the axis has {len(axis)}")
     return {
         "inputs": emulator.input_names,
         "hidden_units": emulator.hidden_units,
@@ -101,15 +111,8 @@ def emulator_reconstruction_report(
         .select((F.col("pos") + 1).alias("draw_no"), "col.*")
     )
     spectra = prepared_tables(data, emulator.kind, "test")[1]
-    scored = score(spectra.join(F.broadcast(drawn), "row_id"), emulator, ["log_pred"], keep_truth=True)
-    truth, pred = pow10("mode.log_values"), pow10("mode.log_pred")
-    report = scored.select("draw_no", "row_id", curves.by_mode(F.arrays_zip("log_values", "log_pred"), "mode")).select(
-        *["draw_no", "row_id", "mode_idx"],
-        truth.alias("truth"),
-        pred.alias("pred"),
-        relative_difference(pred, truth).alias("resid"),
-    )
-    return out.write("reconstruction_report", with_wavenumber(report, axis))
+    report = truth_beside_prediction(spectra.join(F.broadcast(drawn), "row_id"), emulator, axis, ["draw_no", "row_id"])
+    return out.write("reconstruction_report", report)
 
 
 def residual_summary(
@@ -124,7 +127,7 @@ def residual_summary(
     This is the acceptance test of an emulator. Writes ``residual_summary``.
     """
     data, out = Folder(spark, data_dir), output_folder(spark, output_dir)
-    summary = _residuals_by_mode(_test_scores(data, variant, "resid"), ["kind"], "n_test", window)
+    summary = residuals_by_mode(_test_scores(data, variant, "resid"), ["kind"], "n_test", window)
     return out.write("residual_summary", with_wavenumber(summary, data.axis()))
 
 
@@ -191,12 +194,12 @@ def nonlinear_emulator_accuracy(
     """Test the product of the linear and boost emulators against a new sweep's non-linear spectra, per mode."""
     data = Folder(spark, data_dir)
     samples = (
-        kinds_side_by_side(clean_records(sweep_lines(data)))
+        kinds_side_by_side(sweep_records(data))
         .where(has_both_kinds())
         .select(*PARAMETERS, curves.product("linear.spectrum", "boost.spectrum").alias("spectrum"))
     )
     scores = score(samples, load_by_kind(data, variant), ["resid"])
-    return with_wavenumber(_residuals_by_mode(scores, [], "n_samples", window), data.axis())
+    return with_wavenumber(residuals_by_mode(scores, [], "n_samples", window), data.axis())
 
 
 def emulator_versus_solver(spark: SparkSession, data_dir: str, model_name: str = "linear_main") -> DataFrame:
@@ -210,11 +213,13 @@ def emulator_versus_solver(spark: SparkSession, data_dir: str, model_name: str =
         F.log(1e10 * F.col("a_s")).alias("ln10_10_a_s"),
         *[F.lit(value).alias(name) for name, value in DEFAULT_HALO.items()],
     )
-    points = physical_points(data).where(F.col("flavor") == "linear")
-    resampled = resample_curves(points, data.axis(), has_long_curves(data.read("solver_points")))
-    known = skew_safe_join(resampled.where(F.col("n_covered") > 0), cosmologies, ["config_id"])
+    ranges = data.ranges()
+    cosmologies = cosmologies.where(inside_space([span for span in ranges if span.param != "z"]))
+    wanted = (F.col("flavor") == "linear") & inside_space([span for span in ranges if span.param == "z"])
+    points = in_physical_units(usable_points(data.read("solver_points").where(wanted)), cosmologies)
+    resampled = resample_curves(points, data.axis()).where(F.col("n_covered") > 0)
     measures = ["mean_resid", "max_abs_resid"]
-    scores = score(known.where(inside_space(data.ranges())), load_emulator(data, model_name), measures)
+    scores = score(skew_safe_join(resampled, cosmologies, ["config_id"]), load_emulator(data, model_name), measures)
     return scores.select("config_id", "solver", "z", F.col("n_covered").alias("n_modes"), *measures)
 
 
@@ -237,3 +242,29 @@ def emulator_parameter_response(spark: SparkSession, data_dir: str, variant: str
             F.max(F.abs("delta")).alias("max_abs_delta"),
         )
     )
+
+
+def recover_test_parameters(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_name: str = "linear_main",
+    n_starts: int = 3,
+) -> DataFrame:
+    """Fit all parameters but z to each test spectrum through the emulator, to see how its errors would bias inference.
+
+    ``shifts`` are the fitted minus the stored values, in units of their ranges. ``fit_rmse`` and ``stored_rmse`` tell
+    how well either set reproduces the log spectrum. Writes ``recovered_parameters``.
+    """
+    data, out = Folder(spark, data_dir), output_folder(spark, output_dir)
+    emulator, ranges = load_emulator(data, model_name), {span.param: span for span in data.ranges()}
+    examples = spread(prepared_examples(data, emulator.kind, "test"), "row_id", FITS_PER_TASK)
+    fits = fit_parameters(examples, emulator, [ranges[name] for name in PARAMETERS if name != "z"], n_starts)
+    shifts = [
+        (F.col("fitted")[index] - F.col(name)) / (ranges[name].hi - ranges[name].lo)
+        for index, name in enumerate(PARAMETERS)
+    ]
+    rows = score(fits, emulator, {"stored_rmse": "rmse"}).select(
+        "row_id", "fitted", F.when(F.isnotnull("fitted"), F.array(*shifts)).alias("shifts"), "fit_rmse", "stored_rmse"
+    )
+    return out.write("recovered_parameters", rows)

@@ -22,10 +22,6 @@ from spectraloom.sources.packed_text import (
 from spectraloom.sources.tables import Folder, output_folder
 
 
-def _archive_labels(data: Folder) -> dict[str, str]:
-    return {span.param: span.file_label for span in data.ranges()}
-
-
 def export_packed_text(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the examples as packed text under ``packed``, by kind and split, with the log undone.
 
@@ -55,7 +51,7 @@ def design_archive_roundtrip(
     Archives hold no ids, so ``row_pos`` numbers the rows in ``sample_id`` order, and null comes back as NaN.
     """
     data, out = Folder(spark, data_dir), output_folder(spark, output_dir)
-    labels = _archive_labels(data)
+    labels = data.labels()
     folder = archives.write_design(data.read("design_samples"), out, labels, rows_per_archive)
     return archives.read_design(spark, folder, labels)
 
@@ -74,7 +70,7 @@ def spectra_archive_roundtrip(
     restrict what is imported; ``row_pos`` numbers each set's rows in ``row_id`` order.
     """
     data, out = Folder(spark, data_dir), output_folder(spark, output_dir)
-    labels, axis = _archive_labels(data), data.axis()
+    labels, axis = data.labels(), data.axis()
     params, spectra = prepared_tables(data)
     dense = spectra.where((curves.length("log_values") == len(axis)) & ~F.exists("log_values", lambda x: x.isNull()))
     folder = archives.write_examples(params.join(dense, ROW_KEY), out, labels, axis, rows_per_archive)
@@ -85,19 +81,19 @@ def import_design_archives(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pattern: str = "*.npz"
 ) -> DataFrame:
     """Turn the matching NPZ parameter archives in ``data_dir`` into ``design_samples``, with positions as ids."""
-    design = archives.read_design(spark, data_dir, _archive_labels(Folder(spark, data_dir)), pattern)
+    design = archives.read_design(spark, data_dir, Folder(spark, data_dir).labels(), pattern)
     return output_folder(spark, output_dir).write("design_samples", design.withColumnRenamed("row_pos", "sample_id"))
 
 
-def import_example_archives(
+def import_example_series(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, axis_file: str | None = None
 ) -> DataFrame:
-    """Turn the NPZ train and test pairs in ``data_dir`` into the prepared tables that the training jobs read.
+    """Turn series of NPZ pairs in ``data_dir``, however large each archive, into the tables that training reads.
 
-    The spectra must be on the axis in ``axis_file``, by default the standard one.
+    The spectra must be on the axis in ``axis_file``, by default the standard one. A broken pair fails the job.
     """
     axis = read_axis_file(spark, axis_file) if axis_file else log_axis()
-    imported = archives.read_examples(spark, data_dir, _archive_labels(Folder(spark, data_dir)), axis)
+    imported = archives.read_examples(spark, data_dir, Folder(spark, data_dir).labels(), axis)
     # Interleaving the four sets makes positions unique without counting any of them.
     set_no = 2 * (F.col("kind") == "boost").cast("int") + (F.col("split") == "test").cast("int")
     rows = imported.select((4 * F.col("row_pos") + set_no).alias("row_id"), "kind", "split", *PARAMETERS, "log_values")

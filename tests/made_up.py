@@ -1,5 +1,6 @@
 """Small tables with every sort of odd row. All of it, the corrupted lines included, is made up for the tests."""
 
+import io
 import math
 from datetime import UTC, datetime, timedelta
 from itertools import pairwise, product
@@ -21,6 +22,7 @@ AXIS = np.array([10 ** (decade - 5 + i / (20 * (decade + 1))) for decade in rang
 
 _ARROW_TYPES = {
     "string": pa.string(),
+    "binary": pa.binary(),
     "int": pa.int32(),
     "bigint": pa.int64(),
     "double": pa.float64(),
@@ -252,6 +254,44 @@ def _points() -> list[tuple]:
     return rows + curve(2, "b", "linear", 0.8, np.geomspace(50, 90, 8), 0.65)[1:]
 
 
+STUDY_MODES = {"coarse": slice(4, 404, 8), "ü.2": slice(300, 420, 40)}
+
+
+def archive(save=np.savez, **arrays) -> bytes:
+    save(content := io.BytesIO(), **arrays)
+    return content.getvalue()
+
+
+def parameter_archive(samples: list[list], **changed) -> bytes:
+    columns = dict(zip(LABELS.values(), np.reshape(samples, (-1, 8)).T)) | changed
+    return archive(**{label: values for label, values in reversed(columns.items()) if values is not None})
+
+
+def pair(batch_id: int, study: str, kind: str, split: str, numbers: range, **changed) -> list[tuple]:
+    modes = STUDY_MODES[study]
+    logs = np.log10([spectrum(kind, sample(i)) for i in numbers]).reshape(-1, 420)[:, modes]
+    spectra = archive(np.savez_compressed, **{"features": np.asfortranarray(logs), "modes": AXIS[modes]} | changed)
+    return [
+        (batch_id, study, f"{kind}_params_{split}.npz", parameter_archive([*map(sample, numbers)])),
+        (batch_id, study, f"{kind}_logpower_{split}.npz", spectra),
+    ]
+
+
+def _archive_files() -> list[tuple]:
+    sound = pair(10, "coarse", "linear", "train", range(70)) + pair(9, "coarse", "linear", "train", range(70, 130))
+    sound += 2 * pair(9, "coarse", "linear", "test", range(200, 212)) + pair(9, "coarse", "boost", "test", range(0))
+    sound += pair(1, "ü.2", "linear", "train", range(2), features=np.float32([[0.1, 1, 2], [NAN, -INF, 0]]))
+    broken = pair(2, "ü.2", "linear", "train", range(2))[:1] + pair(2, "ü.2", "boost", "test", range(2))[1:]
+    broken += pair(3, "ü.2", "linear", "train", range(2), modes=AXIS[:3])
+    broken += pair(3, "ü.2", "linear", "test", range(2), features=np.zeros((3, 3)))
+    broken += [(*row[:3], row[3][:size]) for row, size in zip(pair(4, "ü.2", "boost", "train", range(2)), (300, 0))]
+    design = [sample(0), sample(1, c_min=NAN, eta_0=9.0), sample(2, z=NAN), sample(3, h=0.9), sample(0)]
+    designs = [(9, "coarse", parameter_archive(design))] * 2 + [(1, "ü.2", parameter_archive(design[:1]))]
+    designs += [(2, "ü.2", parameter_archive(design, h=None)), (3, "ü.2", parameter_archive(design, z=[1.0]))]
+    strays = [(1, "ü.2", "Design.npz", designs[0][2]), (1, "ü.2", "old_linear_params_test.npz", designs[0][2])]
+    return sound + broken + strays + [(batch_id, study, "design.npz", content) for batch_id, study, content in designs]
+
+
 TABLES = {
     "param_space": [(name, i, LABELS[name], LO[i], HI[i]) for i, name in enumerate(PARAMETERS)][::-1],
     "k_modes": list(enumerate(AXIS.tolist()))[::-1],
@@ -262,7 +302,9 @@ TABLES = {
     **_emulators(),
     "solver_configs": _configs(),
     "solver_points": _points(),
+    "studies": [(study, AXIS[modes]) for study, modes in STUDY_MODES.items()],
+    "archive_files": _archive_files(),
 }
 
 # The tables whose size follows the amount of work that was done.
-GROWING = [name for name in TABLES if name not in ("param_space", "k_modes", "emulators", "emulator_units")]
+GROWING = [name for name in TABLES if name not in ("param_space", "k_modes", "emulators", "emulator_units", "studies")]

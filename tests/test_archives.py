@@ -72,7 +72,7 @@ def test_imported_archives_become_ordinary_tables(spark, odd_dir, out, tmp_path)
     plans.spectra_archive_roundtrip(spark, odd_dir, out)
     tables = str(tmp_path / "tables")
     plans.import_design_archives(spark, f"{out}/design_archives", tables)
-    plans.import_example_archives(spark, f"{out}/spectra_archives", tables)
+    plans.import_example_series(spark, f"{out}/spectra_archives", tables)
     assert_same_rows(sql(tables, "FROM design_samples"), design)
     statistics = expected_rows(odd_dir, "standardization_statistics")
     assert_same_rows(plans.standardization_statistics(spark, tables), statistics)

@@ -1,7 +1,8 @@
 """Counting events in texts, and scoring texts by a model of any size that gives each event a log probability.
 
-The most frequent events of a model, up to a fixed number, are broadcast and looked up while a text is read. All
-others are looked up by a join. No frequent key is ever shuffled, and the model never has to fit into one machine.
+Events that make up one in ``BROADCAST_EVENTS`` or more are broadcast, as there can be no more than that of them, and
+are looked up while a text is read. All others are looked up by a join. No frequent key is ever shuffled, and the
+model never has to fit into one machine.
 """
 
 from collections.abc import Callable, Iterator, Mapping
@@ -9,14 +10,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spectraloom.llm.arrays import factorize, list_column, list_sums, run_starts
 from spectraloom.llm.frames import doc_id, whole_text
 from spectraloom.llm.texts import Columns, map_texts, stream_blocks
-from spectraloom.runtime import collect_bounded, materialize
+from spectraloom.runtime import materialize
 
 BROADCAST_EVENTS = 2_000_000
 COUNTERS_PER_TASK = 2_000_000
@@ -59,11 +59,9 @@ def count_events(docs: DataFrame, events: Events) -> DataFrame:
 
 
 def _most_frequent(seen: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted keys and ``log_p`` of as many whole octaves of frequency as fit the limit, closed by a NaN."""
-    octave = F.floor(F.log2("n")).alias("octave")
-    sizes = collect_bounded(seen.groupBy(octave).count(), 64, "the octaves of counts").sort_by([("octave", "descending")])
-    lowest = pc.min(sizes["octave"].filter(pc.less_equal(pc.cumulative_sum(sizes["count"]), limit))).as_py()
-    head = seen.where(octave >= F.lit(lowest)).select("key", "log_p").toArrow().sort_by("key")
+    """Sorted keys and ``log_p`` of the events that make up one in ``limit`` or more, closed by a NaN."""
+    (total,) = seen.agg(F.zeroifnull(F.sum("n"))).first()
+    head = seen.where(F.col("n") * float(limit) >= total).select("key", "log_p").toArrow().sort_by("key")
     return np.append(head["key"].to_numpy(), np.iinfo(np.int64).max), np.append(head["log_p"].to_numpy(), np.nan)
 
 

@@ -158,7 +158,8 @@ def _loss_spans(pieces: Column, loss_roles: Sequence[str]) -> Column:
 
 def masked_texts(text: Column, spans: Column, template: Template = INSTRUCT) -> Column:
     """What stands under each span of a loss mask, unescaped."""
-    return F.transform(spans, lambda span: unescape(text.substr(span["start"] + 1, span["end"] - span["start"]), template))
+    covered = F.transform(spans, lambda span: text.substr(span["start"] + 1, span["end"] - span["start"]))
+    return F.transform(covered, lambda content: unescape(content, template))
 
 
 def format_conversations(

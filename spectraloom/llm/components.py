@@ -17,7 +17,7 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 def _is_star_forest(edges: DataFrame) -> bool:
     """Whether every node with a parent has no other edge."""
-    nodes = _both_ways(edges).groupBy("center").agg(F.count("*").alias("degree"), F.bool_or("is_upward").alias("is_child"))
+    nodes = _both_ways(edges).groupBy("center").agg(F.count("*").alias("degree"), F.max("is_upward").alias("is_child"))
     return nodes.where(F.col("is_child") & (F.col("degree") > 1)).count() == 0
 
 

@@ -164,7 +164,8 @@ def unwrap(data: bytes) -> Iterator[Layer]:
     while worklist:
         yield (layer := worklist.popleft())
         for inner in _inner_layers(layer, max(allowance, 0) + 1):
-            if not inner.data or (identity := (xxh3_128_digest(inner.data), inner.trace(0, len(inner.data))[0])) in seen:
+            identity = inner.data and (xxh3_128_digest(inner.data), inner.trace(0, len(inner.data))[0])
+            if not identity or identity in seen:
                 continue
             seen.add(identity)
             allowance -= len(inner.data)

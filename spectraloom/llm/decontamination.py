@@ -154,7 +154,8 @@ class _Index:
         """First and last word, verdict, share of the item in common, and whether its answer is there."""
         criteria, wanted, present = self._criteria, self._items.text(item), set(words)
         pattern = wanted.tolist()
-        if sum(map(present.__contains__, pattern)) < min(criteria.excerpt_words, criteria.paraphrase_share * len(pattern)):
+        n_present = sum(map(present.__contains__, pattern))
+        if n_present < min(criteria.excerpt_words, criteria.paraphrase_share * len(pattern)):
             return None
         length, end = common_subsequence(pattern, words)
         share = length / len(pattern)

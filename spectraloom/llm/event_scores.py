@@ -77,7 +77,9 @@ def _look_up(keys: np.ndarray, offsets: np.ndarray, head: tuple[np.ndarray, np.n
     return pa.StructArray.from_arrays(fields, ["n_events", "log_p", "rare"])
 
 
-def score_events(docs: DataFrame, models: Mapping[str, EventModel], broadcast_events: int = BROADCAST_EVENTS) -> DataFrame:
+def score_events(
+    docs: DataFrame, models: Mapping[str, EventModel], broadcast_events: int = BROADCAST_EVENTS
+) -> DataFrame:
     """Per document, ``doc_id`` and under each model's name a struct of ``n_events``, ``n_seen`` and ``log_p``."""
     context = docs.sparkSession.sparkContext
     heads = {

@@ -23,6 +23,7 @@ PHRASES = (("mit license", "mit"), ("apache license", "apache"), ("general publi
 
 _SHORTHAND = {
     "<license>": "licen[cs]e",
+    "<number>": "(?:<v>[0-9](?: [0-9])?)?",
     "<v>": " ?(?:version |ver |v ?)?",
     "<gpl>": "general public licen[cs]e",
     "<fsf>": "as published by the free software foundation",
@@ -37,11 +38,11 @@ _SHORTHAND = {
 
 # Sentences that name a license without granting it.
 _DENIALS = [
-    (None, " not ", "not (?:<under>|under)<words> <license>(?:<v>[0-9](?: [0-9])?)?"),
-    (None, " not ", "not <under> (?:the )?(?:gnu )?(?:[al]?gpl|mit|bsd|mpl|apache)(?:<v>[0-9](?: [0-9])?)?(?! <license>)"),
-    (None, "no longer", "no longer <under><words> <license>(?:<v>[0-9](?: [0-9])?)?"),
-    (None, "compatible with", "(?:in)?compatible with<words> <license>(?:<v>[0-9](?: [0-9])?)?"),
-    (None, "compatible with", "(?:in)?compatible with (?:the )?(?:gnu )?[al]?gpl(?:<v>[0-9](?: [0-9])?)?"),
+    (None, " not ", "not (?:<under>|under)<words> <license><number>"),
+    (None, " not ", "not <under> (?:the )?(?:gnu )?(?:[al]?gpl|mit|bsd|mpl|apache)<number>(?! <license>)"),
+    (None, "no longer", "no longer <under><words> <license><number>"),
+    (None, "compatible with", "(?:in)?compatible with<words> <license><number>"),
+    (None, "compatible with", "(?:in)?compatible with (?:the )?(?:gnu )?[al]?gpl<number>"),
     (None, "compatible", "[al]?gpl(?:<v>[0-9])? (?:in)?compatible"),
     (None, "public domain", "not (?:in|part of) the public domain"),
     (None, "public domain", "public domain (?:names?|registry|registrar|suffix)"),
@@ -81,7 +82,7 @@ _LINKS = [
 
 # Sentences from the licenses themselves and from the notices that they prescribe.
 _WORDINGS = [
-    ("mit", "free of charge", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
+    ("mit", "free of charge", "is hereby granted free of charge to any person obtaining a copy of this software"),
     ("ofl-1.1", "font software", "to any person obtaining a copy of the font software"),
     ("bsl-1.0", "or organization", "free of charge to any person or organization obtaining a copy of the software"),
     ("unicode", "unicode data files", "obtaining a copy of the unicode data files"),
@@ -89,10 +90,10 @@ _WORDINGS = [
     ("x11", "x consortium", "the name of the x consortium shall not be used in advertising"),
     ("isc", "without fee", "this software for any purpose with or without fee is hereby granted provided that"),
     ("0bsd", "without fee", "for any purpose with or without fee is hereby granted the software is provided"),
-    ("postgresql", "written agreement", "for any purpose without fee and without a written agreement is hereby granted"),
+    ("postgresql", "without fee", "for any purpose without fee and without a written agreement is hereby granted"),
     ("hpnd", "without fee", "and its documentation for any purpose and without fee is hereby granted"),
-    ("bsd", "binary forms", "redistribution and use in source and binary forms with or without modification are permitted"),
-    ("bsd-3-clause", "endorse or promote", "nor the names of (?:its|their) contributors may be used to endorse or promote"),
+    ("bsd", "binary forms", "redistribution and use in source and binary forms with or without modification"),
+    ("bsd-3-clause", "to endorse", "nor the names of (?:its|their) contributors may be used to endorse or promote"),
     ("bsd-4-clause", "advertising materials", "all advertising materials mentioning features or use of this software"),
     ("zlib", "misrepresented", "the origin of this software must not be misrepresented"),
     ("apache-2.0", "apache licen", "apache <license> version 2 0 the <license> you may not use this file except"),

@@ -25,7 +25,7 @@ _WORD = re.compile(f"[^{re.escape(NON_ALPHANUMERIC.decode())}]+")
 
 
 class Match(NamedTuple):
-    """A rule's match, from word ``start`` up to but excluding word ``end``. ``rank`` is the rule's place in the list."""
+    """A match from word ``start`` up to but excluding word ``end``. ``rank`` is its rule's place in the list."""
 
     start: int
     end: int
@@ -103,8 +103,8 @@ def scan_licenses(
 ) -> DataFrame:
     """Per document: ``doc_id``, ``n_words``, ``mentions`` and ``detections``, both in text order.
 
-    A mention is the first ``word``, counted from 0, and the ``label`` of one of the phrases. A detection is a match that
-    survived: ``label``, ``start`` and ``end`` in code points, and ``confidence``. Words are runs of ASCII letters, digits
+    A mention is the first ``word``, counted from 0, and the ``label`` of a phrase. A detection is a surviving match:
+    ``label``, ``start`` and ``end`` in code points, and ``confidence``. Words are runs of ASCII letters, digits
     and any other than ASCII characters; a null or empty text has none. Every row is scanned on its own, without a
     shuffle, so null ids and repeated rows come back as they are. Other columns are ignored, and no rows give none.
     """

@@ -97,7 +97,8 @@ class Jaccard:
         own, lower = np.flatnonzero(sizes), np.flatnonzero((sizes > 0) & (sizes <= self._largest_partner(below)))
         sets = np.concatenate([own, lower])
         partners = np.concatenate([self._largest_partner(sizes[own]), below[lower]])
-        return sets, np.concatenate([self._band_tops[band[own]], below[lower]]), self.max_distance(sizes[sets] + partners)
+        tops = np.concatenate([self._band_tops[band[own]], below[lower]])
+        return sets, tops, self.max_distance(sizes[sets] + partners)
 
     def sign(self, shingles: np.ndarray, offsets: np.ndarray) -> Signatures:
         sets, tops, reach = self._placements(np.diff(offsets))

@@ -126,8 +126,8 @@ def _open_pairs(tiles: DataFrame, jaccard: Jaccard) -> DataFrame:
         a, b = np.where(node[a] > node[b], [a, b], [b, a])
         return pa.table({"node": node[a], "other": node[b], "root": root[a], "other_root": root[b]})
 
-    pairs = tiles.groupBy("bucket", "low", "high").applyInArrow(compare, "node long, other long, root long, other_root long")
-    return pairs.distinct()
+    ddl = "node long, other long, root long, other_root long"
+    return tiles.groupBy("bucket", "low", "high").applyInArrow(compare, ddl).distinct()
 
 
 def _rooted_rows(docs: DataFrame, jaccard: Jaccard, tile_nodes: int, store: Store) -> DataFrame:
@@ -145,7 +145,8 @@ def _rooted_rows(docs: DataFrame, jaccard: Jaccard, tile_nodes: int, store: Stor
 
     tiles = _tiles(store(with_root(members.select("bucket", "node"), stars)), sets, tile_nodes)
     bridges = _links_among(_open_pairs(tiles, jaccard), sets, jaccard)
-    merged = connected_components(bridges.select(F.greatest("root", "other_root"), F.least("root", "other_root")).distinct(), store)
+    between_stars = bridges.select(F.greatest("root", "other_root"), F.least("root", "other_root")).distinct()
+    merged = connected_components(between_stars, store)
     return store(with_root(with_root(rows, stars), merged, "root").select(*ADDRESS, "n_shingles", "root"))
 
 

@@ -119,7 +119,11 @@ def stream_blocks(
     ship_library(rows.sparkSession)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     fields = to_arrow_schema(schema)
-    return rows.mapInArrow(lambda batches: (as_batch(out, fields) for out in transform(_blocks(batches, column))), schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (as_batch(columns, fields) for columns in transform(_blocks(batches, column)))
+
+    return rows.mapInArrow(run, schema)
 
 
 def map_texts(rows: DataFrame, compute: Callable[[pa.Array], Columns], added: str, column: str = "text") -> DataFrame:

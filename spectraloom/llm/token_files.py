@@ -167,7 +167,7 @@ def write_token_files(
 
     The code is built from the counts of the whole corpus, and documents are compressed before they are sorted. Returns
     the manifest: ``file, n_tokens, n_bytes, start``. A null or empty text is the end id alone, and a long text is never
-    split over shards. Every row is written, repeated ones too: equal ids in an order fixed by their content, null ids last.
+    split over shards. Every row is written, repeated ones too: equal ids in an order set by content, null ids last.
     Other columns are ignored, and an empty table gives an empty manifest.
     """
     spark = docs.sparkSession

@@ -49,7 +49,8 @@ class Encoder:
         (encoding,) = self._marking.encode_batch_fast([b"\n".join([*words, b""]).decode()], add_special_tokens=False)
         ids = np.array(encoding.ids, np.uint32)
         marks = np.flatnonzero(ids == self._marking.token_to_id("\n"))
-        return to_binary(np.delete(ids, marks), np.append(0, marks - np.arange(len(marks)))).to_numpy(zero_copy_only=False)
+        offsets = np.append(0, marks - np.arange(len(marks)))
+        return to_binary(np.delete(ids, marks), offsets).to_numpy(zero_copy_only=False)
 
     def _encode_by_word(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         texts = Texts.of(column)

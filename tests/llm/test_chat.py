@@ -23,7 +23,8 @@ def read_back(spark, rows, template=INSTRUCT, **options):
 
 
 def test_plain_turns_stay_verbatim(spark):
-    rows = [(1, 2, "assistant", "Ça va 😀"), (1, 0, "system", "Be brief"), (1, 1, "user", "a < b & [c]"), (1, 3, "tool", "7")]
+    rows = [(1, 2, "assistant", "Ça va 😀"), (1, 0, "system", "Be brief")]
+    rows += [(1, 1, "user", "a < b & [c]"), (1, 3, "tool", "7")]
     (part,) = read_back(spark, rows)
     assert part.text == "<<SYS>>Be brief<</SYS>>[INST]a < b & [c][/INST][ANSWER]Ça va 😀</s>[TURN]tool\n7[/TURN]"
     assert [part.text[start:end] for start, end in part.loss_spans] == ["Ça va 😀"]
@@ -41,7 +42,7 @@ def test_escaping_goes_only_as_far_as_the_round_trip_needs(spark):
 @pytest.mark.parametrize("template", [INSTRUCT, CHATML])
 def test_any_content_survives_the_round_trip(spark, template):
     chance = random.Random(0)
-    atoms = [*template.controls, "&", "&#38;", "&#60;", "&#91;", "&#10;", "<", "[", "/s>", "INST]", "\n", "\\", "$1", "é"]
+    atoms = [*template.controls, *"&<[\n\\é", "&#38;", "&#60;", "&#91;", "&#10;", "/s>", "INST]", "$1"]
 
     def noise() -> str:
         return "".join(chance.choices(atoms, k=chance.randrange(5)))
@@ -65,7 +66,7 @@ def test_the_parser_refuses_what_breaks_the_grammar(spark):
 
 def test_odd_rows(spark):
     long = "word </s> " * 200_000
-    rows = [(1, None, "user", "last"), (1, 0, None, None), (1, 1, "user", "b"), (1, 1, "user", "a"), (1, 1, "user", "a")]
+    rows = [(1, None, "user", "last"), (1, 0, None, None), (1, 1, "user", "b"), *[(1, 1, "user", "a")] * 2]
     rows += [(None, 0, "assistant", long), (None, -3, "assistant", "")]
     turns = [(part.conv_id, *turn) for part in read_back(spark, rows) for turn in part.turns]
     assert turns[:2] == [(None, "assistant", ""), (None, "assistant", long)]

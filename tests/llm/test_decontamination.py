@@ -80,7 +80,8 @@ def test_verdicts_spans_and_answers_over_several_passes(spark, monkeypatch):
     docs = documents(spark, numbered(hidden(23 * (1 + at), passage) for at, passage in enumerate(passages)))
     found = find_contamination(docs, items, answer_column="answer").selectExpr("doc_id", "inline(matches)")
     matches = bag(found, "doc_id", "item_id", "verdict", "first_word", "last_word", "has_answer")
-    assert set(matches) == {(0, 1, "copy", 40, 69, False), (1, 1, "paraphrase", 41, 69, True), (3, 2, "excerpt", 40, 69, False)}
+    expected = {(0, 1, "copy", 40, 69, False), (1, 1, "paraphrase", 41, 69, True), (3, 2, "excerpt", 40, 69, False)}
+    assert set(matches) == expected
 
 
 def test_odd_rows_on_both_sides(spark):

@@ -63,7 +63,7 @@ def test_scores_equal_the_textbook_walk(spark, order, broadcast_events):
 def test_the_probabilities_after_any_context_add_up_to_one(spark):
     model = train_ppm(documents(spark, numbered(["abracadabra", "the bracket"])), order=2)
     contexts = [int.from_bytes(b"\1" + context) for context in (b"ra", b"xa", b"zz", b"\xff\xff")]
-    keys = spark.range(256).select("id", F.explode(F.lit(contexts))).select((F.col("col") * 256 + F.col("id")).alias("key"))
+    keys = spark.range(256).select(F.explode(F.array(*[F.col("id") + 256 * key for key in contexts])).alias("key"))
     sums = model.estimate(keys).groupBy(F.shiftright("key", 8)).agg(F.sum(F.pow(10, "log_p")))
     assert [row[1] for row in sums.collect()] == pytest.approx([1.0] * 4)
 

@@ -41,7 +41,8 @@ def test_notices_get_their_most_specific_label(notice):
 
 def test_detections_point_at_the_original_characters():
     text = "Été 😀: Mozilla Public\nLicense, v. 2.0; fin"
-    assert [text[start:end] for _, start, end, _ in SCANNER.scan(text)["detections"]] == ["Mozilla Public\nLicense, v. 2.0"]
+    ((_, start, end, _),) = SCANNER.scan(text)["detections"]
+    assert text[start:end] == "Mozilla Public\nLicense, v. 2.0"
 
 
 @settings(deadline=None, max_examples=25, suppress_health_check=list(HealthCheck))
@@ -67,7 +68,8 @@ def test_phrases_are_counted_in_every_row_whatever_the_rules_say(spark, out):
     def plain(text):
         found = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(text))
         wanted = [(phrase.split(), label) for phrase, label in PHRASES]
-        places = {at: label for names, label in wanted for at in range(len(found)) if found[at : at + len(names)] == names}
+        starts = range(len(found))
+        places = {at: label for names, label in wanted for at in starts if found[at : at + len(names)] == names}
         ends = min(places, default=None), max(places, default=None)
         return len(found), len(places), *ends, ",".join(sorted(set(places.values())))
 

@@ -44,7 +44,8 @@ def sorting_mcd(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     random = np.random.default_rng(0)
 
     def fit(subset, share):
-        return subset.mean(0), np.cov(subset.T, bias=True) * share / chi_square_cdf(chi_square_quantile(share, p), p + 2)
+        correction = share / chi_square_cdf(chi_square_quantile(share, p), p + 2)
+        return subset.mean(0), correction * np.cov(subset.T, bias=True)
 
     def distances(center, covariance):
         return np.einsum("ij,jk,ik->i", points - center, np.linalg.inv(covariance), points - center)
@@ -54,7 +55,8 @@ def sorting_mcd(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             estimate = fit(points[np.argsort(distances(*estimate))[: (n + p + 1) // 2]], 0.5)
         return estimate
 
-    best = min((concentrate(fit(random.choice(points, p + 2), 0.5)) for _ in range(20)), key=lambda e: np.linalg.det(e[1]))
+    starts = (fit(random.choice(points, p + 2), 0.5) for _ in range(20))
+    best = min(map(concentrate, starts), key=lambda estimate: np.linalg.det(estimate[1]))
     return fit(points[distances(*best) <= chi_square_quantile(0.975, p)], 0.975)
 
 
@@ -88,7 +90,8 @@ def test_documents_are_judged_by_their_own_peers_and_odd_rows_pass_through(spark
     verdicts = bag(assess_quality(documents(spark, rows)), "doc_id", *COUNTS, "base_failed")
     counted = [(row[0], plain_counts(row[1])) for row in rows]
     assert verdicts == Counter((id, *n, n[0] < 50 or 100 * n[4] > 50 * n[0]) for id, n in counted)
-    assert_keeps(drop_low_quality(documents(spark, rows)), [*good, *(row for row in ODD_ROWS if len(split(row[1])) >= 50)])
+    long_enough = [row for row in ODD_ROWS if len(split(row[1])) >= 50]
+    assert_keeps(drop_low_quality(documents(spark, rows)), [*good, *long_enough])
 
 
 @pytest.mark.parametrize("texts", [[], [prose(1, 50), prose(2, 49)]])

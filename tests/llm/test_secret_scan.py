@@ -90,9 +90,10 @@ def test_clean_text_has_no_findings(text):
 
 def test_plain_secrets_are_counted_in_every_row(spark, out):
     chance = random.Random(0)
-    atoms = ["Password", "API_key", "toKen", "ſecret", "=", " : ", '"', "short", "0a1b2c3d" * 2, "AKIA", "MADEUP00", " ", "é"]
+    atoms = ["Password", "API_key", "toKen", "ſecret", *'=" é', " : ", "short", "0a1b2c3d" * 2, "AKIA", "MADEUP00"]
     texts = ["".join(chance.choices(atoms, k=40)) for _ in range(300)]
-    rows = [*ODD_ROWS, *numbered([WRAPPERS["gzip"](SECRET).decode(), "ｔｏｋｅｎ：abcdefgh", f"{prose(2, 90_000)} {ACCESS_KEY}", *texts])]
+    encoded = [WRAPPERS["gzip"](SECRET).decode(), "ｔｏｋｅｎ：abcdefgh"]
+    rows = [*ODD_ROWS, *numbered([*encoded, f"{prose(2, 90_000)} {ACCESS_KEY}", *texts])]
     documents(spark, rows).write.parquet(f"{out}/documents.parquet")
     kinds = {
         "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
@@ -112,5 +113,6 @@ def test_plain_secrets_are_counted_in_every_row(spark, out):
 
     result = nested_secrets(spark, out)
     assert bag(result.drop("spans"), "*") == Counter((row[0], *plain(row[1])) for row in rows)
-    assert [row.spans[:9] for row in result.where("doc_id IN (0, 1)").orderBy("doc_id").collect()] == ["assign:0:", "assign:6:"]
+    decoded = result.where("doc_id IN (0, 1)").orderBy("doc_id").collect()
+    assert [row.spans[:9] for row in decoded] == ["assign:0:", "assign:6:"]
     assert scan_secrets(documents(spark, [])).collect() == []

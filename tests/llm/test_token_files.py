@@ -24,7 +24,8 @@ BYTES = str(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 def plain_ids(tokenizer_file: str, texts: list[str | None]) -> list[bytes]:
-    encodings = Tokenizer.from_file(tokenizer_file).encode_batch([text or "" for text in texts], add_special_tokens=False)
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    encodings = tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)
     return [np.array([*encoding.ids, 2], "<u4").tobytes() for encoding in encodings]
 
 
@@ -49,7 +50,7 @@ def test_code_words_are_canonical():
 
 
 @settings(deadline=None, max_examples=40)
-@given(st.lists(st.lists(st.integers(0, 39), min_size=1, max_size=50), min_size=1), st.integers(6, 20), st.integers(1, 9))
+@given(st.lists(st.lists(st.integers(0, 39), min_size=1), min_size=1), st.integers(6, 20), st.integers(1, 9))
 def test_every_block_decodes_on_its_own(lists, max_bits, block_size):
     code = Code(code_lengths(2 ** np.arange(40), max_bits))
     symbols, offsets = np.concatenate(lists), offsets_of(list(map(len, lists)))
@@ -103,5 +104,5 @@ def test_the_sample_corpus_reads_back_as_the_tokenizer_encodes_it(spark, sample_
     docs = spark.read.parquet(f"{sample_dir}/documents.parquet").orderBy("doc_id").collect()
     ids = plain_ids(WORDS, [doc.text for doc in docs])
     starts = accumulate((len(content) // 4 for content in ids), initial=0)
-    expected = [(doc.doc_id, start, len(content) // 4, zlib.crc32(content)) for doc, start, content in zip(docs, starts, ids)]
+    expected = [(doc.doc_id, start, len(own) // 4, zlib.crc32(own)) for doc, start, own in zip(docs, starts, ids)]
     assert sorted(map(tuple, huffman_tokens(spark, sample_dir).collect())) == expected

@@ -80,7 +80,12 @@ def integrate_curves(points: DataFrame, integrand: Column) -> DataFrame:
         points.withColumns({"point": point, "piece": F.expr(f"point_idx div {_PIECE}")})
         .withColumn("area", trapezoid(F.lag("point").over(in_piece), F.col("point")))
         .groupBy(*CURVE_KEY, "piece")
-        .agg(F.count("*").alias("size"), F.sum("area").alias("area"), F.min("point").alias("first"), F.max("point").alias("last"))
+        .agg(
+            F.count("*").alias("size"),
+            F.sum("area").alias("area"),
+            F.min("point").alias("first"),
+            F.max("point").alias("last"),
+        )
         .withColumn("gap", trapezoid(F.lag("last").over(in_curve), F.col("first")))
         .groupBy(*CURVE_KEY)
         .agg(

@@ -18,7 +18,6 @@ from spectraloom.emulator.scoring import score
 from spectraloom.emulator.store import load_emulator, save_emulators
 from spectraloom.emulator.training import LIGHT_RECIPE, Recipe, fit_emulator
 from spectraloom.functions import curves
-from spectraloom.layout import PARAMETERS
 from spectraloom.operators.axis import with_wavenumber
 from spectraloom.operators.counting import tally
 from spectraloom.operators.ordering import with_position
@@ -33,6 +32,8 @@ from spectraloom.sources.tables import PARAMETER_FIELDS, Folder, output_folder
 # The parameters that a Boltzmann solver is set up with. The redshift is given when it is evaluated.
 COSMOLOGY = ("omega_b", "omega_cdm", "h", "n_s", "ln10_10_a_s")
 
+_ORIGIN_FIELDS = "study string, batch_id bigint, row_pos bigint"
+
 
 def _archive_files(data: Folder, archive_dir: str | None, study: str | None) -> DataFrame:
     found = scan_archive_folder(data.spark, archive_dir, study) if archive_dir else data.read("archive_files")
@@ -131,8 +132,8 @@ def archives_to_residuals(
         )
         return truth_beside_prediction(test, restored, axis, ["study", "batch_id", "row_pos"])
 
-    schema = "study string, batch_id bigint, row_pos bigint, mode_idx int, k double, truth double, pred double, resid double"
-    return _by_study(out, imported, axes, emulate, schema)
+    values = "mode_idx int, k double, truth double, pred double, resid double"
+    return _by_study(out, imported, axes, emulate, f"{_ORIGIN_FIELDS}, {values}")
 
 
 def sweep_design_archives(
@@ -172,4 +173,4 @@ def sweep_design_archives(
         return results
 
     spectra = "status string, linear array<double>, boost array<double>"
-    return _by_study(out, designs, axes, sweep, f"study string, batch_id bigint, row_pos bigint, {PARAMETER_FIELDS}, {spectra}")
+    return _by_study(out, designs, axes, sweep, f"{_ORIGIN_FIELDS}, {PARAMETER_FIELDS}, {spectra}")

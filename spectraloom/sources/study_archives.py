@@ -39,7 +39,8 @@ def scan_archive_folder(spark: SparkSession, folder: str, study: str | None = No
     if study is not None:
         found = Folder(spark, folder).loose_files(reader, "*.npz")
         return found.select(F.lit(0).cast("bigint").alias("batch_id"), F.lit(study).alias("study"), name, "content")
-    found = reader.load(folder, pathGlobFilter="*.npz", recursiveFileLookup=True).where(F.col("path").rlike(_BATCH_PATH))
+    found = reader.load(folder, pathGlobFilter="*.npz", recursiveFileLookup=True)
+    found = found.where(F.col("path").rlike(_BATCH_PATH))
     of_study, batch_id = (F.regexp_extract("path", _BATCH_PATH, group) for group in (1, 2))
     return found.select(batch_id.try_cast("bigint").alias("batch_id"), of_study.alias("study"), name, "content")
 
@@ -79,7 +80,8 @@ def _unpack(archives: DataFrame, keys: Iterable[str], read: Callable[[dict], dic
                 columns = {"row_pos": [None], "reason": [str(rejection)]}
             for field in arrow_schema:
                 if field.name not in columns:
-                    columns[field.name] = pa.repeat(pa.scalar(archive.get(field.name), field.type), len(columns["row_pos"]))
+                    constant = pa.scalar(archive.get(field.name), field.type)
+                    columns[field.name] = pa.repeat(constant, len(columns["row_pos"]))
             yield pa.RecordBatch.from_pydict(columns, arrow_schema)
 
     return archives.mapInArrow(unpack, schema)

@@ -56,13 +56,14 @@ def scan_lines(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     plain = Folder(spark, folder).loose_files(spark.read.format("text").option("lineSep", "\n"), pattern)
     lines = located(plain, F.url_decode(F.replace(stored_name, F.lit("+"), F.lit("%2B"))), F.lit(-1))
     if in_parts := files.matching(spark, f"{folder}/file_name={pattern}"):
-        parts = spark.read.schema("value string, file_name string").option("basePath", folder).text(in_parts, lineSep="\n")
+        reader = spark.read.schema("value string, file_name string").option("basePath", folder)
+        parts = reader.text(in_parts, lineSep="\n")
         lines = lines.union(located(parts, F.col("file_name"), F.regexp_extract(stored_name, r"\d+", 0).cast("int")))
     return lines
 
 
 def read_lines(
-    spark: SparkSession, folder: str, pattern: str = "*", convert: Callable[[DataFrame], DataFrame] = lambda lines: lines
+    spark: SparkSession, folder: str, pattern: str = "*", convert: Callable[[DataFrame], DataFrame] = lambda rows: rows
 ) -> DataFrame:
     """Read the files whose names match a glob pattern. Lines count from 1 in each file.
 

@@ -63,7 +63,9 @@ def test_rankings_keep_only_the_leaders_before_the_shuffle(spark, odd_dir):
     assert re.search("WindowGroupLimit.*Partial", final_plan(plans.worst_test_examples(spark, odd_dir)))
 
 
-@pytest.mark.parametrize("job", ["compare_solvers", "solver_agreement_limit", "resample_solver_curves", "solver_sigma8"])
+@pytest.mark.parametrize(
+    "job", ["compare_solvers", "solver_agreement_limit", "resample_solver_curves", "solver_sigma8"]
+)
 def test_far_apart_point_numbers_give_the_same_rows(spark, folder_with, job):
     stretched = [(*row[:4], row[4] * 50_000, *row[5:]) for row in TABLES["solver_points"]]
     folder = folder_with(solver_points=stretched)

@@ -77,6 +77,6 @@ def test_the_pairs_of_one_crowded_sample_are_made_by_several_tasks(spark, folder
 
 def test_a_stream_never_changes_the_settings_of_the_shared_session(spark, odd_dir, monkeypatch):
     changed, change = [], RuntimeConfig.set
-    monkeypatch.setattr(RuntimeConfig, "set", lambda settings, *pair: changed.append(settings) or change(settings, *pair))
+    monkeypatch.setattr(RuntimeConfig, "set", lambda conf, *pair: changed.append(conf) or change(conf, *pair))
     streaming.stream_sweep_progress(spark, odd_dir)
     assert changed and spark.conf not in changed

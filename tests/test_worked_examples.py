@@ -39,7 +39,7 @@ def test_audits_of_a_sweep_of_four_samples(spark, folder_with):
     assert tuples(plans.sweep_sample_status(spark, folder)) == states
     rates = plans.failure_rate_by_parameter(spark, folder).where("param = 'z'")
     assert tuples(rates) == [("z", 0, 2, 2, 1.0), ("z", 9, 2, 1, 0.5)]
-    conflicts = tuples(plans.rerun_conflicts(spark, folder), "file_name", "line_no", "n_records", "n_versions", "max_spread")
+    conflicts = tuples(plans.rerun_conflicts(spark, folder).drop("kind", *PARAMETERS))
     assert conflicts == [("linear_rank0.dat", 1, 3, 2, pytest.approx(0.25))]
 
 
@@ -68,7 +68,7 @@ def test_sigma8_of_a_spectrum_with_equal_variance_per_ln_k(spark, folder_with):
     grid = 1e-9 * np.exp([0, 1, 4])
     curves = points("b", "linear", 2 * math.pi**2 / grid**3, grid) + points("b", "nonlinear", [1.0])
     folder = folder_with(solver_points=curves + points("a", "linear", 8 * math.pi**2 / grid**3, grid))
-    assert tuples(plans.solver_sigma8(spark, folder), "solver", "sigma8") == [("a", pytest.approx(4)), ("b", pytest.approx(2))]
+    assert dict(tuples(plans.solver_sigma8(spark, folder), "solver", "sigma8")) == pytest.approx({"a": 4, "b": 2})
 
 
 def test_a_noisy_tail_is_located(spark, folder_with):
@@ -97,7 +97,8 @@ def test_the_parameters_behind_an_emulator_s_own_spectra_are_recovered(spark, od
         "prepared_params": [(number, "linear", "test", *values) for number, values in enumerate(stored)],
         "prepared_spectra": [(number, "linear", "test", predicted(truth)) for number, truth in enumerate(truths)],
     }
-    rows = rows_of(plans.recover_test_parameters(spark, folder_with(**tables), model_name="linear_small").orderBy("row_id"))
+    fits = plans.recover_test_parameters(spark, folder_with(**tables), model_name="linear_small")
+    rows = rows_of(fits.orderBy("row_id"))
     np.testing.assert_allclose([row["shifts"] for row in rows[:2]], ((truths - stored) / (HI - LO))[:2], atol=1e-5)
     assert rows[2]["fitted"][3] == HI[3]
     for row, truth, values in zip(rows, truths, stored):

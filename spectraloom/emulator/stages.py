@@ -64,18 +64,22 @@ class EmulatorRegressor(
     keyCols = Param(Params._dummy(), "keyCols", "the columns that identify a row", TypeConverters.toListString)
     hiddenUnits = Param(Params._dummy(), "hiddenUnits", "the size of each hidden layer", TypeConverters.toListInt)
     phases = Param(Params._dummy(), "phases", "the fields of a Phase, for each phase", TypeConverters.toList)
+    replicas = Param(Params._dummy(), "replicas", "the most tasks that share a batch", TypeConverters.toInt)
+    refitLastLayer = Param(Params._dummy(), "refitLastLayer", "end phases with a ridge fit", TypeConverters.toBoolean)
 
     def __init__(self, **params):
         super().__init__()
         self._setDefault(inputCols=list(MODEL_INPUTS), labelCol="log_values", predictionCol="log_pred")
         self._setDefault(kind="linear", keyCols=["row_id"], seed=FULL_RECIPE.seed)
         self._setDefault(hiddenUnits=FULL_RECIPE.hidden_units, phases=FULL_RECIPE.phases)
+        self._setDefault(replicas=FULL_RECIPE.replicas, refitLastLayer=FULL_RECIPE.refit_last_layer)
         self._set(**params)
 
     def _fit(self, dataset: DataFrame) -> EmulatorModel:
         keys, inputs = self.getOrDefault("keyCols"), self.getInputCols()
         phases = tuple(Phase(*phase) for phase in self.getOrDefault("phases"))
-        recipe = Recipe(tuple(self.getOrDefault("hiddenUnits")), phases, self.getSeed())
+        options = map(self.getOrDefault, ["seed", "replicas", "refitLastLayer"])
+        recipe = Recipe(tuple(self.getOrDefault("hiddenUnits")), phases, *options)
         columns = dict.fromkeys([*keys, *inputs])
         examples = materialize(dataset.select(*columns, F.col(self.getLabelCol()).alias("log_values")))
         trained = fit_emulator(examples, self.getOrDefault("kind"), recipe, keys, inputs)

@@ -143,11 +143,11 @@ def _gram_product(lists: DataFrame, idf: np.ndarray, query_weight: float, basis:
 
 def _orthonormal(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The left singular vectors and the singular values of a thin matrix, without those that are rounding noise."""
-    matrix = matrix.astype(np.float64)
-    squares, rotation = np.linalg.eigh(matrix.T @ matrix)
-    kept = np.flatnonzero(squares > 1e-12 * squares[-1])[::-1]
+    parts = (part.astype(np.float64) for part in np.split(matrix, N_TERMS // ROWS_IN_CACHE))
+    squares, rotation = np.linalg.eigh(sum(part.T @ part for part in parts))
+    kept = np.flatnonzero(squares > 1e-9 * squares[-1])[::-1]
     values = np.sqrt(squares[kept])
-    return (matrix @ (rotation[:, kept] / values)).astype(np.float32), values.astype(np.float32)
+    return matrix @ (rotation[:, kept] / values).astype(np.float32), values.astype(np.float32)
 
 
 def fit_latent_space(corpus: DataFrame, queries: DataFrame, rank: int, passes: int, seed: int) -> LatentSpace:

@@ -14,6 +14,7 @@ from spectraloom.llm.arrays import from_binary, list_sums, offsets_of, ranges, s
 from spectraloom.runtime import ship_library
 
 BLOCK_BYTES = 2 * 2**20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 WHITESPACE = b" \t\n\v\f\r"
 # Every ASCII character but letters and digits.
@@ -115,13 +116,22 @@ def stream_blocks(
     schema: str | StructType,
     column: str = "text",
 ) -> DataFrame:
-    """Let ``transform`` turn the blocks of each task into any number of new rows."""
+    """Let ``transform`` turn the blocks of each task into any number of new rows.
+
+    Both sides of a worker hold several copies of a batch, outside the heap. So where the session leaves the size of
+    batches open, it is set to that of a block.
+    """
     ship_library(rows.sparkSession)
+    if rows.sparkSession.conf.get(BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(BATCH_SETTING, BLOCK_BYTES * 15 // 16)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     fields = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (as_batch(columns, fields) for columns in transform(_blocks(batches, column)))
+        yield from (as_batch(columns, fields) for columns in transform(_blocks(batches, column)))
+        # Workers live on, and would keep the peak of every kind of task that they have run.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     return rows.mapInArrow(run, schema)
 

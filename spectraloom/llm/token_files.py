@@ -29,7 +29,7 @@ from spectraloom.llm.arrays import cut_lists, from_binary, offsets_of, run_start
 from spectraloom.llm.frames import doc_id, whole_text
 from spectraloom.llm.huffman import Code, code_lengths
 from spectraloom.llm.texts import Columns, map_texts, stream_blocks
-from spectraloom.llm.tokenizing import shared_encoder
+from spectraloom.llm.tokenizing import shared_encoder, vocabulary_size
 from spectraloom.operators.ordering import with_position
 from spectraloom.runtime import collect_bounded, scratch_tables, spread
 from spectraloom.sources import files
@@ -172,7 +172,7 @@ def write_token_files(
     """
     spark = docs.sparkSession
     definition = files.read_bytes(spark, tokenizer_file).decode()
-    n_symbols = max(shared_encoder(definition).n_ids, end_id + 1)
+    n_symbols = max(vocabulary_size(definition), end_id + 1)
     dtype = np.min_scalar_type(n_symbols - 1)
     with scratch_tables(spark) as store:
         tokenized = store(_tokenize(docs, definition, end_id, dtype))

@@ -2,21 +2,32 @@
 
 import string
 from functools import lru_cache
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import AddedToken, Tokenizer
 
 from spectraloom.llm.arrays import from_binary, offsets_of, ranges, to_binary
 from spectraloom.llm.texts import Texts
 
-REMEMBERED_WORDS = 600_000
+REMEMBERED_BYTES = 2**24
 WORDS_PER_CALL = 500
 
 _PROBE = " It's  two Words,\tthen. e.g.: so?! a;b 12 3.5\n\nlines -- (é ß 語) !\r\nend \v\f x "
 
 
+def _load(definition: str) -> Tokenizer:
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
+def vocabulary_size(definition: str) -> int:
+    return max(_load(definition).get_vocab().values()) + 1
+
+
 class Encoder:
     """Encodes without special tokens, truncation or padding.
 
@@ -25,16 +36,14 @@ class Encoder:
     """
 
     def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self.n_ids = max(self._tokenizer.get_vocab().values()) + 1
-        # This copy has a token for the line feed, which no word contains, to mark where each word ends.
-        self._marking = Tokenizer.from_str(self._tokenizer.to_str())
-        self._marking.add_tokens([AddedToken("\n", normalized=False)])
-        self._known: dict[bytes, bytes] = {}
-        probe = pa.array([_PROBE])
-        self.by_word = np.array_equal(self._encode_whole(probe)[0], self._encode_by_word(probe)[0])
+        self._tokenizer = _load(definition)
+        self._words = self._spellings = pa.array([], pa.large_binary())
+        expected, _ = self._encode_whole(pa.array([_PROBE]))
+        # No word contains a line feed, so a token for it can mark where each word ends.
+        self._tokenizer.add_tokens([AddedToken("\n", normalized=False)])
+        self.by_word = np.array_equal(expected, self._encode_by_word(pa.array([_PROBE]))[0])
+        if not self.by_word:
+            self._tokenizer = _load(definition)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and the offsets of the texts in them."""
@@ -45,25 +54,32 @@ class Encoder:
         lists = [np.array(encoding.ids, np.uint32) for encoding in encodings]
         return np.concatenate(lists), offsets_of([len(ids) for ids in lists])
 
-    def _encode_words(self, words: np.ndarray) -> np.ndarray:
-        (encoding,) = self._marking.encode_batch_fast([b"\n".join([*words, b""]).decode()], add_special_tokens=False)
-        ids = np.array(encoding.ids, np.uint32)
-        marks = np.flatnonzero(ids == self._marking.token_to_id("\n"))
-        offsets = np.append(0, marks - np.arange(len(marks)))
-        return to_binary(np.delete(ids, marks), offsets).to_numpy(zero_copy_only=False)
+    def _spell(self, words: pa.Array) -> pa.Array:
+        """The ids of each word, as bytes."""
+        lines = b"\n".join([*words.to_numpy(zero_copy_only=False), b""]).decode()
+        ids = np.array(self._tokenizer.encode_batch_fast([lines], add_special_tokens=False)[0].ids, np.uint32)
+        marks = np.flatnonzero(ids == self._tokenizer.token_to_id("\n"))
+        return to_binary(np.delete(ids, marks), np.append(0, marks - np.arange(len(marks))))
+
+    def _look_up(self, vocabulary: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """Spellings, and the place of each of these distinct words in them. New words are kept while there is room."""
+        found = pc.index_in(self._words, vocabulary).fill_null(-1).to_numpy()
+        places = np.full(len(vocabulary), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+        new = vocabulary.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        spelled = [self._spell(new.slice(start, WORDS_PER_CALL)) for start in range(0, len(new), WORDS_PER_CALL)]
+        spellings = pa.concat_arrays([self._spellings, *spelled])
+        if spellings.nbytes <= REMEMBERED_BYTES:
+            self._words, self._spellings = pa.concat_arrays([self._words, new]), spellings
+        return spellings, places
 
     def _encode_by_word(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         texts = Texts.of(column)
         after_letter = texts.flag(string.ascii_letters.encode())[:-1] & texts.flag(b".,;:!?")[1:]
         words = texts.split(cuts=np.flatnonzero(after_letter) + 1)
-        vocabulary = words.vocabulary.to_numpy(zero_copy_only=False)
-        spellings = np.fromiter(map(self._known.get, vocabulary), object, len(vocabulary))
-        new = np.flatnonzero(np.equal(spellings, None))
-        for start in range(0, len(new), WORDS_PER_CALL):
-            some = new[start : start + WORDS_PER_CALL]
-            spellings[some] = self._encode_words(vocabulary[some])
-        self._known.update(islice(zip(vocabulary[new], spellings[new]), REMEMBERED_WORDS - len(self._known)))
-        ids, offsets = from_binary(pa.array(spellings, pa.large_binary()), np.uint32)
+        spellings, places = self._look_up(words.vocabulary)
+        ids, offsets = from_binary(spellings.take(places), np.uint32)
         lengths = np.diff(offsets)[words.ids]
         return ids[ranges(offsets[words.ids], lengths)], offsets_of(lengths)[words.offsets]
 

@@ -24,6 +24,7 @@ TERM_BITS = 15
 N_TERMS = 2**TERM_BITS
 PASSAGE_WORDS = 32
 OVERSAMPLING = 8
+MIN_QUERY_WEIGHT = 100
 
 TERMS_PER_SLICE = 128
 ROWS_IN_CACHE = 1024
@@ -77,10 +78,10 @@ class LatentSpace:
     def term_vectors(self) -> np.ndarray:
         """What each occurrence of a term adds to the position of a passage.
 
-        Strong directions, such as a language, are scaled down to the strength of one query passage. Weak ones are not
-        scaled up, or the words around a query would drown it.
+        Directions as strong as one query passage count most. Stronger ones, such as a language, are divided by their
+        singular value. Weaker ones fade, or the words around a query would drown it.
         """
-        return self.idf[:, None] * self.vectors / np.maximum(self.singular_values, self.query_weight**0.5)
+        return self.idf[:, None] * self.vectors * (self.singular_values / (self.singular_values**2 + self.query_weight))
 
 
 def _term_lists(texts: DataFrame, is_query: bool) -> DataFrame:
@@ -153,7 +154,7 @@ def _orthonormal(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def fit_latent_space(corpus: DataFrame, queries: DataFrame, rank: int, passes: int, seed: int) -> LatentSpace:
     """Decompose the passages of all texts in both tables, of which at least one must have a word.
 
-    The few ``queries`` together weigh as much as the corpus, or their vocabulary would leave no trace in the space.
+    The few ``queries`` together weigh at least as much as the corpus, or their words would leave no trace.
     Each pass after the first is a power iteration.
     """
     spark = corpus.sparkSession
@@ -161,7 +162,7 @@ def fit_latent_space(corpus: DataFrame, queries: DataFrame, rank: int, passes: i
         lists = store(_term_lists(corpus, False).union(_term_lists(queries, True)))
         frequencies, n_corpus, n_queries = _passage_frequencies(lists)
         idf = np.log((n_corpus + n_queries + 1) / (frequencies + 0.5)).astype(np.float32)
-        query_weight = max(1, n_corpus / max(1, n_queries))
+        query_weight = max(MIN_QUERY_WEIGHT, n_corpus / max(1, n_queries))
         # Every task hands in a whole product, so there are no more tasks than can run at once.
         lists = lists.coalesce(spark.sparkContext.defaultParallelism)
         product = np.random.default_rng(seed).standard_normal((N_TERMS, rank + OVERSAMPLING), np.float32)

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from spectraloom.llm import decontamination
 from spectraloom.llm.decontamination import Criteria, common_subsequence, drop_contaminated, find_contamination
-from spectraloom.llm.latent import N_TERMS, fit_latent_space, read_words, terms_of
+from spectraloom.llm.latent import MIN_QUERY_WEIGHT, N_TERMS, fit_latent_space, read_words, terms_of
 from spectraloom.llm.queries import benchmark_leaks
 from spectraloom.runtime import local_rows
 from tests.llm.corpus import ODD_ROWS, assert_keeps, bag, documents, numbered, prose, words
@@ -45,7 +45,7 @@ def test_the_decomposition_agrees_with_a_dense_one(spark):
     counts = np.array([np.bincount(row, minlength=N_TERMS) for row in terms])
     matrix = counts * np.log(201 / ((counts > 0).sum(axis=0) + 0.5))
     matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
-    matrix[160:] *= 2
+    matrix[160:] *= MIN_QUERY_WEIGHT**0.5
     used = counts.any(axis=0)
     _, values, vectors = np.linalg.svd(matrix[:, used], full_matrices=False)
     np.testing.assert_allclose(space.singular_values, values[:6], rtol=1e-3)

@@ -78,7 +78,7 @@ def test_estimates_resist_a_cluster_of_outliers_in_each_group(spark):
 
 def test_documents_are_judged_by_their_own_peers_and_odd_rows_pass_through(spark):
     def table(seed: int) -> str:
-        return " | ".join(words(seed, 120))
+        return " | ".join(dict.fromkeys(words(seed, 120)))
 
     # Deliberately spoiled prose, made up for the test.
     junk = [table(1), prose(2, 100).upper(), " ".join(f"{word}###" for word in words(3, 99)), "buy now " * 60]

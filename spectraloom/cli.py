@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spectraloom import plans, streaming
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: getattr(package, name) for package in (plans, streaming) for name in package.__all__
-}
+Jobs = dict[str, Callable[..., DataFrame]]
+
+JOBS: Jobs = {name: getattr(package, name) for package in (plans, streaming) for name in package.__all__}
 
 
 def _literal(assignment: str) -> tuple[str, object]:
@@ -29,10 +29,10 @@ def _imported(assignment: str) -> tuple[str, object]:
     return name, pkgutil.resolve_name(path)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="spectraloom", description="Build and test emulators of power spectra.")
+def _parser(jobs: Jobs) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="spectraloom", description="Run a job on a folder of tables.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         options = list(inspect.signature(job).parameters)[2:]
         text = inspect.getdoc(job)
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
@@ -49,8 +49,8 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    parser = _parser()
+def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
+    parser = _parser(jobs)
     arguments = parser.parse_args(argv)
     options = dict(arguments.options)
     if unknown := set(options) - set(arguments.known):
@@ -61,7 +61,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"spectraloom {arguments.job}").getOrCreate()
-    result = JOBS[arguments.job](spark, arguments.data_dir, **options)
+    result = jobs[arguments.job](spark, arguments.data_dir, **options)
     if arguments.save:
         result.write.parquet(arguments.save)
         result = spark.read.parquet(arguments.save)

@@ -249,7 +249,7 @@ def recover_test_parameters(
     data_dir: str,
     output_dir: str | None = None,
     model_name: str = "linear_main",
-    n_starts: int = 3,
+    n_starts: int = 2,
 ) -> DataFrame:
     """Fit all parameters but z to each test spectrum through the emulator, to see how its errors would bias inference.
 

@@ -125,12 +125,16 @@ class Folder:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(partition_by).parquet(self.claim_table(name))
 
-    def axis(self) -> np.ndarray:
-        """The wavenumbers of ``k_modes`` in mode order."""
+    @cached_property
+    def _axis(self) -> np.ndarray:
         modes = collect_bounded(self.read("k_modes"), MAX_MODES, "the wavenumber axis")
         return modes.sort_by("mode_idx")["k"].to_numpy()
 
-    @cached_property
+    def axis(self) -> np.ndarray:
+        """The wavenumbers of ``k_modes`` in mode order. They are read once."""
+        return self._axis
+
+    @property
     def n_modes(self) -> int:
         """The length of every spectrum in this folder: that of its axis, or without one of the standard axis."""
         return len(self.axis()) if self.has("k_modes") else N_MODES
@@ -141,6 +145,7 @@ class Folder:
             return
         modes = pa.table({"mode_idx": np.arange(len(axis)), "k": axis})
         self.write("k_modes", self.spark.createDataFrame(modes).coalesce(1))
+        vars(self).pop("_axis", None)
 
     def ranges(self) -> list[ParameterRange]:
         """The rows of ``param_space`` in stored order, or the default ranges if there is no such table."""

@@ -160,7 +160,7 @@ def stream_shard_activity(
     def revise(arrivals: DataFrame, batch: int) -> None:
         slot = F.floor(F.unix_micros("first_written") / _GAP).alias("slot")
         new = arrivals.groupBy("file_name", slot).agg(*_joint_span()).drop("slot")
-        known = table.read().join(new, "file_name", "left_semi").select("file_name", F.inline("bursts"))
+        known = table.read(before=batch).join(new, "file_name", "left_semi").select("file_name", F.inline("bursts"))
         table.upsert(_merge_bursts(new.union(known)), batch)
 
     run_stream(spans.writeStream.foreachBatch(revise), out, "shard_bursts", interval)

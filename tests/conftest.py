@@ -55,6 +55,8 @@ def session_settings(spark) -> Callable:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A folder of full-featured sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -110,7 +110,7 @@ def _decode_character(escape: bytes) -> bytes:
 
 def _is_meaningful(data: bytes) -> bool:
     """Long words and hashes look like base64 too, but decode to noise."""
-    is_text = not _CONTROL_BYTE.search(data) and "�" not in data.decode(errors="replace")
+    is_text = not _CONTROL_BYTE.search(data) and "\ufffd" not in data.decode(errors="replace")
     return is_text or data.startswith(_MAGIC) or bool(_READABLE_RUN.search(data))
 
 

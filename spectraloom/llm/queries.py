@@ -5,6 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spectraloom.llm.chat import format_conversations
 from spectraloom.llm.decontamination import find_contamination
 from spectraloom.llm.language_models import score_documents
 from spectraloom.llm.licenses import scan_licenses
@@ -17,6 +18,19 @@ from spectraloom.llm.similarity import similarity_components
 from spectraloom.llm.token_files import read_token_files, write_token_files
 from spectraloom.sources.tables import Folder, output_folder
 
+__all__ = [
+    "benchmark_leaks",
+    "formatted_chats",
+    "huffman_tokens",
+    "jaccard_components",
+    "license_signatures",
+    "line_chunk_dedup",
+    "nested_secrets",
+    "ppm_scores",
+    "quality_outliers",
+    "source_mix",
+]
+
 TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 TRAINING_MIX = Mixture(weights=(3, 1, 2), budgets=(1.5,), max_copies=2)
@@ -27,6 +41,11 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return Folder(spark, data_dir).read("documents")
 
 
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Render the table ``conversations`` as training text with a loss mask."""
+    return format_conversations(Folder(spark, data_dir).read("conversations"))
+
+
 def export_tokens(docs: DataFrame, output_dir: str | None = None, tokenizer_file: str | None = None) -> DataFrame:
     """Write documents as token files, and return from those ``doc_id, start, n_tokens, ids_crc32``.
 

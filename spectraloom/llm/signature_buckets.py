@@ -104,7 +104,9 @@ def _shared_signatures(texts: DataFrame, jaccard: Jaccard, n_lanes: int) -> Data
         described = rows.filter(pc.invert(is_packet)).select(fields.names).cast(fields)
         return pa.Table.from_batches([*described.to_batches(), repeated], fields)
 
-    packets = stream_blocks(texts, dispatch, f"lane long, entries binary, {SLOT_FIELDS}")
+    # Slots are numbered by block, so a task that is run again must cut the same blocks.
+    ordered = texts.sortWithinPartitions(*ADDRESS)
+    packets = stream_blocks(ordered, dispatch, f"lane long, entries binary, {SLOT_FIELDS}")
     return packets.groupBy("lane").applyInArrow(sift, SLOT_FIELDS)
 
 

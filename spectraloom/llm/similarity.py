@@ -1,4 +1,4 @@
-"""The exact self-join of documents on the Jaccard similarity of their word shingles, reduced to its components.
+"""The exact self-join of documents on the Jaccard similarity of their word shingles.
 
 1. Documents with equal sets collapse into one node.
 2. PartEnum signatures put any two similar nodes into a common bucket.
@@ -7,7 +7,8 @@
 4. In buckets that still span several components, the nodes of different components are compared in bounded tiles:
    first by sketches that can only rule pairs out, and then exactly.
 
-Every link is thus either checked or implied by checked ones. Shingles are compared by 64-bit hashes.
+For components, every link is thus either checked or implied by checked ones. To list all links, step 3 is left out.
+Shingles are compared by 64-bit hashes.
 """
 
 from itertools import pairwise
@@ -70,18 +71,19 @@ def _sets(texts: DataFrame, jaccard: Jaccard) -> DataFrame:
 
 
 def _links_among(pairs: DataFrame, sets: DataFrame, jaccard: Jaccard) -> DataFrame:
-    """The pairs of ``node`` and ``other`` whose sets are similar."""
+    """The pairs of ``node`` and ``other`` whose sets are similar, with ``n_common`` and ``n_union``."""
 
     def compare(both: pa.Array) -> Columns:
         shingles, offsets = from_binary(both, np.uint64)
         merged = (np.sort(shingles[start:end]) for start, end in pairwise(offsets))
         common = np.array([np.count_nonzero(values[1:] == values[:-1]) for values in merged])
-        return {"is_link": 100 * common >= jaccard.percent * (np.diff(offsets) - common)}
+        return {"n_common": common, "n_union": np.diff(offsets) - common}
 
     shingles = sets.select("node", "shingles")
     joined = pairs.join(shingles, "node").join(shingles.toDF("other", "other_shingles"), "other")
     rows = joined.select(*pairs.columns, F.concat("shingles", "other_shingles").alias("both"))
-    return map_texts(rows, compare, "is_link boolean", "both").where("is_link").drop("is_link")
+    overlaps = map_texts(rows, compare, "n_common long, n_union long", "both")
+    return overlaps.where(100 * F.col("n_common") >= jaccard.percent * F.col("n_union"))
 
 
 def _leader_pairs(members: DataFrame) -> DataFrame:
@@ -130,8 +132,8 @@ def _open_pairs(tiles: DataFrame, jaccard: Jaccard) -> DataFrame:
     return tiles.groupBy("bucket", "low", "high").applyInArrow(compare, ddl).distinct()
 
 
-def _rooted_rows(docs: DataFrame, jaccard: Jaccard, tile_nodes: int, store: Store) -> DataFrame:
-    """``ADDRESS, n_shingles, root`` for every row."""
+def _candidates(docs: DataFrame, jaccard: Jaccard, store: Store) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Every row with its node, the members of all buckets, and the sets of those members."""
     texts = docs.select(doc_id(), content_key(), whole_text())
     rows = _collapse_copies(texts, jaccard, store)
     nodes = rows.where(F.col("node") == F.col("row"))
@@ -139,8 +141,14 @@ def _rooted_rows(docs: DataFrame, jaccard: Jaccard, tile_nodes: int, store: Stor
     buckets = signature_buckets(originals, jaccard, nodes.agg(F.sum("n_shingles")).first()[0] or 0, store)
     members = store(join_with_nulls(buckets, nodes.select(*ADDRESS, "node"), ADDRESS))
 
-    candidates = lookup_side(store(members.select(*ADDRESS, "node").distinct()))
-    sets = store(_sets(join_with_nulls(texts, candidates, ADDRESS).select("node", "text").distinct(), jaccard))
+    wanted = lookup_side(store(members.select(*ADDRESS, "node").distinct()))
+    sets = _sets(join_with_nulls(texts, wanted, ADDRESS).select("node", "text").distinct(), jaccard)
+    return rows, members, store(sets)
+
+
+def _rooted_rows(docs: DataFrame, jaccard: Jaccard, tile_nodes: int, store: Store) -> DataFrame:
+    """``ADDRESS, n_shingles, root`` for every row."""
+    rows, members, sets = _candidates(docs, jaccard, store)
     stars = connected_components(_links_among(_leader_pairs(members), sets, jaccard), store)
 
     tiles = _tiles(store(with_root(members.select("bucket", "node"), stars)), sets, tile_nodes)
@@ -150,6 +158,22 @@ def _rooted_rows(docs: DataFrame, jaccard: Jaccard, tile_nodes: int, store: Stor
     return store(with_root(with_root(rows, stars), merged, "root").select(*ADDRESS, "n_shingles", "root"))
 
 
+def similarity_links(
+    docs: DataFrame, jaccard: Jaccard = Jaccard(), tile_nodes: int = TILE_NODES
+) -> tuple[DataFrame, DataFrame]:
+    """Every link between two different sets, and the documents that have each set.
+
+    Links are ``node, other, n_common, n_union``, once per pair. Membership is ``doc_id, n_shingles, node`` for every
+    row; a text without words is a node of its own. A group of near copies can have as many links as pairs, which
+    ``similarity_components`` avoids. Odd rows are treated as there.
+    """
+    with scratch_tables(docs.sparkSession) as store:
+        rows, members, sets = _candidates(docs, jaccard, store)
+        tiles = _tiles(members.select("bucket", "node", F.col("node").alias("root")), sets, tile_nodes)
+        links = _links_among(_open_pairs(tiles, jaccard).select("node", "other"), sets, jaccard)
+        return materialize(links), materialize(rows.select("doc_id", "n_shingles", "node"))
+
+
 def similarity_components(docs: DataFrame, jaccard: Jaccard = Jaccard(), tile_nodes: int = TILE_NODES) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``component_size``.
 

@@ -53,7 +53,7 @@ ODD_ROWS = [
     (-1, None, "en", "web"),
     (-2, "", None, "web"),
     (-3, " \n\t\r\v\f ", "en", None),
-    (-4, "Ünï cödé İ ß 語 語 \U0001f600 é \x00\x1c\x85 x", "en", "web"),
+    (-4, "Ünï\u00a0cödé İ ß 語\u2028語 \U0001f600 e\u0301 \x00\x1c\x85 x", "en", "web"),
     (-5, prose(9005, 400_000), "en", "web"),
     (-6, prose(9006, 80), None, None),
     (-6, prose(9006, 80), None, None),

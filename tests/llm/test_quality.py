@@ -27,7 +27,7 @@ def plain_counts(text: str | None) -> tuple[int, ...]:
 
 
 @settings(deadline=None)
-@given(st.lists(st.text("aA#é😀   \n\r", max_size=60), min_size=1, max_size=5))
+@given(st.lists(st.text("aA#é😀\u00a0  \n\r", max_size=60), min_size=1, max_size=5))
 def test_statistics_equal_a_plain_count(texts):
     found = text_statistics(pa.array(texts))
     assert list(zip(*(found[name] for name in COUNTS))) == list(map(plain_counts, texts))

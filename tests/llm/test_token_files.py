@@ -64,10 +64,10 @@ def test_every_block_decodes_on_its_own(lists, max_bits, block_size):
 @pytest.mark.parametrize("tokenizer_file, by_word", [(WORDS, True), (BYTES, False)])
 def test_the_encoder_gives_the_ids_of_the_whole_text(tokenizer_file, by_word):
     encoder, tokenizer = Encoder(Path(tokenizer_file).read_text()), Tokenizer.from_file(tokenizer_file)
-    atoms = st.sampled_from([" ", "\n", "\v", "\u00a0", "\u0301", "ΑΣ", "'s", "İ", "<|endoftext|>", "12"]) | st.text(max_size=4)
+    atoms = st.sampled_from([" ", "\n", "\v", "\u00a0", "\u0301", "ΑΣ", "'s", "İ", "<|endoftext|>", "12"])
 
     @settings(deadline=None, max_examples=200)
-    @given(st.lists(st.lists(atoms).map("".join), min_size=1, max_size=4))
+    @given(st.lists(st.lists(atoms | st.text(max_size=4)).map("".join), min_size=1, max_size=4))
     def agrees(texts):
         ids, offsets = encoder.encode(pa.array(texts))
         expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]

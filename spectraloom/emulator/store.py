@@ -56,7 +56,7 @@ def load_emulators(folder: Folder, names: Sequence[str] | None = None) -> dict[s
         raise ValueError(f"{n_weights} weights are too many to broadcast; restore fewer models at once")
     for name, means in zip(headers["model_name"], headers["output_mean"]):
         if n_modes not in (None, len(means)):
-            raise ValueError(f"{name} predicts {len(means)} modes, but the axis of {folder.path} has {n_modes}")
+            raise ValueError(f"{name} in {folder.path} predicts {len(means)} modes, but the axis has {n_modes}")
     table = units.toArrow()
     return {
         header["model_name"]: _assemble(header, table.filter(pc.field("model_name") == header["model_name"]))

@@ -149,7 +149,7 @@ def _candidates(docs: DataFrame, jaccard: Jaccard, store: Store) -> tuple[DataFr
 def _rooted_rows(docs: DataFrame, jaccard: Jaccard, tile_nodes: int, store: Store) -> DataFrame:
     """``ADDRESS, n_shingles, root`` for every row."""
     rows, members, sets = _candidates(docs, jaccard, store)
-    stars = connected_components(_links_among(_leader_pairs(members), sets, jaccard), store)
+    stars = connected_components(_links_among(_leader_pairs(members), sets, jaccard).select("node", "other"), store)
 
     tiles = _tiles(store(with_root(members.select("bucket", "node"), stars)), sets, tile_nodes)
     bridges = _links_among(_open_pairs(tiles, jaccard), sets, jaccard)

@@ -1,5 +1,7 @@
 """NumPy helpers for lists of unequal length, kept as one flat array and the offsets between them."""
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -48,6 +50,32 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return flags
 
 
+def _sum_by_key(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    keys, values = map(np.concatenate, zip(*parts))
+    order = np.argsort(keys, kind="stable")
+    starts = np.flatnonzero(run_starts(keys[order]))
+    return keys[order[starts]], np.add.reduceat(values[order], starts)
+
+
+def partial_sums(parts: Iterable[tuple[np.ndarray, np.ndarray]], limit: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Add up values by key, as far as that can be done while holding about ``limit`` of them."""
+    held = []
+    for part in parts:
+        held.append(part)
+        if sum(len(keys) for keys, _ in held) > limit:
+            held = [_sum_by_key(held)]
+            if len(held[0][0]) > limit // 2:
+                yield held.pop()
+    if held:
+        yield _sum_by_key(held)
+
+
+def release_memory() -> None:
+    """Hand freed arrays back to the system. A process would otherwise keep the peak of everything that it has done."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one map of 64-bit integers under which they look random: the SplitMix64 finalizer."""
     values = values.astype(np.uint64)

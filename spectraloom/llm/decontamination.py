@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spectraloom.llm.arrays import cut_lists, offsets_of, owners
+from spectraloom.llm.arrays import cut_lists, offsets_of, owners, release_memory
 from spectraloom.llm.frames import ADDRESS, content_key, doc_id, join_with_nulls, whole_text, without_documents
 from spectraloom.llm.latent import N_TERMS, PASSAGE_WORDS, LatentSpace, fit_latent_space, read_words, sum_rows, terms_of
 from spectraloom.llm.texts import Columns, stream_blocks
@@ -209,7 +209,10 @@ def _matches(docs: DataFrame, benchmark: DataFrame, criteria: Criteria, answer_c
     space = fit_latent_space(docs, items, criteria.rank, criteria.passes, criteria.seed)
     texts = docs.select(doc_id(), content_key(), whole_text())
     portions = (items.where(F.pmod(F.xxhash64("text"), F.lit(n_passes)) == turn).toArrow() for turn in range(n_passes))
-    return reduce(DataFrame.union, [_search(texts, _Index(some, space, criteria)) for some in portions if len(some)])
+    found = [_search(texts, _Index(some, space, criteria)) for some in portions if len(some)]
+    del space
+    release_memory()
+    return reduce(DataFrame.union, found)
 
 
 def find_contamination(

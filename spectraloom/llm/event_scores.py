@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spectraloom.llm.arrays import factorize, list_column, list_sums, run_starts
+from spectraloom.llm.arrays import factorize, list_column, list_sums, partial_sums
 from spectraloom.llm.frames import doc_id, whole_text
 from spectraloom.llm.texts import Columns, map_texts, stream_blocks
 from spectraloom.runtime import materialize
@@ -34,26 +34,12 @@ class EventModel:
     estimate: Callable[[DataFrame], DataFrame]
 
 
-def _merge_counts(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    keys, counts = map(np.concatenate, zip(*parts))
-    order = np.argsort(keys, kind="stable")
-    starts = np.flatnonzero(run_starts(keys[order]))
-    return keys[order[starts]], np.add.reduceat(counts[order], starts)
-
-
 def count_events(docs: DataFrame, events: Events) -> DataFrame:
     """``key, n`` over all texts. Tasks add up their own counts first."""
 
     def count(blocks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        parts = []
-        for block in blocks:
-            parts.append(np.unique(events(block["text"])[0], return_counts=True))
-            if sum(len(keys) for keys, _ in parts) > COUNTERS_PER_TASK:
-                parts = [_merge_counts(parts)]
-                if len(parts[0][0]) > COUNTERS_PER_TASK // 2:
-                    yield dict(zip(("key", "n"), parts.pop()))
-        if parts:
-            yield dict(zip(("key", "n"), _merge_counts(parts)))
+        parts = (np.unique(events(block["text"])[0], return_counts=True) for block in blocks)
+        return ({"key": keys, "n": counts} for keys, counts in partial_sums(parts, COUNTERS_PER_TASK))
 
     return stream_blocks(docs.select(whole_text()), count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 

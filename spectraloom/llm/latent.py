@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spectraloom.llm.arrays import cut_lists, from_binary, offsets_of, owners, run_starts, to_binary
+from spectraloom.llm.arrays import cut_lists, from_binary, offsets_of, owners, release_memory, run_starts, to_binary
 from spectraloom.llm.frames import whole_text
 from spectraloom.llm.texts import NON_ALPHANUMERIC, Columns, Texts, map_texts, stream_blocks
 from spectraloom.runtime import collect_bounded, scratch_tables
@@ -139,7 +139,11 @@ def _gram_product(lists: DataFrame, idf: np.ndarray, query_weight: float, basis:
     ddl = "slice long, values binary"
     slices = stream_blocks(lists, multiply, ddl, "terms").groupBy("slice").applyInArrow(add_up, ddl).toArrow()
     shipped.destroy()
-    return idf[:, None] * from_binary(slices.sort_by("slice")["values"], np.float32)[0].reshape(shape)
+    product = np.empty(shape, np.float32)
+    for number, values in zip(*slices.columns):
+        product.reshape(n_slices, -1)[number.as_py()] = np.frombuffer(values.as_buffer(), np.float32)
+    product *= idf[:, None]
+    return product
 
 
 def _orthonormal(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -168,6 +172,8 @@ def fit_latent_space(corpus: DataFrame, queries: DataFrame, rank: int, passes: i
         product = np.random.default_rng(seed).standard_normal((N_TERMS, rank + OVERSAMPLING), np.float32)
         for _ in range(passes):
             basis, _ = _orthonormal(product)
+            del product
+            release_memory()
             product = _gram_product(lists, idf, query_weight, basis)
     # Nyström's form: A.T @ A is about F @ F.T, where F is the product times the inverse root of basis.T @ product.
     values, rotation = np.linalg.eigh((basis.T @ product).astype(np.float64))

@@ -3,26 +3,33 @@
 The estimate is the mean and covariance of the half of a group whose covariance has the smallest determinant. It is
 approached by concentration steps (Rousseeuw and Van Driessen, 1999): refit to the half that lies nearest to the
 current estimate. A step is one aggregation. Moments are summed per narrow shell of distance, and shells are added
-from the inside until they hold the half, the last one in part, so no group is ever sorted or gathered.
+from the inside until they hold the half, the last one in part, so no group is ever sorted or gathered. Only the
+estimates leave the executors, for a bounded number of groups at a time.
 """
 
 import math
 from collections.abc import Iterator, Sequence
-from itertools import combinations_with_replacement
+from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spectraloom.functions.matrices import curve_array, curve_matrix
-from spectraloom.runtime import lookup_side, materialize, scratch_tables, ship_library
+from spectraloom.llm.arrays import partial_sums
+from spectraloom.operators.sampling import portions
+from spectraloom.runtime import local_rows, materialize, ship_library
 
+GROUPS_AT_ONCE = 20_000
 SHELLS_PER_DOUBLING = 16
-MODELS_PER_TASK = 20_000
-MAX_BROADCAST_MODELS = 50_000
+N_SHELLS = 48 * SHELLS_PER_DOUBLING
+SHELLS_PER_TASK = 50_000
 INLIER_SHARE = 0.975
 
+MODEL_FIELDS = "group long, center array<double>, whitening array<double>"
+
 
 def chi_square_cdf(x: float, degrees: int) -> float:
     half = x / 2
@@ -48,99 +55,107 @@ def squared_distance(n_dimensions: int) -> Column:
     return F.expr(" + ".join(f"pow({axis}, 2)" for axis in axes))
 
 
-def _moments(n_dimensions: int) -> Column:
-    """Sums the upper triangle of the outer product of ``(1, *point)``: count, sums and sums of products."""
-    factors = ["1d", *(f"point[{i}]" for i in range(n_dimensions))]
-    sums = ", ".join(f"sum({a} * {b})" for a, b in combinations_with_replacement(factors, 2))
-    return F.expr(f"array({sums})").alias("moments")
+class _Estimates(NamedTuple):
+    """One estimate per start and group, start after start."""
 
+    center: np.ndarray
+    whitening: np.ndarray
+    log_det: np.ndarray
 
-def _estimates(sums: DataFrame, floors: Sequence[float], share: float, n_tasks: int) -> DataFrame:
-    """Turn the moments of the innermost ``share`` of each group into an estimate that is unbiased for normal data."""
-    n = len(floors)
-    correction = share / chi_square_cdf(chi_square_quantile(share, n), n + 2)
-    upper = np.triu_indices(n + 1)
+    @classmethod
+    def of(cls, moments: np.ndarray, floors: np.ndarray, share: float) -> "_Estimates":
+        """Turn the moments of the innermost ``share`` of groups into estimates that are unbiased for normal data."""
+        n = len(floors)
+        rows, columns = np.triu_indices(n + 1)
+        means = np.zeros((len(moments), n + 1, n + 1))
+        means[:, rows, columns] = means[:, columns, rows] = moments / moments[:, :1]
+        center = means[:, 0, 1:]
+        scatter = means[:, 1:, 1:] - center[:, :, None] * center[:, None, :]
+        correction = share / chi_square_cdf(chi_square_quantile(share, n), n + 2)
+        root = np.linalg.cholesky(correction * scatter + np.diag(floors**2))
+        return cls(center, np.linalg.inv(root), 2 * np.log(np.diagonal(root, axis1=1, axis2=2)).sum(axis=1))
+
+
+def _inner_moments(
+    points: DataFrame, groups: np.ndarray, estimates: _Estimates, half: bool = False, limit: float = math.inf
+) -> np.ndarray:
+    """Per estimate, the summed upper triangles of the outer products of ``(1, *point)``: count, sums and products.
+
+    The sum runs over the points of the group up to a squared distance ``limit``, or over their nearer ``half``.
+    """
+    shipped = points.sparkSession.sparkContext.broadcast((groups, estimates))
+    n = estimates.center.shape[1]
+    rows, columns = np.triu_indices(n + 1)
 
-    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        known, (centers, whitenings, _) = shipped.value
         for batch in batches:
-            moments = curve_matrix(batch, "moments", len(upper[0]))
-            means = np.zeros((len(batch), n + 1, n + 1))
-            means[:, upper[0], upper[1]] = means[:, upper[1], upper[0]] = moments / moments[:, :1]
-            center = means[:, 0, 1:]
-            scatter = means[:, 1:, 1:] - center[:, :, None] * center[:, None, :]
-            root = np.linalg.cholesky(correction * scatter + np.diag(np.square(floors)))
-            solved = {
-                "center": curve_array(center),
-                "whitening": curve_array(np.linalg.inv(root).reshape(len(batch), n * n)),
-                "log_det": 2 * np.log(np.diagonal(root, axis1=1, axis2=2)).sum(axis=1),
-            }
-            yield pa.record_batch({name: batch[name] for name in ("group", "start", "previous")} | solved)
-
-    ddl = "group long, start string, previous double, center array<double>, whitening array<double>, log_det double"
-    return sums.coalesce(n_tasks).mapInArrow(solve, ddl)
-
-
-def _starts(points: DataFrame, floors: Sequence[float], n_tasks: int) -> DataFrame:
-    """Two deterministic starts: the classical estimate, and a ball around the coordinate-wise median."""
-    unknown = F.lit(math.inf)
-    sums = points.groupBy("group").agg(_moments(len(floors)), F.lit("mean").alias("start"), unknown.alias("previous"))
+            point = curve_matrix(batch, "point", n)
+            factors = np.column_stack([np.ones(len(point)), point])
+            for first in range(0, len(centers), len(known)):
+                model = first + known.searchsorted(batch["group"].to_numpy())
+                distance = np.square(np.einsum("ijk,ik->ij", whitenings[model], point - centers[model])).sum(axis=1)
+                shell = np.minimum(SHELLS_PER_DOUBLING * np.log2(1 + 1e6 * distance), N_SHELLS - 1).astype(int)
+                inside = distance <= limit
+                yield (model * N_SHELLS + shell)[inside], factors[inside][:, rows] * factors[inside][:, columns]
+
+    def sum_shells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, sums in partial_sums(measure(batches), SHELLS_PER_TASK):
+            yield pa.record_batch({"model": keys // N_SHELLS, "shell": keys % N_SHELLS, "moments": curve_array(sums)})
+
+    def add_outwards(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shells = np.zeros((N_SHELLS, len(rows)))
+        for batch in batches:
+            np.add.at(shells, batch["shell"].to_numpy(), curve_matrix(batch, "moments", len(rows)))
+        counts = shells[:, 0]
+        wanted = (counts.sum() + n + 1) // 2 if half else counts.sum()
+        weights = np.clip((wanted - counts.cumsum() + counts) / np.maximum(counts, 1), 0, 1)
+        yield pa.record_batch({"model": [key[0].as_py()], "moments": [weights @ shells]})
+
+    partial = points.mapInArrow(sum_shells, "model long, shell long, moments array<double>")
+    totals = partial.groupBy("model").applyInArrow(add_outwards, "model long, moments array<double>").toArrow()
+    shipped.destroy()
+    return curve_matrix(totals.sort_by("model"), "moments", len(rows))
+
+
+def _fit_groups(points: DataFrame, floors: np.ndarray, tolerance: float) -> DataFrame:
+    n = len(floors)
     # Rounding keeps the number of distinct values, and with it the state of the median, small.
-    medians = [F.median(F.round(F.col("point")[i] / floor, 1)) * floor for i, floor in enumerate(floors)]
-    balls = points.groupBy("group").agg(
-        F.lit("median").alias("start"),
-        unknown.alias("previous"),
-        F.array(*medians).alias("center"),
-        F.lit(np.diag(1 / np.array(floors)).ravel().tolist()).alias("whitening"),
-    )
-    classical = _estimates(sums, floors, 1.0, n_tasks).drop("log_det")
-    return classical.unionByName(balls.coalesce(n_tasks)).withColumn("log_det", unknown)
-
-
-def _measured(points: DataFrame, models: DataFrame, n_dimensions: int) -> DataFrame:
-    joined = points.join(lookup_side(models, MAX_BROADCAST_MODELS), "group")
-    distance = squared_distance(n_dimensions).alias("distance")
-    return joined.select("group", "start", F.col("log_det").alias("previous"), "point", distance)
-
-
-def _nearest_half(measured: DataFrame, n_dimensions: int) -> DataFrame:
-    model = ["group", "start", "previous"]
-    shell = F.floor(SHELLS_PER_DOUBLING * F.log2(F.col("distance") + 1e-6)).alias("shell")
-    count, whole = F.col("moments")[0], Window.partitionBy(*model)
-    half = F.floor((F.sum(count).over(whole) + n_dimensions + 1) / 2)
-    inside = F.sum(count).over(whole.orderBy("shell")) - count
-    sums = ", ".join(f"sum(weight * moments[{i}])" for i in range(math.comb(n_dimensions + 2, 2)))
-    return (
-        measured.groupBy(*model, shell)
-        .agg(_moments(n_dimensions))
-        .withColumn("weight", F.least(F.lit(1.0), (half - inside) / count))
-        .where(F.col("weight") > 0)
-        .groupBy(*model)
-        .agg(F.expr(f"array({sums})").alias("moments"))
-    )
-
-
-def fit_mcd(points: DataFrame, floors: Sequence[float], tolerance: float = 0.01, max_steps: int = 30) -> DataFrame:
+    medians = [F.median(F.round(F.col("point")[i] / floor, 1)) * floor for i, floor in enumerate(floors.tolist())]
+    table = points.groupBy("group").agg(F.array(*medians).alias("median")).toArrow().sort_by("group")
+    groups = table["group"].to_numpy()
+
+    by_floors = np.tile(np.diag(1 / floors), (len(groups), 1, 1))
+    balls = _Estimates(curve_matrix(table, "median", n), by_floors, np.full(len(groups), np.inf))
+    classical = _Estimates.of(_inner_moments(points, groups, balls), floors, 1.0)._replace(log_det=balls.log_det)
+    current = _Estimates(*map(np.concatenate, zip(classical, balls)))
+    moving = np.ones(2 * len(groups), bool)
+    while moving.any():
+        improved = _Estimates.of(_inner_moments(points, groups, current, half=True), floors, 0.5)
+        gain = current.log_det - improved.log_det
+        for old, new in zip(current, improved):
+            old[moving] = new[moving]
+        moving &= gain >= tolerance
+
+    better = current.log_det.round(6).reshape(2, -1).argmin(axis=0) * len(groups) + np.arange(len(groups))
+    best = _Estimates(*(field[better] for field in current))
+    inliers = _inner_moments(points, groups, best, limit=chi_square_quantile(INLIER_SHARE, n))
+    center, whitening, _ = _Estimates.of(inliers, floors, INLIER_SHARE)
+    models = zip(groups.tolist(), center.tolist(), whitening.reshape(-1, n * n).tolist())
+    return materialize(local_rows(points.sparkSession, list(models), MODEL_FIELDS))
+
+
+def fit_mcd(points: DataFrame, floors: Sequence[float], tolerance: float = 0.01) -> DataFrame:
     """Fit a stored table of ``group long, point array<double>``. Returns ``group, center, whitening``.
 
     ``floors`` are deviations whose squares are added to the variances, so that a coordinate on which half a group
-    agrees does not make the covariance singular. Each start is concentrated until its log determinant falls by less
-    than ``tolerance``. The better one is then refitted to all points within its 97.5% ellipsoid. ``whitening`` is the
-    inverse of the covariance's Cholesky factor, row by row.
+    agrees does not make the covariance singular. There are two starts: the classical estimate, and a ball around the
+    coordinate-wise median. Each is concentrated until its log determinant falls by less than ``tolerance``. The better
+    one is then refitted to all points within its 97.5% ellipsoid. ``whitening`` is the inverse of the covariance's
+    Cholesky factor, row by row.
     """
     ship_library(points.sparkSession)
-    n = len(floors)
-    n_tasks = 1 + points.select("group").distinct().count() // MODELS_PER_TASK
-    is_settled = F.col("previous") - F.col("log_det") < tolerance
-    with scratch_tables(points.sparkSession) as store:
-        models = store(_starts(points, floors, n_tasks))
-        for _ in range(max_steps):
-            moving = models.where(~is_settled)
-            if moving.isEmpty():
-                break
-            improved = _estimates(_nearest_half(_measured(points, moving, n), n), floors, 0.5, n_tasks)
-            models = store(improved.unionByName(models.where(is_settled).coalesce(n_tasks)))
-        smallest = F.min_by(F.struct(*models.columns), F.struct(F.round("log_det", 6), "start")).alias("model")
-        best = store(models.groupBy("group").agg(smallest).select("model.*").coalesce(n_tasks))
-        inliers = _measured(points, best, n).where(F.col("distance") <= chi_square_quantile(INLIER_SHARE, n))
-        sums = inliers.groupBy("group", "start", "previous").agg(_moments(n))
-        return materialize(_estimates(sums, floors, INLIER_SHARE, n_tasks).select("group", "center", "whitening"))
+    n_portions = math.ceil(points.select("group").distinct().count() / GROUPS_AT_ONCE)
+    filled = (some for some in portions(points, ["group"], n_portions) if not some.isEmpty())
+    fits = [_fit_groups(some, np.array(floors), tolerance) for some in filled]
+    return reduce(DataFrame.union, fits) if fits else local_rows(points.sparkSession, [], MODEL_FIELDS)

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from spectraloom.llm.arrays import factorize, list_sums, owners
 from spectraloom.llm.frames import content_key, doc_id, whole_text, without_documents
-from spectraloom.llm.mcd import MAX_BROADCAST_MODELS, chi_square_quantile, fit_mcd, squared_distance
+from spectraloom.llm.mcd import chi_square_quantile, fit_mcd, squared_distance
 from spectraloom.llm.texts import WHITESPACE, Columns, Pieces, Texts, map_texts
 from spectraloom.runtime import lookup_side, materialize, scratch_tables
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 SHORT_WORD_BYTES = 3
+MAX_BROADCAST_MODELS = 50_000
 
 # The bytes counted for each statistic. Every code point has one byte outside 0x80-0xBF.
 BYTE_COUNTS = {
@@ -105,7 +106,7 @@ def _assess(docs: DataFrame, false_alarm_rate: float, min_peers: int) -> DataFra
         points = store(placed.where(~F.col("base_failed")).select("groups", "point").distinct())
         peers = store(_choose_peers(points, min_peers))
         members = points.select(F.explode("groups").alias("group"), "point").join(lookup_side(peers), "group", "semi")
-        models = materialize(peers.join(fit_mcd(members, list(FEATURES.values())), "group"))
+        models = materialize(peers.join(fit_mcd(store(members), list(FEATURES.values())), "group"))
 
     limit = chi_square_quantile(1 - false_alarm_rate, len(FEATURES)) ** 0.5
     return (

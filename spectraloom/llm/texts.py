@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from spectraloom.llm.arrays import from_binary, list_sums, offsets_of, ranges, scramble, to_binary
+from spectraloom.llm.arrays import from_binary, list_sums, offsets_of, ranges, release_memory, scramble, to_binary
 from spectraloom.runtime import ship_library
 
 BLOCK_BYTES = 2 * 2**20
@@ -129,9 +129,7 @@ def stream_blocks(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from (as_batch(columns, fields) for columns in transform(_blocks(batches, column)))
-        # Workers live on, and would keep the peak of every kind of task that they have run.
-        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-            pool.release_unused()
+        release_memory()
 
     return rows.mapInArrow(run, schema)
 

@@ -21,15 +21,15 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spectraloom.llm.arrays import cut_lists, from_binary, offsets_of, run_starts, to_binary
+from spectraloom.llm.arrays import cut_lists, from_binary, offsets_of, release_memory, run_starts, to_binary
 from spectraloom.llm.frames import doc_id, whole_text
 from spectraloom.llm.huffman import Code, code_lengths
 from spectraloom.llm.texts import Columns, map_texts, stream_blocks
-from spectraloom.llm.tokenizing import shared_encoder, vocabulary_size
+from spectraloom.llm.tokenizing import shared_encoder
 from spectraloom.operators.ordering import with_position
 from spectraloom.runtime import collect_bounded, scratch_tables, spread
 from spectraloom.sources import files
@@ -80,11 +80,15 @@ class Shard:
         return self.code.decode(self.payload[places[0] : places[-1]], bits, offsets, self.block_size), offsets
 
 
-def _tokenize(docs: DataFrame, definition: str, end_id: int, dtype: np.dtype) -> DataFrame:
-    shipped = docs.sparkSession.sparkContext.broadcast(definition)
+def _vocabulary_size(spark: SparkSession, definition: Broadcast) -> int:
+    """Ask a task, so that only workers ever have to load the tokenizer."""
+    asked = spark.range(1, numPartitions=1).select(F.lit("").alias("text"))
+    return map_texts(asked, lambda _: {"n_ids": [shared_encoder(definition.value).n_ids]}, "n_ids long").first()[0]
 
+
+def _tokenize(docs: DataFrame, definition: Broadcast, end_id: int, dtype: np.dtype) -> DataFrame:
     def compute(texts: pa.Array) -> Columns:
-        ids, offsets = shared_encoder(shipped.value).encode(texts)
+        ids, offsets = shared_encoder(definition.value).encode(texts)
         ended = np.insert(ids.astype(dtype), offsets[1:], end_id)
         return {"ids": to_binary(ended, offsets + np.arange(len(offsets)))}
 
@@ -171,12 +175,13 @@ def write_token_files(
     Other columns are ignored, and an empty table gives an empty manifest.
     """
     spark = docs.sparkSession
-    definition = files.read_bytes(spark, tokenizer_file).decode()
-    n_symbols = max(vocabulary_size(definition), end_id + 1)
+    definition = spark.sparkContext.broadcast(files.read_bytes(spark, tokenizer_file).decode())
+    n_symbols = max(_vocabulary_size(spark, definition), end_id + 1)
     dtype = np.min_scalar_type(n_symbols - 1)
     with scratch_tables(spark) as store:
         tokenized = store(_tokenize(docs, definition, end_id, dtype))
         code = Code(code_lengths(_count_ids(tokenized, n_symbols, dtype), max_bits))
+        release_memory()
         order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("payload", "n_tokens")]
         ordered = _compress(tokenized, code, block_size, dtype).repartitionByRange(*order).sortWithinPartitions(*order)
         shards = store(_write_shards(ordered, files.qualified(spark, folder), code, block_size, ids_per_shard))

@@ -60,7 +60,8 @@ def sorting_mcd(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return fit(points[distances(*best) <= chi_square_quantile(0.975, p)], 0.975)
 
 
-def test_estimates_resist_a_cluster_of_outliers_in_each_group(spark):
+def test_estimates_resist_a_cluster_of_outliers_in_each_group(spark, monkeypatch):
+    monkeypatch.setattr("spectraloom.llm.mcd.GROUPS_AT_ONCE", 1)
     random, shape = np.random.default_rng(1), np.array([[1, 0.9, 0], [0, 0.4, 0], [0, 0.5, 2]])
     clouds = {group: random.normal(size=(1500, 3)) @ shape + 10 * group for group in (0, 1)}
     for cloud in clouds.values():

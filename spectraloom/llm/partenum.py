@@ -23,7 +23,7 @@ CELLS = 3
 SUBSETS = tuple(combinations(range(CELLS), CELLS - 1))
 PARTS_PER_DIFFERENCE = 0.75
 
-SKETCH_BITS = (256, 8192)
+SKETCH_BITS = (1024, 8192)
 
 
 @dataclass(frozen=True)

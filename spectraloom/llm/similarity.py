@@ -11,6 +11,7 @@ For components, every link is thus either checked or implied by checked ones. To
 Shingles are compared by 64-bit hashes.
 """
 
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from spectraloom.llm.arrays import from_binary, to_binary
+from spectraloom.llm.arrays import from_binary, offsets_of, to_binary
 from spectraloom.llm.components import connected_components, with_root
 from spectraloom.llm.frames import (
     ADDRESS,
@@ -38,6 +39,7 @@ from spectraloom.operators.ordering import Store
 from spectraloom.runtime import lookup_side, materialize, scratch_tables
 
 TILE_NODES = 512
+SKETCH_WORDS_AT_ONCE = 2**16
 
 
 def _digests(texts: DataFrame, jaccard: Jaccard) -> DataFrame:
@@ -114,22 +116,37 @@ def _tiles(members: DataFrame, sets: DataFrame, tile_nodes: int) -> DataFrame:
     )
 
 
+def _near_in_tile(
+    sketches: np.ndarray, sizes: np.ndarray, roots: np.ndarray, n_left: int, jaccard: Jaccard
+) -> Iterator[np.ndarray]:
+    """Pairs of places in a tile whose first ``n_left`` nodes face the rest, or each other if there is no rest."""
+    step = max(1, SKETCH_WORDS_AT_ONCE // sketches.size)
+    for first in range(0, n_left, step):
+        left, right = slice(first, min(first + step, n_left)), slice(n_left if n_left < len(sizes) else first, None)
+        distance = np.bitwise_count(sketches[left, None] ^ sketches[right]).sum(axis=2, dtype=np.uint16)
+        is_near = distance <= jaccard.max_distance(sizes[left, None] + sizes[right])
+        if (is_open := is_near & (roots[left, None] != roots[right])).any():
+            pairs = np.argwhere(is_open) + [left.start, right.start]
+            yield pairs[pairs[:, 0] < pairs[:, 1]]
+
+
 def _open_pairs(tiles: DataFrame, jaccard: Jaccard) -> DataFrame:
     """The pairs that meet in a tile, lie in different components and are not ruled out by their sketches."""
 
-    def compare(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
-        block, node, root, size = (tile[name].to_numpy() for name in ("block", "node", "root", "n_shingles"))
-        left, right = np.flatnonzero(block == key[1].as_py())[:, None], np.flatnonzero(block == key[2].as_py())
-        distance = np.zeros((len(left), len(right)), np.uint16)
-        for word in sketch_matrix(tile["sketch"].to_pylist()).T:
-            distance += np.bitwise_count(word[left] ^ word[right])
-        i, j = np.nonzero((root[left] != root[right]) & (distance <= jaccard.max_distance(size[left] + size[right])))
-        a, b = left[i, 0], right[j]
-        a, b = np.where(node[a] > node[b], [a, b], [b, a])
-        return pa.table({"node": node[a], "other": node[b], "root": root[a], "other_root": root[b]})
-
-    ddl = "node long, other long, root long, other_root long"
-    return tiles.groupBy("bucket", "low", "high").applyInArrow(compare, ddl).distinct()
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            is_right, node, root, size, sketch = (np.asarray(field) for field in batch["nodes"].flatten().flatten())
+            for start, end in pairwise(offsets_of(batch["nodes"].value_lengths().to_numpy()).tolist()):
+                tile = sketch_matrix(sketch[start:end]), size[start:end], root[start:end]
+                for pairs in _near_in_tile(*tile, np.count_nonzero(~is_right[start:end]), jaccard):
+                    a, b = start + pairs.T
+                    a, b = np.where(node[a] > node[b], [a, b], [b, a])
+                    yield pa.record_batch({"node": node[a], "other": node[b], "root": root[a], "other_root": root[b]})
+
+    key = ["bucket", "low", "high"]
+    member = F.struct((F.col("block") > F.col("low")).alias("is_right"), "node", "root", "n_shingles", "sketch")
+    packed = tiles.repartition(*key).groupBy(*key).agg(F.sort_array(F.collect_list(member)).alias("nodes"))
+    return packed.select("nodes").mapInArrow(compare, "node long, other long, root long, other_root long").distinct()
 
 
 def _candidates(docs: DataFrame, jaccard: Jaccard, store: Store) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from spectraloom.llm.frames import doc_id, join_with_nulls, whole_text, with_whole_row
 from spectraloom.runtime import lookup_side, materialize, scratch_tables
 
-# Three histograms of 2**14 buckets tell apart the documents of a source that has up to about 10**12 of them.
-BUCKET_BITS = 14
-DRAW_BITS = 3 * BUCKET_BITS
+# Each histogram resolves so many bits of the draw. A source of a billion documents takes four or five.
+BUCKET_BITS = 8
+DRAW_BITS = 56
 
 
 @dataclass(frozen=True)
@@ -86,17 +86,20 @@ def _targets(sized: DataFrame, mixture: Mixture) -> DataFrame:
 
 def _refine(sized: DataFrame, boundaries: DataFrame, shift: int) -> DataFrame:
     """Find within each boundary bucket the finer one, ``draw >> shift``, in which the words ``wanted`` run out."""
-    rows = sized.select("source", "size", F.shiftright("draw", shift).alias("finer"))
+    rows = sized.select("source", "size", "draw", F.shiftright("draw", shift).alias("finer"))
     rows = rows.withColumn("bucket", F.shiftright("finer", BUCKET_BITS))
     if shift + BUCKET_BITS < DRAW_BITS:
         rows = join_with_nulls(rows, boundaries, ["source", "bucket"], "left_semi")
-    histogram = rows.groupBy("source", "bucket", "finer").agg(F.sum("size").alias("words"))
+    histogram = rows.groupBy("source", "bucket", "finer").agg(
+        F.sum("size").alias("words"), F.min("draw").alias("lowest"), F.max("draw").alias("highest")
+    )
     before = F.sum("words").over(Window.partitionBy("source", "bucket").orderBy("finer")) - F.col("words")
+    wanted = boundaries.select("source", "budget", "bucket", "wanted")
     return (
-        join_with_nulls(histogram.withColumn("before", before), boundaries.drop("words"), ["source", "bucket"])
+        join_with_nulls(histogram.withColumn("before", before), wanted, ["source", "bucket"])
         .withColumns({"wanted": F.col("wanted") - F.col("before"), "bucket": F.col("finer")})
         .where((F.col("wanted") >= 0) & (F.col("wanted") < F.col("words")))
-        .select("source", "budget", "bucket", "wanted", "words")
+        .select("source", "budget", "bucket", "wanted", "words", "lowest", "highest")
     )
 
 
@@ -109,8 +112,10 @@ def _plan(sized: DataFrame, mixture: Mixture) -> DataFrame:
         boundaries = targets.select("source", "budget", F.lit(0).alias("bucket"), wanted.alias("wanted"))
         for shift in reversed(range(0, DRAW_BITS, BUCKET_BITS)):
             boundaries = store(_refine(sized, lookup_side(boundaries), shift))
+            if boundaries.where(F.col("lowest") < F.col("highest")).isEmpty():
+                break
         # The document on the boundary is taken if that comes nearer to the target.
-        threshold = F.col("bucket") + (2 * F.col("wanted") > F.col("words")).cast("long")
+        threshold = F.col("lowest") + (2 * F.col("wanted") > F.col("words")).cast("long")
         thresholds = boundaries.select("source", "budget", threshold.alias("threshold"))
         return materialize(join_with_nulls(targets, thresholds, ["source", "budget"], "left").fillna({"threshold": 0}))
 

@@ -1,4 +1,4 @@
-"""Running NumPy over texts inside tasks, a few megabytes at a time."""
+"""Running NumPy over texts inside tasks, a megabyte or two at a time."""
 
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from spectraloom.llm.arrays import from_binary, list_sums, offsets_of, ranges, release_memory, scramble, to_binary
 from spectraloom.runtime import ship_library
 
-BLOCK_BYTES = 2 * 2**20
+BLOCK_BYTES = 1_500_000
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 WHITESPACE = b" \t\n\v\f\r"

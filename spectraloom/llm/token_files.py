@@ -97,6 +97,8 @@ def _tokenize(docs: DataFrame, definition: Broadcast, end_id: int, dtype: np.dty
 
 def _count_ids(tokenized: DataFrame, n_symbols: int, dtype: np.dtype) -> np.ndarray:
     def count(blocks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        # Tokenizing is over, so the worker need not hold on to its words.
+        shared_encoder.cache_clear()
         seen = np.zeros(n_symbols, np.int64)
         for block in blocks:
             seen += np.bincount(from_binary(block["ids"], dtype)[0], minlength=n_symbols)

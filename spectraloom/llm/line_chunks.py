@@ -24,13 +24,23 @@ def _span(start: Column, end: Column) -> Column:
     return F.struct(start.alias("start"), end.alias("end"))
 
 
+def _has_text(line: Column) -> Column:
+    return line.rlike(r"\S")
+
+
+def _lines_of(lines: Column, span: Column) -> Column:
+    return F.slice(lines, span["start"] + 1, span["end"] - span["start"])
+
+
 @dataclass(frozen=True)
 class Chunking:
     """How texts are cut, and which chunks may go.
 
-    The rolling hash covers ``window`` lines and cuts before the last of them once in ``average_lines``. A chunk may
-    go if it has ``min_lines`` lines that are not blank. A line of ``paragraph_bytes`` or more is a passage that was
-    never wrapped, and counts as a chunk by itself as well. Fewer ``hash_bits`` only mean more comparing of bytes.
+    The rolling hash covers ``window`` lines and cuts before the last of them, unless it is blank, once in
+    ``average_lines``. A chunk may go if it has ``min_lines`` lines that are not blank. A shorter one is compared
+    together with the ``min_lines - 1`` chunks after it, so that it is not left behind amid a repeated passage. A line
+    of ``paragraph_bytes`` or more is a passage that was never wrapped, and counts as a chunk by itself as well. Fewer
+    ``hash_bits`` only mean more comparing of bytes.
     """
 
     window: int = 2
@@ -40,39 +50,41 @@ class Chunking:
     hash_bits: int = 64
 
     def spans(self, lines: Column) -> Column:
-        """The chunks that the rolling hash cuts, by ``start`` and exclusive ``end``, counting lines from 0."""
+        """The chunks of enough lines, by ``start`` and exclusive ``end``, counting lines from 0. They can overlap."""
 
         def cuts(hashes: Column) -> Column:
             def is_cut(index: Column) -> Column:
                 # A cyclic polynomial: each step rotates the hash by a bit, adds a line and takes one out.
                 terms = [_rotate(F.zeroifnull(F.get(hashes, index - age)), age) for age in range(self.window)]
                 rolling = reduce(lambda a, b: a.bitwiseXOR(b), terms)
-                return (index == 0) | (index == F.size(hashes)) | (rolling % self.average_lines == 0)
+                is_chosen = (rolling % self.average_lines == 0) & _has_text(F.get(lines, index))
+                return (index == 0) | (index == F.size(hashes)) | is_chosen
 
             return F.filter(F.sequence(F.lit(0), F.size(hashes)), is_cut)
 
+        def if_long_enough(span: Column) -> Column:
+            return F.when(F.size(F.filter(_lines_of(lines, span), _has_text)) >= self.min_lines, span)
+
         def between(places: Column) -> Column:
-            return F.transform(F.slice(places, 2, F.size(places)), lambda end, number: _span(places[number], end))
+            def chunk(end: Column, number: Column) -> Column:
+                farther = F.coalesce(F.get(places, number + self.min_lines), F.size(lines))
+                return F.coalesce(*[if_long_enough(_span(places[number], last)) for last in (end, farther)])
+
+            return F.array_compact(F.transform(F.slice(places, 2, F.size(places)), chunk))
 
         return let(let(F.transform(lines, lambda line: F.xxhash64(line)), cuts), between)
 
     def removable(self, lines: Column) -> Column:
         """The ``span`` and ``content`` of every chunk that may go."""
 
-        def lines_of(span: Column) -> Column:
-            return F.slice(lines, span["start"] + 1, span["end"] - span["start"])
-
-        def is_multi_line(span: Column) -> Column:
-            return F.size(F.filter(lines_of(span), lambda line: line.rlike(r"\S"))) >= self.min_lines
-
         def as_paragraph(line: Column, index: Column) -> Column:
             return F.when(F.octet_length(line) >= F.lit(self.paragraph_bytes), _span(index, index + 1))
 
         def with_content(span: Column) -> Column:
-            return F.struct(span.alias("span"), F.array_join(lines_of(span), "\n").alias("content"))
+            return F.struct(span.alias("span"), F.array_join(_lines_of(lines, span), "\n").alias("content"))
 
         paragraphs = F.array_compact(F.transform(lines, as_paragraph))
-        return F.transform(F.concat(F.filter(self.spans(lines), is_multi_line), paragraphs), with_content)
+        return F.transform(F.concat(self.spans(lines), paragraphs), with_content)
 
 
 def _lines() -> Column:

@@ -114,7 +114,9 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
     document and get the same result; among other rows of one id a hash of the text sets the order. Other columns are
     ignored, and an empty table gives no rows.
     """
-    rows = join_with_nulls(docs.select(doc_id(), content_key(), "text"), _repeats(docs, chunking), ADDRESS, "left")
+    # The spans grow with the corpus, so they are never broadcast. Hashing them spares the sort of the texts.
+    repeats = _repeats(docs, chunking).hint("shuffle_hash")
+    rows = join_with_nulls(docs.select(doc_id(), content_key(), "text"), repeats, ADDRESS, "left")
     removed = F.coalesce("removed", F.array())
     gone = F.flatten(F.transform(removed, lambda span: F.sequence(span["start"], span["end"] - 1)))
 

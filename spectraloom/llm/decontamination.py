@@ -1,13 +1,15 @@
-"""Finding copies and paraphrases of benchmark items in a corpus, by latent semantic retrieval.
+"""Finding copies and paraphrases of benchmark items in a corpus, by latent semantic retrieval and word indexes.
 
 Documents and items are cut into passages that overlap by half, and placed in one latent space. A passage whose cosine
-with one of an item's is high, and not just by one rare word, makes its surroundings a candidate. The words there
-then decide:
+with one of an item's is high, and not just by one rare word, makes its surroundings a candidate. A space of fixed
+rank blurs as the benchmark grows, so word indexes add, whatever its cosine, every place that has enough of an item's
+words to pass. The words of a candidate then decide:
 
 - ``copy``: the longest common subsequence holds nearly all of the item;
 - ``paraphrase``: it holds a good part, and the item's answer is there too;
 - ``excerpt``: a long run of the item's words stands there unchanged.
 
+However many items there are, no excerpt is missed, nor any copy or paraphrase that lies within twice the item's length.
 Case and punctuation are ignored throughout.
 """
 
@@ -15,7 +17,7 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import groupby
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,7 @@ from spectraloom.llm.arrays import cut_lists, offsets_of, owners, release_memory
 from spectraloom.llm.frames import ADDRESS, content_key, doc_id, join_with_nulls, whole_text, without_documents
 from spectraloom.llm.latent import N_TERMS, PASSAGE_WORDS, LatentSpace, fit_latent_space, read_words, sum_rows, terms_of
 from spectraloom.llm.texts import Columns, stream_blocks
+from spectraloom.llm.word_index import ContentIndex, RunIndex, Span
 from spectraloom.runtime import materialize
 
 # A larger benchmark is searched for in several passes over the corpus, each with so much of it.
@@ -44,7 +47,8 @@ class Criteria:
 
     Items of fewer than ``min_item_words`` would match by chance and are left out. ``min_content`` is the share of an
     item, or of its answer, that must be present when words are weighted by their rarity. ``min_overlap`` is that share
-    for a single passage of the item, which need not line up with the document's.
+    for a single passage of the item, which need not line up with the document's. It and ``min_cosine`` bind only the
+    latent search, not the word indexes.
     """
 
     rank: int = 120
@@ -103,6 +107,11 @@ class _Passages:
     def text(self, number: int) -> np.ndarray:
         return self.words[self.offsets[number] : self.offsets[number + 1]]
 
+    def directions_within(self, number: int, start: int, end: int) -> np.ndarray:
+        """The directions of a text's passages that touch a span of its words."""
+        rows = slice(*np.searchsorted(self.texts, [number, number + 1]))
+        return self.directions[rows][slice(*np.searchsorted(self.starts[rows], [start - PASSAGE_WORDS + 1, end]))]
+
     def terms(self, passages: np.ndarray) -> np.ndarray:
         """The terms of some passages, one per column. Short passages are filled up with ``N_TERMS``."""
         texts = self.texts[passages]
@@ -119,6 +128,12 @@ class _Index:
         self._items = _Passages.of(items["text"].combine_chunks(), self._term_vectors)
         words, offsets = read_words(items["answer"].combine_chunks())
         self._answers = np.split(words, offsets[1:-1])
+        words, offsets = self._items.words, self._items.offsets
+        widths = 2 * np.diff(offsets) + PASSAGE_WORDS
+        self._word_indexes = (
+            ContentIndex(words, offsets, self._idf[terms_of(words)], criteria.min_content, widths),
+            RunIndex(words, offsets, criteria.excerpt_words),
+        )
 
     def _overlaps(self, terms: np.ndarray, wanted: np.ndarray) -> np.ndarray:
         """For each pair of passages, whether the one has enough of the terms wanted by the other."""
@@ -126,25 +141,40 @@ class _Index:
         found = reduce(np.logical_or, (wanted == term for term in terms))
         return (weights * found).sum(axis=0) >= self._criteria.min_overlap * weights.sum(axis=0)
 
-    def _candidates(self, passages: _Passages) -> Iterator[tuple[int, int, int, int, float]]:
-        """Text, item, span of words and best cosine for each stretch of text around passages near one item."""
-        queries, hits = self._items, []
+    def _near(self, passages: _Passages) -> Iterator[Span]:
+        """The surroundings of each passage that is near one of an item's."""
+        queries, lengths = self._items, np.diff(self._items.offsets)
         step = max(1, COSINES_AT_ONCE // len(queries.directions))
         for first in range(0, len(passages.directions), step):
             cosines = (passages.directions[first : first + step] @ queries.directions.T).ravel()
-            near = np.flatnonzero(cosines >= self._criteria.min_cosine)
-            row, query = np.divmod(near, len(queries.directions))
-            found = passages.texts[first + row], queries.texts[query], passages.starts[first + row], cosines[near]
+            row, query = np.divmod(np.flatnonzero(cosines >= self._criteria.min_cosine), len(queries.directions))
             kept = self._overlaps(passages.terms(first + row), queries.terms(query))
-            hits += zip(*(values[kept].tolist() for values in found))
-        for (text, item), group in groupby(sorted(hits), key=lambda hit: hit[:2]):
-            reach, stretches = len(queries.text(item)), []
-            for _, _, start, cosine in group:
-                if not stretches or start - reach > stretches[-1][1]:
-                    stretches.append([max(0, start - reach), 0, 0.0])
-                stretches[-1][1:] = start + PASSAGE_WORDS + reach, max(stretches[-1][2], cosine)
+            row, item = first + row[kept], queries.texts[query[kept]]
+            start, reach = passages.starts[row], lengths[item]
+            found = passages.texts[row], item, np.maximum(0, start - reach), start + PASSAGE_WORDS + reach
+            yield from zip(*(values.tolist() for values in found))
+
+    def _candidates(self, passages: _Passages) -> Iterator[Span]:
+        """What any of the searches proposes, with the overlapping stretches of one text and item joined."""
+        by_words = (
+            (text, item, start, end)
+            for index in self._word_indexes
+            for text, item, start, end in index.spans(passages.words, passages.offsets)
+            if self._holds_closely(item, passages.text(text)[start:end].tolist())
+        )
+        for (text, item), group in groupby(sorted(chain(self._near(passages), by_words)), key=lambda hit: hit[:2]):
+            stretches = []
+            for _, _, start, end in group:
+                if not stretches or start > stretches[-1][1]:
+                    stretches.append([start, end])
+                stretches[-1][1] = max(stretches[-1][1], end)
             yield from ((text, item, *stretch) for stretch in stretches)
 
+    def _best_cosine(self, item: int, directions: np.ndarray) -> float:
+        wanted = self._items.directions_within(item, 0, len(self._items.text(item)))
+        step = max(1, COSINES_AT_ONCE // len(wanted))
+        return max(float((directions[at : at + step] @ wanted.T).max()) for at in range(0, len(directions), step))
+
     def _has_content(self, wanted: np.ndarray, present: set[int]) -> bool:
         weights = self._idf[terms_of(wanted)]
         found = weights[[word in present for word in wanted.tolist()]]
@@ -175,12 +205,25 @@ class _Index:
         _, n_words = common_subsequence(pattern[::-1], words[:end][::-1])
         return end - n_words, end - 1, verdict, share, has_answer
 
+    def _holds_closely(self, item: int, words: list[int]) -> bool:
+        """Whether the words hold a copy, an excerpt, or a paraphrase within twice the item's length or one passage.
+
+        Half of a short item, scattered more widely, turns up in unrelated text by chance.
+        """
+        found = self._check(item, words)
+        n_spare = len(words) - max(2 * len(self._items.text(item)), PASSAGE_WORDS)
+        if not found or found[2] != "paraphrase" or n_spare <= 0:
+            return bool(found)
+        halves = words[: -math.ceil(n_spare / 2)], words[n_spare // 2 + 1 :]
+        return any(self._holds_closely(item, half) for half in halves)
+
     def search(self, block: pa.RecordBatch) -> Iterator[tuple]:
         """The matches in a block of documents, as ``MATCH_FIELDS``."""
         passages = _Passages.of(block["text"], self._term_vectors)
-        for text, item, start, end, cosine in self._candidates(passages):
+        for text, item, start, end in self._candidates(passages):
             if found := self._check(item, passages.text(text)[start:end].tolist()):
                 first, last, verdict, share, has_answer = found
+                cosine = self._best_cosine(item, passages.directions_within(text, start, end))
                 address = (block[name][text].as_py() for name in ADDRESS)
                 yield *address, self._item_ids[item], start + first, start + last, verdict, cosine, share, has_answer
 

@@ -70,6 +70,23 @@ def test_retrieval_finds_planted_items_and_nothing_else(spark):
     assert len(pairs & paraphrases) >= 0.95 * len(paraphrases)
 
 
+def test_a_large_benchmark_hides_no_copy_paraphrase_or_excerpt(spark):
+    chance = random.Random(0)
+    items = [words(50_000 + number, 15 + number % 45) for number in range(5000)]
+
+    def reworded(item: list[str]) -> list[str]:
+        changed = chance.sample(range(len(item) * 3 // 4), len(item) // 5)
+        return [f"other{at}" if at in changed else word for at, word in enumerate(item)]
+
+    def excerpt(item: list[str]) -> list[str]:
+        return item[chance.randint(0, len(item) - 13) :][:13]
+
+    planted = list(enumerate(chance.sample(range(5000), 900)))
+    texts = [hidden(2 * id, (list, reworded, excerpt)[id % 3](items[item])) for id, item in planted]
+    found = find_contamination(documents(spark, numbered(texts)), benchmark(spark, enumerate(map(" ".join, items))))
+    assert set(bag(found.selectExpr("doc_id", "inline(matches)"), "doc_id", "item_id")) == set(planted)
+
+
 def test_verdicts_spans_and_answers_over_several_passes(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "BENCHMARK_BYTES_PER_PASS", 600)
     question, essay = [f"q{number}é" for number in range(30)], [f"e{number}" for number in range(200)]

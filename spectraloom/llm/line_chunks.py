@@ -1,12 +1,11 @@
-"""Line deduplication by content-defined chunks.
+"""Line deduplication by overlapping chunks.
 
-A rolling hash over the hashes of neighbouring lines decides where a text is cut, so a passage is cut at the same
-places wherever it stands. Chunks are first counted by their hash alone. Only those whose hash repeats travel with
+A chunk begins at every line, so a repeated passage is covered by repeated chunks from end to end, wherever it stands
+and however short it is. Chunks are first counted by their hash alone. Only those whose hash repeats travel with
 their bytes, and one is removed only if an earlier chunk has the very same bytes.
 """
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,10 +15,6 @@ from spectraloom.operators.keyed import skew_safe_join
 from spectraloom.runtime import lookup_side, materialize, scratch_tables
 
 
-def _rotate(value: Column, bits: int) -> Column:
-    return F.shiftleft(value, bits).bitwiseOR(F.shiftrightunsigned(value, 64 - bits))
-
-
 def _span(start: Column, end: Column) -> Column:
     return F.struct(start.alias("start"), end.alias("end"))
 
@@ -36,55 +31,47 @@ def _lines_of(lines: Column, span: Column) -> Column:
 class Chunking:
     """How texts are cut, and which chunks may go.
 
-    The rolling hash covers ``window`` lines and cuts before the last of them, unless it is blank, once in
-    ``average_lines``. A chunk may go if it has ``min_lines`` lines that are not blank. A shorter one is compared
-    together with the ``min_lines - 1`` chunks after it, so that it is not left behind amid a repeated passage. A line
-    of ``paragraph_bytes`` or more is a passage that was never wrapped, and counts as a chunk by itself as well. Fewer
-    ``hash_bits`` only mean more comparing of bytes.
+    Every ``min_lines`` successive lines that are not blank form a chunk, with the blank lines between them. It is also
+    compared together with the blank lines before it, and with those after it. A line of ``paragraph_bytes`` or more is
+    a passage that was never wrapped, and counts as a chunk by itself. Fewer ``hash_bits`` only mean more comparing of
+    bytes.
     """
 
-    window: int = 2
-    average_lines: int = 3
     min_lines: int = 2
     paragraph_bytes: int | None = 200
     hash_bits: int = 64
 
-    def spans(self, lines: Column) -> Column:
-        """The chunks of enough lines, by ``start`` and exclusive ``end``, counting lines from 0. They can overlap."""
-
-        def cuts(hashes: Column) -> Column:
-            def is_cut(index: Column) -> Column:
-                # A cyclic polynomial: each step rotates the hash by a bit, adds a line and takes one out.
-                terms = [_rotate(F.zeroifnull(F.get(hashes, index - age)), age) for age in range(self.window)]
-                rolling = reduce(lambda a, b: a.bitwiseXOR(b), terms)
-                is_chosen = (rolling % self.average_lines == 0) & _has_text(F.get(lines, index))
-                return (index == 0) | (index == F.size(hashes)) | is_chosen
+    def _is_paragraph(self, line: Column) -> Column:
+        return F.lit(False) if self.paragraph_bytes is None else F.octet_length(line) >= self.paragraph_bytes
 
-            return F.filter(F.sequence(F.lit(0), F.size(hashes)), is_cut)
-
-        def if_long_enough(span: Column) -> Column:
-            return F.when(F.size(F.filter(_lines_of(lines, span), _has_text)) >= self.min_lines, span)
+    def spans(self, lines: Column) -> Column:
+        """The chunks of enough lines, by ``start`` and exclusive ``end``, counting lines from 0. They overlap."""
 
-        def between(places: Column) -> Column:
-            def chunk(end: Column, number: Column) -> Column:
-                farther = F.coalesce(F.get(places, number + self.min_lines), F.size(lines))
-                return F.coalesce(*[if_long_enough(_span(places[number], last)) for last in (end, farther)])
+        def among(filled: Column) -> Column:
+            def chunks(last: Column, number: Column) -> Column:
+                start, end = filled[number], last + 1
+                before = F.coalesce(F.get(filled, number - 1) + 1, F.lit(0))
+                after = F.coalesce(F.get(filled, number + self.min_lines), F.size(lines))
+                return F.array_distinct(F.array(_span(start, end), _span(before, end), _span(start, after)))
 
-            return F.array_compact(F.transform(F.slice(places, 2, F.size(places)), chunk))
+            return F.flatten(F.transform(F.slice(filled, self.min_lines, F.size(filled)), chunks))
 
-        return let(let(F.transform(lines, lambda line: F.xxhash64(line)), cuts), between)
+        return let(F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda at: _has_text(lines[at])), among)
 
     def removable(self, lines: Column) -> Column:
-        """The ``span`` and ``content`` of every chunk that may go."""
+        """The ``span`` and ``content`` of every chunk that may go. One of paragraphs alone would add nothing."""
 
         def as_paragraph(line: Column, index: Column) -> Column:
-            return F.when(F.octet_length(line) >= F.lit(self.paragraph_bytes), _span(index, index + 1))
+            return F.when(self._is_paragraph(line), _span(index, index + 1))
+
+        def has_short_line(span: Column) -> Column:
+            return ~F.forall(_lines_of(lines, span), self._is_paragraph)
 
         def with_content(span: Column) -> Column:
             return F.struct(span.alias("span"), F.array_join(_lines_of(lines, span), "\n").alias("content"))
 
         paragraphs = F.array_compact(F.transform(lines, as_paragraph))
-        return F.transform(F.concat(self.spans(lines), paragraphs), with_content)
+        return F.transform(F.concat(F.filter(self.spans(lines), has_short_line), paragraphs), with_content)
 
 
 def _lines() -> Column:
@@ -109,10 +96,9 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
     """Keep only the first occurrence of each chunk, by ``doc_id``, null last, and then by place in the text.
 
     Returns per document ``doc_id``, the remaining ``text``, ``n_lines``, ``n_removed_lines`` and ``n_removed_chunks``.
-    Lines end at line feeds. Short ones at the edges of a repeated passage stay if they share their chunk with other
-    lines. A null text stays null, and counts like an empty one as one blank line. Rows equal in id and text are one
-    document and get the same result; among other rows of one id a hash of the text sets the order. Other columns are
-    ignored, and an empty table gives no rows.
+    Lines end at line feeds, and chunks that overlap are all counted. A null text stays null, and counts like an empty
+    one as one blank line. Rows equal in id and text are one document and get the same result; among other rows of one
+    id a hash of the text sets the order. Other columns are ignored, and an empty table gives no rows.
     """
     # The spans grow with the corpus, so they are never broadcast. Hashing them spares the sort of the texts.
     repeats = _repeats(docs, chunking).hint("shuffle_hash")

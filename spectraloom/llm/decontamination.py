@@ -17,26 +17,30 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import chain, groupby
+from itertools import chain, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spectraloom.llm.arrays import cut_lists, offsets_of, owners, release_memory
+from spectraloom.llm.arrays import cut_lists, from_binary, offsets_of, owners, release_memory, to_binary
 from spectraloom.llm.frames import ADDRESS, content_key, doc_id, join_with_nulls, whole_text, without_documents
-from spectraloom.llm.latent import N_TERMS, PASSAGE_WORDS, LatentSpace, fit_latent_space, read_words, sum_rows, terms_of
+from spectraloom.llm.latent import N_TERMS, PASSAGE_WORDS, fit_latent_space, read_words, sum_rows, terms_of
 from spectraloom.llm.texts import Columns, stream_blocks
 from spectraloom.llm.word_index import ContentIndex, RunIndex, Span
-from spectraloom.runtime import materialize
+from spectraloom.operators.keyed import skew_safe_join
+from spectraloom.operators.ordering import with_position
+from spectraloom.runtime import materialize, scratch_tables
 
-# A larger benchmark is searched for in several passes over the corpus, each with so much of it.
+# A larger benchmark is searched for in several passes over the corpus, each with so many bytes of distinct texts and
+# answers. Items are not split, so the last of a pass may reach beyond that.
 BENCHMARK_BYTES_PER_PASS = 8 * 2**20
 COSINES_AT_ONCE = 2**20
 
 MATCH_FIELDS = (
-    "doc_id long, content_key long, item_id long, first_word long, last_word long, "
+    "doc_id long, content_key long, item_key string, first_word long, last_word long, "
     "verdict string, cosine double, lcs_share double, has_answer boolean"
 )
 
@@ -119,14 +123,37 @@ class _Passages:
         return np.where(places < self.offsets[texts + 1], terms_of(self.words.take(places, mode="clip")), N_TERMS)
 
 
-class _Index:
-    """Some benchmark items in the latent space."""
+def _embed(items: DataFrame, space: Broadcast) -> DataFrame:
+    """Each item's ``item_key`` and ``position``, the word hashes of its text and answer, and its passages."""
+
+    def embed(blocks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        _, term_vectors = space.value
+        for block in blocks:
+            passages = _Passages.of(block["text"], term_vectors)
+            offsets = np.searchsorted(passages.texts, np.arange(len(block) + 1))
+            yield {
+                "item_key": block["item_key"],
+                "position": block["position"],
+                "words": to_binary(passages.words, passages.offsets),
+                "answer": to_binary(*read_words(block["answer"])),
+                "starts": to_binary(passages.starts, offsets),
+                "directions": to_binary(passages.directions.ravel(), offsets * term_vectors.shape[1]),
+            }
 
-    def __init__(self, items: pa.Table, space: LatentSpace, criteria: Criteria) -> None:
-        self._criteria, self._idf, self._term_vectors = criteria, space.idf, space.term_vectors()
-        self._item_ids = items["item_id"].to_pylist()
-        self._items = _Passages.of(items["text"].combine_chunks(), self._term_vectors)
-        words, offsets = read_words(items["answer"].combine_chunks())
+    ddl = "item_key string, position long, words binary, answer binary, starts binary, directions binary"
+    return stream_blocks(items, embed, ddl)
+
+
+class _Index:
+    """Some benchmark items in the latent space, as ``_embed`` gives them."""
+
+    def __init__(self, items: pa.Table, idf: np.ndarray, term_vectors: np.ndarray, criteria: Criteria) -> None:
+        self._criteria, self._idf, self._term_vectors = criteria, idf, term_vectors
+        self._item_keys = items["item_key"].to_pylist()
+        starts, offsets = from_binary(items["starts"], np.int64)
+        directions = from_binary(items["directions"], term_vectors.dtype)[0].reshape(-1, term_vectors.shape[1])
+        self._items = _Passages(*from_binary(items["words"], np.uint64), owners(offsets), starts, directions)
+        words, offsets = from_binary(items["answer"], np.uint64)
         self._answers = np.split(words, offsets[1:-1])
         words, offsets = self._items.words, self._items.offsets
         widths = 2 * np.diff(offsets) + PASSAGE_WORDS
@@ -144,7 +171,7 @@ class _Index:
     def _near(self, passages: _Passages) -> Iterator[Span]:
         """The surroundings of each passage that is near one of an item's."""
         queries, lengths = self._items, np.diff(self._items.offsets)
-        step = max(1, COSINES_AT_ONCE // len(queries.directions))
+        step = max(1, COSINES_AT_ONCE // max(1, len(queries.directions)))
         for first in range(0, len(passages.directions), step):
             cosines = (passages.directions[first : first + step] @ queries.directions.T).ravel()
             row, query = np.divmod(np.flatnonzero(cosines >= self._criteria.min_cosine), len(queries.directions))
@@ -225,16 +252,17 @@ class _Index:
                 first, last, verdict, share, has_answer = found
                 cosine = self._best_cosine(item, passages.directions_within(text, start, end))
                 address = (block[name][text].as_py() for name in ADDRESS)
-                yield *address, self._item_ids[item], start + first, start + last, verdict, cosine, share, has_answer
+                yield *address, self._item_keys[item], start + first, start + last, verdict, cosine, share, has_answer
 
 
-def _search(texts: DataFrame, index: _Index) -> DataFrame:
-    shipped = texts.sparkSession.sparkContext.broadcast(index)
+def _search(texts: DataFrame, items: pa.Table, space: Broadcast, criteria: Criteria) -> DataFrame:
+    shipped = texts.sparkSession.sparkContext.broadcast(items)
     names = [field.split()[0] for field in MATCH_FIELDS.split(", ")]
 
     def search(blocks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        index = _Index(shipped.value, *space.value, criteria)
         for block in blocks:
-            if matches := list(shipped.value.search(block)):
+            if matches := list(index.search(block)):
                 yield dict(zip(names, zip(*matches)))
 
     found = materialize(stream_blocks(texts, search, MATCH_FIELDS))
@@ -242,18 +270,30 @@ def _search(texts: DataFrame, index: _Index) -> DataFrame:
     return found
 
 
-def _matches(docs: DataFrame, benchmark: DataFrame, criteria: Criteria, answer_column: str | None) -> DataFrame:
+def _keyed_items(benchmark: DataFrame, criteria: Criteria, answer_column: str | None) -> DataFrame:
+    """The items that are long enough, with an ``item_key`` that those equal in text and answer share."""
     answer = whole_text(answer_column) if answer_column else F.lit("")
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), whole_text(), answer.alias("answer"))
     items = items.where(F.regexp_count("text", F.lit(r"[0-9A-Za-z[^\x00-\x7F]]+")) >= max(1, criteria.min_item_words))
-    n_passes = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / BENCHMARK_BYTES_PER_PASS)
-    if not n_passes:
-        return docs.sparkSession.createDataFrame([], MATCH_FIELDS)
-    space = fit_latent_space(docs, items, criteria.rank, criteria.passes, criteria.seed)
-    texts = docs.select(doc_id(), content_key(), whole_text())
-    portions = (items.where(F.pmod(F.xxhash64("text"), F.lit(n_passes)) == turn).toArrow() for turn in range(n_passes))
-    found = [_search(texts, _Index(some, space, criteria)) for some in portions if len(some)]
-    del space
+    return items.withColumn("item_key", F.sha2(F.concat(F.sha2("text", 256), "answer"), 256))
+
+
+def _matches(docs: DataFrame, items: DataFrame, criteria: Criteria) -> DataFrame:
+    spark, texts = docs.sparkSession, docs.select(doc_id(), content_key(), whole_text())
+    n_bytes = F.octet_length("text").cast("long") + F.octet_length("answer")
+    with scratch_tables(spark) as store:
+        distinct = store(items.drop("item_id").distinct().withColumn("n_bytes", n_bytes))
+        n_passes = math.ceil((distinct.agg(F.sum("n_bytes")).first()[0] or 0) / BENCHMARK_BYTES_PER_PASS)
+        if not n_passes:
+            return spark.createDataFrame([], MATCH_FIELDS)
+        fitted = fit_latent_space(docs, distinct, criteria.rank, criteria.passes, criteria.seed)
+        space = spark.sparkContext.broadcast((fitted.idf, fitted.term_vectors()))
+        del fitted
+        embedded = store(_embed(with_position(distinct, ["item_key"], length="n_bytes", store=store), space))
+        edges = (turn * BENCHMARK_BYTES_PER_PASS for turn in range(n_passes + 1))
+        portions = (embedded.where(F.col("position").between(low, high - 1)).toArrow() for low, high in pairwise(edges))
+        found = [_search(texts, some, space, criteria) for some in portions if len(some)]
+    space.destroy()
     release_memory()
     return reduce(DataFrame.union, found)
 
@@ -268,8 +308,10 @@ def find_contamination(
     nothing, on either side. Ids may be null, repeated rows get the same matches, and other columns are ignored. An
     empty benchmark leaves every document clean, and an empty corpus gives no rows.
     """
-    found = _matches(docs, benchmark, criteria, answer_column).withColumn("cosine", F.round("cosine", 2))
-    match = F.struct(*found.drop(*ADDRESS).columns)
+    items = _keyed_items(benchmark, criteria, answer_column)
+    found = _matches(docs, items, criteria).withColumn("cosine", F.round("cosine", 2))
+    match = F.struct("item_id", *found.drop(*ADDRESS, "item_key").columns)
+    found = skew_safe_join(found, items.select("item_key", "item_id").distinct(), ["item_key"])
     listed = found.groupBy(*ADDRESS).agg(F.sort_array(F.collect_set(match)).alias("matches"))
     rows = join_with_nulls(docs.select(doc_id(), content_key()), listed, ADDRESS, "left")
     matches = F.coalesce("matches", F.array()).alias("matches")
@@ -280,4 +322,4 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, criteria: Criteria = Criteria(), answer_column: str | None = None
 ) -> DataFrame:
     """The rows in which ``find_contamination`` finds nothing, with all their columns."""
-    return without_documents(docs, _matches(docs, benchmark, criteria, answer_column))
+    return without_documents(docs, _matches(docs, _keyed_items(benchmark, criteria, answer_column), criteria))

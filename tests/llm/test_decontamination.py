@@ -101,6 +101,22 @@ def test_verdicts_spans_and_answers_over_several_passes(spark, monkeypatch):
     assert set(matches) == expected
 
 
+@pytest.mark.parametrize("n_copies, answer", [(100, ""), (1, "yes " * 1000)], ids=["repeated item", "long answers"])
+def test_no_portion_of_the_benchmark_outgrows_a_pass(spark, monkeypatch, n_copies, answer):
+    monkeypatch.setattr(decontamination, "BENCHMARK_BYTES_PER_PASS", 8000)
+    texts = [prose(300 + number, 20) for number in range(4)]
+    held = [0] * n_copies + [1, 2, 3]
+    items = benchmark(spark, [(id, texts[number], answer) for id, number in enumerate(held)])
+    fetched, fetch = [], type(items).toArrow
+    monkeypatch.setattr(type(items), "toArrow", lambda rows: fetched.append(fetch(rows)) or fetched[-1])
+    found = find_contamination(documents(spark, numbered(texts)), items, answer_column="answer")
+
+    n_rows = [len(table) for table in fetched if "answer" in table.column_names]
+    assert sum(n_rows) == len(texts) and (max(n_rows) - 1) * len(answer) < 8000
+    pairs = bag(found.selectExpr("doc_id", "inline(matches)"), "item_id", "doc_id")
+    assert pairs == Counter(enumerate(held))
+
+
 def test_odd_rows_on_both_sides(spark):
     item = prose(77, 30)
     leaks = [(None, item, None, None), (-7, f"{prose(1, 200_000)} {item}", "en", "web"), *[(3, item, "en", None)] * 2]

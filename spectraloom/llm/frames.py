@@ -25,6 +25,12 @@ def content_key(columns: Sequence[str] = ("text",)) -> Column:
     return F.xxhash64(F.lit(len(columns)), *parts).alias("content_key")
 
 
+def seeded_draws(seed: int, n_draws: int) -> Column:
+    """Up to eight unsigned 32-bit numbers of a document: the first of the SHA-256 of ``<seed>:<doc_id>``."""
+    digest = F.sha2(F.concat_ws("", F.lit(f"{seed}:"), doc_id()), 256)
+    return F.array(*[F.conv(F.substring(digest, 8 * i + 1, 8), 16, 10).cast("long") for i in range(n_draws)])
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once. Spark would repeat it for every element that a lambda visits."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

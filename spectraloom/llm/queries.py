@@ -5,14 +5,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spectraloom.llm.byte_pairs import decode_ids, encode_documents
 from spectraloom.llm.chat import format_conversations
 from spectraloom.llm.decontamination import find_contamination
+from spectraloom.llm.importance import importance_ranks
+from spectraloom.llm.infilling import fill_in_middle, restore
 from spectraloom.llm.language_models import score_documents
 from spectraloom.llm.licenses import scan_licenses
 from spectraloom.llm.line_chunks import remove_repeated_chunks
 from spectraloom.llm.mixing import Mixture, mix_decisions
 from spectraloom.llm.partenum import Jaccard
 from spectraloom.llm.quality import assess_quality
+from spectraloom.llm.rank_files import read_rank_file
 from spectraloom.llm.secret_scan import scan_secrets
 from spectraloom.llm.similarity import similarity_components
 from spectraloom.llm.token_files import read_token_files, write_token_files
@@ -20,8 +24,11 @@ from spectraloom.sources.tables import Folder, output_folder
 
 __all__ = [
     "benchmark_leaks",
+    "byte_pair_round_trip",
     "formatted_chats",
     "huffman_tokens",
+    "importance_resampling",
+    "infilling_round_trip",
     "jaccard_components",
     "license_signatures",
     "line_chunk_dedup",
@@ -32,6 +39,7 @@ __all__ = [
 ]
 
 TOKENIZER = "word_bpe_49k.json"
+RANK_FILE = "byte_bpe_50k.tiktoken"
 END_OF_DOCUMENT = 2
 TRAINING_MIX = Mixture(weights=(3, 1, 2), budgets=(1.5,), max_copies=2)
 BASE_SECRETS = ("assign", "access", "hex")
@@ -41,6 +49,11 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return Folder(spark, data_dir).read("documents")
 
 
+def _installed(name: str) -> str:
+    """A file of the local folder that the environment variable ``TOKENIZER_DIR`` names."""
+    return f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{name}"
+
+
 def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Render the table ``conversations`` as training text with a loss mask."""
     return format_conversations(Folder(spark, data_dir).read("conversations"))
@@ -53,8 +66,7 @@ def export_tokens(docs: DataFrame, output_dir: str | None = None, tokenizer_file
     """
     spark = docs.sparkSession
     folder = output_folder(spark, output_dir).claim("tokens")
-    tokenizer_file = tokenizer_file or f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{TOKENIZER}"
-    write_token_files(docs, folder, tokenizer_file, END_OF_DOCUMENT)
+    write_token_files(docs, folder, tokenizer_file or _installed(TOKENIZER), END_OF_DOCUMENT)
     return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
@@ -140,3 +152,32 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell how many words the training mix takes from each document."""
     return mix_decisions(_documents(spark, data_dir), TRAINING_MIX).drop("budget")
+
+
+def infilling_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move a random middle of most documents to their end, and digest the new text and the one restored from it."""
+    return fill_in_middle(_documents(spark, data_dir)).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(restore(F.col("text"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def importance_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh each document by its likeness to the table ``benchmark``, and rank the twentieth that is drawn."""
+    return importance_ranks(_documents(spark, data_dir), Folder(spark, data_dir).read("benchmark"))
+
+
+def byte_pair_round_trip(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
+    """Encode each document by byte-level BPE, and digest its ids and the bytes that they decode to."""
+    vocabulary = read_rank_file(spark, rank_file or _installed(RANK_FILE))
+    return encode_documents(_documents(spark, data_dir), vocabulary).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(decode_ids(F.col("ids"), vocabulary), 256).alias("decoded_sha256"),
+    )

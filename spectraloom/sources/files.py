@@ -7,6 +7,8 @@ files are streamed through ``pyarrow.fs``, which is also available inside tasks.
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import lru_cache
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
@@ -41,6 +43,13 @@ def matching(spark: SparkSession, pattern: str, files_only: bool = False) -> lis
     return sorted(status.getPath().toString() for status in found if not files_only or status.isFile())
 
 
+def version(spark: SparkSession, path: str) -> tuple[str, ...]:
+    """The names, sizes and times of a file or of a folder's entries. They change whenever it is written."""
+    system, location = _locate(spark, path)
+    found = system.listStatus(location)
+    return tuple(sorted(f"{one.getPath().toString()} {one.getLen()} {one.getModificationTime()}" for one in found))
+
+
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Create a uniquely named folder that is removed when the application ends."""
     path = f"{parent}/scratch-{uuid.uuid4().hex}"
@@ -61,6 +70,16 @@ def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         system.delete(location, True)
 
 
+@contextmanager
+def draft_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Create a uniquely named folder that outlives a stop, and is removed only if the ``with`` block succeeds."""
+    path = f"{parent}/{uuid.uuid4().hex}"
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    yield path
+    system.delete(location, True)
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     system, location = _locate(spark, path)
     stream = system.create(location, True)
@@ -79,22 +98,36 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
         stream.close()
 
 
-def _arrow_location(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
+@lru_cache(maxsize=64)
+def _connect(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    return pyarrow.fs.FileSystem.from_uri(uri)
+
+
+def arrow_location(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """The file system of a ``qualified`` path, and the path within it."""
     scheme, _, rest = path.partition(":")
     if scheme == "file":
         return pyarrow.fs.LocalFileSystem(), "/" + rest.lstrip("/")
-    return pyarrow.fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else path)
+    folder, _, name = rest.rpartition("/")
+    system, location = _connect(f"{'s3' if scheme == 's3a' else scheme}:{quote(folder, safe='/:@')}")
+    return system, f"{location.rstrip('/')}/{name}"
 
 
 def is_published(path: str) -> bool:
     """Whether a ``qualified`` path is a file."""
-    system, location = _arrow_location(path)
+    system, location = arrow_location(path)
     return system.get_file_info(location).is_file
 
 
+def entries(path: str) -> list[pyarrow.fs.FileInfo]:
+    """All that lies directly in a ``qualified`` folder. Unlike Spark's listing, this has empty and hidden files."""
+    system, location = arrow_location(path)
+    return system.get_file_info(pyarrow.fs.FileSelector(location))
+
+
 def open_binary(path: str) -> pa.NativeFile:
     """Open a ``qualified`` path for random access."""
-    system, location = _arrow_location(path)
+    system, location = arrow_location(path)
     return system.open_input_file(location)
 
 
@@ -104,7 +137,7 @@ def publish_binary(path: str) -> Iterator[pa.NativeFile]:
 
     Each attempt has its own hidden draft, so retried and speculative tasks cannot mix their bytes.
     """
-    system, location = _arrow_location(path)
+    system, location = arrow_location(path)
     folder = location.rpartition("/")[0]
     draft = f"{folder}/_draft-{uuid.uuid4().hex}"
     system.create_dir(folder)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from spectraloom.emulator.network import Emulator
 from spectraloom.functions.matrices import NewColumns, column_matrix, curve_array, curve_matrix, map_blocks
-from spectraloom.layout import PARAMETERS, SEED, ParameterRange
+from spectraloom.layout import SEED, ParameterRange
 
 MAX_STEPS = 60
 # A fit has converged once a step lowers the RMSE by less than this.
@@ -54,14 +54,16 @@ def _descend(errors_at: Callable[[np.ndarray], np.ndarray], point: np.ndarray) -
     return rmse, point
 
 
-def fit_parameters(rows: DataFrame, emulator: Emulator, free: Sequence[ParameterRange], n_starts: int) -> DataFrame:
-    """Add the ``fitted`` parameters in stored order, and the ``fit_rmse`` of their log prediction from ``log_values``.
+def fit_parameters(
+    rows: DataFrame, emulator: Emulator, parameters: Sequence[str], free: Sequence[ParameterRange], n_starts: int
+) -> DataFrame:
+    """Add the ``fitted`` values of the parameters, and the ``fit_rmse`` of their log prediction from ``log_values``.
 
     The ``free`` parameters are sought within their ranges, from the centre and from further fixed starts; their values
     in the rows are not looked at. The others are kept. A model that predicts NaN gives null and NaN.
     """
     shared = rows.sparkSession.sparkContext.broadcast(emulator)
-    sought, order = [PARAMETERS.index(span.param) for span in free], list(map(PARAMETERS.index, emulator.input_names))
+    sought, order = [parameters.index(span.param) for span in free], list(map(parameters.index, emulator.input_names))
     lo, hi = np.array([(span.lo, span.hi) for span in free]).T
     starts = np.vstack([np.full(len(free), 0.5), np.random.default_rng(SEED).random((n_starts - 1, len(free)))])
 
@@ -82,7 +84,7 @@ def fit_parameters(rows: DataFrame, emulator: Emulator, free: Sequence[Parameter
         return rmse, fitted
 
     def fit_block(block: pa.RecordBatch) -> NewColumns:
-        fits = map(fit, column_matrix(block, PARAMETERS), curve_matrix(block, "log_values", shared.value.n_modes))
+        fits = map(fit, column_matrix(block, parameters), curve_matrix(block, "log_values", shared.value.n_modes))
         rmse, fitted = map(np.array, zip(*fits))
         return {"fitted": curve_array(fitted[~np.isnan(rmse)], ~np.isnan(rmse)), "fit_rmse": rmse}
 

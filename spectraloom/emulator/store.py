@@ -22,7 +22,8 @@ MAX_MODELS = 1_000
 MAX_WEIGHTS = 100_000_000
 
 
-def _assemble(header: dict, units: pa.Table) -> Emulator:
+def assemble(header: dict, units: pa.Table) -> Emulator:
+    """The model of one row of ``emulators`` and its rows of ``emulator_units``."""
     scalers = Scalers(*(np.array(header[field]) for field in Scalers._fields))
     n_layers = len(units["layer_idx"].unique())
     widths, parts = [len(header["input_names"])], []
@@ -59,7 +60,7 @@ def load_emulators(folder: Folder, names: Sequence[str] | None = None) -> dict[s
             raise ValueError(f"{name} in {folder.path} predicts {len(means)} modes, but the axis has {n_modes}")
     table = units.toArrow()
     return {
-        header["model_name"]: _assemble(header, table.filter(pc.field("model_name") == header["model_name"]))
+        header["model_name"]: assemble(header, table.filter(pc.field("model_name") == header["model_name"]))
         for header in headers.sort_by("model_name").to_pylist()
     }
 
@@ -77,13 +78,14 @@ def load_by_kind(folder: Folder, variant: str = "main") -> dict[str, Emulator]:
     return {kind: models[f"{kind}_{variant}"] for kind in KINDS}
 
 
-def _header_row(name: str, emulator: Emulator) -> dict:
+def header_row(name: str, emulator: Emulator) -> dict:
     header = {"model_name": name, "kind": emulator.kind, "input_names": emulator.input_names}
     return header | emulator.scalers._asdict()
 
 
-def _unit_rows(name: str, emulator: Emulator) -> list[pa.Table]:
-    tables = []
+def unit_rows(name: str, emulator: Emulator) -> list[pa.RecordBatch]:
+    """The rows of ``emulator_units``, layer by layer."""
+    layers = []
     for depth, layer in enumerate(emulator.astype(np.float64).layers()):
         n_units, absent = len(layer.bias), pa.nulls(len(layer.bias), pa.float64())
         columns = {
@@ -95,8 +97,8 @@ def _unit_rows(name: str, emulator: Emulator) -> list[pa.Table]:
             "beta": layer.beta if layer.beta.size else absent,
             "gamma": layer.gamma if layer.gamma.size else absent,
         }
-        tables.append(pa.table(columns))
-    return tables
+        layers.append(pa.record_batch(columns))
+    return layers
 
 
 def model_folder(spark: SparkSession, output_dir: str | None) -> Folder:
@@ -113,8 +115,8 @@ def save_emulators(folder: Folder, emulators: Mapping[str, Emulator], axis: np.n
     Models of other names that were saved there before are kept.
     """
     spark = folder.spark
-    headers = pa.Table.from_pylist([_header_row(*model) for model in emulators.items()])
-    units = pa.concat_tables(table for model in emulators.items() for table in _unit_rows(*model))
+    headers = pa.Table.from_pylist([header_row(*model) for model in emulators.items()])
+    units = pa.Table.from_batches(layer for model in emulators.items() for layer in unit_rows(*model))
     if axis is not None:
         folder.write_axis(axis)
     # A model exists once its header does, so the units go first.

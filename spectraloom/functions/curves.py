@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from spectraloom.functions import numeric
 from spectraloom.functions.numeric import ColumnOrName
-from spectraloom.layout import PARAMETERS
 
 
 def length(curve: ColumnOrName) -> Column:
@@ -16,7 +15,7 @@ def length(curve: ColumnOrName) -> Column:
     return F.array_size(curve)
 
 
-def is_complete(curve: ColumnOrName, n_modes: int) -> Column:
+def is_complete(curve: ColumnOrName, n_modes: int | Column) -> Column:
     """True if the curve has a finite value at each of ``n_modes`` modes. Never null."""
     # Unlike forall, these functions stay in generated code. NaN sorts above infinity, and
     # array_contains gives null instead of false when an element is null.
@@ -40,7 +39,7 @@ def product(first: ColumnOrName, second: ColumnOrName) -> Column:
     return F.zip_with(first, second, lambda left, right: left * right)
 
 
-def packed(curve: ColumnOrName, parameters: Sequence[str] = PARAMETERS) -> Column:
+def packed(curve: ColumnOrName, parameters: Sequence[str]) -> Column:
     """One array of the named parameters followed by the curve."""
     return F.concat(F.array(*parameters), curve)
 

@@ -42,6 +42,12 @@ def curve_array(matrix: np.ndarray, present: np.ndarray | None = None) -> pa.Lis
     return pa.ListArray.from_arrays(offsets, pa.array(matrix.ravel()), mask=pa.array(~present))
 
 
+def _as_arrow(values: np.ndarray | pa.Array | list, data_type: pa.DataType) -> pa.Array:
+    if isinstance(values, np.ndarray) and values.ndim == 2:
+        values = curve_array(values)
+    return values.cast(data_type) if isinstance(values, pa.Array) else pa.array(values, data_type)
+
+
 def map_blocks(
     rows: DataFrame,
     compute: Callable[[pa.RecordBatch], NewColumns],
@@ -59,18 +65,34 @@ def map_blocks(
     new = StructType.fromDDL(added).fields
     new_types = {field.name: to_arrow_type(field.dataType) for field in new}
 
-    def as_arrow(values, data_type: pa.DataType) -> pa.Array:
-        if isinstance(values, np.ndarray) and values.ndim == 2:
-            values = curve_array(values)
-        return values.cast(data_type) if isinstance(values, pa.Array) else pa.array(values, data_type)
-
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks = (batch.slice(start, BLOCK_ROWS) for batch in batches for start in range(0, len(batch), BLOCK_ROWS))
         with task_context:
             for block in blocks:
                 computed = compute(block)
                 columns = {field.name: block[field.name] for field in kept}
-                columns |= {name: as_arrow(computed[name], kind) for name, kind in new_types.items()}
+                columns |= {name: _as_arrow(computed[name], kind) for name, kind in new_types.items()}
                 yield pa.record_batch(columns)
 
     return rows.mapInArrow(extend, StructType(kept + new))
+
+
+def expand_rows(
+    rows: DataFrame, kept: Sequence[str], expand: Callable[[dict], Iterator[NewColumns]], added: str
+) -> DataFrame:
+    """Turn each row, such as a file or a model, into any number of blocks with the columns of the DDL ``added``.
+
+    Blocks leave the task as they are made. Each of their rows begins with the ``kept`` columns of its origin.
+    """
+    ship_library(rows.sparkSession)
+    new = StructType.fromDDL(added).fields
+    new_types = {field.name: to_arrow_type(field.dataType) for field in new}
+
+    def generate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for origin in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+            for block in expand(origin.to_pylist()[0]):
+                columns = {name: _as_arrow(block[name], kind) for name, kind in new_types.items()}
+                n_rows = len(columns[new[0].name])
+                yield pa.record_batch({name: pa.repeat(origin[name][0], n_rows) for name in kept} | columns)
+
+    return rows.mapInArrow(generate, StructType(rows.select(*kept).schema.fields + new))

@@ -1,5 +1,8 @@
 """The vocabulary and default sizes that all jobs share."""
 
+import math
+import re
+from collections.abc import Iterable, Sequence
 from fractions import Fraction
 from typing import NamedTuple
 
@@ -30,6 +33,17 @@ PARAMETERS = tuple(span.param for span in DEFAULT_RANGES)
 # The same parameters, in the order in which newly trained networks take them.
 MODEL_INPUTS = ("z", "h", "eta_0", "c_min", "omega_b", "n_s", "ln10_10_a_s", "omega_cdm")
 
+# Columns that jobs keep beside the parameters. A parameter of such a name is stored under another one.
+RESERVED_COLUMNS = frozenset(
+    """
+    archive_no axis_key bad_position batch batch_id block boost bucket coefficients count delta draw_no error error_text
+    failed file_name first fit_rmse fitted found held_out intercept kind line_no line_text linear log_pred log_value
+    log_values max_abs_resid mode_idx model_name n_boost n_failures n_linear n_records n_tokens n_twins origin origin_no
+    param picked place position rank reason record_no rejected_text resid rms_resid rmse round route row_id row_pos
+    sample_id settings shard slot spectrum split status stored study study_key unit_values value verdict written_at
+    """.split()
+)
+
 # The halo parameters of a cosmology that names none.
 DEFAULT_HALO = {"c_min": 3.0, "eta_0": 0.75}
 
@@ -64,3 +78,28 @@ SOLVER_TOLERANCE = 0.01
 
 # The number of equal parts into which reports cut a parameter's range.
 PARAMETER_BINS = 10
+
+
+def parameter_space(spans: Iterable[Sequence]) -> list[ParameterRange]:
+    """Check (name, lo, hi) tuples, which may end in a file label, and give each a column name that tables can hold.
+
+    Any name will do. One that is no plain identifier, is reserved, or differs from an earlier one only by case is
+    stored as ``param_<position>``, and lives on as the file label.
+    """
+    space, taken = [], set(RESERVED_COLUMNS)
+    for position, (name, lo, hi, label) in enumerate(ParameterRange(*span) for span in spans):
+        if not (math.isfinite(hi - lo) and lo < hi):
+            raise ValueError(f"{name} needs a finite range with lo below hi, not [{lo}, {hi}]")
+        column = name if re.fullmatch(r"[A-Za-z]\w*", name, re.ASCII) and name.lower() not in taken else None
+        while column is None or column.lower() in taken:
+            column = f"{column}_" if column else f"param_{position}"
+        taken.add(column.lower())
+        space.append(ParameterRange(column, float(lo), float(hi), name if label is None else label))
+    if not space or len({span.file_label for span in space}) < len(space):
+        raise ValueError("a parameter space needs at least one parameter, and none twice")
+    return space
+
+
+def model_inputs(parameters: Sequence[str]) -> tuple[str, ...]:
+    """The order in which a new network takes these parameters: their own, unless they are the default ones."""
+    return MODEL_INPUTS if set(parameters) == set(MODEL_INPUTS) else tuple(parameters)

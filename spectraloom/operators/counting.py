@@ -1,6 +1,8 @@
 """Row counts for the reports that jobs leave beside their tables."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from spectraloom.runtime import collect_bounded
@@ -13,3 +15,17 @@ def tally(rows: DataFrame, *columns: str) -> dict[str, int]:
     counts = rows.groupBy(F.concat_ws("/", *columns).alias("label")).count()
     table = collect_bounded(counts, MAX_LABELS, "a report's counts").sort_by("label")
     return dict(zip(table["label"].to_pylist(), table["count"].to_pylist()))
+
+
+def write_and_count(
+    write: Callable[[DataFrame], DataFrame], rows: DataFrame, conditions: Mapping[str, Column]
+) -> tuple[DataFrame, dict[str, int]]:
+    """Write rows and count those that meet each condition on their way out, so that nothing is read a second time.
+
+    The counts are taken in the write's last stage, where Spark counts a task once however often it is tried.
+    """
+    observation = Observation()
+    counts = [F.count_if(condition).alias(label) for label, condition in conditions.items()]
+    written = write(rows.observe(observation, *counts))
+    # Spark drops the whole plan, and the observation with it, when it can tell that there are no rows.
+    return written, observation.get if observation._jo.getRow().size() else dict.fromkeys(conditions, 0)

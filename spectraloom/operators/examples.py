@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from spectraloom.functions import curves
 from spectraloom.functions.matrices import NewColumns, curve_matrix, map_blocks
 from spectraloom.functions.numeric import population_std
-from spectraloom.layout import MODEL_INPUTS, PARAMETERS
 
 ROW_KEY = ["row_id", "kind", "split"]
 
@@ -44,7 +43,7 @@ def diagnose_rows(params: DataFrame, spectra: DataFrame, n_modes: int) -> DataFr
     )
 
 
-def slot_statistics(examples: DataFrame, inputs: Sequence[str] = PARAMETERS) -> DataFrame:
+def slot_statistics(examples: DataFrame, inputs: Sequence[str]) -> DataFrame:
     """Describe every input and every mode of each kind's examples, in one pass.
 
     A row is named by ``side`` ('input' or 'output') and ``slot_idx``. It has ``n_examples``,
@@ -69,7 +68,7 @@ def slot_statistics(examples: DataFrame, inputs: Sequence[str] = PARAMETERS) ->
     )
 
 
-def standardize(examples: DataFrame, statistics: DataFrame, inputs: Sequence[str] = MODEL_INPUTS) -> DataFrame:
+def standardize(examples: DataFrame, statistics: DataFrame, inputs: Sequence[str]) -> DataFrame:
     """Scale examples to ``inputs`` and ``targets`` by the ``slot_statistics`` of their kind.
 
     A constant position is only shifted. Kinds without statistics give no rows.

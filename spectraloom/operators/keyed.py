@@ -2,8 +2,13 @@
 
 from collections.abc import Callable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from spectraloom.runtime import ship_library
 
 
 def _pick_per_key(rows: DataFrame, keys: Sequence[str], order: Column, pick: Callable) -> DataFrame:
@@ -57,3 +62,34 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows
         )
 
     return dealt(left, 0).join(dealt(right, 1), tile).drop("_block0", "_block1")
+
+
+def apply_with_side(
+    rows: DataFrame,
+    side: DataFrame,
+    keys: Sequence[str],
+    block: Sequence[str],
+    extend: Callable[[pa.Table, pa.Table], pa.Table],
+    added: str,
+    n_tasks: int | None = None,
+) -> DataFrame:
+    """Let ``extend`` add columns to each block of stored rows, given the one row of ``side`` that has its ``keys``.
+
+    The columns ``block`` cut the rows of a key into blocks of a bounded size. A side row, such as an axis or a model,
+    is sent once per block instead of once per row, and never to all tasks. So there may be any number of keys, and a
+    crowded one still spreads. Rows whose key has no side row are left out.
+    """
+    ship_library(rows.sparkSession)
+    schema, place = StructType(rows.schema.fields + StructType.fromDDL(added).fields).toNullable(), [*keys, *block]
+    arrow_schema, side_place = to_arrow_schema(schema), [f"_{name}" for name in place]
+    blocks = rows.select(*place).distinct().select(*keys, *[F.col(name).alias(f"_{name}") for name in place])
+    beside = skew_safe_join(blocks, side, keys)
+    if n_tasks:
+        rows, beside = rows.repartition(n_tasks, *place), beside.repartition(n_tasks, *side_place)
+
+    def apply(some: pa.Table, own: pa.Table) -> pa.Table:
+        if not own.num_rows:
+            return arrow_schema.empty_table()
+        return extend(some, own.drop_columns(side_place)).cast(arrow_schema)
+
+    return rows.groupBy(*place).cogroup(beside.toDF(*beside.columns).groupBy(*side_place)).applyInArrow(apply, schema)

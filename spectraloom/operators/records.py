@@ -5,21 +5,29 @@ kind. Reruns can repeat one sample any number of times, so copies are always col
 aggregation before anything is joined.
 """
 
+from collections.abc import Sequence
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spectraloom.functions.numeric import all_of, is_finite
-from spectraloom.layout import KINDS, PARAMETERS
+from spectraloom.layout import KINDS
 from spectraloom.operators.keyed import first_per_key, last_per_key, skew_safe_join
 from spectraloom.sources.packed_text import is_clean, parse_lines
 from spectraloom.sources.text_folders import SHARD_STEM, SUFFIX
 
 LINE_KEY = ("file_name", "line_no")
 
-# The kind comes last, because sorting is fastest when the leading column tells rows apart.
-SAMPLE_KEY = (*PARAMETERS, "kind")
+
+def parameter_columns(rows: DataFrame) -> list[str]:
+    """The parameters of records, design samples or examples, which are their only columns of single doubles."""
+    return [name for name, data_type in rows.dtypes if data_type == "double"]
+
+
+def sample_key(records: DataFrame) -> list[str]:
+    """What the reruns of a record share. The kind comes last, as sorting is fastest on a telling first column."""
+    return [*parameter_columns(records), "kind"]
 
 
 def file_kind(stem: str = SHARD_STEM) -> Column:
@@ -39,9 +47,9 @@ def in_shards(lines: DataFrame, stem: str = SHARD_STEM) -> DataFrame:
     return lines.withColumn("kind", file_kind(stem)).where(F.col("kind").isNotNull())
 
 
-def clean_records(lines: DataFrame, n_modes: int, with_spectrum: bool = True) -> DataFrame:
+def clean_records(lines: DataFrame, n_modes: int, parameters: Sequence[str], with_spectrum: bool = True) -> DataFrame:
     """The clean records of the shards: where they came from, their kind, parameters and spectrum."""
-    parsed = parse_lines(in_shards(lines), n_modes, with_spectrum=with_spectrum)
+    parsed = parse_lines(in_shards(lines), n_modes, parameters, with_spectrum)
     return parsed.where(is_clean()).drop("verdict", "n_tokens", "bad_position", "rejected_text")
 
 
@@ -65,7 +73,7 @@ def time_batches(lines: DataFrame, n_batches: int) -> list[DataFrame]:
 
 def first_records(records: DataFrame) -> DataFrame:
     """Keep the first record of each sample and kind, by file name and then line."""
-    return first_per_key(records, SAMPLE_KEY, F.struct(*LINE_KEY))
+    return first_per_key(records, sample_key(records), F.struct(*LINE_KEY))
 
 
 def recency() -> Column:
@@ -75,7 +83,7 @@ def recency() -> Column:
 
 def latest_records(records: DataFrame) -> DataFrame:
     """Keep the newest record of each sample and kind."""
-    return last_per_key(records, SAMPLE_KEY, recency())
+    return last_per_key(records, sample_key(records), recency())
 
 
 def kinds_side_by_side(records: DataFrame) -> DataFrame:
@@ -84,7 +92,7 @@ def kinds_side_by_side(records: DataFrame) -> DataFrame:
     Dropping repeats and pairing the kinds take one aggregation, so spectra are shuffled once.
     """
     record = F.struct(*LINE_KEY, "spectrum")
-    return records.groupBy(*PARAMETERS).agg(
+    return records.groupBy(*parameter_columns(records)).agg(
         *[F.min(F.when(F.col("kind") == kind, record)).alias(kind) for kind in KINDS]
     )
 
@@ -96,22 +104,24 @@ def has_both_kinds() -> Column:
 
 def with_sample_id(records: DataFrame, design: DataFrame) -> DataFrame:
     """Add the smallest ``sample_id`` among the design samples with a record's finite parameters."""
+    parameters = parameter_columns(design)
     ids = (
-        design.where(all_of(map(is_finite, PARAMETERS)))
-        .groupBy(*PARAMETERS)
+        design.where(all_of(map(is_finite, parameters)))
+        .groupBy(*parameters)
         .agg(F.min("sample_id").alias("sample_id"))
     )
-    return skew_safe_join(records, ids, PARAMETERS, "left")
+    return skew_safe_join(records, ids, parameters, "left")
 
 
 def with_record_counts(design: DataFrame, lines: DataFrame, n_modes: int) -> DataFrame:
     """Add ``n_linear`` and ``n_boost``, the clean records with each design sample's parameters."""
+    parameters = parameter_columns(design)
     counts = (
-        clean_records(lines.select("file_name", "line_text"), n_modes, with_spectrum=False)
-        .groupBy(*PARAMETERS)
+        clean_records(lines.select("file_name", "line_text"), n_modes, parameters, with_spectrum=False)
+        .groupBy(*parameters)
         .agg(*[F.count_if(F.col("kind") == kind).alias(f"n_{kind}") for kind in KINDS])
     )
-    return skew_safe_join(design, counts, PARAMETERS, "left").fillna(0, ["n_linear", "n_boost"])
+    return skew_safe_join(design, counts, parameters, "left").fillna(0, ["n_linear", "n_boost"])
 
 
 def unfinished_samples(design: DataFrame, lines: DataFrame, n_modes: int) -> DataFrame:

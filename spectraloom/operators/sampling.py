@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from spectraloom.functions.numeric import any_of
 from spectraloom.layout import HELD_OUT, SEED
-from spectraloom.runtime import collect_bounded, materialize
+from spectraloom.operators.keyed import skew_safe_join
+from spectraloom.operators.ordering import with_position
+from spectraloom.runtime import collect_bounded, materialize, scratch_tables
 
 MAX_GROUPS = 64
 
@@ -100,3 +102,17 @@ def with_split(
 def is_validation(rows: DataFrame, keys: Sequence[str], within: str | None = None, seed: int = SEED) -> Column:
     """Return the condition that picks the fixed validation fifth of these training rows."""
     return lowest_lots(rows, lot(keys, seed, "validation"), HELD_OUT, within)
+
+
+def with_validation(rows: DataFrame, keys: Sequence[str], groups: Sequence[str], seed: int = SEED) -> DataFrame:
+    """Add ``held_out`` for the rows that ``is_validation`` picks in each of any number of groups.
+
+    The cuts are a table here. They are found by numbering the lots alone, so no group meets in one task.
+    """
+    lots = lot(keys, seed, "validation")
+    n_held_out = F.expr(f"(count(*) * {HELD_OUT.numerator} + {HELD_OUT.denominator - 1}) div {HELD_OUT.denominator}")
+    with scratch_tables(rows.sparkSession) as store:
+        ranked = with_position(rows.select(*groups, lots.alias("_cut")), ["_cut"], within=groups, store=store)
+        lasts = ranked.groupBy(*groups).agg((n_held_out - 1).alias("position"))
+        cuts = materialize(ranked.join(lasts, [*groups, "position"]).drop("position"))
+    return skew_safe_join(rows, cuts, groups).withColumn("held_out", lots <= F.col("_cut")).drop("_cut")

@@ -20,6 +20,8 @@ from spectraloom.plans.comparisons import (
     solver_sigma8,
     solver_variant_sweep,
 )
+from spectraloom.plans.compression import compress_spectra
+from spectraloom.plans.custom_spaces import custom_space_to_residuals
 from spectraloom.plans.dataset_reports import (
     dataset_shape,
     noisy_spectra,
@@ -28,7 +30,7 @@ from spectraloom.plans.dataset_reports import (
     split_leakage,
     unusable_archive_rows,
 )
-from spectraloom.plans.designs import design_correlations, design_strata_audit, latin_hypercube_design
+from spectraloom.plans.designs import design_correlations, design_strata_audit, fill_design_gaps, latin_hypercube_design
 from spectraloom.plans.estimates import (
     approx_distinct_samples,
     approx_solver_difference_quantiles,
@@ -69,7 +71,12 @@ from spectraloom.plans.shards import (
     quarantine_shard_lines,
     upsert_spectra_store,
 )
-from spectraloom.plans.studies import archives_to_residuals, import_example_archives, sweep_design_archives
+from spectraloom.plans.studies import (
+    archives_to_residuals,
+    audit_archive_pairs,
+    import_example_archives,
+    sweep_design_archives,
+)
 from spectraloom.plans.sweep_audits import (
     bad_values_by_mode,
     failure_causes,
@@ -98,11 +105,14 @@ __all__ = [
     "approx_solver_difference_quantiles",
     "approx_spectrum_bands",
     "archives_to_residuals",
+    "audit_archive_pairs",
     "bad_values_by_mode",
     "bind_solver_settings",
     "clean_and_split",
     "collect_solver_curves",
     "compare_solvers",
+    "compress_spectra",
+    "custom_space_to_residuals",
     "dataset_shape",
     "design_archive_roundtrip",
     "design_correlations",
@@ -119,6 +129,7 @@ __all__ = [
     "external_solver_sweep",
     "failure_causes",
     "failure_rate_by_parameter",
+    "fill_design_gaps",
     "fine_tune_emulator",
     "full_batch_refinement",
     "import_design_archives",

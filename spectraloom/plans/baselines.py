@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from spectraloom.functions.curves import by_mode
 from spectraloom.functions.matrices import curve_matrix
 from spectraloom.functions.numeric import pow10, root_mean_square
-from spectraloom.layout import KINDS, PARAMETERS
+from spectraloom.layout import KINDS
 from spectraloom.operators.examples import slot_statistics
 from spectraloom.plans.inputs import prepared_examples
 from spectraloom.runtime import collect_bounded, local_rows
@@ -59,14 +59,14 @@ def _solve_normal_equations(statistics: pa.Table) -> list[tuple[int, float, list
 def least_squares_baseline(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit each mode's log value as a linear function of the parameters, and score it on both splits.
 
-    One pass gathers the covariances, which leave an 8 by 8 system per kind; a second pass measures the
+    One pass gathers the covariances, which leave one small system per kind; a second pass measures the
     errors. A kind without a unique fit gives no rows. Writes ``least_squares_coefficients``.
     """
     data, out = Folder(spark, data_dir), output_folder(spark, output_dir)
-    examples = prepared_examples(data)
+    examples, parameters = prepared_examples(data), data.parameters
     statistics = collect_bounded(
-        slot_statistics(examples.where(F.col("split") == "train")),
-        len(KINDS) * (len(PARAMETERS) + data.n_modes),
+        slot_statistics(examples.where(F.col("split") == "train"), parameters),
+        len(KINDS) * (len(parameters) + data.n_modes),
         "the training statistics",
     )
     fits = [
@@ -75,14 +75,14 @@ def least_squares_baseline(spark: SparkSession, data_dir: str, output_dir: str |
     schema = "kind string, mode_idx int, intercept double, coefficients array<double>"
     fitted = out.write("least_squares_coefficients", local_rows(spark, fits, schema))
 
-    prediction = sum((F.col("coefficients")[i] * F.col(name) for i, name in enumerate(PARAMETERS)), F.col("intercept"))
+    prediction = sum((F.col("coefficients")[i] * F.col(name) for i, name in enumerate(parameters)), F.col("intercept"))
     errors = [
         root_mean_square(F.when(F.col("split") == split, F.col("error"))).alias(f"{split}_rmse")
         for split in ("train", "test")
     ]
     # The fits are at most one row per kind and mode.
     scores = (
-        examples.select("kind", "split", *PARAMETERS, by_mode("log_values", "log_value"))
+        examples.select("kind", "split", *parameters, by_mode("log_values", "log_value"))
         .join(F.broadcast(fitted), ["kind", "mode_idx"])
         .withColumn("error", prediction - F.col("log_value"))
         .groupBy("kind", "mode_idx")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spectraloom.functions import curves, numeric
-from spectraloom.layout import KINDS, PARAMETERS, RESIDUAL_WINDOW
+from spectraloom.layout import KINDS, RESIDUAL_WINDOW
 from spectraloom.operators.axis import wavenumber, with_wavenumber
 from spectraloom.operators.examples import ROW_KEY, diagnose_rows, slot_statistics, with_zigzags
 from spectraloom.operators.keyed import skew_safe_join
@@ -59,11 +59,11 @@ def split_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Twins of the same kind come from reruns, and twins of the other kind from splitting the kinds apart.
     """
-    params = Folder(spark, data_dir).read("prepared_params")
-    kind = F.col("kind")
+    data = Folder(spark, data_dir)
+    params, kind = data.read("prepared_params"), F.col("kind")
     twins = (
         params.where(F.col("split") == "train")
-        .groupBy(*PARAMETERS)
+        .groupBy(*data.parameters)
         .agg(
             *[F.count_if(kind == name).alias(name) for name in KINDS],
             F.count("*").alias("n_twins"),
@@ -71,7 +71,7 @@ def split_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     same_kind = F.coalesce(*[F.when(kind == name, F.col(name)) for name in KINDS])
-    return skew_safe_join(params.where(F.col("split") == "test"), twins, PARAMETERS).select(
+    return skew_safe_join(params.where(F.col("split") == "test"), twins, data.parameters).select(
         "row_id",
         "kind",
         same_kind.alias("n_same_kind"),
@@ -97,7 +97,8 @@ def parameter_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A parameter that moves no mode of either kind probably never reached the solver.
     """
-    statistics = slot_statistics(prepared_examples(Folder(spark, data_dir), split="train"))
+    data = Folder(spark, data_dir)
+    statistics = slot_statistics(prepared_examples(data, split="train"), data.parameters)
     of_kind = Window.partitionBy("kind")
     per_input = [
         F.struct(
@@ -107,7 +108,7 @@ def parameter_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
             .over(of_kind)
             .alias("input_std"),
         )
-        for slot, name in enumerate(PARAMETERS)
+        for slot, name in enumerate(data.parameters)
     ]
     return (
         statistics.withColumn("per_input", F.array(*per_input))

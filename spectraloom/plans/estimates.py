@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from spectraloom.functions.curves import by_mode
 from spectraloom.functions.numeric import decade
-from spectraloom.layout import PARAMETERS
 from spectraloom.operators.axis import with_wavenumber
 from spectraloom.plans.comparisons import point_differences
 from spectraloom.plans.inputs import sweep_records
@@ -51,12 +50,13 @@ def approx_distinct_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Unlike the number of records, this measure of progress does not rise with reruns.
     """
+    data = Folder(spark, data_dir)
     shards = (
-        sweep_records(Folder(spark, data_dir), with_spectrum=False)
+        sweep_records(data, with_spectrum=False)
         .groupBy("kind", "file_name")
         .agg(
             F.count("*").alias("n_records"),
-            F.hll_sketch_agg(F.xxhash64(*PARAMETERS), DISTINCT_SKETCH_BITS).alias("sketch"),
+            F.hll_sketch_agg(F.xxhash64(*data.parameters), DISTINCT_SKETCH_BITS).alias("sketch"),
         )
     )
     return (

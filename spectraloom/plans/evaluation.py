@@ -14,7 +14,7 @@ from spectraloom.emulator.scoring import ROWS_PER_TASK, predict_spectra, range_r
 from spectraloom.emulator.store import load_by_kind, load_emulator, load_emulators
 from spectraloom.functions import curves
 from spectraloom.functions.numeric import pow10, relative_difference, root_mean_square
-from spectraloom.layout import DEFAULT_HALO, PARAMETER_BINS, PARAMETERS, RESIDUAL_WINDOW, SEED
+from spectraloom.layout import DEFAULT_HALO, PARAMETER_BINS, RESIDUAL_WINDOW, SEED
 from spectraloom.operators.axis import with_wavenumber
 from spectraloom.operators.design import by_parameter, inside_space
 from spectraloom.operators.interpolation import resample_curves
@@ -34,29 +34,32 @@ def _test_scores(data: Folder, variant: str, *measures: str) -> DataFrame:
     return score(prepared_examples(data, split="test"), load_by_kind(data, variant), measures, chosen_by="kind")
 
 
+def summarize_residuals(
+    points: DataFrame, groups: list[str], count_name: str, window: float = RESIDUAL_WINDOW
+) -> DataFrame:
+    """The number, mean and greatest size of each group's ``resid`` values, and how many lie within the window."""
+    return points.groupBy(*groups).agg(
+        F.count("*").alias(count_name),
+        F.avg("resid").alias("mean_resid"),
+        F.max(F.abs("resid")).alias("max_abs_resid"),
+        F.count_if(F.abs("resid") <= window).alias("n_within"),
+    )
+
+
 def residuals_by_mode(
     scores: DataFrame, groups: list[str], count_name: str, window: float = RESIDUAL_WINDOW
 ) -> DataFrame:
-    """The number, mean and greatest size of each mode's ``resid`` values, and how many lie within the window."""
-    return (
-        scores.select(*groups, curves.by_mode("resid", "resid"))
-        .groupBy(*groups, "mode_idx")
-        .agg(
-            F.count("*").alias(count_name),
-            F.avg("resid").alias("mean_resid"),
-            F.max(F.abs("resid")).alias("max_abs_resid"),
-            F.count_if(F.abs("resid") <= window).alias("n_within"),
-        )
-    )
+    """``summarize_residuals`` for each mode of the arrays ``resid``."""
+    points = scores.select(*groups, curves.by_mode("resid", "resid"))
+    return summarize_residuals(points, [*groups, "mode_idx"], count_name, window)
 
 
-def truth_beside_prediction(examples: DataFrame, emulator: Emulator, axis: np.ndarray, keys: list[str]) -> DataFrame:
-    """One row per example and mode: its ``keys``, ``mode_idx``, ``k``, ``truth``, ``pred`` and ``resid``."""
-    scored = score(examples, emulator, ["log_pred"], keep_truth=True)
+def modes_of_predictions(scored: DataFrame, keys: list[str]) -> DataFrame:
+    """Per example with a ``log_pred`` and per mode: its ``keys``, ``mode_idx``, ``truth``, ``pred`` and ``resid``."""
     truth, pred = pow10("mode.log_values"), pow10("mode.log_pred")
     modes = scored.select(*keys, curves.by_mode(F.arrays_zip("log_values", "log_pred"), "mode"))
     resid = relative_difference(pred, truth).alias("resid")
-    return with_wavenumber(modes.select(*keys, "mode_idx", truth.alias("truth"), pred.alias("pred"), resid), axis)
+    return modes.select(*keys, "mode_idx", truth.alias("truth"), pred.alias("pred"), resid)
 
 
 def _describe(emulator: Emulator, axis: np.ndarray) -> dict:
@@ -106,12 +109,13 @@ def emulator_reconstruction_report(
     # Only ids take part in the draw, and its ``n_examples`` winners are broadcast to fetch their spectra.
     drawn = (
         draw_rows(examples.drop("log_values"), ["row_id"], n_examples, seed)
-        .agg(F.sort_array(F.collect_list(F.struct("row_id", *PARAMETERS))).alias("drawn"))
+        .agg(F.sort_array(F.collect_list(F.struct("row_id", *data.parameters))).alias("drawn"))
         .select(F.posexplode("drawn"))
         .select((F.col("pos") + 1).alias("draw_no"), "col.*")
     )
     spectra = prepared_tables(data, emulator.kind, "test")[1]
-    report = truth_beside_prediction(spectra.join(F.broadcast(drawn), "row_id"), emulator, axis, ["draw_no", "row_id"])
+    scored = score(spectra.join(F.broadcast(drawn), "row_id"), emulator, ["log_pred"], keep_truth=True)
+    report = with_wavenumber(modes_of_predictions(scored, ["draw_no", "row_id"]), axis)
     return out.write("reconstruction_report", report)
 
 
@@ -142,10 +146,11 @@ def residual_percentiles(spark: SparkSession, data_dir: str, variant: str = "mai
 
 def worst_test_examples(spark: SparkSession, data_dir: str, variant: str = "main", n_examples: int = 9) -> DataFrame:
     """Rank each kind's worst reproduced test spectra by their greatest residual, with their parameters."""
-    scores = _test_scores(Folder(spark, data_dir), variant, "max_abs_resid", "worst_mode_idx")
+    data = Folder(spark, data_dir)
+    scores = _test_scores(data, variant, "max_abs_resid", "worst_mode_idx")
     # Spark turns a bound on a row number into a top-k in every task, so only the leaders are shuffled.
     place = F.row_number().over(Window.partitionBy("kind").orderBy(F.desc("max_abs_resid"), "row_id"))
-    ranked = scores.select("kind", place.alias("place"), "row_id", *PARAMETERS, "max_abs_resid", "worst_mode_idx")
+    ranked = scores.select("kind", place.alias("place"), "row_id", *data.parameters, "max_abs_resid", "worst_mode_idx")
     return ranked.where(F.col("place") <= n_examples)
 
 
@@ -196,7 +201,7 @@ def nonlinear_emulator_accuracy(
     samples = (
         kinds_side_by_side(sweep_records(data))
         .where(has_both_kinds())
-        .select(*PARAMETERS, curves.product("linear.spectrum", "boost.spectrum").alias("spectrum"))
+        .select(*data.parameters, curves.product("linear.spectrum", "boost.spectrum").alias("spectrum"))
     )
     scores = score(samples, load_by_kind(data, variant), ["resid"])
     return with_wavenumber(residuals_by_mode(scores, [], "n_samples", window), data.axis())
@@ -233,7 +238,7 @@ def emulator_parameter_response(spark: SparkSession, data_dir: str, variant: str
     rows = data.read("prepared_params").where(F.col("split") == "test")
     dealt = spread(rows, "row_id", ROWS_PER_TASK // (2 * len(ranges)))
     return (
-        range_responses(dealt.select("kind", *PARAMETERS), load_by_kind(data, variant), "kind", ranges)
+        range_responses(dealt.select("kind", *data.parameters), load_by_kind(data, variant), "kind", ranges)
         .select("kind", "param", curves.by_mode("delta", "delta"))
         .groupBy("kind", "param", "mode_idx")
         .agg(
@@ -259,10 +264,10 @@ def recover_test_parameters(
     data, out = Folder(spark, data_dir), output_folder(spark, output_dir)
     emulator, ranges = load_emulator(data, model_name), {span.param: span for span in data.ranges()}
     examples = spread(prepared_examples(data, emulator.kind, "test"), "row_id", FITS_PER_TASK)
-    fits = fit_parameters(examples, emulator, [ranges[name] for name in PARAMETERS if name != "z"], n_starts)
+    fits = fit_parameters(examples, emulator, list(ranges), [ranges[name] for name in ranges if name != "z"], n_starts)
     shifts = [
         (F.col("fitted")[index] - F.col(name)) / (ranges[name].hi - ranges[name].lo)
-        for index, name in enumerate(PARAMETERS)
+        for index, name in enumerate(ranges)
     ]
     rows = score(fits, emulator, {"stored_rmse": "rmse"}).select(
         "row_id", "fitted", F.when(F.isnotnull("fitted"), F.array(*shifts)).alias("shifts"), "fit_rmse", "stored_rmse"

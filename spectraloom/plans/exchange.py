@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spectraloom.functions import curves
-from spectraloom.layout import PARAMETERS
 from spectraloom.operators.axis import log_axis
 from spectraloom.operators.examples import ROW_KEY
 from spectraloom.plans.inputs import prepared_examples, prepared_tables
@@ -28,16 +27,17 @@ def export_packed_text(spark: SparkSession, data_dir: str, output_dir: str | Non
     Returns what is read back from those files, each line checked against the axis file beside them.
     """
     data, out = Folder(spark, data_dir), output_folder(spark, output_dir)
-    axis, columns = data.axis(), ["kind", "split", *PARAMETERS]
+    axis, columns = data.axis(), ["kind", "split", *data.parameters]
     records = prepared_examples(data).select(*columns, curves.pow10("log_values").alias("spectrum"))
-    format_lines(records, len(axis)).write.mode("overwrite").partitionBy("kind", "split").text(out.claim("packed"))
+    formatted = format_lines(records, len(axis), data.parameters)
+    formatted.write.mode("overwrite").partitionBy("kind", "split").text(out.claim("packed"))
     write_axis_file(spark, out.claim(AXIS_FILE), axis)
 
     stored = spark.read.text(out.file("packed")).withColumnRenamed("value", "line_text")
     # An empty export has no folders from which Spark could learn the partition columns.
     lines = stored.to(StructType.fromDDL("kind string, split string, line_text string"))
     n_modes = len(read_axis_file(spark, out.file(AXIS_FILE)))
-    return parse_lines(lines, n_modes, strict=True).where(is_record()).select(*columns, "spectrum")
+    return parse_lines(lines, n_modes, data.parameters, strict=True).where(is_record()).select(*columns, "spectrum")
 
 
 def design_archive_roundtrip(
@@ -45,14 +45,16 @@ def design_archive_roundtrip(
     data_dir: str,
     output_dir: str | None = None,
     rows_per_archive: int = archives.DESIGN_ROWS,
+    prefix: str = "",
 ) -> DataFrame:
     """Export the design to NPZ archives under ``design_archives`` and return what they import as.
 
     Archives hold no ids, so ``row_pos`` numbers the rows in ``sample_id`` order, and null comes back as NaN.
+    The names of the files begin with the ``prefix``.
     """
     data, out = Folder(spark, data_dir), output_folder(spark, output_dir)
     labels = data.labels()
-    folder = archives.write_design(data.read("design_samples"), out, labels, rows_per_archive)
+    folder = archives.write_design(data.read("design_samples"), out, labels, rows_per_archive, prefix)
     return archives.read_design(spark, folder, labels)
 
 
@@ -63,38 +65,47 @@ def spectra_archive_roundtrip(
     rows_per_archive: int = archives.EXAMPLE_ROWS,
     kind: str | None = None,
     split: str | None = None,
+    prefix: str = "",
 ) -> DataFrame:
     """Export the train and test sets to NPZ pairs under ``spectra_archives`` and import them again.
 
     Every pair of rows that fits a matrix is exported, NaN and infinities included. ``kind`` and ``split``
-    restrict what is imported; ``row_pos`` numbers each set's rows in ``row_id`` order.
+    restrict what is imported; ``row_pos`` numbers each set's rows in ``row_id`` order. The names of the files
+    begin with the ``prefix``.
     """
     data, out = Folder(spark, data_dir), output_folder(spark, output_dir)
     labels, axis = data.labels(), data.axis()
     params, spectra = prepared_tables(data)
     dense = spectra.where((curves.length("log_values") == len(axis)) & ~F.exists("log_values", lambda x: x.isNull()))
-    folder = archives.write_examples(params.join(dense, ROW_KEY), out, labels, axis, rows_per_archive)
-    return archives.read_examples(spark, folder, labels, axis, kind, split)
+    folder = archives.write_examples(params.join(dense, ROW_KEY), out, labels, axis, rows_per_archive, prefix)
+    return archives.read_examples(spark, folder, labels, axis, kind, split, prefix=prefix)
 
 
 def import_design_archives(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pattern: str = "*.npz"
 ) -> DataFrame:
     """Turn the matching NPZ parameter archives in ``data_dir`` into ``design_samples``, with positions as ids."""
-    design = archives.read_design(spark, data_dir, Folder(spark, data_dir).labels(), pattern)
-    return output_folder(spark, output_dir).write("design_samples", design.withColumnRenamed("row_pos", "sample_id"))
+    data, out = Folder(spark, data_dir), output_folder(spark, output_dir)
+    design = archives.read_design(spark, data_dir, data.labels(), pattern)
+    out.write_ranges(data.ranges())
+    return out.write("design_samples", design.withColumnRenamed("row_pos", "sample_id"))
 
 
 def import_example_series(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, axis_file: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    axis_file: str | None = None,
+    prefix: str | None = None,
 ) -> DataFrame:
     """Turn series of NPZ pairs in ``data_dir``, however large each archive, into the tables that training reads.
 
-    The spectra must be on the axis in ``axis_file``, by default the standard one. A broken pair fails the job.
+    The spectra must be on the axis in ``axis_file``, by default the standard one. Without a ``prefix``, names may begin
+    with anything. A broken pair fails the job, since a gap would shift the positions of all later rows.
     """
-    axis = read_axis_file(spark, axis_file) if axis_file else log_axis()
-    imported = archives.read_examples(spark, data_dir, Folder(spark, data_dir).labels(), axis)
+    data, axis = Folder(spark, data_dir), read_axis_file(spark, axis_file) if axis_file else log_axis()
+    imported = archives.read_examples(spark, data_dir, data.labels(), axis, prefix=prefix)
     # Interleaving the four sets makes positions unique without counting any of them.
     set_no = 2 * (F.col("kind") == "boost").cast("int") + (F.col("split") == "test").cast("int")
-    rows = imported.select((4 * F.col("row_pos") + set_no).alias("row_id"), "kind", "split", *PARAMETERS, "log_values")
-    return write_prepared(output_folder(spark, output_dir), rows, axis)
+    rows = imported.select((4 * F.col("row_pos") + set_no).alias("row_id"), *imported.drop("row_pos").columns)
+    return write_prepared(output_folder(spark, output_dir), rows, axis, data.ranges())

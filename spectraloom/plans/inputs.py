@@ -22,14 +22,14 @@ def sweep_lines(data: Folder, text_dir: str | None = None, pattern: str = SHARD_
 
 def sweep_records(data: Folder, with_spectrum: bool = True) -> DataFrame:
     """The clean records among a folder's ``shard_lines``."""
-    return clean_records(sweep_lines(data), data.n_modes, with_spectrum)
+    return clean_records(sweep_lines(data), data.n_modes, data.parameters, with_spectrum)
 
 
 def stored_parse(data: Folder, text_dir: str | None, stem: str, n_modes: int, strict: bool = False) -> DataFrame:
     """Parse the lines of the table's or a folder's files with this stem, and store only what they say."""
 
     def parse(lines: DataFrame) -> DataFrame:
-        return parse_lines(in_shards(lines, stem), n_modes, strict=strict)
+        return parse_lines(in_shards(lines, stem), n_modes, data.parameters, strict=strict)
 
     if text_dir is None:
         return materialize(parse(sweep_lines(data)))

@@ -1,76 +1,129 @@
 """Jobs on the archives of studies, each of which has an axis of its own.
 
 They read the table ``archive_files``, or an ``archive_dir`` with the files under ``<study>/<batch_id>/``; if a
-``study`` is named, that folder holds its files directly. What a job writes for one study goes to ``studies/<study>``,
-with the study's axis, so that any other job can take that folder as its data.
+``study`` is named, that folder holds its files directly. Files in a folder may be of any size. Each job is one plan
+over all studies, and writes tables with a partition per study. ``<output_dir>/studies/<study>`` shows one study's part
+of them, with its axis, so that any other job can take that path as its data.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import partial, reduce
-from typing import Any
-from urllib.parse import quote
+from functools import partial
+from typing import Any, NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spectraloom.emulator.scoring import score
-from spectraloom.emulator.store import load_emulator, save_emulators
-from spectraloom.emulator.training import LIGHT_RECIPE, Recipe, fit_emulator
+from spectraloom.emulator.by_study import fit_by_study, load_by_study, predict_by_study, save_by_study
+from spectraloom.emulator.store import model_folder
+from spectraloom.emulator.training import LIGHT_RECIPE, Recipe
 from spectraloom.functions import curves
-from spectraloom.operators.axis import with_wavenumber
-from spectraloom.operators.counting import tally
-from spectraloom.operators.ordering import with_position
-from spectraloom.plans.evaluation import emulator_reconstruction_report, residuals_by_mode, truth_beside_prediction
-from spectraloom.plans.preparation import write_prepared
-from spectraloom.runtime import concurrently, local_rows, lookup_side, materialize
+from spectraloom.layout import SEED, model_inputs
+from spectraloom.operators.axis import axis_literal
+from spectraloom.operators.counting import write_and_count
+from spectraloom.operators.examples import ROW_KEY
+from spectraloom.operators.sampling import lot
+from spectraloom.plans.evaluation import modes_of_predictions, summarize_residuals
+from spectraloom.plans.preparation import SET_KEY
+from spectraloom.plans.sweeps import write_sweep_results
+from spectraloom.runtime import concurrently, local_rows, materialize
+from spectraloom.solvers.journal import journal
 from spectraloom.solvers.stand_in import NamedStandIn
-from spectraloom.solvers.sweep import SAMPLES_PER_TASK, SWEEP_SETTINGS, evaluate_design
-from spectraloom.sources.study_archives import PAIR_KEY, scan_archive_folder, unpack_designs, unpack_pairs
-from spectraloom.sources.tables import PARAMETER_FIELDS, Folder, output_folder
+from spectraloom.solvers.sweep import SAMPLES_PER_COMMIT, SAMPLES_PER_TASK, SWEEP_SETTINGS, Calls, evaluate_studies
+from spectraloom.sources.archive_rows import STATUSES, is_sound, read_archives
+from spectraloom.sources.packed_text import AXIS_FILE, read_axis_file
+from spectraloom.sources.study_archives import (
+    DESIGN_FILE,
+    DESIGN_KEY,
+    PAIR_KEY,
+    design_files,
+    design_verdicts,
+    example_files,
+    list_study_files,
+    pair_verdicts,
+    read_pairs,
+    usable_means,
+)
+from spectraloom.sources.tables import SCHEMAS, Folder, output_folder
 
 # The parameters that a Boltzmann solver is set up with. The redshift is given when it is evaluated.
 COSMOLOGY = ("omega_b", "omega_cdm", "h", "n_s", "ln10_10_a_s")
 
-_ORIGIN_FIELDS = "study string, batch_id bigint, row_pos bigint"
-
-
-def _archive_files(data: Folder, archive_dir: str | None, study: str | None) -> DataFrame:
-    found = scan_archive_folder(data.spark, archive_dir, study) if archive_dir else data.read("archive_files")
-    return found if study is None else found.where(F.col("study") == study)
-
-
-def _sound_rows(out: Folder, unpacked: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """Store what was unpacked, by study. List and count the rejected archives under ``name``."""
-    stored = materialize(unpacked.withColumn("folder", F.xxhash64("study")), ["folder"])
-    rejected = out.write(name, stored.where(F.isnotnull("reason")).select(*keys, "reason"))
-    out.report(name, by_cause=tally(rejected.select(F.substring_index("reason", ":", 1).alias("cause")), "cause"))
-    return stored.where(F.isnull("reason")).drop("reason")
-
-
-def _by_study(
-    out: Folder,
-    rows: DataFrame,
-    axes: Mapping[str, np.ndarray],
-    work: Callable[[Folder, DataFrame, np.ndarray], DataFrame | None],
-    schema: str,
+ORIGIN = ["study", "batch_id", "row_pos"]
+
+
+class _Inputs(NamedTuple):
+    data: Folder
+    archives: DataFrame
+    studies: DataFrame
+
+    @classmethod
+    def of(cls, data: Folder, archive_dir: str | None, study: str | None) -> "_Inputs":
+        """A named study needs no table ``studies``, if the data folder has an axis file."""
+        if archive_dir:
+            archives = list_study_files(data.spark, archive_dir, study)
+        else:
+            archives = data.read("archive_files").withColumnRenamed("content", "source")
+        if study is None:
+            return cls(data, archives, data.read("studies"))
+        if data.has("studies"):
+            studies = data.read("studies")
+        else:
+            axis = read_axis_file(data.spark, data.file(AXIS_FILE))
+            studies = local_rows(data.spark, [(study, axis)], SCHEMAS["studies"])
+        return cls(data, *(table.where(F.col("study") == study) for table in (archives, studies)))
+
+
+def _list_rejected(out: Folder, name: str, verdicts: DataFrame, keys: Sequence[str]) -> None:
+    rejected = verdicts.where(~is_sound()).select(*keys, "status", "reason")
+    causes = {status: F.col("status") == status for status in STATUSES}
+    _, counts = write_and_count(partial(out.write, name), rejected, causes)
+    out.report(name, by_cause={cause: count for cause, count in counts.items() if count})
+
+
+def _write_axes(out: Folder, data: Folder, studies: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Write ``k_modes`` for the studies that have a sound archive, and the parameters that all of them share."""
+    out.write_ranges(data.ranges())
+    modes = studies.join(verdicts.where(is_sound()), "study", "left_semi").select("study", curves.by_mode("modes", "k"))
+    return out.write_by_study("k_modes", modes.withColumn("mode_idx", F.col("mode_idx").cast("bigint")))
+
+
+def _import_pairs(inputs: _Inputs, out: Folder, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Write the prepared tables and list what is rejected. Returns the stored spectra and ``k_modes``."""
+    data, labels = inputs.data, inputs.data.labels()
+    verdicts = materialize(pair_verdicts(pairs, inputs.studies, labels))
+    spectra, modes, _ = concurrently(
+        out.spark,
+        lambda: out.write_by_study("prepared_spectra", read_pairs(pairs, verdicts, labels), SET_KEY),
+        lambda: _write_axes(out, data, inputs.studies, verdicts),
+        lambda: _list_rejected(out, "rejected_pairs", verdicts, PAIR_KEY),
+    )
+    out.write_by_study("prepared_params", spectra.select("study", *ROW_KEY, *labels), SET_KEY)
+    return spectra, modes
+
+
+def audit_archive_pairs(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    archive_dir: str | None = None,
+    study: str | None = None,
 ) -> DataFrame:
-    """Run ``work`` on every study's folder, rows and axis, side by side, and unite the results."""
-
-    def run(study: str) -> DataFrame | None:
-        folder = out.child(f"studies/{quote(study, safe='').replace('.', '%2E')}")
-        return work(folder, rows.where(F.col("folder") == F.xxhash64(F.lit(study))).drop("folder"), axes[study])
-
-    nothing = local_rows(out.spark, [], schema)
-    results = concurrently(out.spark, *[partial(run, study) for study in axes])
-    return reduce(DataFrame.union, [part.select(*nothing.columns) for part in results if part is not None], nothing)
+    """Find the train and test pairs under every name prefix, read each in full, and tell which can be trained on.
 
-
-def _with_row_id(rows: DataFrame) -> DataFrame:
-    """Number rows by pair and position. Only the sizes of the pairs are sorted."""
-    sizes = rows.groupBy(*PAIR_KEY).count()
-    firsts = lookup_side(with_position(sizes, PAIR_KEY, name="first", length="count").drop("count"))
-    return rows.join(firsts, list(PAIR_KEY)).select((F.col("first") + F.col("row_pos")).alias("row_id"), *rows.columns)
+    ``status`` is the first that applies of 'unpaired', 'unreadable', 'missing_array', 'other_axis', 'wrong_shape' and
+    'sound'. A sound pair has its number of rows, the number that are finite throughout, and the mean of those per mode.
+    Writes ``archive_audit``, which also gives reasons. ``import_example_archives`` loads the sound pairs of a prefix.
+    """
+    inputs, out = _Inputs.of(Folder(spark, data_dir), archive_dir, study), output_folder(spark, output_dir)
+    pairs, labels = example_files(inputs.archives), inputs.data.labels()
+    verdicts = materialize(pair_verdicts(pairs, inputs.studies, labels))
+    audit = verdicts.join(usable_means(pairs, verdicts, labels), list(PAIR_KEY), "left").select(
+        *["batch_id", "prefix", "kind", "split", "study", "status", "n_rows"],
+        F.when(is_sound(), F.zeroifnull("n_usable")).alias("n_usable"),
+        *["mean_log", "reason"],
+    )
+    return out.write("archive_audit", audit).drop("reason")
 
 
 def import_example_archives(
@@ -79,17 +132,22 @@ def import_example_archives(
     output_dir: str | None = None,
     archive_dir: str | None = None,
     study: str | None = None,
+    prefix: str = "",
 ) -> DataFrame:
     """Turn the sound train and test pairs into each study's prepared tables, with all values as they are.
 
-    ``row_id`` counts through studies, batches, kinds, splits and positions. A pair that is unreadable, incomplete, of
-    unequal lengths or on another axis is listed in ``rejected_pairs``.
+    Only pairs whose names begin with exactly this ``prefix`` count. ``row_id`` counts through studies, batches, kinds,
+    splits and positions. A pair that is incomplete, unreadable, on another axis or of unequal lengths is listed in
+    ``rejected_pairs``.
     """
-    data, out = Folder(spark, data_dir), output_folder(spark, output_dir)
-    axes = data.study_axes(study)
-    unpacked = unpack_pairs(_archive_files(data, archive_dir, study), data.labels(), axes)
-    rows = _with_row_id(_sound_rows(out, unpacked, PAIR_KEY, "rejected_pairs"))
-    return _by_study(out, rows, axes, write_prepared, rows.drop("folder").schema.toDDL())
+    inputs = _Inputs.of(Folder(spark, data_dir), archive_dir, study)
+    return _import_pairs(inputs, output_folder(spark, output_dir), example_files(inputs.archives, prefix))[0]
+
+
+def _draw_per_study(examples: DataFrame, n_examples: int, seed: int) -> DataFrame:
+    """The ``ORIGIN`` and ``draw_no`` of a few random examples of each study. Only each task's leaders are shuffled."""
+    order = Window.partitionBy("study").orderBy(lot(ORIGIN[1:], seed, "draw"), *ORIGIN[1:])
+    return examples.select(*ORIGIN, F.row_number().over(order).alias("draw_no")).where(F.col("draw_no") <= n_examples)
 
 
 def archives_to_residuals(
@@ -99,41 +157,38 @@ def archives_to_residuals(
     archive_dir: str | None = None,
     study: str | None = None,
     recipe: Recipe = LIGHT_RECIPE,
+    prefix: str = "",
+    n_examples: int = 9,
 ) -> DataFrame:
     """Import each study's linear pairs, train an emulator on its axis, and test that on the whole test set.
 
-    A study's folder gets the prepared tables, ``linear_main``, ``residual_summary``, ``reconstruction_report`` and the
-    counts. Returns truth, prediction and residual per test example and mode; nothing for a study with fewer than two
-    train examples.
+    Writes the prepared tables, each study's ``linear_main``, ``test_residuals``, ``residual_summary``, a
+    ``reconstruction_report`` on ``n_examples`` random test spectra, and ``example_counts``. Returns truth, prediction
+    and residual per test example and mode; nothing for a study with fewer than two train examples.
     """
-    data, out = Folder(spark, data_dir), output_folder(spark, output_dir)
-    axes = data.study_axes(study)
-    linear = _archive_files(data, archive_dir, study).where(F.col("file_name").startswith("linear_"))
-    imported = _sound_rows(out, unpack_pairs(linear, data.labels(), axes), PAIR_KEY, "rejected_pairs")
-
-    def emulate(folder: Folder, rows: DataFrame, axis: np.ndarray) -> DataFrame | None:
-        stored, usable = write_prepared(folder, _with_row_id(rows), axis), curves.is_complete("log_values", len(axis))
-        train, test = (stored.where(usable & (F.col("split") == split)) for split in ("train", "test"))
-        trained, counts = concurrently(
-            spark,
-            lambda: fit_emulator(train, "linear", recipe, keys=["batch_id", "row_pos"]),
-            lambda: tally(stored.withColumn("state", F.when(usable, "usable").otherwise("unusable")), "split", "state"),
-        )
-        folder.report("linear_examples", n_modes=len(axis), rows=counts)
-        if trained is None:
-            return None
-        save_emulators(folder, {"linear_main": trained.emulator}, axis)
-        restored = load_emulator(folder, "linear_main", axis)
-        summary = with_wavenumber(residuals_by_mode(score(test, restored, ["resid"]), ["study"], "n_test"), axis)
-        concurrently(
-            spark,
-            lambda: folder.write("residual_summary", summary),
-            lambda: emulator_reconstruction_report(spark, folder.path, folder.path),
-        )
-        return truth_beside_prediction(test, restored, axis, ["study", "batch_id", "row_pos"])
-
-    values = "mode_idx int, k double, truth double, pred double, resid double"
-    return _by_study(out, imported, axes, emulate, f"{_ORIGIN_FIELDS}, {values}")
+    inputs, out = _Inputs.of(Folder(spark, data_dir), archive_dir, study), model_folder(spark, output_dir)
+    stored, modes = _import_pairs(inputs, out, example_files(inputs.archives, prefix).where(F.col("kind") == "linear"))
+    usable = curves.is_complete("log_values", curves.length("log_values"))
+    train, test = (stored.where(usable & (F.col("split") == split)) for split in ("train", "test"))
+    counts = [F.count_if(usable).alias("n_usable"), F.count_if(~usable).alias("n_unusable")]
+    states, _ = concurrently(
+        spark,
+        lambda: fit_by_study(train, "linear", recipe, ORIGIN[1:], model_inputs(inputs.data.parameters)),
+        lambda: out.write("example_counts", stored.groupBy("study", "split").agg(*counts)),
+    )
+    save_by_study(out, "linear_main", states, inputs.studies)
+
+    predicted = predict_by_study(test, inputs.studies, load_by_study(out, "linear_main"))
+    points = modes_of_predictions(predicted, ORIGIN).join(modes, ["study", "mode_idx"])
+    residuals = out.write_by_study("test_residuals", points.select(*ORIGIN, "mode_idx", "k", "truth", "pred", "resid"))
+    summary = summarize_residuals(residuals, ["study", "mode_idx", "k"], "n_test")
+    report = residuals.join(_draw_per_study(test, n_examples, SEED), ORIGIN)
+    concurrently(
+        spark,
+        lambda: out.write_by_study("residual_summary", summary.hint("rebalance", "study")),
+        lambda: out.write_by_study("reconstruction_report", report),
+    )
+    return residuals
 
 
 def sweep_design_archives(
@@ -147,30 +202,45 @@ def sweep_design_archives(
     parameters: Sequence[str] | Mapping[str, str] = COSMOLOGY,
     axis: Sequence[float] | None = None,
     samples_per_task: int = SAMPLES_PER_TASK,
+    samples_per_commit: int = SAMPLES_PER_COMMIT,
+    given: Sequence[str] = ("z",),
+    design_file: str = DESIGN_FILE,
+    solver_label: str | None = None,
 ) -> DataFrame:
     """Call ``solver(settings, k, z)`` for every row of every sound design, on its study's axis or the given one.
 
     Beside the constant ``settings`` the solver gets only the chosen ``parameters``, under their file labels or the
-    names that a mapping gives them. A study's folder gets its axis, ``sweep_results`` with the very settings of each
-    call, and ``failed_samples`` with their messages. Broken designs are listed in ``rejected_designs``.
+    names that a mapping gives them, and after the axis those that are ``given``. Writes each study's axis,
+    ``sweep_results`` with the very settings of each call, and ``failed_samples`` with their messages. Broken designs
+    are listed in ``rejected_designs``. After a stop, the same call solves only what is left.
     """
-    data, out = Folder(spark, data_dir), output_folder(spark, output_dir)
-    labels = data.labels()
+    inputs, out = _Inputs.of(Folder(spark, data_dir), archive_dir, study), output_folder(spark, output_dir)
+    data, labels, studies = inputs.data, inputs.data.labels(), inputs.studies
+    if axis is not None:
+        studies = studies.withColumn("modes", axis_literal(np.array(axis, float)))
     names = dict(parameters) if isinstance(parameters, Mapping) else {name: labels[name] for name in parameters}
     solver = solver or NamedStandIn({span.param: (span.lo, span.hi) for span in data.ranges()}, labels | names)
-    axes = {name: own if axis is None else np.array(axis, float) for name, own in data.study_axes(study).items()}
-    unpacked = unpack_designs(_archive_files(data, archive_dir, study), labels)
-    designs = _sound_rows(out, unpacked, ["study", "batch_id"], "rejected_designs")
+    calls = Calls(solver, dict(settings), names, tuple(given))
+    solve = partial(
+        evaluate_studies,
+        studies=studies,
+        calls=calls,
+        samples_per_task=samples_per_task,
+        samples_per_commit=samples_per_commit,
+    )
+
+    designs = design_files(inputs.archives, design_file)
+    verdicts = materialize(design_verdicts(designs, studies, labels))
+    design, *_ = concurrently(
+        spark,
+        lambda: materialize(read_archives(designs, verdicts, DESIGN_KEY, labels)),
+        lambda: _write_axes(out, data, studies, verdicts),
+        lambda: _list_rejected(out, "rejected_designs", verdicts, DESIGN_KEY),
+    )
     handed = {name: F.lit(value) for name, value in settings.items()} | {names[key]: F.col(key) for key in names}
     as_json = F.to_json(F.struct(*[value.alias(name) for name, value in handed.items()]))
-
-    def sweep(folder: Folder, design: DataFrame, modes: np.ndarray) -> DataFrame:
-        keyed = design.withColumn("sample_id", F.xxhash64("batch_id", "row_pos"))
-        solved = evaluate_design(keyed, solver, modes, settings, samples_per_task, parameters=names, given=["z"])
-        results = folder.write("sweep_results", solved.drop("sample_id").withColumn("settings", as_json))
-        failed = results.where(F.col("status") == "failed").select("batch_id", "row_pos", "error_text")
-        concurrently(spark, lambda: folder.write("failed_samples", failed), lambda: folder.write_axis(modes))
-        return results
-
-    spectra = "status string, linear array<double>, boost array<double>"
-    return _by_study(out, designs, axes, sweep, f"{_ORIGIN_FIELDS}, {PARAMETER_FIELDS}, {spectra}")
+    with journal(out, calls.fingerprint(solver_label)) as kept:
+        solved = kept.results(design, solve, calls.result_fields).drop("axis_key").withColumn("settings", as_json)
+        results = write_sweep_results(out, solved, out.write_by_study)
+    out.write_by_study("failed_samples", results.where(F.col("status") == "failed").select(*ORIGIN, "error_text"))
+    return results.drop("error_text", "settings")

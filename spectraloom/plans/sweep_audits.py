@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 
 from spectraloom.functions.curves import by_mode
 from spectraloom.functions.numeric import is_positive, relative_difference
-from spectraloom.layout import KINDS, PARAMETER_BINS, PARAMETERS
+from spectraloom.layout import KINDS, PARAMETER_BINS
 from spectraloom.operators.axis import with_wavenumber
 from spectraloom.operators.design import by_parameter
 from spectraloom.operators.keyed import skew_safe_join
 from spectraloom.operators.ordering import consecutive_runs
 from spectraloom.operators.records import (
     LINE_KEY,
-    SAMPLE_KEY,
     in_shards,
+    sample_key,
     unfinished_samples,
     with_record_counts,
     worker_rank,
@@ -33,7 +33,8 @@ def sweep_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     Shards whose name holds no plain number are reported under rank -1.
     """
     data = Folder(spark, data_dir)
-    parsed = parse_lines(in_shards(data.read("shard_lines").drop("line_no")), data.n_modes, with_spectrum=False)
+    lines = in_shards(data.read("shard_lines").drop("line_no"))
+    parsed = parse_lines(lines, data.n_modes, data.parameters, with_spectrum=False)
     output = parsed.groupBy(worker_rank().alias("worker_rank")).agg(
         F.count_distinct("file_name").alias("n_files"),
         F.count("*").alias("n_lines"),
@@ -127,13 +128,14 @@ def rerun_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     ``n_versions`` counts their distinct spectra, and ``max_spread`` is the greatest relative range at
     any mode. Each group is named by its first line.
     """
-    key = list(SAMPLE_KEY)
-    records = materialize(sweep_records(Folder(spark, data_dir)))
+    data = Folder(spark, data_dir)
+    records = materialize(sweep_records(data))
+    key = sample_key(records)
     repeated = materialize(
         records.groupBy(*key)
         .agg(F.count("*").alias("n_records"), F.min(F.struct(*LINE_KEY)).alias("first"))
         .where(F.col("n_records") > 1)
-        .select("first.*", "kind", *PARAMETERS, "n_records")
+        .select("first.*", "kind", *data.parameters, "n_records")
     )
     versions = skew_safe_join(records.drop(*LINE_KEY), repeated, key).select(*LINE_KEY, "spectrum").distinct()
     disagreement = (
@@ -151,7 +153,7 @@ def bad_values_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Folder(spark, data_dir)
     value = F.col("value")
     counts = (
-        parse_lines(in_shards(sweep_lines(data)).drop(*LINE_KEY), data.n_modes)
+        parse_lines(in_shards(sweep_lines(data)).drop(*LINE_KEY), data.n_modes, data.parameters)
         .where(is_record())
         .select("kind", by_mode("spectrum", "value"))
         .groupBy("kind", "mode_idx")

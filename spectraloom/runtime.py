@@ -103,13 +103,15 @@ def local_rows(spark: SparkSession, rows: Sequence[tuple], ddl: str) -> DataFram
     return spark.createDataFrame(table, schema).coalesce(1)
 
 
+def tasks_for(spark: SparkSession, n_rows: int, rows_per_task: int) -> int:
+    """How many tasks should share rows that are costly to process. A whole number per slot leaves none idle."""
+    slots = spark.sparkContext.defaultParallelism
+    return max(1, min(n_rows, slots * math.ceil(n_rows / (slots * rows_per_task))))
+
+
 def spread(rows: DataFrame, key: str, rows_per_task: int) -> DataFrame:
     """Partition small rows that are costly to process by their number instead of their bytes."""
-    n_rows = rows.count()
-    slots = rows.sparkSession.sparkContext.defaultParallelism
-    # A whole number of tasks per slot leaves no slot idle at the end.
-    n_tasks = slots * math.ceil(n_rows / (slots * rows_per_task))
-    return rows.repartition(max(1, min(n_rows, n_tasks)), key)
+    return rows.repartition(tasks_for(rows.sparkSession, rows.count(), rows_per_task), key)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

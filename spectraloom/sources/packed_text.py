@@ -1,4 +1,4 @@
-"""The packed text format: one line per sample, eight parameters and then one value per mode.
+"""The packed text format: one line per sample, its parameters and then one value per mode.
 
 There is no header and no id. Text from ``#`` on is a comment, and runs of spaces and tabs separate
 the tokens. Lines are parsed with Arrow's string kernels, because the JVM needs several times as
@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spectraloom.functions.matrices import NewColumns, column_matrix, curve_array, curve_matrix, map_blocks
-from spectraloom.layout import PARAMETERS
 from spectraloom.sources import files
 
 # Every spelling of a number that is read, in either case.
@@ -90,7 +89,7 @@ def _parse_block(text: pa.Array, parameters: Sequence[str], n_modes: int) -> New
 def parse_lines(
     lines: DataFrame,
     n_modes: int,
-    parameters: Sequence[str] = PARAMETERS,
+    parameters: Sequence[str],
     with_spectrum: bool = True,
     strict: bool = False,
 ) -> DataFrame:
@@ -125,7 +124,7 @@ def scientific_lines(matrix: np.ndarray) -> list[str]:
     return [template % tuple(row) for row in matrix.tolist()]
 
 
-def format_lines(records: DataFrame, n_modes: int, parameters: Sequence[str] = PARAMETERS) -> DataFrame:
+def format_lines(records: DataFrame, n_modes: int, parameters: Sequence[str]) -> DataFrame:
     """Replace the parameters and ``spectrum`` by one ``line_text`` that reads back exactly."""
 
     def render(block: pa.RecordBatch) -> NewColumns:

@@ -1,115 +1,102 @@
 """The NPZ files of studies: data sets that other tools made, each on an axis of its own.
 
-A study has numbered batches. A batch may hold a ``design.npz`` and, per kind and split, a pair of
-``<kind>_params_<split>.npz`` and ``<kind>_logpower_<split>.npz``. Files arrive as rows of ``batch_id``, ``study``,
-``file_name`` and ``content``, and tasks unpack them one at a time. Whatever is broken becomes a single row with a
-``reason`` instead of stopping the job.
+A study has numbered batches. A batch may hold a design and, per kind and split, a pair of
+``<prefix><kind>_params_<split>.npz`` and ``<prefix><kind>_logpower_<split>.npz``. Files are rows of ``study``,
+``batch_id``, ``file_name`` and ``source``, and the axes are rows of ``study`` and ``modes``, so one plan serves any
+number of studies. Whatever is broken gets a status and a reason instead of stopping the job.
 """
 
-import io
-import zipfile
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Iterator
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from spectraloom.functions.matrices import curve_array
-from spectraloom.runtime import ship_library
-from spectraloom.sources.archives import PARAMS, SPECTRA, Labels
-from spectraloom.sources.tables import Folder
+from spectraloom.functions.curves import by_mode
+from spectraloom.functions.matrices import NewColumns
+from spectraloom.operators.keyed import skew_safe_join
+from spectraloom.operators.ordering import with_position
+from spectraloom.sources.archive_rows import (
+    PARAMS,
+    Labels,
+    inspect_archives,
+    is_sound,
+    judge_designs,
+    judge_pairs,
+    list_files,
+    list_folders,
+    pair_files,
+    read_archives,
+    scan_archives,
+    top_folder,
+)
 
 DESIGN_FILE = "design.npz"
-PAIR_KEY = ("study", "batch_id", "kind", "split")
-
-_PAIR_NAME = rf"\A(linear|boost)_({PARAMS}|{SPECTRA})_(train|test)\.npz\z"
-_BATCH_PATH = r"/([^/]+)/([0-9]{1,18})/[^/]+\z"
-
-
-class Rejected(Exception):
-    """An archive cannot be used. The message starts with the cause."""
-
-
-def scan_archive_folder(spark: SparkSession, folder: str, study: str | None = None) -> DataFrame:
-    """The files under ``<study>/<batch_id>/``. With a ``study``, the folder itself is its batch 0."""
-    reader, name = spark.read.format("binaryFile"), F.col("_metadata.file_name").alias("file_name")
-    if study is not None:
-        found = Folder(spark, folder).loose_files(reader, "*.npz")
-        return found.select(F.lit(0).cast("bigint").alias("batch_id"), F.lit(study).alias("study"), name, "content")
-    found = reader.load(folder, pathGlobFilter="*.npz", recursiveFileLookup=True)
-    found = found.where(F.col("path").rlike(_BATCH_PATH))
-    of_study, batch_id = (F.regexp_extract("path", _BATCH_PATH, group) for group in (1, 2))
-    return found.select(batch_id.try_cast("bigint").alias("batch_id"), of_study.alias("study"), name, "content")
-
-
-def _arrays(content: bytes | None, names: Iterable[str]) -> list[np.ndarray]:
-    if content is None:
-        raise Rejected("missing_partner: the pair has only one archive")
-    try:
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            return [np.load(io.BytesIO(archive.read(f"{name}.npy"))).astype(np.float64) for name in names]
-    except KeyError as error:
-        raise Rejected(f"missing_array: {error.args[0]}") from error
-    except MemoryError:
-        raise
-    except Exception as error:
-        raise Rejected(f"unreadable: {error}") from error
-
-
-def _parameters(content: bytes | None, labels: Labels) -> dict[str, np.ndarray]:
-    arrays = _arrays(content, labels.values())
-    if len(shapes := {array.shape for array in arrays}) > 1 or arrays[0].ndim != 1:
-        raise Rejected(f"unequal_lengths: parameter arrays of shapes {sorted(shapes)}")
-    return {"row_pos": np.arange(len(arrays[0])), **dict(zip(labels, arrays))}
-
-
-def _unpack(archives: DataFrame, keys: Iterable[str], read: Callable[[dict], dict], fields: list[str]) -> DataFrame:
-    ship_library(archives.sparkSession)
-    added = StructType.fromDDL(", ".join(["row_pos bigint", *fields, "reason string"]))
-    schema = StructType(archives.select(*keys).schema.fields + added.fields)
-    arrow_schema = to_arrow_schema(schema)
-
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (archive,) in (batch.slice(row, 1).to_pylist() for batch in batches for row in range(len(batch))):
-            try:
-                columns = read(archive)
-            except Rejected as rejection:
-                columns = {"row_pos": [None], "reason": [str(rejection)]}
-            for field in arrow_schema:
-                if field.name not in columns:
-                    constant = pa.scalar(archive.get(field.name), field.type)
-                    columns[field.name] = pa.repeat(constant, len(columns["row_pos"]))
-            yield pa.RecordBatch.from_pydict(columns, arrow_schema)
-
-    return archives.mapInArrow(unpack, schema)
-
-
-def unpack_designs(archive_files: DataFrame, labels: Labels) -> DataFrame:
-    """``study``, ``batch_id``, ``row_pos`` and the parameters of every design row, or a ``reason``."""
-    designs = archive_files.where(F.col("file_name") == DESIGN_FILE).dropDuplicates(["study", "batch_id"])
-    fields = [f"`{name}` double" for name in labels]
-    return _unpack(designs, ["study", "batch_id"], lambda design: _parameters(design["content"], labels), fields)
-
-
-def unpack_pairs(archive_files: DataFrame, labels: Labels, axes: Mapping[str, np.ndarray]) -> DataFrame:
-    """``PAIR_KEY``, ``row_pos``, the parameters and ``log_values`` of every stored row, or a ``reason``."""
-    kind, role, split = (F.regexp_extract("file_name", _PAIR_NAME, group) for group in (1, 2, 3))
-    pairs = (
-        archive_files.where(F.col("file_name").rlike(_PAIR_NAME))
-        .groupBy("study", "batch_id", kind.alias("kind"), split.alias("split"))
-        .agg(*[F.first(F.when(role == name, F.col("content")), True).alias(name) for name in (PARAMS, SPECTRA)])
-    )
+DESIGN_KEY = ("study", "batch_id")
+PAIR_KEY = ("study", "batch_id", "prefix", "kind", "split")
+
+
+def list_study_files(spark: SparkSession, folder: str, study: str | None = None) -> DataFrame:
+    """The paths of the files under ``<study>/<batch_id>/``. With a ``study``, the folder itself is its batch 0."""
+    if study is None:
+        batches = list_folders(list_folders(top_folder(spark, folder), "study"), "batch_id")
+    else:
+        batches = top_folder(spark, folder).withColumns({"study": F.lit(study), "batch_id": F.lit("0")})
+    numbered = batches.withColumn("batch_id", F.col("batch_id").try_cast("bigint")).where(F.isnotnull("batch_id"))
+    return list_files(numbered, F.col("file_name").endswith(".npz"))
+
+
+def design_files(archives: DataFrame, name: str = DESIGN_FILE) -> DataFrame:
+    return archives.where(F.col("file_name") == name).withColumn("role", F.lit(PARAMS))
+
+
+def example_files(archives: DataFrame, prefix: str | None = None) -> DataFrame:
+    """The files of the pairs with this prefix, or with any."""
+    found = pair_files(archives).where(F.col("suffix") == "")
+    return found if prefix is None else found.where(F.col("prefix") == prefix)
+
+
+def design_verdicts(designs: DataFrame, studies: DataFrame, labels: Labels) -> DataFrame:
+    """One row per design. One whose study is unknown cannot be solved, and has the status 'other_axis'."""
+    axes = studies.select("study", F.xxhash64("modes").alias("axis_key"))
+    verdicts = skew_safe_join(judge_designs(inspect_archives(designs, DESIGN_KEY, labels)), axes, ["study"], "left")
+    unknown = {"status": "other_axis", "reason": "the study has no axis"}
+    no_axis = is_sound() & F.isnull("axis_key")
+    return verdicts.withColumns({name: F.when(no_axis, text).otherwise(F.col(name)) for name, text in unknown.items()})
 
-    def read(pair: dict) -> dict:
-        columns = _parameters(pair[PARAMS], labels)
-        modes, features = _arrays(pair[SPECTRA], ["modes", "features"])
-        if not np.array_equal(modes, axes.get(pair["study"])):
-            raise Rejected("other_axis: the modes are not those of the study")
-        if features.shape != (expected := (len(columns["row_pos"]), len(modes))):
-            raise Rejected(f"unequal_lengths: features of shape {features.shape} instead of {expected}")
-        return columns | {"log_values": curve_array(features)}
 
-    return _unpack(pairs, PAIR_KEY, read, [*[f"`{name}` double" for name in labels], "log_values array<double>"])
+def pair_verdicts(pairs: DataFrame, studies: DataFrame, labels: Labels) -> DataFrame:
+    """One row per pair of which at least one file exists, judged against the axis of its study."""
+    inspected = skew_safe_join(inspect_archives(pairs, PAIR_KEY, labels), studies, ["study"], "left")
+    return judge_pairs(inspected, F.col("modes")).drop("modes")
+
+
+def read_pairs(pairs: DataFrame, verdicts: DataFrame, labels: Labels) -> DataFrame:
+    """The rows of the sound pairs. ``row_id`` counts through them by ``PAIR_KEY``; only verdicts are sorted."""
+    placed = with_position(verdicts.where(is_sound()), PAIR_KEY, name="first", length="n_rows")
+    rows = read_archives(pairs, placed, PAIR_KEY, labels)
+    return rows.select((F.col("first") + F.col("row_pos")).alias("row_id"), *rows.drop("first", "prefix").columns)
+
+
+def usable_means(pairs: DataFrame, verdicts: DataFrame, labels: Labels) -> DataFrame:
+    """For each sound pair with any, the number of rows that are finite throughout and their ``mean_log`` per mode.
+
+    Tasks return one sum per range of rows, so no spectrum leaves them.
+    """
+
+    def add_up(blocks: Iterator[dict[str, np.ndarray]]) -> Iterator[NewColumns]:
+        n_usable, sums = 0, 0.0
+        for block in blocks:
+            usable = np.isfinite(np.column_stack(list(block.values()))).all(axis=1)
+            n_usable, sums = n_usable + int(usable.sum()), sums + block["log_values"][usable].sum(axis=0)
+        if n_usable:
+            yield {"n_usable": [n_usable], "sums": [sums]}
+
+    return (
+        scan_archives(pairs, verdicts, PAIR_KEY, labels, add_up, "n_usable bigint, sums array<double>")
+        .select(*PAIR_KEY, "n_usable", by_mode("sums", "total"))
+        .groupBy(*PAIR_KEY, "mode_idx")
+        .agg(F.sum("n_usable").alias("n_usable"), (F.sum("total") / F.sum("n_usable")).alias("mean"))
+        .groupBy(*PAIR_KEY, "n_usable")
+        .agg(F.sort_array(F.collect_list(F.struct("mode_idx", "mean")))["mean"].alias("mean_log"))
+    )

@@ -1,46 +1,64 @@
 """Folders of named Parquet tables.
 
 Jobs read a data folder and write an output folder. Both keep table ``name`` at ``name.parquet``,
-a file or a folder of files, so the output of one job can be the data of the next.
+a file or a folder of files, so the output of one job can be the data of the next. A folder's ``param_space``
+decides which parameter columns its tables have, and its ``k_modes`` how long its spectra are.
+
+Tables of many studies have a partition per study. Under ``studies/<key>`` a folder shows the partitions of one study
+as tables of their own, so that every job can take a single study as its data.
 """
 
+import hashlib
 import json
 import logging
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from spectraloom.layout import DEFAULT_RANGES, N_MODES, PARAMETERS, ParameterRange
-from spectraloom.runtime import collect_bounded, shared_root, write_parquet
+from spectraloom.layout import DEFAULT_RANGES, N_MODES, PARAMETERS, ParameterRange, parameter_space
+from spectraloom.runtime import collect_bounded, local_rows, shared_root, write_parquet
 from spectraloom.sources import files
 
 log = logging.getLogger(__name__)
 
 MAX_MODES = 100_000
 MAX_PARAMETERS = 1_000
-MAX_STUDIES = 100
+
+# A study's key is its name if that is fit for a path, and else the SHA-256 of the name.
+STUDY_KEY = "study_key"
+_PLAIN_NAME = "[A-Za-z0-9][A-Za-z0-9_-]{0,62}"
+_STUDY_FOLDER = re.compile("(.+)/studies/([^/]+)/?")
 
 # A backlog is worked off in batches that each save their progress. Files that are copied in with an old
 # modification time still count, whereas Spark by default skips those older than a week.
 STREAM_OPTIONS = {"maxBytesPerTrigger": 256 * 2**30, "maxFileAge": "36500d"}
 
-PARAMETER_FIELDS = ", ".join(f"{name} double" for name in PARAMETERS)
+# The tables whose columns go on with one double per parameter.
+_BEFORE_PARAMETERS = {
+    "design_samples": "sample_id bigint",
+    "prepared_params": "row_id bigint, kind string, split string",
+}
+
+
+def parameter_fields(parameters: Iterable[str]) -> str:
+    return ", ".join(f"{name} double" for name in parameters)
 
+
+# The columns of the known tables, with the default parameters.
 SCHEMAS = {
+    **{name: f"{fields}, {parameter_fields(PARAMETERS)}" for name, fields in _BEFORE_PARAMETERS.items()},
     "param_space": "param string, dim_idx int, file_label string, lo double, hi double",
     "k_modes": "mode_idx bigint, k double",
-    "design_samples": f"sample_id bigint, {PARAMETER_FIELDS}",
     "shard_lines": "file_name string, line_no bigint, line_text string, written_at timestamp",
     "sweep_failures": "sample_id bigint, worker_rank int, logged_at timestamp, error_text string",
-    "prepared_params": f"row_id bigint, kind string, split string, {PARAMETER_FIELDS}",
     "prepared_spectra": "row_id bigint, kind string, split string, log_values array<double>",
     "emulators": (
         "model_name string, kind string, input_names array<string>, input_mean array<double>, "
@@ -76,13 +94,22 @@ class Folder:
         return f"{self.path}/{name}"
 
     def table_path(self, name: str) -> str:
-        return self.file(f"{name}.parquet")
+        own, study = self.file(f"{name}.parquet"), _STUDY_FOLDER.fullmatch(str(self.path))
+        if study and not files.exists(self.spark, own):
+            return f"{study[1]}/{name}.parquet/{STUDY_KEY}={study[2]}"
+        return own
 
     def has(self, name: str) -> bool:
         return files.exists(self.spark, self.table_path(name))
 
+    def schema(self, name: str) -> str:
+        """The columns of a known table, with this folder's parameters."""
+        if name in _BEFORE_PARAMETERS:
+            return f"{_BEFORE_PARAMETERS[name]}, {parameter_fields(self.parameters)}"
+        return SCHEMAS[name]
+
     def read(self, name: str) -> DataFrame:
-        reader = self.spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else self.spark.read
+        reader = self.spark.read.schema(self.schema(name)) if name in SCHEMAS else self.spark.read
         return reader.parquet(self.table_path(name))
 
     def loose_files(self, reader: DataFrameReader | DataStreamReader, pattern: str) -> DataFrame:
@@ -94,7 +121,7 @@ class Folder:
 
     def stream(self, name: str) -> DataFrame:
         """Read a table's files as they arrive."""
-        reader = self.spark.readStream.schema(SCHEMAS[name]).options(**STREAM_OPTIONS)
+        reader = self.spark.readStream.schema(self.schema(name)).options(**STREAM_OPTIONS)
         path = self.table_path(name)
         if files.is_file(self.spark, path):
             # A file stream has to watch a folder.
@@ -125,10 +152,21 @@ class Folder:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(partition_by).parquet(self.claim_table(name))
 
+    def write_by_study(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Like ``write``, with a partition for each ``study``."""
+        return self.write(name, rows.withColumn(STUDY_KEY, _study_key()), [STUDY_KEY, *partition_by]).drop(STUDY_KEY)
+
+    def of_study(self, study: str) -> "Folder":
+        """One study's part of all that was written by study."""
+        key = study if re.fullmatch(_PLAIN_NAME, study) else hashlib.sha256(study.encode()).hexdigest()
+        return self.child(f"studies/{key}")
+
+    def _fetch(self, name: str, max_rows: int) -> pa.Table:
+        return _fetch_once(self, name, max_rows, files.version(self.spark, self.table_path(name)))
+
     @cached_property
     def _axis(self) -> np.ndarray:
-        modes = collect_bounded(self.read("k_modes"), MAX_MODES, "the wavenumber axis")
-        return modes.sort_by("mode_idx")["k"].to_numpy()
+        return self._fetch("k_modes", MAX_MODES).sort_by("mode_idx")["k"].to_numpy()
 
     def axis(self) -> np.ndarray:
         """The wavenumbers of ``k_modes`` in mode order. They are read once."""
@@ -148,23 +186,33 @@ class Folder:
         vars(self).pop("_axis", None)
 
     def ranges(self) -> list[ParameterRange]:
-        """The rows of ``param_space`` in stored order, or the default ranges if there is no such table."""
-        if not self.has("param_space"):
-            log.info("%s has no param_space; using the default ranges", self.path)
-            return list(DEFAULT_RANGES)
-        space = collect_bounded(self.read("param_space"), MAX_PARAMETERS, "the parameter space")
-        rows = space.sort_by("dim_idx").select(ParameterRange._fields).to_pylist()
-        return [ParameterRange(**row) for row in rows]
+        """The rows of ``param_space`` in stored order, or the default ranges if there is no such table.
+
+        Studies share the parameters of the folder that holds them.
+        """
+        if self.has("param_space"):
+            rows = self._fetch("param_space", MAX_PARAMETERS).sort_by("dim_idx").select(ParameterRange._fields)
+            return parameter_space(tuple(row.values()) for row in rows.to_pylist())
+        if study := _STUDY_FOLDER.fullmatch(str(self.path)):
+            return Folder(self.spark, study[1]).ranges()
+        log.debug("%s has no param_space; using the default ranges", self.path)
+        return list(DEFAULT_RANGES)
+
+    @property
+    def parameters(self) -> tuple[str, ...]:
+        """The parameter columns in stored order."""
+        return tuple(span.param for span in self.ranges())
+
+    def write_ranges(self, ranges: Sequence[ParameterRange]) -> None:
+        """Store the ranges as ``param_space``, unless they hold in this folder already."""
+        if list(ranges) != self.ranges():
+            rows = [(span.param, dim, span.file_label, span.lo, span.hi) for dim, span in enumerate(ranges)]
+            self.write("param_space", local_rows(self.spark, rows, SCHEMAS["param_space"]))
 
     def labels(self) -> dict[str, str]:
         """Each parameter's name in archive files."""
         return {span.param: span.file_label for span in self.ranges()}
 
-    def study_axes(self, only: str | None = None) -> dict[str, np.ndarray]:
-        """The axis of every study, or of one."""
-        studies = collect_bounded(self.read("studies"), MAX_STUDIES, "the studies").to_pylist()
-        return {row["study"]: np.array(row["modes"]) for row in studies if only in (None, row["study"])}
-
     def report(self, name: str, **figures) -> None:
         """Log a job's figures and keep them beside its tables."""
         log.info("%s: %.400s", name, figures)
@@ -181,6 +229,16 @@ class Folder:
             return None
 
 
+def _study_key() -> Column:
+    return F.when(F.col("study").rlike(rf"\A{_PLAIN_NAME}\z"), F.col("study")).otherwise(F.sha2("study", 256))
+
+
+@lru_cache(maxsize=32)
+def _fetch_once(folder: Folder, name: str, max_rows: int, version: tuple[str, ...]) -> pa.Table:
+    """A small table that nearly every job needs. It is read again only when the ``version`` of its files changes."""
+    return collect_bounded(folder.read(name), max_rows, f"the table {name}")
+
+
 def output_folder(spark: SparkSession, output_dir: str | None) -> Folder:
     """The folder that a job writes to: the given one, else a new one in the shared folder."""
     if output_dir is None:

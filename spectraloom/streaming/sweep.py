@@ -7,9 +7,8 @@ from spectraloom.emulator.scoring import score
 from spectraloom.emulator.store import load_by_kind
 from spectraloom.functions import curves
 from spectraloom.functions.numeric import population_std
-from spectraloom.layout import PARAMETERS
 from spectraloom.operators.keyed import tiled_join
-from spectraloom.operators.records import LINE_KEY, clean_records, in_shards
+from spectraloom.operators.records import LINE_KEY, clean_records, in_shards, parameter_columns
 from spectraloom.runtime import scratch_tables
 from spectraloom.sources.batched_table import BatchedTable, History, KeyedTable
 from spectraloom.sources.packed_text import is_clean, parse_lines, passes
@@ -42,9 +41,9 @@ def stream_ingest_spectra(
     records, which are returned, and 'quarantine' with the text and reason of all other non-blank lines.
     """
     data, out = Folder(spark, data_dir), output_folder(spark, output_dir)
-    parsed = parse_lines(in_shards(data.stream("shard_lines")), data.n_modes)
+    parsed = parse_lines(in_shards(data.stream("shard_lines")), data.n_modes, data.parameters)
     routed = parsed.where(passes("blank")).select(
-        *[*LINE_KEY, "written_at", "kind", *PARAMETERS],
+        *[*LINE_KEY, "written_at", "kind", *data.parameters],
         F.when(is_clean(), curves.log10("spectrum")).alias("log_values"),
         F.when(is_clean(), "accepted").otherwise("quarantine").alias("route"),
         F.when(~is_clean(), F.col("verdict")).alias("reason"),
@@ -67,7 +66,7 @@ def stream_emulator_monitor(
     """
     data, out = Folder(spark, data_dir), output_folder(spark, output_dir)
     measures = ["rms_resid", "max_abs_resid", "n_outside"]
-    records = clean_records(data.stream("shard_lines").drop("written_at"), data.n_modes)
+    records = clean_records(data.stream("shard_lines").drop("written_at"), data.n_modes, data.parameters)
     scores = score(records, load_by_kind(data, variant), measures, chosen_by="kind")
     return append_to_table(scores.select(*LINE_KEY, "kind", *measures), out, "emulator_scores", ["kind"], interval)
 
@@ -82,7 +81,7 @@ def stream_sweep_progress(
     data, out = Folder(small_state_session(spark), data_dir), output_folder(spark, output_dir)
     lines = in_shards(_timed(data.stream("shard_lines"))).drop(*LINE_KEY)
     progress = (
-        parse_lines(lines, data.n_modes, with_spectrum=False)
+        parse_lines(lines, data.n_modes, data.parameters, with_spectrum=False)
         .where(passes("blank"))
         .groupBy(F.window("written_at", PROGRESS_WINDOW), "kind")
         .agg(
@@ -107,7 +106,7 @@ def stream_mode_statistics(
     """
     data, out = Folder(small_state_session(spark), data_dir), output_folder(spark, output_dir)
     statistics = (
-        clean_records(data.stream("shard_lines").select("file_name", "line_text"), data.n_modes)
+        clean_records(data.stream("shard_lines").select("file_name", "line_text"), data.n_modes, data.parameters)
         .select("kind", curves.by_mode("spectrum", "value"))
         .withColumn("log_value", F.log10("value"))
         .groupBy("kind", "mode_idx")
@@ -172,6 +171,7 @@ def _new_pairs(new: DataFrame, earlier: DataFrame) -> DataFrame:
 
     The time slot is part of the join key, so a sample's reruns at other times are never even compared.
     """
+    parameters = parameter_columns(new)
 
     def slot(offset: int) -> Column:
         return F.floor((F.unix_micros("written_at") + offset) / (2 * _REACH))
@@ -179,7 +179,7 @@ def _new_pairs(new: DataFrame, earlier: DataFrame) -> DataFrame:
     def side(kind: str, slots: Column, *rounds: DataFrame) -> DataFrame:
         first, second = (records.withColumn("round", F.lit(number)) for number, records in enumerate(rounds))
         return first.union(second).where(F.col("kind") == kind).select(
-            *[*PARAMETERS, "round", slots.alias("slot")],
+            *[*parameters, "round", slots.alias("slot")],
             F.col("file_name").alias(f"{kind}_file"),
             F.col("line_no").alias(f"{kind}_line"),
             F.unix_micros("written_at").alias(f"{kind}_time"),
@@ -189,10 +189,10 @@ def _new_pairs(new: DataFrame, earlier: DataFrame) -> DataFrame:
     linear = side("linear", slot(0), new.union(earlier), new)
     boost = side("boost", F.explode(F.array(slot(-_REACH), slot(_REACH))), new, earlier)
     return (
-        tiled_join(linear, boost, [*PARAMETERS, "slot", "round"])
+        tiled_join(linear, boost, [*parameters, "slot", "round"])
         .where(F.abs(F.col("linear_time") - F.col("boost_time")) <= _REACH)
         .select(
-            *["linear_file", "linear_line", "boost_file", "boost_line", *PARAMETERS],
+            *["linear_file", "linear_line", "boost_file", "boost_line", *parameters],
             curves.product("linear", "boost").alias("nonlinear"),
         )
     )
@@ -208,7 +208,7 @@ def stream_pair_kinds(
     batch reads only the buckets of time that its own lines can reach.
     """
     data, out = Folder(spark, data_dir), output_folder(spark, output_dir)
-    records = clean_records(_timed(data.stream("shard_lines")), data.n_modes)
+    records = clean_records(_timed(data.stream("shard_lines")), data.n_modes, data.parameters)
     seen = History(out, "seen_records", F.floor(F.unix_micros("written_at") / _BUCKET))
     pairs = BatchedTable(out, "paired_spectra", _new_pairs(records, records).schema)
     reach = [F.timestamp_micros(F.unix_micros("written_at") + offset) for offset in (-_REACH, _REACH)]

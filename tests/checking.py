@@ -2,14 +2,14 @@
 
 import json
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from spectraloom import statements
 from spectraloom.emulator.descent import Phase
@@ -122,6 +122,13 @@ def final_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def count_jobs(spark: SparkSession, action: Callable) -> tuple:
+    """What an action returns, and the number of Spark jobs that it takes."""
+    scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+    before = scheduler.numTotalJobs()
+    return action(), scheduler.numTotalJobs() - before
+
+
 def expected_rows(folder: str, job: str) -> list[dict]:
     """What a job's own SQL statement gives."""
     return sql(folder, f"FROM ({statements.by_job()[job]})")

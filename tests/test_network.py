@@ -1,5 +1,6 @@
 """The network's arithmetic, its storage, and the distributed sums that training rests on."""
 
+from collections.abc import Iterator
 from itertools import islice
 
 import numpy as np
@@ -7,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from spectraloom.emulator import store
-from spectraloom.emulator.descent import Adam, Phase, adam_epochs, full_batch_descent, held_out_rmse
+from spectraloom.emulator.descent import Adam, Phase, adam_updates, full_batch_descent, held_out_rmse
+from spectraloom.emulator.gangs import Gang
 from spectraloom.emulator.network import Emulator, Scalers
 from spectraloom.emulator.store import load_emulator, load_emulators, save_emulators
 from spectraloom.emulator.training_set import FAN_IN, Layout, training_set
@@ -80,15 +82,18 @@ def test_exact_steps_do_not_depend_on_the_layout(spark, examples, odd_dir):
 
 
 @pytest.mark.parametrize("batch_size", [60, 25])
-def test_epochs_learn_and_repeat_exactly_after_shards_are_lost(examples, batch_size):
-    phase = Phase(0.03, batch_size, 6)
+def test_epochs_learn_and_repeat_exactly_from_the_stored_shards(examples, batch_size):
+    def epochs(adam: Adam) -> Iterator[tuple[Adam, float]]:
+        reader = data.within(Gang(0, 1, "unused"))
+        while True:
+            adam, _ = adam_updates(reader, model, adam, Phase(0.03, batch_size, 6))
+            yield adam, held_out_rmse(reader, model.with_theta(adam.theta))
+
     with shards_of(examples, layout=Layout(2, stripe_rows=10, stripes_per_shard=5), seed=1) as data:
         model = Emulator.untrained("linear", MODEL_INPUTS, data.scalers(), [16], seed=0).astype(np.float32)
-        first = list(islice(adam_epochs(data, model, Adam.at(model.theta), phase), 6))
+        first = list(islice(epochs(Adam.at(model.theta)), 6))
         assert first[-1][1] < 0.7 * held_out_rmse(data, model)
-        data.shards.unpersist(blocking=True)
-        again = islice(adam_epochs(data, model, first[3][0], phase), 2)
-        assert [loss for _, loss in again] == [loss for _, loss in first[4:]]
+        assert [loss for _, loss in islice(epochs(first[3][0]), 2)] == [loss for _, loss in first[4:]]
 
 
 @pytest.mark.parametrize("phase, n_steps", [(Phase(1e-2, 20, 1), 8), (Phase(1e-3, 20, 1, accumulation=3), 3)])
@@ -96,6 +101,6 @@ def test_an_epoch_is_that_of_a_single_machine_on_every_row(spark, examples, odd_
     model = load_emulator(Folder(spark, odd_dir), "linear_main")
     rows = sql(odd_dir, "FROM examples WHERE kind = 'linear' AND split = 'train' ORDER BY row_id")
     with shards_of(examples, dtype=float, layout=Layout(3, stripe_rows=7, stripes_per_shard=2)) as data:
-        adam, _ = next(adam_epochs(data, model, Adam.at(model.theta), phase))
+        adam, _ = adam_updates(data, model, Adam.at(model.theta), phase)
     assert (len(rows), adam.n_steps) == (152, n_steps)
     np.testing.assert_allclose(adam.theta, next(plain_adam(model, rows, phase)).theta, atol=1e-10)

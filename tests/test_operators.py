@@ -8,14 +8,15 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from spectraloom.operators.counting import write_and_count
 from spectraloom.operators.interpolation import align_series, resample_curves
 from spectraloom.operators.ordering import consecutive_runs, with_position
 from spectraloom.operators.percentiles import exact_percentiles
 from spectraloom.operators.sampling import draw_rows, lot, lowest_lots, portions, with_split
 from spectraloom.plans.inputs import physical_points
-from spectraloom.runtime import collect_bounded, local_rows, lookup_side
+from spectraloom.runtime import collect_bounded, local_rows, lookup_side, materialize
 from spectraloom.sources.tables import Folder
-from tests.checking import assert_same_rows, final_plan, rows_of
+from tests.checking import assert_same_rows, count_jobs, final_plan, rows_of
 from tests.made_up import AXIS, INF
 
 
@@ -133,3 +134,11 @@ def test_nothing_large_leaves_the_executors(spark, session_settings):
     with session_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert "Broadcast" in final_plan(spark.range(9).join(lookup_side(spark.range(5), 5), "id"))
         assert "Broadcast" not in final_plan(spark.range(9).join(lookup_side(spark.range(6), 5), "id"))
+
+
+@pytest.mark.parametrize("n_rows", [0, 100])
+def test_rows_are_counted_by_the_job_that_writes_them(spark, n_rows):
+    rows = spark.range(100).where(F.lit(bool(n_rows)))
+    conditions = {"even": F.col("id") % 2 == 0, "negative": F.col("id") < 0}
+    (written, counts), n_jobs = count_jobs(spark, lambda: write_and_count(materialize, rows, conditions))
+    assert (written.count(), counts, n_jobs) == (n_rows, {"even": n_rows // 2, "negative": 0}, 1)

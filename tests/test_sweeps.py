@@ -14,9 +14,10 @@ from pyspark.errors import PySparkException
 
 from spectraloom import plans
 from spectraloom.layout import KINDS, PARAMETERS
+from spectraloom.plans import sweeps
 from spectraloom.solvers.stand_in import StandInSolver, scaled_stand_in
 from tests.checking import assert_same_rows, expected_rows, parameters_of, report, rows_of, sql, text_of, without
-from tests.made_up import AXIS, HI, LO, config, sample
+from tests.made_up import AXIS, HI, LO, TABLES, config, sample
 
 STAND_IN = StandInSolver(dict(zip(PARAMETERS, zip(LO, HI))))
 
@@ -35,6 +36,13 @@ def calls_in(folder: Path) -> list[dict]:
     return [json.loads(path.read_text()) for path in folder.glob("*.call")]
 
 
+def stored_samples(spark, out: str) -> list[dict]:
+    """What the journal of a stopped sweep holds, once the last of its tasks has ended."""
+    while spark.sparkContext._jsc.sc().taskScheduler().runningTasksByExecutors().toString() != "Map(driver -> 0)":
+        time.sleep(0.1)
+    return sql(out, f"FROM '{out}/sweep_journal/*/*/part-*.parquet'")
+
+
 def test_sweep_solves_each_sample_once_and_writes_shards(spark, odd_dir, out, tmp_path):
     results = rows_of(plans.spectra_sweep(spark, odd_dir, out, logging_calls(STAND_IN, tmp_path), {"mode": "fast"}))
     assert_same_rows(without(results, "error_text"), sql(odd_dir, "FROM stand_in_spectra"))
@@ -94,6 +102,43 @@ def test_a_stop_with_default_settings_loses_no_finished_task(spark, odd_dir, out
     assert spark.read.parquet(f"{out}/resumed_failures.parquet").where("error_text <> ''").count() == 4
 
 
+def test_a_stopped_sweep_goes_on_and_a_finished_one_starts_afresh(spark, folder_with, out, tmp_path):
+    def solver(settings, k):
+        if settings["z"] == 5 and not (tmp_path / "mended").exists():
+            os._exit(1)
+        return STAND_IN(settings, k)
+
+    def sweep(folder: str) -> int:
+        before = len(calls_in(tmp_path))
+        results = plans.spectra_sweep(spark, folder, out, logged, samples_per_commit=2)
+        assert_same_rows(results.drop("error_text"), sql(folder, "FROM stand_in_spectra"))
+        assert report(out, "sweep") == {"submitted": 41, "finished": 39, "failed": 2}
+        return len(calls_in(tmp_path)) - before
+
+    logged, design = logging_calls(solver, tmp_path), [(i, *sample(i)) for i in range(38)]
+    design += [(-1, *sample(0, h=None)), (-2, *sample(0, h=np.nan)), (99, *sample(0, z=5.0))]
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        sweep(folder_with(design_samples=design))
+    stored = {row["sample_id"] for row in stored_samples(spark, out)}
+    (tmp_path / "mended").touch()
+    edited = folder_with(design_samples=[(row[0], *sample(77)) if row[0] == max(stored) else row for row in design])
+    assert sweep(edited) == 41 - len(stored) + 1
+    assert sweep(edited) == 41
+
+
+def test_a_native_sweep_goes_on_unless_its_settings_have_changed(spark, odd_dir, out, tmp_path, monkeypatch):
+    def sweep(gain: int) -> list[dict]:
+        return rows_of(plans.external_solver_sweep(spark, odd_dir, out, solver, {"gain": gain}))
+
+    solver, n_samples = logging_calls(STAND_IN, tmp_path), len(TABLES["design_samples"])
+    for gain in (1, 2):
+        with monkeypatch.context() as patched, pytest.raises(TypeError):
+            patched.setattr(sweeps, "_report", None)
+            sweep(gain)
+    assert len(sweep(2)) == n_samples
+    assert sorted(call["gain"] for call in calls_in(tmp_path)) == [1] * n_samples + [2] * n_samples
+
+
 def test_a_native_solver_may_raise_crash_or_hang(spark, folder_with):
     def solver(settings, k):
         print("chatter that must not reach the replies", flush=True)

@@ -2,12 +2,13 @@
 
 A call takes in the Parquet files that have arrived in the data folder's table since the last call with
 the same output folder, and returns the job's current table. With an ``interval`` such as "1 minute" it
-keeps following the table until it is stopped.
+keeps following the table until it is stopped. ``follow_text_shards`` does the same for a folder of growing text files.
 
 Workers flush hours late, and every line counts, so no job uses a watermark. Aggregates whose size does
 not depend on the number of lines live in Spark's state store; anything that does is kept in a table.
 """
 
+from spectraloom.streaming.shards import follow_text_shards
 from spectraloom.streaming.solvers import stream_solver_differences
 from spectraloom.streaming.sweep import (
     stream_emulator_monitor,
@@ -19,6 +20,7 @@ from spectraloom.streaming.sweep import (
 )
 
 __all__ = [
+    "follow_text_shards",
     "stream_emulator_monitor",
     "stream_ingest_spectra",
     "stream_mode_statistics",

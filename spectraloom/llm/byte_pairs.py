@@ -4,8 +4,8 @@ To encode a word, its runs of bytes are looked up in the rank map, and the merge
 bytes in order of rank. The parts of the word are packed one to a code point meanwhile. A merge is then one ``replace``,
 which takes pairs from the left as BPE does, and the work grows only in proportion to the word's length.
 
-Words repeat, so the distinct words of the corpus are counted first. The most frequent are folded once and become a
-second constant map, and every other word is folded where it stands. No text is shuffled, and no Python runs in tasks.
+Words repeat, so the distinct words of the corpus are counted first. The most frequent are folded once, into a table of
+bounded size from which tasks copy their ids. Every other word is folded where it stands. No text is shuffled.
 """
 
 import base64
@@ -14,14 +14,22 @@ import re
 import zlib
 from collections import defaultdict
 from collections.abc import Callable, Sequence
+from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spectraloom.llm.arrays import from_binary, list_column, to_binary
 from spectraloom.llm.frames import doc_id, let, whole_text
 from spectraloom.llm.rank_files import Vocabulary
+from spectraloom.llm.texts import Columns, Texts, map_texts
+from spectraloom.runtime import collect_bounded, materialize, scratch_tables
+from spectraloom.sources import files
 
 # The split pattern that goes with the byte-level vocabularies of 50,000 tokens.
 SPLIT_PATTERN = r"""'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -44,9 +52,10 @@ RECENT_CODE_POINTS = {
     """,
 }
 
-# The frequent words go to every task, so their number and their length are bounded.
-FREQUENT_WORDS = 2**19
+# Every worker holds the frequent words, so their bytes are bounded: in all, and for each. A byte gives at most one id.
+FREQUENT_BYTES = 2**24
 FREQUENT_WORD_BYTES = 64
+CLASSES_PER_DOUBLING = 8
 
 SLOTS_PER_TOKEN = 4
 
@@ -61,10 +70,13 @@ def _constant(value: list | dict, data_type: str) -> Column:
 
 def split_words(text: Column, pattern: str = SPLIT_PATTERN) -> Column:
     """The matches of a split pattern, with the character classes of Unicode 16."""
+    extended = pattern
     for name, ranges in RECENT_CODE_POINTS.items():
         recent = "".join(re.sub(r"\w+", r"\\x{\g<0>}", ranges).split())
-        pattern = pattern.replace(name, rf"[{name}[\p{{Cn}}&&[{recent}]]]")
-    return F.regexp_extract_all(text, F.lit(f"(?U){pattern}"), 0)
+        extended = extended.replace(name, rf"[{name}[\p{{Cn}}&&[{recent}]]]")
+    # The extended classes are much slower, and differ only at code points that are unassigned or beyond 16 bits.
+    slow, fast = (F.regexp_extract_all(text, F.lit(f"(?U){form}"), 0) for form in (extended, pattern))
+    return F.when(text.rlike(r"[^\x00-\u036F](?<=\p{Cn})|[\x{10000}-\x{10FFFF}]"), slow).otherwise(fast)
 
 
 def _rank_map(vocabulary: Vocabulary) -> Callable[[Column], Column]:
@@ -110,8 +122,8 @@ def encode_word(word: Column, vocabulary: Vocabulary) -> Column:
     """The ids of one non-empty word. A token that no merge leads to is given for the whole word alone."""
     unmerged = sorted(token for token in vocabulary.ranks.keys() - vocabulary.merges.keys() if len(token) > 1)
     whole_words = {token.hex().upper(): [vocabulary.ranks[token]] for token in unmerged}
-    whole = _constant(whole_words, "map<string, array<int>>")[F.hex(word)]
-    return F.coalesce(whole, let(word.cast("binary"), lambda data: _fold_merges(data, vocabulary)))
+    folded = let(word.cast("binary"), lambda data: _fold_merges(data, vocabulary))
+    return F.coalesce(_constant(whole_words, "map<string, array<int>>")[F.hex(word)], folded) if unmerged else folded
 
 
 def decode_ids(ids: Column, vocabulary: Vocabulary) -> Column:
@@ -126,39 +138,89 @@ def decode_ids(ids: Column, vocabulary: Vocabulary) -> Column:
     return F.array_join(F.transform(ids, piece), "").cast("binary")
 
 
-def _slot(word: Column, n_slots: int) -> Column:
-    return F.crc32(word.cast("binary")) % n_slots
-
-
-def _frequent_words(words: DataFrame, vocabulary: Vocabulary, n_slots: int) -> Callable[[Column], Column]:
-    """Encode the most frequent repeated word of each hash slot. Gives the lookup of their ids, null for other words."""
-    counts = words.where(F.octet_length("word") <= FREQUENT_WORD_BYTES).groupBy("word").count()
-    by_slot = counts.where(F.col("count") > 1).groupBy(_slot(F.col("word"), n_slots).alias("slot"))
-    winners = by_slot.agg(F.max(F.struct("count", "word"))["word"].alias("word"))
-    dealt = winners.repartition(words.sparkSession.sparkContext.defaultParallelism, "word")
-    table = dealt.withColumn("ids", _listed(encode_word(F.col("word"), vocabulary))).toArrow()
-    slots = table.take(pc.index_in(np.arange(n_slots), table["slot"].combine_chunks()))
-    known, ids = (_constant(slots[name].to_pylist(), "array<string>") for name in ("word", "ids"))
-    return lambda word: F.when(known[_slot(word, n_slots)] == word, ids[_slot(word, n_slots)])
-
-
-def _listed(ids: Column) -> Column:
-    """Ids as one string, which is much cheaper than an array to ship to a task, to look up and to join."""
-    return F.array_join(ids.cast("array<string>"), ",")
+def _hashes(words: pa.Array) -> np.ndarray:
+    spelled = Texts.of(words)
+    return spelled.hash_words(np.zeros(len(spelled.data), bool))[0]
+
+
+class _Folded(NamedTuple):
+    """Words with the raw bytes of their ``ids``, in the order of their hashes."""
+
+    hashes: np.ndarray
+    words: pa.Array
+    ids: pa.Array
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of each word, or null."""
+        distinct = words.dictionary_encode()
+        # In rising order, the table is read from front to back, which is several times faster.
+        order = np.argsort(hashes := _hashes(distinct.dictionary))
+        places = self.hashes.searchsorted(hashes[order])
+        places = pa.array(places, mask=places == len(self.hashes))
+        places = pc.if_else(pc.equal(self.words.take(places), distinct.dictionary.take(order)), places, None)
+        return self.ids.take(places).take(np.argsort(order)[distinct.indices.to_numpy()])
+
+    def stretches(self, texts: pa.ListArray) -> pa.Array:
+        """Cut lists of words into single unknown ones, as ``word``, and the runs of known ones between, as ``ids``."""
+        words, edges = texts.flatten(), texts.offsets.to_numpy() - texts.offsets[0].as_py()
+        ids = self._look_up(words)
+        is_unknown = ids.is_null().to_numpy(zero_copy_only=False)
+        unknown = np.flatnonzero(is_unknown)
+        cuts = np.flatnonzero(np.bincount(np.concatenate([edges, unknown, unknown + 1])))
+        values, offsets = from_binary(ids.fill_null(b""), np.int32)
+        unknown_words = words.take(pa.array(cuts[:-1], mask=~is_unknown[cuts[:-1]]))
+        stretches = pa.StructArray.from_arrays([list_column(values, offsets[cuts]), unknown_words], ["ids", "word"])
+        return list_column(stretches, cuts.searchsorted(edges))
+
+
+@lru_cache(maxsize=1)
+def _read_folded(paths: Sequence[str]) -> _Folded:
+    """Load the stored frequent words, once per worker. A broadcast would have to pass through the application."""
+
+    def read(path: str) -> _Folded:
+        with files.open_binary(path) as stream:
+            words, ids = (column.combine_chunks() for column in pq.ParquetFile(stream).read(use_threads=False))
+        return _Folded(_hashes(words), words, to_binary(ids.values.to_numpy(), ids.offsets.to_numpy().astype(np.int64)))
+
+    hashes, words, ids = zip(*map(read, paths))
+    order = np.argsort(hashes := np.concatenate(hashes))
+    return _Folded(hashes[order], pa.concat_arrays(words).take(order), pa.concat_arrays(ids).take(order))
+
+
+def _fold_frequent(words: DataFrame, vocabulary: Vocabulary, max_bytes: int) -> DataFrame:
+    """Encode repeated words from the most frequent down, by whole classes of frequency, as far as their bytes fit."""
+    spark, n_bytes = words.sparkSession, F.octet_length("word")
+    counts = words.where(n_bytes <= FREQUENT_WORD_BYTES).groupBy("word").count().where(F.col("count") > 1)
+    with scratch_tables(spark) as store:
+        repeated = store(counts.select("word", F.floor(-CLASSES_PER_DOUBLING * F.log2("count")).alias("rarity")))
+        sizes = repeated.groupBy("rarity").agg(F.sum(n_bytes).alias("n_bytes"))
+        classes = collect_bounded(sizes, 64 * CLASSES_PER_DOUBLING, "the classes of frequency").sort_by("rarity")
+        fitting = classes["rarity"].to_numpy()[classes["n_bytes"].to_numpy().cumsum() <= max_bytes]
+        frequent = repeated.where(F.col("rarity").isin(fitting.tolist()))
+        dealt = frequent.repartition(spark.sparkContext.defaultParallelism, "word")
+        return materialize(dealt.select("word", encode_word(F.col("word"), vocabulary).alias("ids")))
 
 
 def encode_documents(
-    docs: DataFrame, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN, frequent_words: int = FREQUENT_WORDS
+    docs: DataFrame, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN, frequent_bytes: int = FREQUENT_BYTES
 ) -> DataFrame:
     """Per document, ``doc_id`` and the array of its token ``ids``, which ``decode_ids`` turns back into its bytes.
 
-    Each match of the ``pattern`` is encoded on its own, and the strings of special tokens are ordinary text.
-    ``frequent_words`` affects only the speed. A null or empty text has no ids, and texts and words of any length are
-    encoded whole. Of equal merges the leftmost comes first. Null ids and repeated rows come back as they are, other
-    columns are ignored, and an empty table gives no rows.
+    Each match of the ``pattern``, which may not be empty, is encoded on its own, and the strings of special tokens are
+    ordinary text. ``frequent_bytes`` affects only the speed. A null or empty text has no ids, and texts and words of
+    any length are encoded whole. Of equal merges the leftmost comes first. Null ids and repeated rows come back as they
+    are, other columns are ignored, and an empty table gives no rows.
     """
-    texts, words = docs.select(doc_id(), whole_text()), split_words(F.col("text"), pattern)
-    ids_of = _frequent_words(texts.select(F.explode(words).alias("word")), vocabulary, frequent_words)
-    by_word = F.transform(words, lambda word: F.coalesce(ids_of(word), _listed(encode_word(word, vocabulary))))
-    ids = F.from_json(F.concat(F.lit("["), F.array_join(by_word, ","), F.lit("]")), "array<int>")
-    return texts.select("doc_id", ids.alias("ids"))
+    split = docs.select(doc_id(), split_words(whole_text(), pattern).alias("words"))
+    # An outer explode keeps the optimizer from splitting every text once more, to test whether it has a word.
+    words = split.select(F.explode_outer("words").alias("word"))
+    folded = tuple(_fold_frequent(words, vocabulary, frequent_bytes).inputFiles())
+
+    def look_up(texts: pa.Array) -> Columns:
+        return {"stretches": _read_folded(folded).stretches(texts)}
+
+    def ids_of(stretch: Column) -> Column:
+        return F.when(stretch["word"].isNull(), stretch["ids"]).otherwise(encode_word(stretch["word"], vocabulary))
+
+    rows = map_texts(split, look_up, "stretches array<struct<ids: array<int>, word: string>>", "words")
+    return rows.select("doc_id", F.flatten(F.transform("stretches", ids_of)).alias("ids"))

@@ -89,10 +89,17 @@ class Texts:
         return hashes, np.searchsorted(starts, self.offsets)
 
 
+def _byte_offsets(column: pa.Array) -> np.ndarray:
+    """Where each value begins in a column of strings, of bytes, or of lists of those."""
+    if pa.types.is_list(column.type):
+        return _byte_offsets(column.values)[column.offsets.to_numpy()]
+    return offsets_of(pc.binary_length(column).to_numpy())
+
+
 def _blocks(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
     """Cut batches to ``BLOCK_BYTES`` of the column. A longer value is a block of its own."""
     for batch in batches:
-        offsets, start = offsets_of(pc.binary_length(batch[column]).to_numpy()), 0
+        offsets, start = _byte_offsets(batch[column]), 0
         while start < len(batch):
             end = max(start + 1, np.searchsorted(offsets, offsets[start] + BLOCK_BYTES, "right") - 1)
             yield batch.slice(start, end - start)

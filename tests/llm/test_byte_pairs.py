@@ -13,7 +13,7 @@ from spectraloom.llm import queries
 from spectraloom.llm.byte_pairs import decode_ids, encode_documents, split_words
 from spectraloom.llm.rank_files import Vocabulary, read_rank_file
 from spectraloom.runtime import local_rows
-from tests.llm.corpus import ODD_ROWS, bag, documents, numbered, runs_python
+from tests.llm.corpus import ODD_ROWS, bag, documents, numbered
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SINGLE_BYTES = {bytes([value]): value for value in range(256)}
@@ -37,11 +37,11 @@ def hard_texts() -> list[str]:
 
 
 @pytest.mark.parametrize(
-    "name, odd_rows, frequent_words", [(queries.RANK_FILE, ODD_ROWS, 5_000), ("byte_bpe_multi_50k.tiktoken", [], 1)]
+    "name, odd_rows, frequent_bytes", [(queries.RANK_FILE, ODD_ROWS, 40_000), ("byte_bpe_multi_50k.tiktoken", [], 0)]
 )
-def test_ids_equal_the_library_s_and_decode_to_the_text(spark, name, odd_rows, frequent_words):
+def test_ids_equal_the_library_s_and_decode_to_the_text(spark, name, odd_rows, frequent_bytes):
     vocabulary, rows = installed(spark, name), odd_rows + numbered(hard_texts())
-    encoded = encode_documents(documents(spark, rows), vocabulary, frequent_words=frequent_words)
+    encoded = encode_documents(documents(spark, rows), vocabulary, frequent_bytes=frequent_bytes)
     found = encoded.withColumn("data", decode_ids(F.col("ids"), vocabulary)).toArrow().to_pylist()
     encode = library_encoder(vocabulary)
     expected = Counter((row[0], tuple(encode(row[1] or "")), (row[1] or "").encode()) for row in rows)
@@ -69,7 +69,15 @@ def test_a_token_without_a_merge_counts_only_as_a_whole_word(spark):
     vocabulary = Vocabulary(SINGLE_BYTES | {b"aa": 256, b"aab": 257, b"xyz": 300})
     encoded = encode_documents(documents(spark, numbered(["aaab", "aaaab", "xyz", "xyzz"])), vocabulary)
     assert [row.ids for row in encoded.orderBy("doc_id").collect()] == [[256, 97, 98], [256, 257], [300], [*b"xyzz"]]
-    assert not runs_python(encoded)
+
+
+def test_the_plan_does_not_grow_with_the_frequent_words(spark):
+    def plan_size(n_words: int) -> int:
+        text = " ".join(map(str, range(n_words)))
+        encoded = encode_documents(documents(spark, numbered([text] * 2)), Vocabulary(SINGLE_BYTES | {b"12": 256}))
+        return len(encoded._jdf.queryExecution().executedPlan().toString())
+
+    assert plan_size(20_000) < 1.1 * plan_size(10)
 
 
 def test_decoding_keeps_broken_characters_and_refuses_unknown_ids(spark):

@@ -12,12 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spectraloom.functions.matrices import NewColumns, map_blocks
-from spectraloom.operators.ordering import sorted_slices
 from spectraloom.operators.solver_points import CURVE_KEY, gather_curves
 
-
-def _point_of(series: str) -> Column:
-    return F.when(F.col("series") == series, F.struct("k", "pk", "series"))
+PIECES_PER_CELL = 8
 
 
 def _between(left: Column, right: Column) -> Column:
@@ -26,34 +23,47 @@ def _between(left: Column, right: Column) -> Column:
     return F.when(left["k"] == F.col("k"), left["pk"]).otherwise(line)
 
 
-def _self_contained_slices(points: DataFrame, keys: Sequence[str], series: Sequence[str]) -> DataFrame:
-    """Cut groups into slices by k, and lend each slice the nearest outside points of every series."""
-    sliced = sorted_slices(points, [*keys, "k"]).drop("_serial")
-    ends = sliced.groupBy(*keys, "_slice").agg(
-        *[F.min(_point_of(name)).alias(f"first_{name}") for name in series],
-        *[F.max(_point_of(name)).alias(f"last_{name}") for name in series],
+def _into_cells(pieces: DataFrame, keys: Sequence[str], base: str, pieces_per_cell: int) -> DataFrame:
+    """Cut each group's range of k into cells in which a few pieces begin, and copy pieces to the cells that need them.
+
+    Adds ``cell`` and its ``bounds``. A piece goes to all cells from the start of the piece before it to that of the one
+    after it, which lends a cell at most two pieces per series. The cells are planned on one short row per piece.
+    """
+    name, home = [*keys, "series", "piece"], F.col("home")
+    # Of pieces that begin at one k the base's is last, so its first point lies in its own cell.
+    by_start = Window.partitionBy(*keys).orderBy("start", F.col("series") == base, "series", "piece")
+    along = Window.partitionBy(*keys, "series").orderBy("place")
+    first = F.coalesce(F.lag(home).over(along), home)
+    last = F.coalesce(F.lead(home).over(along), F.max(home).over(Window.partitionBy(*keys)))
+    routes = (
+        pieces.where(F.size("point_idxs") > 0)
+        .select(*name, F.array_min("k_values").alias("start"))
+        .withColumn("place", F.row_number().over(by_start) - 1)
+        .withColumn("end", F.lead("start", pieces_per_cell).over(by_start))
+        .withColumn("home", F.expr(f"place div {pieces_per_cell:d}"))
+        .withColumn("cells", F.sequence(first, last))
+        .select(*name, "place", "start", "end", F.explode_outer("cells").alias("cell"))
     )
-    others = Window.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
-    nearest = [F.max(f"last_{name}").over(others.orderBy("_slice")) for name in series]
-    nearest += [F.min(f"first_{name}").over(others.orderBy(F.desc("_slice"))) for name in series]
-    lent = ends.select(*keys, "_slice", F.array_compact(F.array(*nearest)).alias("nearest"))
-    borrowed = lent.select(*keys, "_slice", F.inline("nearest"), F.lit(False).alias("wanted"))
-    return sliced.unionByName(borrowed, allowMissingColumns=True)
+    bounds = F.when(F.col("place") == F.col("cell") * pieces_per_cell, F.struct("start", "end"))
+    return pieces.join(routes, name).withColumn("bounds", F.max(bounds).over(Window.partitionBy(*keys, "cell")))
 
 
-def align_series(points: DataFrame, keys: Sequence[str], base: str, others: Sequence[str]) -> DataFrame:
+def align_series(
+    pieces: DataFrame, keys: Sequence[str], base: str, others: Sequence[str], pieces_per_cell: int = PIECES_PER_CELL
+) -> DataFrame:
     """Read the ``others`` at every point of the ``base`` series that has the same ``keys``.
 
-    Takes ``series``, ``point_idx``, ``k`` and ``pk``. Returns the keys, ``point_idx``, ``k``, the base's
-    ``previous_k`` and one column of values per series. All series are sorted together once, and
-    neighbours are found in that order rather than by a range join. Groups are cut into slices,
-    so that none has to fit into one task.
+    Takes stored ``usable_pieces`` with a ``series``. Returns the keys, ``point_idx``, ``k``, the base's ``previous_k``
+    and one column of values per series. Pieces travel whole and are unpacked only in their cell, where one sort finds
+    all neighbours. A cell's size is bounded however long the curves are and however much their grids differ.
     """
-    series = [base, *others]
-    rows = points.select(*keys, "series", "point_idx", "k", "pk", (F.col("series") == base).alias("wanted"))
-    rows = _self_contained_slices(rows, keys, series)
+    series, k, bounds = [base, *others], F.col("k"), F.col("bounds")
+    points = F.inline(F.arrays_zip("point_idxs", "k_values", "pk_values")).alias("point_idx", "k", "pk")
+    in_cell = (k >= bounds["start"]) & (bounds["end"].isNull() | (k < bounds["end"]))
+    rows = _into_cells(pieces, keys, base, pieces_per_cell).select(*keys, "series", "cell", "bounds", points)
+    rows = rows.withColumn("wanted", (F.col("series") == base) & in_cell)
     # At an equal k the base sorts last, which makes the equal point its left neighbour.
-    by_k = Window.partitionBy(*keys, "_slice").orderBy("k", "wanted")
+    by_k = Window.partitionBy(*keys, "cell").orderBy("k", "wanted")
     neighbours = {f"left_{name}": F.expr(f"lag(`{name}`) ignore nulls").over(by_k) for name in series}
     neighbours |= {f"right_{name}": F.expr(f"lead(`{name}`) ignore nulls").over(by_k) for name in others}
     return (

@@ -12,7 +12,8 @@ from spectraloom.operators.keyed import skew_safe_join
 CURVE_KEY = ["config_id", "solver", "flavor", "z"]
 POINT_KEY = [*CURVE_KEY, "point_idx"]
 
-_PIECE = 16_384
+# A curve is cut into pieces of so many point numbers, so that none has to fit into one row or one task.
+PIECE_POINTS = 16_384
 _STRETCH = 64
 
 
@@ -36,18 +37,58 @@ def usable_points(points: DataFrame) -> DataFrame:
     return latest_points(points).where(is_usable())
 
 
+def _with_h(rows: DataFrame, configs: DataFrame) -> DataFrame:
+    return skew_safe_join(rows, configs.where(is_positive("h")).select("config_id", "h"), ["config_id"])
+
+
+def _if_scaled(**converted: Column) -> dict[str, Column]:
+    return {name: F.when(F.col("solver") == "a", value).otherwise(F.col(name)) for name, value in converted.items()}
+
+
 def in_physical_units(points: DataFrame, configs: DataFrame, keep_h: bool = False) -> DataFrame:
     """Convert solver a's points to 1/Mpc and Mpc^3. Configs without a usable h lose all points."""
-    scaled = F.col("solver") == "a"
-    hubble = configs.where(is_positive("h")).select("config_id", "h")
-    converted = {
-        "k": F.when(scaled, physical_wavenumber("k", "h")).otherwise(F.col("k")),
-        "pk": F.when(scaled, physical_power("pk", "h")).otherwise(F.col("pk")),
-    }
-    physical = skew_safe_join(points, hubble, ["config_id"]).withColumns(converted)
+    converted = _if_scaled(k=physical_wavenumber("k", "h"), pk=physical_power("pk", "h"))
+    physical = _with_h(points, configs).withColumns(converted)
     return physical if keep_h else physical.drop("h")
 
 
+def usable_pieces(points: DataFrame, keys: Sequence[str] = CURVE_KEY, piece_points: int = PIECE_POINTS) -> DataFrame:
+    """The ``usable_points``, packed into one row per curve and ``piece`` by the same shuffle that settles versions.
+
+    A row has ``point_idxs``, ``k_values`` and ``pk_values`` by rising point, which may be empty, and ``n_dropped``, the
+    points whose latest version is unusable. Points are packed before they leave the task that reads them.
+    """
+    piece = F.expr(f"point_idx div {piece_points:d}").alias("piece")
+    version = F.struct("point_idx", "computed_at", "k", "pk", is_usable().alias("usable"))
+    versions, kept = F.col("versions"), F.col("kept")
+
+    def is_kept(own: Column, place: Column) -> Column:
+        return own["usable"] & ~F.get(versions, place + 1)["point_idx"].eqNullSafe(own["point_idx"])
+
+    return (
+        points.groupBy(*keys, piece)
+        .agg(F.sort_array(F.collect_list(version)).alias("versions"))
+        .withColumn("kept", F.filter(versions, is_kept))
+        .select(
+            *keys,
+            "piece",
+            kept["point_idx"].alias("point_idxs"),
+            kept["k"].alias("k_values"),
+            kept["pk"].alias("pk_values"),
+            (F.size(F.array_distinct(versions["point_idx"])) - F.size(kept)).alias("n_dropped"),
+        )
+    )
+
+
+def pieces_in_physical_units(pieces: DataFrame, configs: DataFrame) -> DataFrame:
+    """Like ``in_physical_units``, with one lookup of h for a whole piece."""
+    converted = _if_scaled(
+        k_values=F.transform("k_values", lambda k: physical_wavenumber(k, "h")),
+        pk_values=F.transform("pk_values", lambda pk: physical_power(pk, "h")),
+    )
+    return _with_h(pieces, configs).withColumns(converted).drop("h")
+
+
 def gather_curves(points: DataFrame) -> DataFrame:
     """One row per curve, with ``point_idxs``, ``k_values`` and ``pk_values`` by rising point."""
     ordered = F.sort_array(F.collect_list(F.struct("point_idx", "k", "pk")))
@@ -77,7 +118,7 @@ def integrate_curves(points: DataFrame, integrand: Column) -> DataFrame:
     in_piece = Window.partitionBy(*CURVE_KEY, "piece").orderBy("point_idx")
     in_curve = Window.partitionBy(*CURVE_KEY).orderBy("piece")
     return (
-        points.withColumns({"point": point, "piece": F.expr(f"point_idx div {_PIECE}")})
+        points.withColumns({"point": point, "piece": F.expr(f"point_idx div {PIECE_POINTS}")})
         .withColumn("area", trapezoid(F.lag("point").over(in_piece), F.col("point")))
         .groupBy(*CURVE_KEY, "piece")
         .agg(

@@ -18,11 +18,11 @@ from spectraloom.operators.solver_points import (
     gather_curves,
     in_physical_units,
     integrate_curves,
-    is_usable,
     latest,
-    latest_points,
     missing_points,
+    pieces_in_physical_units,
     requested_curves,
+    usable_pieces,
     usable_points,
 )
 from spectraloom.plans.inputs import physical_points
@@ -150,9 +150,13 @@ def solver_sigma8(spark: SparkSession, data_dir: str) -> DataFrame:
     return variances.where(F.col("n_points") >= 2).withColumn("sigma8", F.sqrt("integral")).drop("integral")
 
 
-def _overlay(points: DataFrame) -> DataFrame:
+def _stored_pieces(data: Folder) -> DataFrame:
+    return materialize(usable_pieces(data.read("solver_points")))
+
+
+def _overlay(pieces: DataFrame, configs: DataFrame) -> DataFrame:
     aligned = align_series(
-        points.withColumn("series", F.concat_ws("_", "solver", "flavor")),
+        pieces_in_physical_units(pieces, configs).withColumn("series", F.concat_ws("_", "solver", "flavor")),
         keys=["config_id", "z"],
         base="a_nonlinear",
         others=[name for name in SERIES if name != "a_nonlinear"],
@@ -167,12 +171,12 @@ def compare_solvers(spark: SparkSession, data_dir: str, output_dir: str | None =
     their values and how many configs were skipped for their h.
     """
     data, out = Folder(spark, data_dir), output_folder(spark, output_dir)
-    points, configs = materialize(latest_points(data.read("solver_points"))), data.read("solver_configs")
-    overlay, n_dropped, n_skipped = concurrently(
+    configs = data.read("solver_configs")
+    pieces, n_skipped = concurrently(spark, lambda: _stored_pieces(data), configs.where(~is_positive("h")).count)
+    overlay, (n_dropped,) = concurrently(
         spark,
-        lambda: out.write("solver_overlay", _overlay(in_physical_units(points.where(is_usable()), configs))),
-        points.where(~is_usable()).count,
-        configs.where(~is_positive("h")).count,
+        lambda: out.write("solver_overlay", _overlay(pieces, configs)),
+        pieces.agg(F.zeroifnull(F.sum("n_dropped"))).first,
     )
     out.write("solver_differences", overlay.drop(*SERIES).where(F.col("rel_diff").isNotNull()))
     out.report("comparison", dropped_points=n_dropped, skipped_configs=n_skipped)
@@ -184,9 +188,10 @@ def solver_boost_differences(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A difference in the boost points to the non-linear model rather than to the cosmological settings.
     """
+    data = Folder(spark, data_dir)
     boost_a, boost_b = (divide(f"{solver}_nonlinear", f"{solver}_linear") for solver in SOLVERS)
     return (
-        _overlay(physical_points(Folder(spark, data_dir)))
+        _overlay(_stored_pieces(data), data.read("solver_configs"))
         .dropna(subset=SERIES)
         .groupBy(decade("k").alias("k_decade"))
         .agg(
@@ -200,8 +205,9 @@ def solver_boost_differences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def point_differences(data: Folder) -> DataFrame:
     """``diff``, the relative difference of solver b, at each point of solver a that b's curve spans."""
+    pieces = pieces_in_physical_units(_stored_pieces(data), data.read("solver_configs"))
     aligned = align_series(
-        physical_points(data).withColumnRenamed("solver", "series"),
+        pieces.withColumnRenamed("solver", "series"),
         keys=["config_id", "flavor", "z"],
         base="a",
         others=["b"],

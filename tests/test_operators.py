@@ -13,7 +13,7 @@ from spectraloom.operators.interpolation import align_series, resample_curves
 from spectraloom.operators.ordering import consecutive_runs, with_position
 from spectraloom.operators.percentiles import exact_percentiles
 from spectraloom.operators.sampling import draw_rows, lot, lowest_lots, portions, with_split
-from spectraloom.plans.inputs import physical_points
+from spectraloom.operators.solver_points import usable_pieces
 from spectraloom.runtime import collect_bounded, local_rows, lookup_side, materialize
 from spectraloom.sources.tables import Folder
 from tests.checking import assert_same_rows, count_jobs, final_plan, rows_of
@@ -102,18 +102,42 @@ def test_interpolation_is_a_power_law_inside_the_range_only(spark):
     rows = [(1, "base", i, k, 1.0) for i, k in enumerate([0.5, 1.0, 10.0, 100.0, 1000.0])]
     rows += [(1, "other", 0, 1.0, 1.0), (1, "other", 1, 100.0, 10_000.0), (2, "other", 0, 1000.0, 5.0)]
     points = local_rows(spark, rows, "key int, series string, point_idx int, k double, pk double")
-    aligned = align_series(points, ["key"], "base", ["other"]).orderBy("k").collect()
+    pieces = usable_pieces(points.withColumn("computed_at", F.lit(0)), ["key", "series"])
+    aligned = align_series(pieces, ["key"], "base", ["other"]).orderBy("k").collect()
     assert [row.other for row in aligned] == [None, 1.0, pytest.approx(100.0, rel=1e-13), 10_000.0, None]
 
 
-def test_sliced_curves_align_like_whole_ones(spark, odd_dir, session_settings):
-    points = physical_points(Folder(spark, odd_dir)).withColumn("series", F.concat_ws("_", "solver", "flavor"))
-    arguments = (points, ["config_id", "z"], "a_nonlinear", ["a_linear", "b_linear", "b_nonlinear"])
-    with session_settings({"spark.sql.shuffle.partitions": "1"}):
-        whole = rows_of(align_series(*arguments))
-    many_slices = {"spark.sql.shuffle.partitions": "60", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with session_settings(many_slices):
-        assert_same_rows(align_series(*arguments), whole, absolute=0)
+def test_sliced_curves_align_like_whole_ones(spark, odd_dir):
+    def aligned(piece_points: int, pieces_per_cell: int):
+        pieces = usable_pieces(Folder(spark, odd_dir).read("solver_points"), piece_points=piece_points)
+        named = pieces.withColumn("series", F.concat_ws("_", "solver", "flavor"))
+        others = ["a_linear", "b_linear", "b_nonlinear"]
+        return align_series(named, ["config_id", "z"], "a_nonlinear", others, pieces_per_cell)
+
+    whole = rows_of(aligned(2**30, 4))
+    for sizes in [(1, 1), (2, 3)]:
+        assert_same_rows(aligned(*sizes), whole, absolute=0)
+
+
+def test_grids_of_very_different_density_align_like_plain_interpolation(spark):
+    grids = {"base": np.geomspace(1e-3, 10, 300), "dense": np.geomspace(0.1, 0.2, 2000), "sparse": np.array([0.01, 5])}
+    rows = [(1, name, i, k, 2 + np.sin(9 * k), 0) for name, grid in grids.items() for i, k in enumerate(grid.tolist())]
+    points = local_rows(spark, rows, "key int, series string, point_idx int, k double, pk double, computed_at int")
+    pieces = usable_pieces(points, ["key", "series"], piece_points=16)
+    aligned = align_series(pieces, ["key"], "base", ["dense", "sparse"], pieces_per_cell=2).orderBy("k").toArrow()
+    assert aligned["previous_k"].to_pylist() == [None, *grids["base"][:-1]]
+    for name in ("dense", "sparse"):
+        line = np.log(grids[name]), np.log(2 + np.sin(9 * grids[name]))
+        expected = np.exp(np.interp(np.log(grids["base"]), *line, left=np.nan, right=np.nan))
+        np.testing.assert_allclose(aligned[name].to_numpy(), expected, rtol=1e-12)
+
+
+def test_a_piece_holds_the_latest_version_of_each_point_or_none(spark):
+    versions = [(0, 1.0, 5.0, 1), (0, 1.5, 4.0, 2), (1, 2.0, 5.0, 1), *[(1, None, 5.0, 2)] * 2, (2, 3.0, -1.0, 1)]
+    versions += [*[(2, 3.0, 7.0, 2)] * 2, (3, 4.0, 0.0, 1)]
+    points = local_rows(spark, versions, "point_idx int, k double, pk double, computed_at int").repartition(3)
+    pieces = usable_pieces(points, [], piece_points=3).orderBy("piece").collect()
+    assert list(map(tuple, pieces)) == [(0, [0, 2], [1.5, 3.0], [4.0, 7.0], 1), (1, [], [], [], 1)]
 
 
 def test_thinned_curves_resample_like_whole_ones(spark):

@@ -5,10 +5,10 @@ import math
 import numpy as np
 import pytest
 
-from spectraloom import plans
+from spectraloom import plans, streaming
 from spectraloom.layout import PARAMETERS
 from tests.checking import log_prediction, rms, rows_of
-from tests.made_up import AXIS, HI, LO, TABLES, at, config, line, sample
+from tests.made_up import AXIS, HI, INF, LO, NAN, TABLES, at, config, line, sample, spectrum
 
 
 def tuples(frame, *columns: str) -> list[tuple]:
@@ -109,3 +109,102 @@ def test_the_parameters_behind_an_emulator_s_own_spectra_are_recovered(spark, od
     units = [(*row[:5], None, row[6]) for row in TABLES["emulator_units"]]
     for row in plans.recover_test_parameters(spark, folder_with(**tables, emulator_units=units)).collect():
         assert row.fitted is row.shifts is None and math.isnan(row.fit_rmse) and math.isnan(row.stored_rmse)
+
+
+def test_unfinished_samples_and_the_causes_of_failures(spark, folder_with):
+    solved = [("linear", 2), ("boost", 2), ("linear", 4)]
+    lines = [(f"{kind}_rank0.dat", number, line(kind, sample(number)), at(0)) for kind, number in solved]
+    failures = [(1, 0, at(5), " No Root: at z=1"), (1, 0, at(5), " No Root: at z=1"), (1, 2, at(3), "no root\t")]
+    failures += [(3, 2, None, "NO ROOT:"), (4, 1, None, None), (7, 1, None, " : empty")]
+    design = [(number, *sample(number)) for number in (0, 1, 2, 3, 4, 7)]
+    folder = folder_with(design_samples=design, shard_lines=lines, sweep_failures=failures)
+    assert tuples(plans.pending_sample_ranges(spark, folder)) == [(0, 1, 2), (3, 4, 2), (7, 7, 1)]
+    causes = [("no root", 3, 2, 2, at(3), at(5)), ("unknown", 2, 2, 1, None, None)]
+    assert tuples(plans.failure_causes(spark, folder)) == causes
+
+
+def test_each_bad_value_is_counted_once_at_its_mode(spark, folder_with):
+    spoiled = [{"t8": "nan", "t9": "-inf"}, {"t8": "-0.0", "t9": "-3"}, {"t0": "nan", "t9": "Infinity"}]
+    lines = [("boost_rank0.dat", n, line("boost", sample(0), **tokens), None) for n, tokens in enumerate(spoiled)]
+    found = tuples(plans.bad_values_by_mode(spark, folder_with(shard_lines=lines)))
+    counts = [(1, 0, 1, 0), (0, 2, 0, 1), *[(0, 0, 0, 0)] * 418]
+    assert found == [("boost", mode, AXIS[mode], 3, *bad) for mode, bad in enumerate(counts)]
+
+
+def test_running_statistics_and_bursts_of_three_lines(spark, folder_with):
+    written = [(1, at(61)), (10, at(0)), (100, at(30))]
+    lines = [("linear_rank0.dat", scale, line("linear", sample(0), scale), time) for scale, time in written]
+    folder, logs = folder_with(shard_lines=lines), np.log10(spectrum("linear", sample(0)))
+    statistics = tuples(streaming.stream_mode_statistics(spark, folder).drop("kind"))
+    expected = [(mode, 3, log + 1, math.sqrt(2 / 3), log, log + 2) for mode, log in enumerate(logs)]
+    np.testing.assert_allclose(statistics, expected, atol=1e-10)
+    bursts = [("linear_rank0.dat", at(0), at(30), 2), ("linear_rank0.dat", at(61), at(61), 1)]
+    assert tuples(streaming.stream_shard_activity(spark, folder)) == bursts
+
+
+def test_flat_spectra_that_fall_tenfold_per_unit_of_redshift(spark, folder_with):
+    examples = [(1, "train", 1.0), (2, "train", 3.0), (3, "test", 2.0), (4, "test", 4.0)]
+    folder = folder_with(
+        prepared_params=[(row_id, "linear", split, *sample(0, z=z)) for row_id, split, z in examples],
+        prepared_spectra=[(row_id, "linear", split, [5 - z] * 420) for row_id, split, z in examples],
+    )
+    scaled = tuples(plans.standardized_examples(spark, folder), "row_id", "inputs", "targets")
+    for (_, inputs, targets), deviations in zip(scaled, (-1, 1, 0, 2), strict=True):
+        np.testing.assert_allclose([*inputs, *targets], [deviations, *[0] * 7, *[-deviations] * 420], atol=1e-12)
+
+    slopes = tuples(plans.parameter_sensitivity(spark, folder).drop("kind", "mode_idx").distinct())
+    constant = [(name, 2, None, None) for name in sorted(PARAMETERS[:-1])]
+    assert slopes == [*constant, ("z", 2, pytest.approx(-1), pytest.approx(-1))]
+    baseline = tuples(plans.mean_baseline_residuals(spark, folder).drop("kind"))
+    np.testing.assert_allclose(baseline, [(mode, 1000, 2, 49.5, 99) for mode in range(420)])
+
+
+def test_rows_that_would_poison_training_and_their_long_form(spark, folder_with):
+    arrays = {1: [2.0] * 420, 2: [None, -INF, *[0.0] * 418], 3: [NAN], 4: None, 6: [1.0] * 420}
+    folder = folder_with(
+        prepared_params=[(row_id, "boost", "test", *sample(0)) for row_id in range(1, 6)],
+        prepared_spectra=[(row_id, "boost", "test", values) for row_id, values in arrays.items()],
+    )
+    unusable = [(2, "non_finite", 2), (3, "wrong_length", 1), (4, "wrong_length", None), (5, "no_spectrum", None)]
+    assert tuples(plans.unusable_archive_rows(spark, folder).drop("kind", "split")) == [*unusable, (6, "no_params", 0)]
+    powers = {1: [100] * 420, 2: [None, 0, *[1] * 418], 6: [10] * 420}
+    expected = [(n, mode, AXIS[mode], arrays[n][mode], powers[n][mode]) for n in powers for mode in range(420)]
+    assert tuples(plans.spectra_long_form(spark, folder).drop("kind", "split")) == expected
+
+
+def test_the_settings_of_both_solvers(spark, folder_with):
+    folder = folder_with(solver_configs=[config(0, h=0.5, redshifts=[0.8, None, NAN, 1 / 3, 0.8])])
+    settings = plans.bind_solver_settings(spark, folder)
+    assert tuples(settings, "solver", "flavor", "hubble", "n_species", "k_max", "use_nonlinear") == [
+        ("a", "linear", 50, 3.046, 2, False),
+        ("a", "nonlinear", 50, 3.046, 2, True),
+        ("b", "linear", 0.5, 2.03, 5, False),
+        ("b", "nonlinear", 0.5, 2.03, 5, True),
+    ]
+    assert tuples(settings, "tau", "k_pivot", "z_list") == [(0.05, 0.05, "0.800000,0.333333,0.800000")] * 4
+
+
+def test_a_cosmology_whose_curves_came_back_in_part(spark, folder_with):
+    grid, asked = (0.01, 0.1, 1.0), config(0, h=0.5, redshifts=[0.5], kh_min=0.01, kh_max=1.0, n_points=3)
+    curves = points("a", "linear", [1.0, 2.0, 4.0], grid) + points("a", "nonlinear", [3.0, 3.0], grid)
+    curves += points("b", "linear", [5.0] * 3, grid) + points("b", "nonlinear", [7.0], grid, z=2.0)
+    recomputed = (0, "a", "linear", 0.5, 1, 0.1, 0.0, at(9))
+    folder = folder_with(solver_configs=[asked], solver_points=[*curves, recomputed])
+
+    assert tuples(plans.solver_curve_completeness(spark, folder).drop("config_id")) == [
+        ("a", "linear", 0.5, 4, 3, 2, "complete"),
+        ("a", "nonlinear", 0.5, 2, 2, 1, "incomplete"),
+        ("b", "linear", 0.5, 3, 3, 1, "complete"),
+        ("b", "nonlinear", 0.5, 0, 0, 0, "missing"),
+        ("b", "nonlinear", 2.0, 1, 1, 1, "unrequested"),
+    ]
+    gaps = [("a", "linear", 1), ("a", "nonlinear", 2), *[("b", "nonlinear", point) for point in range(3)]]
+    missing = [(*gap, pytest.approx(grid[gap[2]]), pytest.approx(grid[gap[2]] / 2)) for gap in gaps]
+    assert tuples(plans.missing_evaluation_points(spark, folder).drop("config_id", "z")) == missing
+    assert tuples(plans.collect_solver_curves(spark, folder).drop("config_id", "z")) == [
+        ("a", "linear", 2, [0, 2], [0.005, 0.5], [8, 32]),
+        ("a", "nonlinear", 2, [0, 1], [0.005, 0.05], [24, 24]),
+        ("b", "linear", 3, [0, 1, 2], list(grid), [5, 5, 5]),
+        ("b", "nonlinear", 1, [0], [0.01], [7]),
+    ]
+    assert tuples(plans.solver_boost(spark, folder)) == [(0, "a", 0.5, 0, 0.01, 3), (0, "a", 0.5, 1, 0.1, INF)]

@@ -1,24 +1,27 @@
-"""Unwrapping nested encodings until nothing new appears, while keeping track of where each byte came from."""
+"""Unwrapping nested encodings until nothing new appears, while keeping track of where each byte came from.
+
+Only the stretch around an escape is rewritten, compressed data is read in chunks, and a layer is dropped once all
+inside it have been opened. So memory follows the depth of the nesting, not what the text unpacks to.
+"""
 
 import binascii
-import bz2
 import html
-import lzma
+import io
+import math
 import re
 import unicodedata
-import zlib
 from bisect import bisect_right
-from collections import deque
 from collections.abc import Callable, Iterator
-from contextlib import suppress
 from dataclasses import dataclass
+from functools import partial
+from typing import BinaryIO, NamedTuple
 
-import zstandard
 from xxhash import xxh3_128_digest
 
-# A short text can unpack to any size, so the layers of one may take up this many bytes plus this multiple of its own.
-WORK_BYTES = 2**25
-WORK_FACTOR = 16
+from spectraloom.llm import unpacking
+
+# The layers that are remembered beyond those still open. Forgetting one can only repeat work.
+REMEMBERED_LAYERS = 2**18
 
 PERCENT_ESCAPE = r"%[0-9A-Fa-f]{2}"
 CHARACTER_ESCAPE = (
@@ -39,51 +42,58 @@ _HEX = re.compile(rb"[0-9A-Fa-f]{24,}")
 _CONTROL_BYTE = re.compile(rb"[\x00-\x08\x0E-\x1F\x7F]")
 _READABLE_RUN = re.compile(rb"[\x20-\x7E]{14}")
 _URL_SAFE = bytes.maketrans(b"-_", b"+/")
-
-# The leading bytes of each compressed format, with a function that unpacks at most so many bytes of it.
-_COMPRESSORS: dict[str, tuple[tuple[bytes, ...], Callable[[bytes, int], bytes]]] = {
-    "gzip": ((b"\x1f\x8b\x08",), lambda data, limit: zlib.decompressobj(31).decompress(data, limit)),
-    "zlib": ((b"x\x01", b"x^", b"x\x9c", b"x\xda"), lambda data, limit: zlib.decompressobj().decompress(data, limit)),
-    "bzip2": ((b"BZh",), lambda data, limit: bz2.BZ2Decompressor().decompress(data, limit)),
-    "xz": ((b"\xfd7zXZ\x00",), lambda data, limit: lzma.LZMADecompressor(memlimit=2**27).decompress(data, limit)),
-    "zstd": ((b"\x28\xb5\x2f\xfd",), lambda data, limit: zstandard.ZstdDecompressor().stream_reader(data).read(limit)),
-}
-_MAGIC = tuple(magic for magics, _ in _COMPRESSORS.values() for magic in magics)
+# No escape, encoded run or secret reaches across such a stop, before or after decoding.
+_STOP = re.compile(rb"[.,!?)\]}>]\s")
+_UP_TO_LAST_STOP = re.compile(b"(?s:.*" + _STOP.pattern + b")?")
 
 Span = tuple[int, int]
 
 
+class _Origin(NamedTuple):
+    """The ``encoding`` that hid a layer, a map of its spans to those of the layer around it, and that one's origin."""
+
+    encoding: str
+    to_parent: Callable[[int, int], Span]
+    parent: "_Origin | None"
+
+
 @dataclass(frozen=True)
 class Layer:
-    """Some bytes, the ``encoding`` that hid them in the ``parent``, and a map of their spans to the parent's.
+    """Some bytes and their origin. If they are the first chunk of a stream, ``open_whole`` reads all of that.
 
-    A layer is ``opaque`` if the work allowed for its text ran out, so that what it holds is not fully known.
+    A layer ``is_torn`` if it stems from a torn chunk, and ``opaque`` if compressed data goes on beyond it unread.
     """
 
     data: bytes
-    parent: "Layer | None" = None
-    encoding: str = ""
-    to_parent: Callable[[int, int], Span] | None = None
+    origin: _Origin | None = None
+    open_whole: unpacking.Opener | None = None
+    is_torn: bool = False
     opaque: bool = False
 
+    def inner(self, data: bytes, encoding: str, to_parent: Callable[[int, int], Span]) -> "Layer":
+        return Layer(data, _Origin(encoding, to_parent, self.origin), is_torn=self.is_torn)
+
     def trace(self, start: int, end: int) -> tuple[Span, list[str]]:
         """The bytes of the outermost layer that a span stems from, and the encodings from there inwards."""
-        layer, encodings = self, []
-        while layer.parent:
-            start, end = layer.to_parent(start, end)
-            encodings.append(layer.encoding)
-            layer = layer.parent
+        origin, encodings = self.origin, []
+        while origin:
+            start, end = origin.to_parent(start, end)
+            encodings.append(origin.encoding)
+            origin = origin.parent
         return (start, end), encodings[::-1]
 
+    def identity(self) -> tuple[bytes, Span, bool]:
+        return xxh3_128_digest(self.data), self.trace(0, len(self.data))[0], self.opaque
 
-def _rewritten(layer: Layer, encoding: str, pattern: re.Pattern, decode: Callable[[bytes], bytes]) -> Iterator[Layer]:
-    """The whole layer with its escapes replaced, since a secret may be escaped only in part."""
-    starts, edits = [0], [(0, 0, 0)]
+
+def _rewrite(layer: Layer, stretch: Span, encoding: str, pattern: re.Pattern, decode: Callable) -> Layer:
+    starts, edits, offset = [0], [(0, 0, 0)], stretch[0]
 
     def replace(match: re.Match) -> bytes:
         decoded, (new_end, _, old_end) = decode(match[0]), edits[-1]
-        starts.append(new_end + match.start() - old_end)
-        edits.append((starts[-1] + len(decoded), *match.span()))
+        if decoded != match[0]:
+            starts.append(new_end + match.start() - old_end)
+            edits.append((starts[-1] + len(decoded), *match.span()))
         return decoded
 
     def origin(position: int) -> Span:
@@ -91,8 +101,21 @@ def _rewritten(layer: Layer, encoding: str, pattern: re.Pattern, decode: Callabl
         plain = old_end + position - new_end
         return (old_start, old_end) if position < new_end else (plain, plain + 1)
 
-    if (data := pattern.sub(replace, layer.data)) != layer.data:
-        yield Layer(data, layer, encoding, lambda start, end: (origin(start)[0], origin(end - 1)[1]))
+    data = pattern.sub(replace, layer.data[slice(*stretch)])
+    return layer.inner(data, encoding, lambda start, end: (offset + origin(start)[0], offset + origin(end - 1)[1]))
+
+
+def _rewritten(layer: Layer, encoding: str, pattern: re.Pattern, decode: Callable[[bytes], bytes]) -> Iterator[Layer]:
+    """Each stretch from stop to stop that has escapes, with those replaced. A secret may be escaped only in part."""
+    data, end = layer.data, 0
+    while escape := pattern.search(data, end):
+        start, stop = _UP_TO_LAST_STOP.match(data, end, escape.start()).end(), _STOP.search(data, escape.end())
+        end = stop.end() if stop else len(data)
+        inner = _rewrite(layer, (start, end), encoding, pattern, decode)
+        if inner.data.startswith(unpacking.MAGIC):
+            inner = _rewrite(layer, (start, end := len(data)), encoding, pattern, decode)
+        if inner.data != data[start:end]:
+            yield inner
 
 
 def _decode_character(escape: bytes) -> bytes:
@@ -111,7 +134,7 @@ def _decode_character(escape: bytes) -> bytes:
 def _is_meaningful(data: bytes) -> bool:
     """Long words and hashes look like base64 too, but decode to noise."""
     is_text = not _CONTROL_BYTE.search(data) and "\ufffd" not in data.decode(errors="replace")
-    return is_text or data.startswith(_MAGIC) or bool(_READABLE_RUN.search(data))
+    return is_text or data.startswith(unpacking.MAGIC) or bool(_READABLE_RUN.search(data))
 
 
 def _base64_layers(layer: Layer, match: re.Match) -> Iterator[Layer]:
@@ -127,20 +150,36 @@ def _base64_layers(layer: Layer, match: re.Match) -> Iterator[Layer]:
             def to_parent(start: int, end: int, skip: int = skip) -> Span:
                 return places[skip + start * 4 // 3], places[skip + (end * 4 - 1) // 3] + 1
 
-            yield Layer(data, layer, "base64", to_parent)
+            yield layer.inner(data, "base64", to_parent)
 
 
 def _hex_layers(layer: Layer, match: re.Match) -> Iterator[Layer]:
     for first in (match.start(), match.start() + 1):
         if _is_meaningful(data := binascii.a2b_hex(layer.data[first : match.end() - (match.end() - first) % 2])):
-            yield Layer(data, layer, "hex", lambda start, end, first=first: (first + 2 * start, first + 2 * end))
+            yield layer.inner(data, "hex", lambda start, end, first=first: (first + 2 * start, first + 2 * end))
+
+
+def _unpacked(layer: Layer, name: str, reader: Callable[[BinaryIO], BinaryIO], limit: float) -> Iterator[Layer]:
+    """The chunks of one compressed blob, each of which stems from all of it."""
+    open_packed, whole, n_bytes = layer.open_whole or partial(io.BytesIO, layer.data), (0, len(layer.data)), 0
+    origin = _Origin(name, lambda start, end: whole, layer.origin)
+
+    def open_unpacked() -> BinaryIO:
+        return reader(open_packed())
+
+    for number, (data, is_torn) in enumerate(unpacking.chunks(open_unpacked)):
+        n_bytes += len(data)
+        goes_on = number == 0 and len(data) >= unpacking.CHUNK_BYTES
+        opaque = n_bytes > limit or layer.is_torn
+        yield Layer(data, origin, open_unpacked if goes_on else None, is_torn, opaque)
+        if n_bytes > limit:
+            return
 
 
-def _inner_layers(layer: Layer, limit: int) -> Iterator[Layer]:
-    for name, (magics, unpack) in _COMPRESSORS.items():
+def _inner_layers(layer: Layer, limit: float) -> Iterator[Layer]:
+    for name, (magics, reader) in unpacking.FORMATS.items():
         if layer.data.startswith(magics):
-            with suppress(zlib.error, OSError, lzma.LZMAError, zstandard.ZstdError):
-                yield Layer(unpack(layer.data, limit), layer, name, lambda start, end: (0, len(layer.data)))
+            yield from _unpacked(layer, name, reader, limit)
     yield from _rewritten(layer, "url", _PERCENT, lambda escape: binascii.a2b_hex(escape[1:]))
     yield from _rewritten(layer, "unicode", _UNICODE, _decode_character)
     runs = list(_BASE64.finditer(layer.data))
@@ -153,23 +192,20 @@ def _inner_layers(layer: Layer, limit: int) -> Iterator[Layer]:
             yield from _base64_layers(layer, match)
 
 
-def unwrap(data: bytes) -> Iterator[Layer]:
-    """The text and all layers inside it, shallowest first.
+def unwrap(data: bytes, max_blob_bytes: float = math.inf) -> Iterator[Layer]:
+    """The text and all layers inside it, each before those that it holds.
 
     A layer that has been reached before, with the same bytes from the same place, is not opened again. That ends
-    cycles, and merges the orders in which independent encodings can be undone.
+    cycles, and merges the orders in which independent encodings can be undone. A compressed blob that unpacks to more
+    than ``max_blob_bytes`` ends in an opaque layer, which affects no other blob.
     """
-    worklist, seen = deque([Layer(data)]), {(xxh3_128_digest(data), (0, len(data)))}
-    allowance = WORK_BYTES + WORK_FACTOR * len(data)
+    worklist, seen = [(None, iter([Layer(data)] if data else []))], set()
     while worklist:
-        yield (layer := worklist.popleft())
-        for inner in _inner_layers(layer, max(allowance, 0) + 1):
-            identity = inner.data and (xxh3_128_digest(inner.data), inner.trace(0, len(inner.data))[0])
-            if not identity or identity in seen:
-                continue
+        if (layer := next(worklist[-1][1], None)) is None:
+            worklist.pop()
+        elif layer.data and (identity := layer.identity()) not in seen:
+            yield layer
+            worklist.append((identity, _inner_layers(layer, max_blob_bytes)))
             seen.add(identity)
-            allowance -= len(inner.data)
-            if allowance < 0:
-                yield Layer(inner.data, layer, inner.encoding, inner.to_parent, opaque=True)
-            else:
-                worklist.append(inner)
+            if len(seen) > REMEMBERED_LAYERS + len(worklist):
+                seen = {still_open for still_open, _ in worklist}

@@ -1,7 +1,9 @@
 """Finding credentials in texts, also under any nesting of URL, Unicode, base64, hex and compressed layers."""
 
+import math
 import re
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +25,7 @@ RULES = {
     "service_token": (r"\b((?:gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|AIza)[A-Za-z0-9_-]{20,})", 24),
     "url_password": (r"://[^\s/:@]+:([^\s/:@]+)@", 6),
 }
-# Marks encoded text that unpacks to more than can be inspected. It should be treated like a secret.
+# Marks a compressed blob that was not read to its end. It should be treated like a secret.
 OPAQUE = "opaque"
 KINDS = (*RULES, OPAQUE)
 
@@ -47,13 +49,13 @@ def _matches(layer: Layer) -> Iterator[tuple[str, int, int]]:
         yield OPAQUE, 0, len(layer.data)
 
 
-def find_secrets(text: bytes) -> list[Finding]:
+def find_secrets(text: bytes, max_blob_bytes: float = math.inf) -> list[Finding]:
     """The findings in UTF-8 text, by start and then kind. What several layers show counts for the shallowest."""
     found = {}
-    for layer in unwrap(text):
+    for layer in unwrap(text, max_blob_bytes):
         for kind, start, end in _matches(layer):
             span, encodings = layer.trace(start, end)
-            found.setdefault((kind, span), encodings)
+            found[kind, span] = min(found.get((kind, span), encodings), encodings, key=len)
     if not found:
         return []
     characters = np.flatnonzero(np.frombuffer(text, np.uint8) & 0xC0 != 0x80)
@@ -61,18 +63,24 @@ def find_secrets(text: bytes) -> list[Finding]:
     return sorted(findings, key=lambda finding: (finding.start, KINDS.index(finding.kind), finding.end))
 
 
-def scan_secrets(docs: DataFrame) -> DataFrame:
+def scan_secrets(docs: DataFrame, max_blob_bytes: float = math.inf) -> DataFrame:
     """Per document, ``doc_id`` and the array of its ``findings``: ``kind, start, end, encodings``.
 
     An encoded secret is located at the characters that encode it, and a compressed one at its whole blob. A null or
-    empty text has no findings. Every row is scanned on its own, without a shuffle, so null ids and repeated rows come
-    back as they are. Other columns are ignored, and an empty table gives no rows.
+    empty text has no findings, and texts of any length are scanned whole. Every row is scanned on its own, without a
+    shuffle, so null ids and repeated rows come back as they are. Other columns are ignored, and an empty table gives no
+    rows.
+
+    Blobs are unpacked to their end, in time that follows their unpacked size. Against deliberate bombs set
+    ``max_blob_bytes``; a larger blob is then reported as 'opaque'. So is one that holds further compressed data as a
+    single encoded run of over 32 MB.
     """
+    find = partial(find_secrets, max_blob_bytes=max_blob_bytes)
 
     def compute(column: pa.Array) -> Columns:
         texts = column.cast(pa.large_binary())
         suspects = pc.match_substring_regex(texts, _SUSPICIOUS).to_pylist()
-        return {"findings": [find_secrets(text.as_py()) if suspect else [] for text, suspect in zip(texts, suspects)]}
+        return {"findings": [find(text.as_py()) if suspect else [] for text, suspect in zip(texts, suspects)]}
 
     ddl = "findings array<struct<kind: string, start: long, end: long, encodings: array<string>>>"
     return map_texts(docs.select(doc_id(), whole_text()), compute, ddl)

@@ -9,8 +9,11 @@ words to pass. The words of a candidate then decide:
 - ``paraphrase``: it holds a good part, and the item's answer is there too;
 - ``excerpt``: a long run of the item's words stands there unchanged.
 
+Part of a very short item turns up anywhere, so such an item must stand there whole. It is then a ``short_copy``, or a
+``common_phrase`` if its words are so frequent that they could have met by chance.
+
 However many items there are, no excerpt is missed, nor any copy or paraphrase that lies within twice the item's length.
-Case and punctuation are ignored throughout.
+Case and punctuation are ignored throughout, and scripts without spaces are read as pairs of characters.
 """
 
 import math
@@ -27,9 +30,9 @@ from pyspark.sql import functions as F
 
 from spectraloom.llm.arrays import cut_lists, from_binary, offsets_of, owners, release_memory, to_binary
 from spectraloom.llm.frames import ADDRESS, content_key, doc_id, join_with_nulls, whole_text, without_documents
-from spectraloom.llm.latent import N_TERMS, PASSAGE_WORDS, fit_latent_space, read_words, sum_rows, terms_of
+from spectraloom.llm.latent import N_TERMS, PASSAGE_WORDS, fit_latent_space, has_word, read_words, sum_rows, terms_of
 from spectraloom.llm.texts import Columns, stream_blocks
-from spectraloom.llm.word_index import ContentIndex, RunIndex, Span
+from spectraloom.llm.word_index import ContentIndex, PhraseIndex, RunIndex, Span
 from spectraloom.operators.keyed import skew_safe_join
 from spectraloom.operators.ordering import with_position
 from spectraloom.runtime import materialize, scratch_tables
@@ -49,22 +52,28 @@ MATCH_FIELDS = (
 class Criteria:
     """The settings of the decomposition and the thresholds of the checks.
 
-    Items of fewer than ``min_item_words`` would match by chance and are left out. ``min_content`` is the share of an
-    item, or of its answer, that must be present when words are weighted by their rarity. ``min_overlap`` is that share
-    for a single passage of the item, which need not line up with the document's. It and ``min_cosine`` bind only the
-    latent search, not the word indexes.
+    ``min_content`` is the share of an item, or of its answer, that must be present when words are weighted by their
+    rarity. ``min_overlap`` is that share for a single passage of the item, which need not line up with the document's.
+    It and ``min_cosine`` bind only the latent search, not the ``word_indexes``. Only the latent search finds a
+    paraphrase that is spread over more than twice the item's length.
+
+    An item of up to ``short_words`` is a common phrase if independent words would form it at a share of all places
+    above ``max_chance``. Matches of every verdict are reported, but the ``harmless`` ones contaminate nothing.
     """
 
     rank: int = 120
     passes: int = 2
     seed: int = 0
-    min_cosine: float = 0.6
+    min_cosine: float = 0.5
     min_overlap: float = 0.2
-    min_item_words: int = 5
+    word_indexes: bool = True
     min_content: float = 0.5
     copy_share: float = 0.8
     paraphrase_share: float = 0.5
     excerpt_words: int = 13
+    short_words: int = 4
+    max_chance: float = 1e-6
+    harmless: tuple[str, ...] = ("common_phrase",)
 
 
 def common_subsequence(pattern: Sequence[int], words: Sequence[int]) -> tuple[int, int]:
@@ -111,6 +120,11 @@ class _Passages:
     def text(self, number: int) -> np.ndarray:
         return self.words[self.offsets[number] : self.offsets[number + 1]]
 
+    def words_of(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The words and offsets, with all texts emptied that are not chosen."""
+        lengths = np.diff(self.offsets)
+        return self.words[np.repeat(chosen, lengths)], offsets_of(lengths * chosen)
+
     def directions_within(self, number: int, start: int, end: int) -> np.ndarray:
         """The directions of a text's passages that touch a span of its words."""
         rows = slice(*np.searchsorted(self.texts, [number, number + 1]))
@@ -155,12 +169,15 @@ class _Index:
         self._items = _Passages(*from_binary(items["words"], np.uint64), owners(offsets), starts, directions)
         words, offsets = from_binary(items["answer"], np.uint64)
         self._answers = np.split(words, offsets[1:-1])
-        words, offsets = self._items.words, self._items.offsets
-        widths = 2 * np.diff(offsets) + PASSAGE_WORDS
-        self._word_indexes = (
-            ContentIndex(words, offsets, self._idf[terms_of(words)], criteria.min_content, widths),
-            RunIndex(words, offsets, criteria.excerpt_words),
-        )
+        lengths = np.diff(self._items.offsets)
+        self._is_long = lengths > criteria.short_words
+        self._phrases, self._word_indexes = PhraseIndex(*self._items.words_of(~self._is_long)), ()
+        if criteria.word_indexes and self._is_long.any():
+            words, offsets = self._items.words_of(self._is_long)
+            self._word_indexes = (
+                ContentIndex(words, offsets, idf[terms_of(words)], criteria.min_content, 2 * lengths + PASSAGE_WORDS),
+                RunIndex(words, offsets, criteria.excerpt_words),
+            )
 
     def _overlaps(self, terms: np.ndarray, wanted: np.ndarray) -> np.ndarray:
         """For each pair of passages, whether the one has enough of the terms wanted by the other."""
@@ -176,6 +193,7 @@ class _Index:
             cosines = (passages.directions[first : first + step] @ queries.directions.T).ravel()
             row, query = np.divmod(np.flatnonzero(cosines >= self._criteria.min_cosine), len(queries.directions))
             kept = self._overlaps(passages.terms(first + row), queries.terms(query))
+            kept &= self._is_long[queries.texts[query]]
             row, item = first + row[kept], queries.texts[query[kept]]
             start, reach = passages.starts[row], lengths[item]
             found = passages.texts[row], item, np.maximum(0, start - reach), start + PASSAGE_WORDS + reach
@@ -207,6 +225,18 @@ class _Index:
         found = weights[[word in present for word in wanted.tolist()]]
         return bool(found.sum() >= self._criteria.min_content * weights.sum())
 
+    def _has_answer(self, item: int, present: set[int]) -> bool:
+        """Where no answer is given apart, it is taken to be the last fifth of the item."""
+        answer, wanted = self._answers[item], self._items.text(item)
+        return self._has_content(answer if len(answer) else wanted[-math.ceil(len(wanted) / 5) :], present)
+
+    def _check_phrase(self, item: int, words: list[int]) -> tuple[int, int, str, float, bool]:
+        """Like ``_check``, for a short item with which the words begin."""
+        wanted = self._items.text(item)
+        chance = np.prod(np.exp(-self._idf[terms_of(wanted)].astype(np.float64)) / PASSAGE_WORDS)
+        verdict = "common_phrase" if chance > self._criteria.max_chance else "short_copy"
+        return 0, len(wanted) - 1, verdict, 1.0, self._has_answer(item, set(words))
+
     def _check(self, item: int, words: list[int]) -> tuple[int, int, str, float, bool] | None:
         """First and last word, verdict, share of the item in common, and whether its answer is there."""
         criteria, wanted, present = self._criteria, self._items.text(item), set(words)
@@ -218,9 +248,7 @@ class _Index:
         share = length / len(pattern)
         if share < criteria.paraphrase_share and length < criteria.excerpt_words:
             return None
-        # Where no answer is given apart, it is taken to be the last fifth of the item.
-        answer = self._answers[item] if len(self._answers[item]) else wanted[-math.ceil(len(wanted) / 5) :]
-        has_answer, has_content = self._has_content(answer, present), self._has_content(wanted, present)
+        has_answer, has_content = self._has_answer(item, present), self._has_content(wanted, present)
         if has_content and share >= criteria.copy_share:
             verdict = "copy"
         elif has_content and has_answer and share >= criteria.paraphrase_share:
@@ -247,8 +275,11 @@ class _Index:
     def search(self, block: pa.RecordBatch) -> Iterator[tuple]:
         """The matches in a block of documents, as ``MATCH_FIELDS``."""
         passages = _Passages.of(block["text"], self._term_vectors)
-        for text, item, start, end in self._candidates(passages):
-            if found := self._check(item, passages.text(text)[start:end].tolist()):
+        phrases = self._phrases.spans(passages.words, passages.offsets)
+        with_answers = ((*place, end + len(self._answers[place[1]]) + PASSAGE_WORDS) for *place, end in phrases)
+        for text, item, start, end in chain(self._candidates(passages), with_answers):
+            check = self._check if self._is_long[item] else self._check_phrase
+            if found := check(item, passages.text(text)[start:end].tolist()):
                 first, last, verdict, share, has_answer = found
                 cosine = self._best_cosine(item, passages.directions_within(text, start, end))
                 address = (block[name][text].as_py() for name in ADDRESS)
@@ -270,11 +301,10 @@ def _search(texts: DataFrame, items: pa.Table, space: Broadcast, criteria: Crite
     return found
 
 
-def _keyed_items(benchmark: DataFrame, criteria: Criteria, answer_column: str | None) -> DataFrame:
-    """The items that are long enough, with an ``item_key`` that those equal in text and answer share."""
+def _keyed_items(benchmark: DataFrame, answer_column: str | None) -> DataFrame:
+    """The items, with an ``item_key`` that those equal in text and answer share."""
     answer = whole_text(answer_column) if answer_column else F.lit("")
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), whole_text(), answer.alias("answer"))
-    items = items.where(F.regexp_count("text", F.lit(r"[0-9A-Za-z[^\x00-\x7F]]+")) >= max(1, criteria.min_item_words))
     return items.withColumn("item_key", F.sha2(F.concat(F.sha2("text", 256), "answer"), 256))
 
 
@@ -282,7 +312,7 @@ def _matches(docs: DataFrame, items: DataFrame, criteria: Criteria) -> DataFrame
     spark, texts = docs.sparkSession, docs.select(doc_id(), content_key(), whole_text())
     n_bytes = F.octet_length("text").cast("long") + F.octet_length("answer")
     with scratch_tables(spark) as store:
-        distinct = store(items.drop("item_id").distinct().withColumn("n_bytes", n_bytes))
+        distinct = store(items.where(has_word("text")).drop("item_id").distinct().withColumn("n_bytes", n_bytes))
         n_passes = math.ceil((distinct.agg(F.sum("n_bytes")).first()[0] or 0) / BENCHMARK_BYTES_PER_PASS)
         if not n_passes:
             return spark.createDataFrame([], MATCH_FIELDS)
@@ -304,22 +334,26 @@ def find_contamination(
     """Hold every passage of every document against a ``benchmark`` of ``item_id`` and ``text``.
 
     Returns per document ``doc_id``, ``contaminated`` and the sorted ``matches``: ``item_id``, ``first_word`` and
-    ``last_word`` counted from 0, ``verdict``, ``cosine``, ``lcs_share`` and ``has_answer``. Null and empty texts match
-    nothing, on either side. Ids may be null, repeated rows get the same matches, and other columns are ignored. An
-    empty benchmark leaves every document clean, and an empty corpus gives no rows.
+    ``last_word`` counted from 0, ``verdict``, ``cosine``, ``lcs_share`` and ``has_answer``. Every item with a word
+    is searched for; a short one is reported at its first place in a document. Null and empty texts, and those of
+    punctuation alone, match nothing on either side, and texts of any length are searched whole. Ids may be null,
+    repeated rows get the same matches, and other columns are ignored. An empty benchmark leaves every document clean,
+    and an empty corpus gives no rows.
     """
-    items = _keyed_items(benchmark, criteria, answer_column)
+    items = _keyed_items(benchmark, answer_column)
     found = _matches(docs, items, criteria).withColumn("cosine", F.round("cosine", 2))
     match = F.struct("item_id", *found.drop(*ADDRESS, "item_key").columns)
     found = skew_safe_join(found, items.select("item_key", "item_id").distinct(), ["item_key"])
     listed = found.groupBy(*ADDRESS).agg(F.sort_array(F.collect_set(match)).alias("matches"))
     rows = join_with_nulls(docs.select(doc_id(), content_key()), listed, ADDRESS, "left")
-    matches = F.coalesce("matches", F.array()).alias("matches")
-    return rows.select("doc_id", F.isnotnull("matches").alias("contaminated"), matches)
+    matches = F.coalesce("matches", F.array())
+    contaminated = F.exists(matches, lambda each: ~each["verdict"].isin(list(criteria.harmless)))
+    return rows.select("doc_id", contaminated.alias("contaminated"), matches.alias("matches"))
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, criteria: Criteria = Criteria(), answer_column: str | None = None
 ) -> DataFrame:
-    """The rows in which ``find_contamination`` finds nothing, with all their columns."""
-    return without_documents(docs, _matches(docs, _keyed_items(benchmark, criteria, answer_column), criteria))
+    """The rows that ``find_contamination`` does not call contaminated, with all their columns."""
+    found = _matches(docs, _keyed_items(benchmark, answer_column), criteria)
+    return without_documents(docs, found.where(~F.col("verdict").isin(list(criteria.harmless))))

@@ -12,10 +12,20 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spectraloom.llm.arrays import cut_lists, from_binary, offsets_of, owners, release_memory, run_starts, to_binary
+from spectraloom.llm.arrays import (
+    cut_lists,
+    from_binary,
+    offsets_of,
+    owners,
+    ranges,
+    release_memory,
+    run_starts,
+    scramble,
+    to_binary,
+)
 from spectraloom.llm.frames import whole_text
 from spectraloom.llm.texts import NON_ALPHANUMERIC, Columns, Texts, map_texts, stream_blocks
 from spectraloom.runtime import collect_bounded, scratch_tables
@@ -29,15 +39,41 @@ MIN_QUERY_WEIGHT = 100
 TERMS_PER_SLICE = 128
 ROWS_IN_CACHE = 1024
 
+# Ranges of code points, end exclusive. Signs of Latin-1, general punctuation, and East Asian and full-width punctuation:
+PUNCTUATION = [(0x80, 0xC0), (0x2000, 0x2040), (0x3000, 0x3005), (0x3008, 0x3021), (0x30FB, 0x30FC), (0xFF01, 0xFF10)]
+PUNCTUATION += [(0xFF1A, 0xFF21), (0xFF3B, 0xFF41), (0xFF5B, 0xFF66)]
+# Scripts without spaces between words: Thai to Myanmar, Khmer, kana, and the blocks of Han characters.
+UNSPACED = [(0xE00, 0x10A0), (0x1780, 0x1800), (0x3005, 0x3008), (0x3040, 0x30FB), (0x30FC, 0x3100), (0x3400, 0xA000)]
+UNSPACED += [(0xF900, 0xFB00), (0xFF66, 0xFFA0), (0x20000, 0x40000)]
+
+
+def _within(code_points: np.ndarray, spans: list[tuple[int, int]]) -> np.ndarray:
+    return np.searchsorted(np.ravel(spans), code_points, "right") % 2 == 1
+
 
 def read_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of every word that ignores case and punctuation, and the texts' offsets in those."""
+    """A 64-bit hash of every word that ignores case and punctuation, and the texts' offsets in those.
+
+    In a script without spaces, every two neighbouring characters count as a word, and so does one that stands alone.
+    """
     texts = Texts.of(pc.utf8_lower(column))
-    is_gap = texts.flag(NON_ALPHANUMERIC).copy()
-    # In UTF-8, the signs of Latin-1 begin with C2, and dashes, quotes and other general punctuation with E2 80.
-    signs, marks = (np.flatnonzero(texts.data == lead) for lead in (0xC2, 0xE2))
-    is_gap[signs[:, None] + np.arange(2)] = is_gap[marks[texts.data[marks + 1] == 0x80, None] + np.arange(3)] = True
-    return texts.hash_words(is_gap)
+    is_gap, (starts, n_bytes, code_points) = texts.flag(NON_ALPHANUMERIC).copy(), texts.wide_characters()
+    is_mark, is_unspaced = _within(code_points, PUNCTUATION), _within(code_points, UNSPACED)
+    is_gap[ranges(starts[is_mark], n_bytes[is_mark])] = True
+    singles = starts[is_unspaced]
+    hashes, starts = texts.hash_runs(is_gap, np.concatenate([texts.offsets, singles, singles + n_bytes[is_unspaced]]))
+
+    at, text = starts.searchsorted(singles), texts.offsets.searchsorted(singles, "right")
+    paired = at[:-1][(np.diff(at) == 1) & (np.diff(text) == 0)]
+    hashes[paired] = scramble(hashes[paired]) + hashes[paired + 1]
+    spent = paired[np.diff(paired, append=-1) != 1] + 1
+    return np.delete(hashes, spent), np.delete(starts, spent).searchsorted(texts.offsets)
+
+
+def has_word(column: str) -> Column:
+    """Whether ``read_words`` finds anything in a text."""
+    marks = "".join(rf"\x{{{start:X}}}-\x{{{end - 1:X}}}" for start, end in PUNCTUATION)
+    return F.col(column).rlike(rf"[0-9A-Za-z]|[^\x00-\x7F{marks}]")
 
 
 def terms_of(hashes: np.ndarray) -> np.ndarray:

@@ -56,6 +56,14 @@ class Texts:
     def count(self, members: bytes) -> np.ndarray:
         return list_sums(self.flag(members), self.offsets)
 
+    def wide_characters(self, least_lead: int = 0xC2) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The start, the number of bytes and the code point of every character whose first byte is at least this."""
+        starts = np.flatnonzero(self.data >= least_lead)
+        lead, *rest = self.data.take(starts + np.arange(4)[:, None], mode="clip").astype(np.int64)
+        n_bytes = 2 + (lead >= 0xE0) + (lead >= 0xF0)
+        bits = (lead & 0x7F >> n_bytes) << 18 | (rest[0] & 63) << 12 | (rest[1] & 63) << 6 | rest[2] & 63
+        return starts, n_bytes, bits >> 6 * (4 - n_bytes)
+
     def _runs(self, inside: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and length of every run of flagged bytes. No run goes on across a cut."""
         joined = np.zeros(len(inside) + 1, bool)
@@ -74,7 +82,12 @@ class Texts:
 
     def hash_words(self, is_gap: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """A 64-bit hash of every word between the gaps, by default white space, and the texts' offsets in those."""
-        starts, lengths = self._runs(~(self.flag(WHITESPACE) if is_gap is None else is_gap), self.offsets)
+        hashes, starts = self.hash_runs(self.flag(WHITESPACE) if is_gap is None else is_gap, self.offsets)
+        return hashes, np.searchsorted(starts, self.offsets)
+
+    def hash_runs(self, is_gap: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The hash and the start of every run of bytes between gaps and cuts."""
+        starts, lengths = self._runs(~is_gap, cuts)
         windows = np.ndarray(len(self.data), "<u8", np.append(self.data, np.zeros(8, np.uint8)), strides=1)
 
         def hash_chunks(at: np.ndarray, n_left: np.ndarray) -> np.ndarray:
@@ -86,7 +99,7 @@ class Texts:
         n_more = (lengths[long] - 1) >> 3
         word, skipped = np.repeat(long, n_more), 8 * ranges(1, n_more)
         np.add.at(hashes, word, hash_chunks(starts[word] + skipped, lengths[word] - skipped))
-        return hashes, np.searchsorted(starts, self.offsets)
+        return hashes, starts
 
 
 def _byte_offsets(column: pa.Array) -> np.ndarray:

@@ -86,25 +86,47 @@ class ContentIndex:
         return self._postings.spans(words, np.arange(len(words)), offsets)
 
 
+def _runs(words: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash and the first word of every run that lies within one text."""
+    hashes = np.zeros(max(0, len(words) - length + 1), np.uint64)
+    for shift in range(length):
+        hashes *= 0x9E3779B97F4A7C15
+        hashes += words[shift : shift + len(hashes)]
+    places = ranges(offsets[:-1], np.maximum(0, np.diff(offsets) - length + 1))
+    return hashes[places], places
+
+
 class RunIndex:
     """Finds every run of ``length`` words of an item, with room for the rest of the item on both sides."""
 
     def __init__(self, words: np.ndarray, offsets: np.ndarray, length: int) -> None:
         self._length = length
-        runs, places = self._runs(words, offsets)
+        runs, places = _runs(words, offsets, length)
         items, widths = owners(offsets)[places], np.diff(offsets)
         runs = runs[np.lexsort((runs, items))]
         firsts = np.flatnonzero(run_starts(items) | run_starts(runs))
         self._postings = _Postings(items[firsts], runs[firsts], np.ones_like(firsts), np.ones_like(widths), widths)
 
-    def _runs(self, words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The hash and the first word of every run that lies within one text."""
-        hashes = np.zeros(max(0, len(words) - self._length + 1), np.uint64)
-        for shift in range(self._length):
-            hashes *= 0x9E3779B97F4A7C15
-            hashes += words[shift : shift + len(hashes)]
-        places = ranges(offsets[:-1], np.maximum(0, np.diff(offsets) - self._length + 1))
-        return hashes[places], places
+    def spans(self, words: np.ndarray, offsets: np.ndarray) -> Iterator[Span]:
+        return self._postings.spans(*_runs(words, offsets, self._length), offsets)
+
+
+class PhraseIndex:
+    """Finds the first place in each text at which an item stands whole. Items without words are nowhere."""
+
+    def __init__(self, words: np.ndarray, offsets: np.ndarray) -> None:
+        self._items: dict[int, dict[int, list[int]]] = {}
+        for item in np.flatnonzero(np.diff(offsets)).tolist():
+            phrase = words[offsets[item] : offsets[item + 1]]
+            (key,), _ = _runs(phrase, offsets_of([len(phrase)]), len(phrase))
+            self._items.setdefault(len(phrase), {}).setdefault(int(key), []).append(item)
 
     def spans(self, words: np.ndarray, offsets: np.ndarray) -> Iterator[Span]:
-        return self._postings.spans(*self._runs(words, offsets), offsets)
+        for length, items in self._items.items():
+            runs, places = _runs(words, offsets, length)
+            hits = np.flatnonzero(pc.is_in(runs, pa.array(list(items), pa.uint64())))
+            texts = np.searchsorted(offsets, places[hits], "right") - 1
+            found = pa.table({"text": texts, "run": runs[hits], "start": places[hits] - offsets[texts]})
+            firsts = found.group_by(["text", "run"], use_threads=False).aggregate([("start", "min")]).to_pydict()
+            for text, run, start in zip(firsts["text"], firsts["run"], firsts["start_min"]):
+                yield from ((text, item, start, start + length) for item in items[run])

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import compress, product
 
 import numpy as np
 import pyarrow as pa
@@ -16,22 +17,35 @@ from spectraloom.llm.queries import benchmark_leaks
 from spectraloom.runtime import local_rows
 from tests.llm.corpus import ODD_ROWS, assert_keeps, bag, documents, numbered, prose, words
 
+BY_STRENGTH = ("copy", "paraphrase", "excerpt")
+
 
 def benchmark(spark, rows):
     return local_rows(spark, [(*row, None)[:3] for row in rows], "item_id long, text string, answer string")
 
 
+def verdicts(found) -> dict[tuple, str]:
+    matches = bag(found.selectExpr("doc_id", "inline(matches)"), "doc_id", "item_id", "verdict")
+    return {(doc_id, item_id): verdict for doc_id, item_id, verdict in matches}
+
+
 def hidden(seed: int, passage: list[str]) -> str:
     return " ".join([*words(seed, 40 + seed % 23), *passage, *words(seed + 1, seed % 50)])
 
 
-@given(st.lists(st.integers(0, 3), max_size=70), st.lists(st.integers(0, 4), max_size=70))
-def test_common_subsequence_equals_the_table_method(pattern, text):
+def subsequence_lengths(pattern: list, text: list) -> list[int]:
+    """The longest common subsequence with each prefix of the text, by the textbook table."""
     row = [0] * (len(text) + 1)
     for word in pattern:
         above, row = row, [0]
         for at, other in enumerate(text):
             row.append(above[at] + 1 if word == other else max(row[-1], above[at + 1]))
+    return row
+
+
+@given(st.lists(st.integers(0, 3), max_size=70), st.lists(st.integers(0, 4), max_size=70))
+def test_common_subsequence_equals_the_table_method(pattern, text):
+    row = subsequence_lengths(pattern, text)
     assert common_subsequence(pattern, text) == (row[-1], row.index(row[-1]))
 
 
@@ -83,8 +97,71 @@ def test_a_large_benchmark_hides_no_copy_paraphrase_or_excerpt(spark):
 
     planted = list(enumerate(chance.sample(range(5000), 900)))
     texts = [hidden(2 * id, (list, reworded, excerpt)[id % 3](items[item])) for id, item in planted]
-    found = find_contamination(documents(spark, numbered(texts)), benchmark(spark, enumerate(map(" ".join, items))))
-    assert set(bag(found.selectExpr("doc_id", "inline(matches)"), "doc_id", "item_id")) == set(planted)
+    tables = documents(spark, numbered(texts)), benchmark(spark, enumerate(map(" ".join, items)))
+    assert set(verdicts(find_contamination(*tables))) == set(planted)
+
+    by_cosine = set(verdicts(find_contamination(*tables, Criteria(word_indexes=False))))
+    assert by_cosine <= set(planted)
+    assert len(by_cosine & set(planted[1::3])) >= 0.9 * 300
+
+
+def test_verdicts_equal_those_of_all_windows(spark):
+    chance = random.Random(2)
+    items = [[f"w{chance.randrange(3000)}" for _ in range(length)] for length in (8, 12, 16, 20, 24, 30)]
+
+    def damaged(item: list[str]) -> list[str]:
+        rate = chance.choice([0, 0.15, 0.35, 0.5, 0.7])
+        return [word if chance.random() >= rate else "x" for word in item[: chance.choice([None, None, 14])]]
+
+    texts = [[*words(seed, seed % 40), *damaged(items[seed % 6]), *words(seed + 99, 9)] for seed in range(90)]
+    passages = [set(text[at : at + 32]) for text in texts + items for at in range(0, len(text), 32)]
+    frequency = Counter(word for passage in passages for word in passage)
+
+    def is_present(wanted: list[str], window: list[str]) -> bool:
+        weights = np.log((len(passages) + 1) / (np.array([frequency[word] for word in wanted]) + 0.5))
+        return weights @ np.isin(wanted, window) >= weights.sum() / 2
+
+    def judge(item: list[str], window: list[str]) -> set[str]:
+        share = subsequence_lengths(item, window)[-1] / len(item) * is_present(item, window)
+        runs = (" ".join(item[at : at + 13]) for at in range(len(item) - 12))
+        holds = share >= 0.8, share >= 0.5 and is_present(item[len(item) * 4 // 5 :], window)
+        return set(compress(BY_STRENGTH, [*holds, any(f" {run} " in f" {' '.join(window)} " for run in runs)]))
+
+    expected = {}
+    for (doc_id, text), (item_id, item) in product(enumerate(texts), enumerate(items)):
+        windows = [text[at : at + max(32, 2 * len(item))] for at, word in enumerate(text) if word in item]
+        if found := set().union(*(judge(item, window) for window in windows)):
+            expected[doc_id, item_id] = min(found, key=BY_STRENGTH.index)
+    tables = documents(spark, numbered(map(" ".join, texts))), benchmark(spark, enumerate(map(" ".join, items)))
+    assert verdicts(find_contamination(*tables, Criteria(rank=24))) == expected
+    assert set(expected.values()) == set(BY_STRENGTH) and len(expected) < len(texts)
+
+
+def test_only_the_latent_search_finds_a_widely_spread_paraphrase(spark):
+    item = [f"q{number}" for number in range(24)]
+    spread = [part for at, word in enumerate(item) if at % 3 for part in (word, *words(at, 4))]
+    docs = documents(spark, numbered([hidden(1, spread), *(prose(seed, 200) for seed in range(30))]))
+    items = benchmark(spark, [(7, " ".join(item))])
+    assert verdicts(find_contamination(docs, items, Criteria(rank=24))) == {(0, 7): "paraphrase"}
+    assert verdicts(find_contamination(docs, items, Criteria(rank=24, min_cosine=2))) == {}
+
+
+def test_short_items_and_scripts_without_spaces(spark):
+    chinese = "一列火车以每小时六十公里的速度行驶，另一列从对面开来，请问它们几点相遇？"
+    japanese = "りんごが三つあります。二つ食べたら、いくつ残りますか"
+    items = [chinese, japanese, "Who painted Guernica first?", "the of", "相遇问题", "เมืองหลวงของประเทศไทยคือที่ไหน"]
+    leaks = [f"今天的作业是{chinese.replace('，', ', ')}大家想一想", f"問題です{japanese}答えてください"]
+    leaks += [f"{prose(1, 50)} WHO painted Guernica first! Again: who painted Guernica first", "one of the of the two"]
+    leaks += ["这是一道相遇问题的例子", f"คำถามคือ{items[5]}ครับ"]
+    clean = ["火车每天从这里经过，我们从来不问它几点到。", "who first painted Guernica", "ประเทศไทยมีอาหารอร่อยมากมาย"]
+    rows, small = numbered(leaks + clean), Criteria(rank=24)
+    docs, table = documents(spark, rows), benchmark(spark, enumerate(items))
+
+    found = find_contamination(docs, table, small)
+    expected = ["copy", "copy", "short_copy", "common_phrase", "short_copy", "copy"]
+    assert verdicts(found) == {(number, number): verdict for number, verdict in enumerate(expected)}
+    assert set(bag(found.where("contaminated"), "doc_id")) == {(0,), (1,), (2,), (4,), (5,)}
+    assert_keeps(drop_contaminated(docs, table.where("item_id IN (2, 3)"), small), [*rows[:2], *rows[3:]])
 
 
 def test_verdicts_spans_and_answers_over_several_passes(spark, monkeypatch):

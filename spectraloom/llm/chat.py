@@ -14,12 +14,15 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import permutations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spectraloom.llm.frames import let, whole_text
+from spectraloom.llm.frames import join_with_nulls, let, whole_text
+from spectraloom.operators.keyed import skew_safe_join
+from spectraloom.operators.ordering import sorted_slices
 
 ESCAPE_LEVELS = range(3)
+PART_KEY = ("conv_id", "part")
 
 
 @dataclass(frozen=True)
@@ -162,6 +165,20 @@ def masked_texts(text: Column, spans: Column, template: Template = INSTRUCT) ->
     return F.transform(covered, lambda content: unescape(content, template))
 
 
+def _with_sections(rows: DataFrame, turns_per_part: int) -> DataFrame:
+    """Cut the parts that repeated turn numbers have overfilled into sections, by a sort that spans many tasks."""
+    crowded = rows.groupBy(*PART_KEY).count().where(F.col("count") > turns_per_part)
+    if crowded.isEmpty():
+        return rows.withColumn("section", F.lit(0).cast("long"))
+    tied = skew_safe_join(rows, crowded, PART_KEY, "left_semi").withColumn("copy", F.monotonically_increasing_id())
+    sliced = sorted_slices(tied, [*PART_KEY, "entry", "copy"])
+    sizes = sliced.groupBy(*PART_KEY, "_slice").agg(F.count("*").alias("size"), F.max("_serial").alias("last"))
+    shift = F.sum("size").over(Window.partitionBy(*PART_KEY).orderBy("_slice")) - F.col("last") - 1
+    placed = join_with_nulls(sliced, sizes.withColumn("shift", shift), [*PART_KEY, "_slice"])
+    sections = placed.select(*rows.columns, F.expr(f"(_serial + shift) div {turns_per_part:d}").alias("section"))
+    return sections.union(skew_safe_join(rows, crowded, PART_KEY, "left_anti").withColumn("section", F.lit(0)))
+
+
 def format_conversations(
     turns: DataFrame,
     template: Template = INSTRUCT,
@@ -170,23 +187,53 @@ def format_conversations(
 ) -> DataFrame:
     """Render rows of ``conv_id, turn, role, text`` as training text with a loss mask.
 
-    Returns ``conv_id, part, n_turns, text, loss_spans, escape_level``. A part covers ``turns_per_part`` turn numbers,
-    so an endless conversation spreads over many tasks; its parts, end to end, are its text. Spans count code points
-    of the part, end exclusive, and cover the content of the turns of ``loss_roles``.
+    Returns ``conv_id, part, section, n_turns, text, loss_spans, escape_level``. A part covers ``turns_per_part`` turn
+    numbers, and has several sections if more turns than that share them. So an endless conversation spreads over many
+    tasks; its rows by part and section, end to end, are its text. Spans count code points of their row, end exclusive,
+    and cover the content of the turns of ``loss_roles``.
 
-    Turns are ordered by number, null last, then by role and text. A null role or text is an empty one, a repeated
-    row is a repeated turn, and rows without a ``conv_id`` form one conversation. Other columns are ignored.
+    Turns are ordered by number, null last, then by role and text. A null role or text is an empty one, and a text of
+    any length is rendered whole. A repeated row is a repeated turn, and rows without a ``conv_id`` form one
+    conversation. Other columns are ignored, and an empty table gives no rows.
     """
     number = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
     entry = F.struct(number.alias("number"), F.struct(whole_text("role"), whole_text()).alias("turn"))
     part = F.call_function("div", number, F.lit(turns_per_part)).alias("part")
-    parts = turns.groupBy("conv_id", part).agg(F.sort_array(F.collect_list(entry))["turn"].alias("turns"))
+    rows = _with_sections(turns.select("conv_id", part, entry.alias("entry")), turns_per_part)
+    parts = rows.groupBy(*PART_KEY, "section").agg(F.sort_array(F.collect_list("entry"))["turn"].alias("turns"))
     rendered = F.coalesce(*[_attempt(F.col("turns"), template, level) for level in ESCAPE_LEVELS])
-    return parts.select("conv_id", "part", F.inline(F.array(rendered))).select(
-        "conv_id",
-        "part",
+    return parts.select(*PART_KEY, "section", F.inline(F.array(rendered))).select(
+        *PART_KEY,
+        "section",
         F.size("pieces").alias("n_turns"),
         "text",
         _loss_spans(F.col("pieces"), loss_roles).alias("loss_spans"),
         "escape_level",
     )
+
+
+def digest_conversations(parts: DataFrame, template: Template = INSTRUCT) -> DataFrame:
+    """Read rendered conversations back, and give each one row by which it can be held against its source.
+
+    ``turns_sha256`` covers role, line feed, text and line feed of every turn, and ``loss_sha256`` the unescaped text
+    under the loss mask. A SHA-256 cannot be taken in parts, so only here is a conversation put together.
+    """
+    parsed = parts.withColumn("turns", F.explode(F.array(parse(F.col("text"), template))))
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    loss = F.array_join(masked_texts(F.col("text"), F.col("loss_spans"), template), "")
+    read_back = F.struct("part", "section", F.array_join(lines, "").alias("lines"), loss.alias("loss"))
+    whole = parsed.groupBy("conv_id").agg(
+        F.sum(F.size("turns")).alias("n_turns"),
+        F.sort_array(F.collect_list(read_back)).alias("parts"),
+        F.sum(F.length("text")).alias("formatted_chars"),
+        F.max("escape_level").alias("escape_level"),
+    )
+    return whole.select(
+        "conv_id",
+        "n_turns",
+        F.sha2(F.array_join("parts.lines", ""), 256).alias("turns_sha256"),
+        F.length(F.array_join("parts.loss", "")).cast("long").alias("loss_chars"),
+        F.sha2(F.array_join("parts.loss", ""), 256).alias("loss_sha256"),
+        "formatted_chars",
+        "escape_level",
+    )

@@ -1,13 +1,23 @@
 """All turns in here are made up for the tests."""
 
 import random
+from collections import Counter, defaultdict
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
 
-from spectraloom.llm.chat import CHATML, INSTRUCT, Template, format_conversations, masked_texts, parse
+from spectraloom.llm.chat import (
+    CHATML,
+    INSTRUCT,
+    Template,
+    digest_conversations,
+    format_conversations,
+    masked_texts,
+    parse,
+)
 from spectraloom.runtime import local_rows
-from tests.llm.corpus import runs_python
+from tests.llm.corpus import bag, runs_python
 
 
 def turns_frame(spark, rows):
@@ -19,7 +29,7 @@ def read_back(spark, rows, template=INSTRUCT, **options):
     parts = format_conversations(turns_frame(spark, rows), template, **options)
     text = F.col("text")
     found = {"turns": parse(text, template), "loss": masked_texts(text, F.col("loss_spans"), template)}
-    return parts.withColumns(found).orderBy("conv_id", "part").collect()
+    return parts.withColumns(found).orderBy("conv_id", "part", "section").collect()
 
 
 def test_plain_turns_stay_verbatim(spark):
@@ -82,6 +92,29 @@ def test_an_endless_conversation_is_cut_into_parts(spark):
     assert not runs_python(format_conversations(turns_frame(spark, rows)))
 
 
+def test_turns_that_share_one_number_are_cut_into_sections_in_order(spark):
+    texts = sorted([*map(str, range(1500)), *["again"] * 1500])
+    rows = [(conv_id, turn, "assistant", text) for conv_id, turn in [(None, None), (1, 5)] for text in texts[::-1]]
+    parts = read_back(spark, [*rows, (1, 4, "assistant", "first"), (2, None, "assistant", "alone")], turns_per_part=64)
+    assert max(part.n_turns for part in parts) == 64
+    assert [text for part in parts for text in part.loss] == [*texts, "first", *texts, "alone"]
+
+
+def test_digests_of_the_sample_conversations_equal_those_of_their_rows(spark, sample_dir):
+    rows = spark.read.parquet(f"{sample_dir}/conversations.parquet").select("conv_id", "turn", "role", "text").collect()
+    rows += [(-1, number, role, "</s>[INST] ok [/INST]") for number, role in enumerate(["user", "assistant"])]
+    talks, expected = defaultdict(list), Counter()
+    for conv_id, _, role, text in sorted(map(tuple, rows)):
+        talks[conv_id].append((role, text or ""))
+    for conv_id, turns in talks.items():
+        whole = "".join(f"{role}\n{text}\n" for role, text in turns)
+        loss = "".join(text for role, text in turns if role == "assistant")
+        digests = [sha256(content.encode()).hexdigest() for content in (whole, loss)]
+        expected[conv_id, len(turns), len(loss), *digests] += 1
+    found = digest_conversations(format_conversations(turns_frame(spark, rows), turns_per_part=3))
+    assert bag(found, "conv_id", "n_turns", "loss_chars", "turns_sha256", "loss_sha256") == expected
+
+
 @pytest.mark.parametrize("marks", [("<a>", "<a>b"), ("&x", "</a>"), ("", "</a>"), ("[T]", "</a>")])
 def test_ambiguous_templates_are_refused(marks):
     with pytest.raises(ValueError):

@@ -117,8 +117,9 @@ def score_documents(
     ``score`` is the PPM model's log10 probability of the text and its end, and ``bits_per_byte`` that code length per
     predicted symbol. The yardstick gives ``n_tokens``, ``n_known``, ``train_tokens`` and ``base_score``.
 
-    A null or empty text is its end alone. Repeated rows count and are scored each time, ids may be null, other columns
-    are ignored, and no documents give no rows. Without training documents every byte costs eight bits.
+    A null or empty text is its end alone, and texts of any length count whole. Repeated rows count and are scored each
+    time, ids may be null, other columns are ignored, and no documents give no rows. Without training documents every
+    byte costs eight bits.
     """
     unigrams, n_tokens = train_unigrams(training)
     return score_events(docs, {"words": unigrams, "bytes": train_ppm(training, order)}, broadcast_events).select(

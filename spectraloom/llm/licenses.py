@@ -105,8 +105,9 @@ def scan_licenses(
 
     A mention is the first ``word``, counted from 0, and the ``label`` of a phrase. A detection is a surviving match:
     ``label``, ``start`` and ``end`` in code points, and ``confidence``. Words are runs of ASCII letters, digits
-    and any other than ASCII characters; a null or empty text has none. Every row is scanned on its own, without a
-    shuffle, so null ids and repeated rows come back as they are. Other columns are ignored, and no rows give none.
+    and any other than ASCII characters; a null or empty text has none. Every row is scanned whole, at any length, and
+    without a shuffle, so null ids and repeated rows come back as they are. Other columns are ignored, and no rows give
+    none.
     """
 
     def compute(texts: pa.Array) -> Columns:

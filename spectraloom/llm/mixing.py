@@ -128,9 +128,9 @@ def _with_copies(rows: DataFrame, plan: DataFrame) -> DataFrame:
 def mix_decisions(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """One row per document and budget: ``doc_id, size, source_size, target, taken, copies, source, budget``.
 
-    Sizes count words, of which a null or empty text has none. Documents are taken whole, so a source's ``taken`` words
-    miss its ``target`` by at most half a document. Repeated rows all count, and are taken or left together. A null
-    source is a source, a null id is an id, other columns are ignored, and an empty table gives no rows.
+    Sizes count words, of which a null or empty text has none. Documents of any length are taken whole, so a source's
+    ``taken`` words miss its ``target`` by at most half a document. Repeated rows all count, and are taken or left
+    together. A null source is a source, a null id is an id, other columns are ignored, and no rows give none.
     """
     sized = _sized(docs, mixture)
     taken = (F.col("copies") * F.col("size")).alias("taken")

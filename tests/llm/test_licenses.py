@@ -1,5 +1,6 @@
 """All notices in here are made up for the tests."""
 
+import random
 import re
 from collections import Counter
 
@@ -78,3 +79,27 @@ def test_phrases_are_counted_in_every_row_whatever_the_rules_say(spark, out):
     some = bag(result.where("doc_id IN (-1, 2, 4)"), "doc_id", "labels", "score")
     assert set(some) == {(-1, "", 0.0), (2, "apache,apache-2.0", 0.9), (4, "gpl,lgpl", 0.7)}
     assert scan_licenses(documents(spark, [])).collect() == []
+
+
+def test_detections_equal_those_of_all_rules_without_keywords():
+    chance, patterns = random.Random(0), [re.compile(f"(?<= )(?:{rule.pattern})(?= )") for rule in RULES]
+    for _ in range(150):
+        text = " ".join(chance.choice([*NOTICES, prose(0, 5), "not", "or"]) for _ in range(5))
+        found = list(re.finditer(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(text)))
+        line = f" {' '.join(word[0] for word in found)} "
+        matches = [
+            Match(line[1 : hit.start()].count(" "), line[: hit.end()].count(" "), rule.priority, rank)
+            for rank, (rule, pattern) in enumerate(zip(RULES, patterns))
+            for hit in pattern.finditer(line)
+        ]
+
+        def contains(a: Match, b: Match) -> bool:
+            return a.start <= b.start and b.end <= a.end and a.priority >= b.priority and (a[:3] != b[:3] or a < b)
+
+        def outranks(a: Match, b: Match) -> bool:
+            return a.start < b.end and b.start < a.end and a.priority > b.priority
+
+        for suppresses in (contains, outranks):
+            matches = [match for match in matches if not any(suppresses(other, match) for other in matches)]
+        expected = [(RULES[m.rank].label, found[m.start].start(), found[m.end - 1].end()) for m in sorted(matches)]
+        assert [detection[:3] for detection in SCANNER.scan(text)["detections"]] == [row for row in expected if row[0]]

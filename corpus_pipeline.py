@@ -19,27 +19,47 @@ from spectraloom.sources.tables import Folder
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what fails the base rules or is an outlier within its language and source."""
+    """Drop what fails the base rules or is an outlier within its language and source.
+
+    Null and empty texts go, and long ones are judged whole. A null id, language or source is a value like any other.
+    Repeated rows share one verdict, further columns are handed on, and an empty table stays empty.
+    """
     return drop_low_quality(docs)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by four fifths of their five-word shingles, keep that with the smallest id."""
+    """Of documents linked by four fifths of their five-word shingles, keep that with the smallest id, null last.
+
+    Null and empty texts link with nothing and stay, and long ones are compared whole. Of other repeated rows one
+    stays. Further columns are handed on, and an empty table stays empty.
+    """
     return drop_near_duplicates(docs, Jaccard(shingle_words=5, percent=80))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the table ``benchmark``."""
+    """Drop the documents that hold an item of the table ``benchmark``, unless that is a common phrase of a few words.
+
+    Null and empty texts stay, and long ones are searched whole. Ids may be null. Repeated rows share one verdict,
+    further columns are handed on, and an empty table stays empty.
+    """
     return drop_contaminated(docs, Folder(spark, sf_dir).read("benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document as often as the target weight of its source asks."""
+    """Take each document as often as the target weight of its source asks.
+
+    Null and empty texts count no words, long ones are taken whole, and null is the last source. Repeated rows each
+    count, further columns are handed on, and an empty table stays empty.
+    """
     return mix_documents(docs, TRAINING_MIX)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the token files, and report what they hold for each document."""
+    """Write the token files in the order of ids, null last, and report what they hold for each document.
+
+    A null or empty text is the end id alone, and long ones are encoded whole. Repeated rows are each written, further
+    columns are ignored, and an empty table gives no rows.
+    """
     return export_tokens(docs, output_dir)
 
 

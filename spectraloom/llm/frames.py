@@ -5,8 +5,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spectraloom.runtime import lookup_side
-
 # Ids may be null or used twice, so a document is addressed by its id together with a hash of its content.
 ADDRESS = ("doc_id", "content_key")
 
@@ -48,16 +46,25 @@ def with_whole_row(docs: DataFrame, *columns: Column | str) -> DataFrame:
     return docs.select(F.struct("*").alias("row"), *columns)
 
 
-def _filter_documents(docs: DataFrame, stored: DataFrame, content: Sequence[str], how: str) -> DataFrame:
+def join_documents(rows: DataFrame, narrow: DataFrame, how: str = "inner") -> DataFrame:
+    """Join documents by ``ADDRESS`` to short rows about them.
+
+    Those grow with the corpus, so they are never broadcast, and the plan is the same at every size. The texts move
+    once, and hashing the short rows spares their sort.
+    """
+    return join_with_nulls(rows, narrow.hint("shuffle_hash"), ADDRESS, how)
+
+
+def _filter_documents(docs: DataFrame, listed: DataFrame, content: Sequence[str], how: str) -> DataFrame:
     rows = with_whole_row(docs, doc_id(), content_key(content))
-    return join_with_nulls(rows, lookup_side(stored.select(*ADDRESS)), ADDRESS, how).select("row.*")
+    return join_documents(rows, listed.select(*ADDRESS), how).select("row.*")
 
 
-def only_documents(docs: DataFrame, stored: DataFrame, content: Sequence[str] = ("text",)) -> DataFrame:
-    """The documents whose ``ADDRESS`` is in a stored table."""
-    return _filter_documents(docs, stored, content, "left_semi")
+def only_documents(docs: DataFrame, listed: DataFrame, content: Sequence[str] = ("text",)) -> DataFrame:
+    """The documents whose ``ADDRESS`` is listed."""
+    return _filter_documents(docs, listed, content, "left_semi")
 
 
-def without_documents(docs: DataFrame, stored: DataFrame, content: Sequence[str] = ("text",)) -> DataFrame:
-    """The documents whose ``ADDRESS`` is not in a stored table."""
-    return _filter_documents(docs, stored, content, "left_anti")
+def without_documents(docs: DataFrame, listed: DataFrame, content: Sequence[str] = ("text",)) -> DataFrame:
+    """The documents whose ``ADDRESS`` is not listed."""
+    return _filter_documents(docs, listed, content, "left_anti")

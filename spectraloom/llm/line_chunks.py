@@ -1,8 +1,9 @@
 """Line deduplication by overlapping chunks.
 
 A chunk begins at every line, so a repeated passage is covered by repeated chunks from end to end, wherever it stands
-and however short it is. Chunks are first counted by their hash alone. Only those whose hash repeats travel with
-their bytes, and one is removed only if an earlier chunk has the very same bytes.
+and however short it is. Chunks are first counted by their hash and place alone. Only for those whose hash repeats are
+the bytes fetched from the text, and one is removed only if an earlier chunk has the very same bytes. Nothing is
+broadcast, so the plan is the same at every size.
 """
 
 from dataclasses import dataclass
@@ -10,31 +11,44 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spectraloom.llm.frames import ADDRESS, content_key, doc_id, join_with_nulls, let, whole_text
+from spectraloom.llm.frames import ADDRESS, content_key, doc_id, join_documents, let, whole_text
 from spectraloom.operators.keyed import skew_safe_join
-from spectraloom.runtime import lookup_side, materialize, scratch_tables
+from spectraloom.runtime import materialize, scratch_tables
 
 
 def _span(start: Column, end: Column) -> Column:
     return F.struct(start.alias("start"), end.alias("end"))
 
 
+def _pack(span: Column) -> Column:
+    """A span as one number of the same order. Spark takes quadratic time for sets of structs."""
+    return F.shiftleft(span["start"].cast("long"), 32) + span["end"]
+
+
+def _unpack(code: Column) -> Column:
+    return _span(F.shiftright(code, 32).cast("int"), (code % 2**32).cast("int"))
+
+
 def _has_text(line: Column) -> Column:
-    return line.rlike(r"\S")
+    return line.rlike(r"[\p{L}\p{N}]")
 
 
 def _lines_of(lines: Column, span: Column) -> Column:
     return F.slice(lines, span["start"] + 1, span["end"] - span["start"])
 
 
+def _content(lines: Column, span: Column) -> Column:
+    return F.array_join(_lines_of(lines, span), "\n")
+
+
 @dataclass(frozen=True)
 class Chunking:
     """How texts are cut, and which chunks may go.
 
-    Every ``min_lines`` successive lines that are not blank form a chunk, with the blank lines between them. It is also
-    compared together with the blank lines before it, and with those after it. A line of ``paragraph_bytes`` or more is
-    a passage that was never wrapped, and counts as a chunk by itself. Fewer ``hash_bits`` only mean more comparing of
-    bytes.
+    Every ``min_lines`` successive lines with a letter or digit form a chunk, with the other lines between them, such as
+    blank ones and closing braces. It is also compared together with such lines before it, and with those after it. A
+    line of ``paragraph_bytes`` or more is a passage that was never wrapped, and counts as a chunk by itself. Fewer
+    ``hash_bits`` only mean more comparing of bytes.
     """
 
     min_lines: int = 2
@@ -59,7 +73,7 @@ class Chunking:
         return let(F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda at: _has_text(lines[at])), among)
 
     def removable(self, lines: Column) -> Column:
-        """The ``span`` and ``content`` of every chunk that may go. One of paragraphs alone would add nothing."""
+        """The ``span`` and ``fingerprint`` of every chunk that may go. One of paragraphs alone would add nothing."""
 
         def as_paragraph(line: Column, index: Column) -> Column:
             return F.when(self._is_paragraph(line), _span(index, index + 1))
@@ -67,29 +81,44 @@ class Chunking:
         def has_short_line(span: Column) -> Column:
             return ~F.forall(_lines_of(lines, span), self._is_paragraph)
 
-        def with_content(span: Column) -> Column:
-            return F.struct(span.alias("span"), F.array_join(_lines_of(lines, span), "\n").alias("content"))
+        def with_fingerprint(span: Column) -> Column:
+            fingerprint = F.shiftrightunsigned(F.xxhash64(_content(lines, span)), 64 - self.hash_bits)
+            return F.struct(span.alias("span"), fingerprint.alias("fingerprint"))
 
         paragraphs = F.array_compact(F.transform(lines, as_paragraph))
-        return F.transform(F.concat(F.filter(self.spans(lines), has_short_line), paragraphs), with_content)
+        return F.transform(F.concat(F.filter(self.spans(lines), has_short_line), paragraphs), with_fingerprint)
 
 
 def _lines() -> Column:
     return F.split(whole_text(), "\n", -1)
 
 
-def _repeats(docs: DataFrame, chunking: Chunking) -> DataFrame:
-    """Per document that has any, the spans of the chunks whose bytes stand earlier in the corpus."""
-    chunks = docs.select(doc_id(), content_key(), _lines().alias("lines"))
-    chunks = chunks.select(*ADDRESS, F.inline(chunking.removable(F.col("lines"))))
-    chunks = chunks.withColumn("fingerprint", F.shiftrightunsigned(F.xxhash64("content"), 64 - chunking.hash_bits))
-    place = F.struct(F.isnull("doc_id").alias("is_last"), *ADDRESS, "span")
+def _with_suspects(docs: DataFrame, chunking: Chunking) -> DataFrame:
+    """Store each text with the packed spans of its ``suspects``, the chunks whose fingerprint repeats, or null."""
+    texts = docs.select(doc_id(), content_key(), "text")
     with scratch_tables(docs.sparkSession) as store:
-        frequent = store(chunks.groupBy("fingerprint").count().where(F.col("count") > 1).drop("count"))
-        suspects = store(chunks.join(lookup_side(frequent), "fingerprint", "left_semi"))
-        firsts = suspects.groupBy("fingerprint", "content").agg(F.min(place).alias("first"))
-        later = skew_safe_join(suspects, firsts, ["fingerprint", "content"]).where(place != F.col("first"))
-        return materialize(later.groupBy(*ADDRESS).agg(F.collect_set("span").alias("removed")))
+        chunks = store(texts.select(*ADDRESS, F.inline(let(_lines(), chunking.removable))))
+        frequent = chunks.groupBy("fingerprint").count().where(F.col("count") > 1).drop("count").hint("shuffle_hash")
+        suspects = skew_safe_join(chunks, frequent, ["fingerprint"], "left_semi")
+        listed = suspects.groupBy(*ADDRESS).agg(F.collect_set(_pack(F.col("span"))).alias("suspects"))
+        return materialize(join_documents(texts, listed, "left"))
+
+
+def _with_removed(suspected: DataFrame) -> DataFrame:
+    """Add the spans that are ``removed``: all suspects but those that are the first with their very bytes.
+
+    Equal chunks collapse before their one shuffle, however many there are.
+    """
+
+    def fetch(lines: Column) -> Column:
+        return F.transform("suspects", lambda code: F.struct(code.alias("span"), _content(lines, _unpack(code))))
+
+    chunks = suspected.select(*ADDRESS, F.inline(let(_lines(), fetch)).alias("span", "content"))
+    place = F.struct(F.isnull("doc_id").alias("is_last"), *ADDRESS, "span")
+    firsts = chunks.groupBy("content").agg(F.min(place).alias("first")).select("first.*")
+    staying = materialize(firsts.groupBy(*ADDRESS).agg(F.collect_list("span").alias("staying")))
+    removed = F.transform(F.coalesce(F.array_except("suspects", "staying"), "suspects"), _unpack)
+    return join_documents(suspected, staying, "left").withColumn("removed", removed)
 
 
 def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
@@ -97,12 +126,12 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
 
     Returns per document ``doc_id``, the remaining ``text``, ``n_lines``, ``n_removed_lines`` and ``n_removed_chunks``.
     Lines end at line feeds, and chunks that overlap are all counted. A null text stays null, and counts like an empty
-    one as one blank line. Rows equal in id and text are one document and get the same result; among other rows of one
-    id a hash of the text sets the order. Other columns are ignored, and an empty table gives no rows.
+    one as one blank line. Texts of any length are compared whole. Rows equal in id and text are one document and get
+    the same result; among other rows of one id a hash of the text sets the order. Other columns are ignored, and an
+    empty table gives no rows.
     """
-    # The spans grow with the corpus, so they are never broadcast. Hashing them spares the sort of the texts.
-    repeats = _repeats(docs, chunking).hint("shuffle_hash")
-    rows = join_with_nulls(docs.select(doc_id(), content_key(), "text"), repeats, ADDRESS, "left")
+    texts, is_clear = _with_suspects(docs, chunking), F.isnull("suspects")
+    rows = _with_removed(texts.where(~is_clear)).unionByName(texts.where(is_clear), allowMissingColumns=True)
     removed = F.coalesce("removed", F.array())
     gone = F.flatten(F.transform(removed, lambda span: F.sequence(span["start"], span["end"] - 1)))
 

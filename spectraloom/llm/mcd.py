@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spectraloom.functions.matrices import curve_array, curve_matrix
+from spectraloom.functions.matrices import NewColumns, curve_array, curve_matrix, map_blocks
 from spectraloom.llm.arrays import partial_sums
 from spectraloom.operators.sampling import portions
 from spectraloom.runtime import local_rows, materialize, ship_library
@@ -108,7 +108,7 @@ def _inner_moments(
         for batch in batches:
             np.add.at(shells, batch["shell"].to_numpy(), curve_matrix(batch, "moments", len(rows)))
         counts = shells[:, 0]
-        wanted = (counts.sum() + n + 1) // 2 if half else counts.sum()
+        wanted = counts.sum() // 2 + 1 if half else counts.sum()
         weights = np.clip((wanted - counts.cumsum() + counts) / np.maximum(counts, 1), 0, 1)
         yield pa.record_batch({"model": [key[0].as_py()], "moments": [weights @ shells]})
 
@@ -148,14 +148,33 @@ def _fit_groups(points: DataFrame, floors: np.ndarray, tolerance: float) -> Data
 def fit_mcd(points: DataFrame, floors: Sequence[float], tolerance: float = 0.01) -> DataFrame:
     """Fit a stored table of ``group long, point array<double>``. Returns ``group, center, whitening``.
 
-    ``floors`` are deviations whose squares are added to the variances, so that a coordinate on which half a group
-    agrees does not make the covariance singular. There are two starts: the classical estimate, and a ball around the
-    coordinate-wise median. Each is concentrated until its log determinant falls by less than ``tolerance``. The better
-    one is then refitted to all points within its 97.5% ellipsoid. ``whitening`` is the inverse of the covariance's
-    Cholesky factor, row by row.
+    ``floors`` are deviations whose squares are added to the variances. They keep the covariance regular in a group of
+    any size, and where half a group agrees on a coordinate. There are two starts: the classical estimate, and a ball
+    around the coordinate-wise median. Each is concentrated until its log determinant falls by less than ``tolerance``.
+    The better one is then refitted to all points within its 97.5% ellipsoid. ``whitening`` is the inverse of the
+    covariance's Cholesky factor, row by row.
     """
     ship_library(points.sparkSession)
     n_portions = math.ceil(points.select("group").distinct().count() / GROUPS_AT_ONCE)
     filled = (some for some in portions(points, ["group"], n_portions) if not some.isEmpty())
     fits = [_fit_groups(some, np.array(floors), tolerance) for some in filled]
     return reduce(DataFrame.union, fits) if fits else local_rows(points.sparkSession, [], MODEL_FIELDS)
+
+
+def shrink(models: DataFrame, n_dimensions: int) -> DataFrame:
+    """Move each estimate's mean and covariance by the share ``pull`` to ``prior_center`` and ``prior_whitening``."""
+
+    def moments(block: pa.RecordBatch, prefix: str) -> np.ndarray:
+        whitening = curve_matrix(block, f"{prefix}whitening", n_dimensions**2).reshape(-1, n_dimensions, n_dimensions)
+        covariance = np.linalg.inv(whitening.mT @ whitening).reshape(len(block), -1)
+        return np.hstack([curve_matrix(block, f"{prefix}center", n_dimensions), covariance])
+
+    def blend(block: pa.RecordBatch) -> NewColumns:
+        pull = block["pull"].to_numpy()[:, None]
+        blended = (1 - pull) * moments(block, "") + pull * moments(block, "prior_")
+        center, covariance = np.hsplit(blended, [n_dimensions])
+        root = np.linalg.cholesky(covariance.reshape(-1, n_dimensions, n_dimensions))
+        return {"center": center, "whitening": np.linalg.inv(root).reshape(len(block), -1)}
+
+    used = ["pull", "center", "whitening", "prior_center", "prior_whitening"]
+    return map_blocks(models, blend, "center array<double>, whitening array<double>", dropped=used)

@@ -1,6 +1,7 @@
 """Quality rules: reject documents whose statistics lie far from those of their language and source."""
 
 import string
+import unicodedata
 
 import numpy as np
 import pyarrow as pa
@@ -9,13 +10,14 @@ from pyspark.sql import functions as F
 
 from spectraloom.llm.arrays import factorize, list_sums, owners
 from spectraloom.llm.frames import content_key, doc_id, whole_text, without_documents
-from spectraloom.llm.mcd import chi_square_quantile, fit_mcd, squared_distance
+from spectraloom.llm.mcd import chi_square_quantile, fit_mcd, shrink, squared_distance
 from spectraloom.llm.texts import WHITESPACE, Columns, Pieces, Texts, map_texts
+from spectraloom.operators.keyed import skew_safe_join
 from spectraloom.runtime import lookup_side, materialize, scratch_tables
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-SHORT_WORD_BYTES = 3
+SHORT_WORD_CHARS = 3
 MAX_BROADCAST_MODELS = 50_000
 
 # The bytes counted for each statistic. Every code point has one byte outside 0x80-0xBF.
@@ -26,6 +28,8 @@ BYTE_COUNTS = {
     "n_digits": string.digits.encode(),
     "n_punctuation": b".,;:!?",
 }
+# The Unicode categories that count beyond ASCII.
+CATEGORIES = {"n_capitals": "Lu", "n_digits": "Nd", "n_punctuation": "Po"}
 STATISTICS = (
     *("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
     *("n_lines", "n_short_words", "n_capitals", "n_digits", "n_punctuation"),
@@ -44,8 +48,8 @@ FEATURES = {
     "asin(sqrt(n_repeat_words / n_words))": 0.14,
 }
 
-# The peers that a document is compared with: the first of these groupings in which it has enough of them.
-PEERS = (("lang", "source"), ("lang",), ())
+# The peers that a document is compared with, and the wider group whose estimate steadies theirs.
+PEERS = (("lang", "source"), ("lang",))
 _CONTENT = ("text", "lang", "source")
 
 
@@ -73,9 +77,16 @@ def text_statistics(column: pa.Array) -> Columns:
     texts = Texts.of(column)
     words = texts.split()
     n_lines, n_dup_lines = _count_lines(texts, words)
-    return {name: texts.count(members) for name, members in BYTE_COUNTS.items()} | {
+    counts = {name: texts.count(members) for name, members in BYTE_COUNTS.items()}
+    starts, n_bytes, code_points = texts.wide_characters()
+    ids, distinct = factorize(code_points)
+    categories = np.array([unicodedata.category(chr(code_point)) for code_point in distinct.tolist()], "U2")
+    for name, category in CATEGORIES.items():
+        counts[name] += list_sums((categories == category)[ids], starts.searchsorted(texts.offsets))
+    extra_bytes = np.bincount(words.starts.searchsorted(starts, "right") - 1, n_bytes - 1, len(words.starts))
+    return counts | {
         "n_words": np.diff(words.offsets),
-        "n_short_words": list_sums(words.lengths <= SHORT_WORD_BYTES, words.offsets),
+        "n_short_words": list_sums(words.lengths - extra_bytes <= SHORT_WORD_CHARS, words.offsets),
         "n_repeat_words": _count_repeated_words(words),
         "n_lines": n_lines,
         "n_dup_lines": n_dup_lines,
@@ -87,14 +98,15 @@ def _fails_base() -> Column:
     return (n_words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * n_words)
 
 
-def _choose_peers(points: DataFrame, min_peers: int) -> DataFrame:
-    """Map each list of ``groups`` to the first ``group`` in it that is large enough."""
-    options = points.groupBy("groups").count().select("*", F.posexplode("groups").alias("rank", "group"))
-    large = options.groupBy("group").agg(F.sum("count").alias("size")).where(F.col("size") >= min_peers)
-    return options.join(large, "group").groupBy("groups").agg(F.min_by("group", "rank").alias("group"))
+def _peer_models(points: DataFrame, fits: DataFrame, language_weight: float) -> DataFrame:
+    """For each pair of ``groups``, the estimate of the first, drawn towards that of the second."""
+    pull = (language_weight / (language_weight + F.count("*"))).alias("pull")
+    sources = points.groupBy("groups").agg(pull).selectExpr("*", "groups[0] AS group", "groups[1] AS language")
+    priors = fits.toDF("language", "prior_center", "prior_whitening")
+    return shrink(skew_safe_join(sources.join(fits, "group"), priors, ["language"]), len(FEATURES))
 
 
-def _assess(docs: DataFrame, false_alarm_rate: float, min_peers: int) -> DataFrame:
+def _assess(docs: DataFrame, false_alarm_rate: float, language_weight: float) -> DataFrame:
     groups = F.array(*map(content_key, PEERS)).alias("groups")
     rows = docs.select(doc_id(), content_key(_CONTENT), groups, whole_text())
     counted = materialize(map_texts(rows, text_statistics, ", ".join(f"{name} long" for name in STATISTICS)))
@@ -104,33 +116,35 @@ def _assess(docs: DataFrame, false_alarm_rate: float, min_peers: int) -> DataFra
     with scratch_tables(docs.sparkSession) as store:
         # Copies count once, or a much copied text would be the norm of its group.
         points = store(placed.where(~F.col("base_failed")).select("groups", "point").distinct())
-        peers = store(_choose_peers(points, min_peers))
-        members = points.select(F.explode("groups").alias("group"), "point").join(lookup_side(peers), "group", "semi")
-        models = materialize(peers.join(fit_mcd(store(members), list(FEATURES.values())), "group"))
+        fits = fit_mcd(store(points.select(F.explode("groups").alias("group"), "point")), list(FEATURES.values()))
+        models = materialize(_peer_models(points, fits, language_weight))
 
     limit = chi_square_quantile(1 - false_alarm_rate, len(FEATURES)) ** 0.5
     return (
         placed.join(lookup_side(models, MAX_BROADCAST_MODELS), "groups", "left")
         .withColumn("distance", F.sqrt(squared_distance(len(FEATURES))))
-        .withColumn("kept", ~F.col("base_failed") & (F.zeroifnull("distance") <= limit))
+        .withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= limit))
     )
 
 
-def assess_quality(docs: DataFrame, false_alarm_rate: float = 1e-7, min_peers: int = 50) -> DataFrame:
+def assess_quality(docs: DataFrame, false_alarm_rate: float = 1e-7, language_weight: float = 3) -> DataFrame:
     """Per document: ``doc_id``, the ``STATISTICS``, ``base_failed``, ``kept`` and ``distance``.
 
     A text fails the base rules if it has under 50 words, as null and empty ones do, or if over half of them repeat.
-    The others are points in the space of ``FEATURES``. One is rejected if its Mahalanobis distance from the robust
-    estimate of its language and source is one that normal data exceeds at the ``false_alarm_rate``.
+    The others, counted whole at any length, are points in the space of ``FEATURES``. One is rejected if its Mahalanobis
+    distance from the robust estimate of its language and source is one that normal data exceeds at the
+    ``false_alarm_rate``.
 
-    A group of fewer than ``min_peers`` distinct points borrows the estimate of its language, or else of the corpus.
-    If even that is too small, the distance is null and the base rules decide. Null is a language and a source like any
+    One rule holds for groups of every size: the estimate of the whole language counts for ``language_weight`` more
+    points in that of a source. So a source of one or two documents is judged mostly by its language, and no document
+    ever by another language. The only one of its language has the distance 0. Null is a language and a source like any
     other, repeated rows get the same verdict, other columns are ignored, and an empty table gives no rows.
     """
-    return _assess(docs, false_alarm_rate, min_peers).select("doc_id", *STATISTICS, "base_failed", "kept", "distance")
+    assessed = _assess(docs, false_alarm_rate, language_weight)
+    return assessed.select("doc_id", *STATISTICS, "base_failed", "kept", "distance")
 
 
-def drop_low_quality(docs: DataFrame, false_alarm_rate: float = 1e-7, min_peers: int = 50) -> DataFrame:
+def drop_low_quality(docs: DataFrame, false_alarm_rate: float = 1e-7, language_weight: float = 3) -> DataFrame:
     """The rows that ``assess_quality`` keeps, with all their columns."""
-    rejected = _assess(docs, false_alarm_rate, min_peers).where(~F.col("kept"))
-    return without_documents(docs, materialize(rejected.select("doc_id", "content_key")), _CONTENT)
+    rejected = _assess(docs, false_alarm_rate, language_weight).where(~F.col("kept"))
+    return without_documents(docs, rejected, _CONTENT)

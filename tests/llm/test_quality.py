@@ -1,4 +1,6 @@
 import re
+import string
+import unicodedata
 from collections import Counter
 
 import numpy as np
@@ -8,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from spectraloom.llm.mcd import chi_square_cdf, chi_square_quantile, fit_mcd
-from spectraloom.llm.quality import assess_quality, drop_low_quality, text_statistics
+from spectraloom.llm.quality import FEATURES, assess_quality, drop_low_quality, text_statistics
 from spectraloom.llm.queries import quality_outliers
 from spectraloom.runtime import local_rows, materialize
 from tests.llm.corpus import ODD_ROWS, assert_keeps, bag, documents, numbered, prose, split, words
@@ -38,21 +40,21 @@ def test_chi_square_quantiles_match_the_tables():
     assert quantiles == pytest.approx([3.841, 7.378, 4.351, 26.124], abs=1e-3)
 
 
-def sorting_mcd(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def sorting_mcd(points: np.ndarray, floors: np.ndarray | float = 0) -> tuple[np.ndarray, np.ndarray]:
     """The textbook algorithm: many random starts, exact halves, one reweighting."""
     n, p = points.shape
     random = np.random.default_rng(0)
 
     def fit(subset, share):
         correction = share / chi_square_cdf(chi_square_quantile(share, p), p + 2)
-        return subset.mean(0), correction * np.cov(subset.T, bias=True)
+        return subset.mean(0), correction * np.cov(subset.T, bias=True) + np.eye(p) * floors**2
 
     def distances(center, covariance):
         return np.einsum("ij,jk,ik->i", points - center, np.linalg.inv(covariance), points - center)
 
     def concentrate(estimate):
         for _ in range(30):
-            estimate = fit(points[np.argsort(distances(*estimate))[: (n + p + 1) // 2]], 0.5)
+            estimate = fit(points[np.argsort(distances(*estimate))[: n // 2 + 1]], 0.5)
         return estimate
 
     starts = (fit(random.choice(points, p + 2), 0.5) for _ in range(20))
@@ -95,10 +97,45 @@ def test_documents_are_judged_by_their_own_peers_and_odd_rows_pass_through(spark
     assert_keeps(drop_low_quality(documents(spark, rows)), [*good, *long_enough])
 
 
+def plain_point(text: str) -> list[float]:
+    n_words, n_chars, n_symbols, n_dup_lines, n_repeats = plain_counts(text)
+    categories = Counter(map(unicodedata.category, text))
+    by_character = n_symbols, categories["Lu"], categories["Nd"], len(re.findall("[.,;:!?]", text))
+    shares = [sum(len(word) <= 3 for word in split(text)) / n_words, *(count / n_chars for count in by_character)]
+    shares += [n_dup_lines / (text.count("\n") + 5), n_repeats / n_words]
+    return [np.log(n_chars / n_words), *np.arcsin(np.sqrt(shares))]
+
+
+def test_languages_and_sources_of_any_size_are_judged_as_on_a_single_machine(spark):
+    letters = "абцдефгхийклмнопщрстувшжыз"
+    cyrillic = str.maketrans(string.ascii_letters, letters + letters.upper())
+    good, junk = numbered(prose(seed, 70 + seed) for seed in range(120)), []
+    for size in (10, 49, 50):
+        texts = [prose(1000 * size + n, 80 + 3 * n).translate(cyrillic) for n in range(size + 2)]
+        good += numbered(texts[2:], 1000 * size, lang=f"ru{size}")
+        # Deliberately spoiled prose, made up for the test. The second is all that its source has.
+        junk += numbered([texts[0].upper()], -size, lang=f"ru{size}")
+        junk += numbered([texts[1].replace(" ", "## ")], -1000 * size, lang=f"ru{size}", source="spam")
+    rows, floors = good + junk, np.array(list(FEATURES.values()))
+    found = {row.doc_id: row for row in assess_quality(documents(spark, rows)).collect()}
+    assert {doc_id for doc_id, row in found.items() if row.kept} == {row[0] for row in good}
+
+    points = np.array([plain_point(row[1]) for row in rows])
+    for group in {row[2:] for row in rows}:
+        own, wider = ([at for at, row in enumerate(rows) if row[2 : 2 + n] == group[:n]] for n in (2, 1))
+        fits = sorting_mcd(points[own], floors), sorting_mcd(points[wider], floors)
+        center, covariance = (np.average(pair, axis=0, weights=[len(own), 3]) for pair in zip(*fits))
+        for at in own:
+            squared = (points[at] - center) @ np.linalg.solve(covariance, points[at] - center)
+            assert found[rows[at][0]].distance == pytest.approx(squared**0.5, rel=0.05, abs=0.1)
+            assert found[rows[at][0]].kept == (squared <= chi_square_quantile(1 - 1e-7, 8))
+
+
 @pytest.mark.parametrize("texts", [[], [prose(1, 50), prose(2, 49)]])
-def test_without_enough_peers_the_base_rules_decide(spark, texts):
-    verdicts = bag(assess_quality(documents(spark, numbered(texts))), "doc_id", "kept", "distance")
-    assert verdicts == Counter([(0, True, None), (1, False, None)][: len(texts)])
+def test_without_any_peer_the_base_rules_decide(spark, texts):
+    found = assess_quality(documents(spark, numbered(texts)))
+    verdicts = bag(found.selectExpr("doc_id", "kept", "round(distance, 9)"), "*")
+    assert verdicts == Counter([(0, True, 0), (1, False, None)][: len(texts)])
 
 
 def test_verdicts_agree_with_labels_that_were_never_used(spark, sample_dir):

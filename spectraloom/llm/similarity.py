@@ -5,7 +5,7 @@
 3. Each node is compared with the most central node that it meets. That connects a group of near copies, however
    large, with one comparison per member.
 4. In buckets that still span several components, the nodes of different components are compared in bounded tiles:
-   first by sketches that can only rule pairs out, and then exactly.
+   first by sketches that can only rule pairs out, and then exactly. ``crowds`` spares most of that for templates.
 
 For components, every link is thus either checked or implied by checked ones. To list all links, step 3 is left out.
 Shingles are compared by 64-bit hashes.
@@ -22,10 +22,12 @@ from xxhash import xxh3_128_digest
 
 from spectraloom.llm.arrays import from_binary, offsets_of, to_binary
 from spectraloom.llm.components import connected_components, with_root
+from spectraloom.llm.crowds import thin_crowds
 from spectraloom.llm.frames import (
     ADDRESS,
     content_key,
     doc_id,
+    join_documents,
     join_with_nulls,
     only_documents,
     whole_text,
@@ -36,7 +38,7 @@ from spectraloom.llm.signature_buckets import signature_buckets
 from spectraloom.llm.texts import Columns, map_texts
 from spectraloom.operators.keyed import skew_safe_join
 from spectraloom.operators.ordering import Store
-from spectraloom.runtime import lookup_side, materialize, scratch_tables
+from spectraloom.runtime import materialize, scratch_tables
 
 TILE_NODES = 512
 SKETCH_WORDS_AT_ONCE = 2**16
@@ -95,16 +97,22 @@ def _leader_pairs(members: DataFrame) -> DataFrame:
     return pairs.where(F.col("node") != F.col("other"))
 
 
-def _tiles(members: DataFrame, sets: DataFrame, tile_nodes: int) -> DataFrame:
+def _tiles(members: DataFrame, sets: DataFrame, jaccard: Jaccard, tile_nodes: int, store: Store) -> DataFrame:
     """Deal the members of each unsettled bucket into blocks, and copy each block to the tiles that it is a side of.
 
-    Members outside the bucket's largest component fill the first blocks. Only those are paired with others.
+    The inner members need not meet each other. They are the bucket's largest component, or its remote members if these
+    are more. The others fill the first blocks, and only those blocks are paired with all.
     """
-    sizes = members.groupBy("bucket", "root").count()
-    n_outer = F.ceil((F.sum("count") - F.max("count")) / tile_nodes).alias("n_outer")
-    n_inner = F.ceil(F.max("count") / tile_nodes).alias("n_inner")
-    buckets = sizes.groupBy("bucket").agg(F.max(F.struct("count", "root"))["root"].alias("largest"), n_outer, n_inner)
-    draw, is_inner = F.xxhash64("node"), F.col("root") == F.col("largest")
+    members = thin_crowds(members, sets, jaccard, tile_nodes**2, store)
+    sizes = members.groupBy("bucket", "root").agg(F.count("*").alias("size"), F.count_if("is_remote").alias("n_remote"))
+    largest = F.when(F.max("size") >= F.sum("n_remote"), F.max(F.struct("size", "root"))["root"])
+    inner = F.greatest(F.max("size"), F.sum("n_remote"))
+    buckets = sizes.groupBy("bucket").agg(
+        largest.alias("largest"),
+        F.ceil((F.sum("size") - inner) / tile_nodes).alias("n_outer"),
+        F.ceil(inner / tile_nodes).alias("n_inner"),
+    )
+    draw, is_inner = F.xxhash64("node"), F.coalesce(F.col("root") == F.col("largest"), "is_remote")
     block = F.when(is_inner, F.col("n_outer") + F.pmod(draw, "n_inner")).otherwise(F.pmod(draw, "n_outer"))
     n_partners = F.col("n_outer") + F.when(is_inner, 0).otherwise(F.col("n_inner"))
     return (
@@ -154,13 +162,12 @@ def _candidates(docs: DataFrame, jaccard: Jaccard, store: Store) -> tuple[DataFr
     texts = docs.select(doc_id(), content_key(), whole_text())
     rows = _collapse_copies(texts, jaccard, store)
     nodes = rows.where(F.col("node") == F.col("row"))
-    originals = join_with_nulls(texts, lookup_side(rows.where("is_copy").select(*ADDRESS)), ADDRESS, "left_anti")
+    originals = join_documents(texts, rows.where("is_copy").select(*ADDRESS), "left_anti")
     buckets = signature_buckets(originals, jaccard, nodes.agg(F.sum("n_shingles")).first()[0] or 0, store)
     members = store(join_with_nulls(buckets, nodes.select(*ADDRESS, "node"), ADDRESS))
 
-    wanted = lookup_side(store(members.select(*ADDRESS, "node").distinct()))
-    sets = _sets(join_with_nulls(texts, wanted, ADDRESS).select("node", "text").distinct(), jaccard)
-    return rows, members, store(sets)
+    wanted = join_documents(texts, members.select(*ADDRESS, "node").distinct()).distinct()
+    return rows, members, store(_sets(wanted.select("node", "text"), jaccard))
 
 
 def _rooted_rows(docs: DataFrame, jaccard: Jaccard, tile_nodes: int, store: Store) -> DataFrame:
@@ -168,7 +175,7 @@ def _rooted_rows(docs: DataFrame, jaccard: Jaccard, tile_nodes: int, store: Stor
     rows, members, sets = _candidates(docs, jaccard, store)
     stars = connected_components(_links_among(_leader_pairs(members), sets, jaccard).select("node", "other"), store)
 
-    tiles = _tiles(store(with_root(members.select("bucket", "node"), stars)), sets, tile_nodes)
+    tiles = _tiles(store(with_root(members.select("bucket", "node"), stars)), sets, jaccard, tile_nodes, store)
     bridges = _links_among(_open_pairs(tiles, jaccard), sets, jaccard)
     between_stars = bridges.select(F.greatest("root", "other_root"), F.least("root", "other_root")).distinct()
     merged = connected_components(between_stars, store)
@@ -186,7 +193,7 @@ def similarity_links(
     """
     with scratch_tables(docs.sparkSession) as store:
         rows, members, sets = _candidates(docs, jaccard, store)
-        tiles = _tiles(members.select("bucket", "node", F.col("node").alias("root")), sets, tile_nodes)
+        tiles = _tiles(members.select("bucket", "node", F.col("node").alias("root")), sets, jaccard, tile_nodes, store)
         links = _links_among(_open_pairs(tiles, jaccard).select("node", "other"), sets, jaccard)
         return materialize(links), materialize(rows.select("doc_id", "n_shingles", "node"))
 
@@ -196,8 +203,8 @@ def similarity_components(docs: DataFrame, jaccard: Jaccard = Jaccard(), tile_no
 
     The component is named by the smallest id that can be reached over links. A null, empty or blank text has no
     shingles and links with nothing, not even a repeat of its row; other repeated rows are copies. A document without
-    an id links like any other, and a component without any id has a null one. Other columns are ignored, and an empty
-    table gives no rows.
+    an id links like any other, and a component without any id has a null one. Texts of any length count whole. Other
+    columns are ignored, and an empty table gives no rows.
     """
     with scratch_tables(docs.sparkSession) as store:
         rows = _rooted_rows(docs, jaccard, tile_nodes, store)

@@ -104,8 +104,8 @@ def _connect(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
 
 
 def arrow_location(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """The file system of a ``qualified`` path, and the path within it."""
-    scheme, _, rest = path.partition(":")
+    """The file system of a ``qualified`` path, and the path within it. An absolute path without a scheme is local."""
+    scheme, _, rest = (f"file:{path}" if path.startswith("/") else path).partition(":")
     if scheme == "file":
         return pyarrow.fs.LocalFileSystem(), "/" + rest.lstrip("/")
     folder, _, name = rest.rpartition("/")

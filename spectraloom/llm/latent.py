@@ -39,7 +39,7 @@ MIN_QUERY_WEIGHT = 100
 TERMS_PER_SLICE = 128
 ROWS_IN_CACHE = 1024
 
-# Ranges of code points, end exclusive. Signs of Latin-1, general punctuation, and East Asian and full-width punctuation:
+# Ranges of code points, end exclusive. The signs of Latin-1, and general, East Asian and full-width punctuation:
 PUNCTUATION = [(0x80, 0xC0), (0x2000, 0x2040), (0x3000, 0x3005), (0x3008, 0x3021), (0x30FB, 0x30FC), (0xFF01, 0xFF10)]
 PUNCTUATION += [(0xFF1A, 0xFF21), (0xFF3B, 0xFF41), (0xFF5B, 0xFF66)]
 # Scripts without spaces between words: Thai to Myanmar, Khmer, kana, and the blocks of Han characters.

@@ -4,30 +4,42 @@ A curve's value is its point at an equal k, else a straight line in log k and lo
 nearest points on either side. Nothing is extrapolated: outside a curve's range its value is null.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from spectraloom.functions.matrices import NewColumns, map_blocks
 from spectraloom.operators.solver_points import CURVE_KEY, gather_curves
+from spectraloom.runtime import ship_library
 
 PIECES_PER_CELL = 8
 
 
-def _between(left: Column, right: Column) -> Column:
-    share = F.try_divide(F.log(F.col("k") / left["k"]), F.log(right["k"] / left["k"]))
-    line = left["pk"] * F.exp(share * (F.log(right["pk"]) - F.log(left["pk"])))
-    return F.when(left["k"] == F.col("k"), left["pk"]).otherwise(line)
+def _read_at(wanted: np.ndarray, k: np.ndarray, pk: np.ndarray) -> np.ndarray:
+    """A curve's values at rising wavenumbers, with NaN outside its range."""
+    values = np.full(len(wanted), np.nan)
+    if len(k):
+        inside = slice(wanted.searchsorted(k[0]), wanted.searchsorted(k[-1], "right"))
+        left = k.searchsorted(wanted[inside], "right") - 1
+        right = np.minimum(left + 1, len(k) - 1)
+        with np.errstate(all="ignore"):
+            share = np.log(wanted[inside] / k[left]) / np.log(k[right] / k[left])
+            line = pk[left] * np.exp(share * (np.log(pk[right]) - np.log(pk[left])))
+        values[inside] = np.where(k[left] == wanted[inside], pk[left], line)
+    return values
 
 
 def _into_cells(pieces: DataFrame, keys: Sequence[str], base: str, pieces_per_cell: int) -> DataFrame:
     """Cut each group's range of k into cells in which a few pieces begin, and copy pieces to the cells that need them.
 
-    Adds ``cell`` and its ``bounds``. A piece goes to all cells from the start of the piece before it to that of the one
-    after it, which lends a cell at most two pieces per series. The cells are planned on one short row per piece.
+    Returns a row per cell, with its ``start``, ``end`` and ``pieces``. A piece goes to all cells from the start of the
+    piece before it to that of the one after it, which lends a cell at most two pieces per series. The cells are planned
+    on one short row per piece.
     """
     name, home = [*keys, "series", "piece"], F.col("home")
     # Of pieces that begin at one k the base's is last, so its first point lies in its own cell.
@@ -45,7 +57,29 @@ def _into_cells(pieces: DataFrame, keys: Sequence[str], base: str, pieces_per_ce
         .select(*name, "place", "start", "end", F.explode_outer("cells").alias("cell"))
     )
     bounds = F.when(F.col("place") == F.col("cell") * pieces_per_cell, F.struct("start", "end"))
-    return pieces.join(routes, name).withColumn("bounds", F.max(bounds).over(Window.partitionBy(*keys, "cell")))
+    gathered = F.collect_list(F.struct("series", "point_idxs", "k_values", "pk_values")).alias("pieces")
+    cells = pieces.join(routes, name).groupBy(*keys, "cell").agg(F.max(bounds).alias("bounds"), gathered)
+    return cells.select(*keys, "bounds.start", "bounds.end", "pieces")
+
+
+def _align_cells(cells: pa.RecordBatch, base: str, others: Sequence[str]) -> Iterator[list[np.ndarray]]:
+    """For the base's points within each cell: the cell's row, ``point_idx``, ``k``, ``previous_k`` and each series."""
+    names, *lists = cells["pieces"].flatten().flatten()
+    series, edges = names.to_pylist(), np.append(0, np.cumsum(lists[0].value_lengths()))
+    point_idxs, k, pk = (values.flatten().to_numpy() for values in lists)
+    starts, ends = (cells[bound].fill_null(np.inf).to_numpy() for bound in ("start", "end"))
+
+    def points_of(name: str, pieces: range) -> np.ndarray:
+        own = [np.arange(edges[piece], edges[piece + 1]) for piece in pieces if series[piece] == name]
+        points = np.concatenate([np.arange(0), *own])
+        return points[np.argsort(k[points], kind="stable")]
+
+    for row, span in enumerate(pairwise([0, *np.cumsum(cells["pieces"].value_lengths())])):
+        points, *curves = (points_of(name, range(*span)) for name in (base, *others))
+        in_cell = slice(*k[points].searchsorted([starts[row], ends[row]]))
+        previous, points = np.append(np.nan, k[points])[in_cell], points[in_cell]
+        values = [_read_at(k[points], k[curve], pk[curve]) for curve in curves]
+        yield [np.full(len(points), row), point_idxs[points], k[points], previous, pk[points], *values]
 
 
 def align_series(
@@ -54,31 +88,20 @@ def align_series(
     """Read the ``others`` at every point of the ``base`` series that has the same ``keys``.
 
     Takes stored ``usable_pieces`` with a ``series``. Returns the keys, ``point_idx``, ``k``, the base's ``previous_k``
-    and one column of values per series. Pieces travel whole and are unpacked only in their cell, where one sort finds
-    all neighbours. A cell's size is bounded however long the curves are and however much their grids differ.
+    and one column of values per series. Pieces travel whole and are unpacked only in their cell, so Spark never sorts
+    single points. A cell's size is bounded however long the curves are and however much their grids differ.
     """
-    series, k, bounds = [base, *others], F.col("k"), F.col("bounds")
-    points = F.inline(F.arrays_zip("point_idxs", "k_values", "pk_values")).alias("point_idx", "k", "pk")
-    in_cell = (k >= bounds["start"]) & (bounds["end"].isNull() | (k < bounds["end"]))
-    rows = _into_cells(pieces, keys, base, pieces_per_cell).select(*keys, "series", "cell", "bounds", points)
-    rows = rows.withColumn("wanted", (F.col("series") == base) & in_cell)
-    # At an equal k the base sorts last, which makes the equal point its left neighbour.
-    by_k = Window.partitionBy(*keys, "cell").orderBy("k", "wanted")
-    neighbours = {f"left_{name}": F.expr(f"lag(`{name}`) ignore nulls").over(by_k) for name in series}
-    neighbours |= {f"right_{name}": F.expr(f"lead(`{name}`) ignore nulls").over(by_k) for name in others}
-    return (
-        rows.withColumns({name: F.when(F.col("series") == name, F.struct("k", "pk")) for name in series})
-        .withColumns(neighbours)
-        .where("wanted")
-        .select(
-            *keys,
-            "point_idx",
-            "k",
-            F.col(f"left_{base}.k").alias("previous_k"),
-            F.col("pk").alias(base),
-            *[_between(F.col(f"left_{name}"), F.col(f"right_{name}")).alias(name) for name in others],
-        )
-    )
+    ship_library(pieces.sparkSession)
+    doubles = ", ".join(f"`{name}` double" for name in ("k", "previous_k", base, *others))
+    schema = StructType([*pieces.select(*keys).schema, *StructType.fromDDL(f"point_idx int, {doubles}")])
+
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cells in filter(len, batches):
+            rows, *columns = map(np.concatenate, zip(*_align_cells(cells, base, others)))
+            values = [pa.array(column, from_pandas=True) for column in columns]
+            yield pa.record_batch([*cells.select(keys).take(rows).columns, *values], schema.names)
+
+    return _into_cells(pieces, keys, base, pieces_per_cell).mapInArrow(align, schema)
 
 
 def _nearest_to_axis(points: DataFrame, axis: np.ndarray) -> DataFrame:

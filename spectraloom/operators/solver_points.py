@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from spectraloom.functions.numeric import is_finite, is_positive, log_level, physical_power, physical_wavenumber
 from spectraloom.layout import FLAVORS, SOLVERS
 from spectraloom.operators.keyed import skew_safe_join
+from spectraloom.operators.versions import pack_latest
 
 CURVE_KEY = ["config_id", "solver", "flavor", "z"]
 POINT_KEY = [*CURVE_KEY, "point_idx"]
@@ -59,23 +60,18 @@ def usable_pieces(points: DataFrame, keys: Sequence[str] = CURVE_KEY, piece_poin
     points whose latest version is unusable. Points are packed before they leave the task that reads them.
     """
     piece = F.expr(f"point_idx div {piece_points:d}").alias("piece")
-    version = F.struct("point_idx", "computed_at", "k", "pk", is_usable().alias("usable"))
-    versions, kept = F.col("versions"), F.col("kept")
-
-    def is_kept(own: Column, place: Column) -> Column:
-        return own["usable"] & ~F.get(versions, place + 1)["point_idx"].eqNullSafe(own["point_idx"])
-
+    versions = points.select(*keys, piece, "point_idx", "computed_at", "k", "pk", is_usable().alias("usable"))
+    kept = F.col("kept")
     return (
-        points.groupBy(*keys, piece)
-        .agg(F.sort_array(F.collect_list(version)).alias("versions"))
-        .withColumn("kept", F.filter(versions, is_kept))
+        pack_latest(versions, [*keys, "piece"])
+        .withColumn("kept", F.filter("versions", lambda version: version["usable"]))
         .select(
             *keys,
             "piece",
             kept["point_idx"].alias("point_idxs"),
             kept["k"].alias("k_values"),
             kept["pk"].alias("pk_values"),
-            (F.size(F.array_distinct(versions["point_idx"])) - F.size(kept)).alias("n_dropped"),
+            (F.size("versions") - F.size(kept)).alias("n_dropped"),
         )
     )
 

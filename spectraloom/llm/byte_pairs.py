@@ -13,7 +13,7 @@ import json
 import re
 import zlib
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -62,6 +62,9 @@ SLOTS_PER_TOKEN = 4
 # A single byte is packed as the code point of its value, and a longer token as this one plus its rank.
 FIRST_MERGED = 0x10000
 
+# Among words, a special token stands behind a byte that valid UTF-8 never holds, so that no text can pose as one.
+SPECIAL_FLAG = b"\xff"
+
 
 def _constant(value: list | dict, data_type: str) -> Column:
     """A large literal. It travels as one JSON string, which the optimizer parses once."""
@@ -79,6 +82,17 @@ def split_words(text: Column, pattern: str = SPLIT_PATTERN) -> Column:
     return F.when(text.rlike(r"[^\x00-\u036F](?<=\p{Cn})|[\x{10000}-\x{10FFFF}]"), slow).otherwise(fast)
 
 
+def _split_with_special(text: Column, pattern: str, marks: Iterable[str]) -> Column:
+    """The special tokens, the longest first, and between them the words of each stretch as a text of its own."""
+    any_mark = "|".join(map(re.escape, sorted(marks, key=len, reverse=True)))
+
+    def words(stretch: Column, mark: Column) -> Column:
+        flagged = F.concat(F.lit(SPECIAL_FLAG), mark.cast("binary")).cast("string")
+        return F.array_compact(F.array_append(split_words(stretch, pattern), flagged))
+
+    return F.flatten(F.zip_with(F.split(text, any_mark), F.regexp_extract_all(text, F.lit(any_mark), 0), words))
+
+
 def _rank_map(vocabulary: Vocabulary) -> Callable[[Column], Column]:
     """The literal map from a run of bytes to the ranks of the tokens that share its checksum, or null.
 
@@ -96,8 +110,9 @@ def _fold_merges(data: Column, vocabulary: Vocabulary) -> Column:
     def packed(tokens: Sequence[bytes]) -> str:
         return "".join(chr(part[0] if len(part) == 1 else FIRST_MERGED + vocabulary.ranks[part]) for part in tokens)
 
-    pairs = _constant([packed(vocabulary.merges.get(token, [])) for token in vocabulary.pieces], "array<string>")
-    merged = _constant([packed([token] if token else []) for token in vocabulary.pieces], "array<string>")
+    ordinary = [token if token in vocabulary.ranks else None for token in vocabulary.pieces]
+    pairs = _constant([packed(vocabulary.merges.get(token, [])) for token in ordinary], "array<string>")
+    merged = _constant([packed([token] if token else []) for token in ordinary], "array<string>")
     byte_ids = _constant([vocabulary.ranks[bytes([value])] for value in range(256)], "array<int>")
     ranks_of, longest = _rank_map(vocabulary), [2] * 256
     for token in vocabulary.merges:
@@ -122,8 +137,9 @@ def encode_word(word: Column, vocabulary: Vocabulary) -> Column:
     """The ids of one non-empty word. A token that no merge leads to is given for the whole word alone."""
     unmerged = sorted(token for token in vocabulary.ranks.keys() - vocabulary.merges.keys() if len(token) > 1)
     whole_words = {token.hex().upper(): [vocabulary.ranks[token]] for token in unmerged}
+    whole_words |= {(SPECIAL_FLAG + mark.encode()).hex().upper(): [rank] for mark, rank in vocabulary.special.items()}
     folded = let(word.cast("binary"), lambda data: _fold_merges(data, vocabulary))
-    return F.coalesce(_constant(whole_words, "map<string, array<int>>")[F.hex(word)], folded) if unmerged else folded
+    return F.coalesce(_constant(whole_words, "map<string, array<int>>")[F.hex(word)], folded) if whole_words else folded
 
 
 def decode_ids(ids: Column, vocabulary: Vocabulary) -> Column:
@@ -202,16 +218,24 @@ def _fold_frequent(words: DataFrame, vocabulary: Vocabulary, max_bytes: int) ->
 
 
 def encode_documents(
-    docs: DataFrame, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN, frequent_bytes: int = FREQUENT_BYTES
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    pattern: str = SPLIT_PATTERN,
+    frequent_bytes: int = FREQUENT_BYTES,
+    has_special: Column | None = None,
 ) -> DataFrame:
     """Per document, ``doc_id`` and the array of its token ``ids``, which ``decode_ids`` turns back into its bytes.
 
-    Each match of the ``pattern``, which may not be empty, is encoded on its own, and the strings of special tokens are
-    ordinary text. ``frequent_bytes`` affects only the speed. A null or empty text has no ids, and texts and words of
-    any length are encoded whole. Of equal merges the leftmost comes first. Null ids and repeated rows come back as they
-    are, other columns are ignored, and an empty table gives no rows.
+    Each match of the ``pattern``, which may not be empty, is encoded on its own. The strings of special tokens are
+    ordinary text, except in rows for which ``has_special`` is true, such as those that ``fill_in_middle`` has marked.
+    ``frequent_bytes`` affects only the speed. A null or empty text has no ids, and texts and words of any length are
+    encoded whole. Of equal merges the leftmost comes first. Null ids and repeated rows come back as they are, other
+    columns are ignored, and an empty table gives no rows.
     """
-    split = docs.select(doc_id(), split_words(whole_text(), pattern).alias("words"))
+    cut = split_words(whole_text(), pattern)
+    if has_special is not None and vocabulary.special:
+        cut = F.when(has_special, _split_with_special(whole_text(), pattern, vocabulary.special)).otherwise(cut)
+    split = docs.select(doc_id(), cut.alias("words"))
     # An outer explode keeps the optimizer from splitting every text once more, to test whether it has a word.
     words = split.select(F.explode_outer("words").alias("word"))
     folded = tuple(_fold_frequent(words, vocabulary, frequent_bytes).inputFiles())

@@ -2,9 +2,9 @@
 
 import base64
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property, lru_cache
-from itertools import pairwise
+from itertools import count, pairwise
 
 from pyspark.sql import SparkSession
 
@@ -28,21 +28,33 @@ def _last_parts(token: bytes, ranks: Mapping[bytes, int]) -> list[bytes]:
 
 @dataclass(frozen=True, eq=False)
 class Vocabulary:
-    """The rank of each token, which is also its id. Of two possible merges, that into the lower rank comes first."""
+    """The rank of each token, which is also its id. Of two possible merges, that into the lower rank comes first.
+
+    ``special`` gives ids to marks that are no text, such as the sentinels of fill-in-the-middle. No merge leads to one.
+    """
 
     ranks: Mapping[bytes, int]
+    special: Mapping[str, int] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         if any(bytes([value]) not in self.ranks for value in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for every byte")
-        used = set(self.ranks.values())
-        if len(used) < len(self.ranks) or min(used) < 0 or max(used) >= MAX_TOKENS:
+        if "" in self.special:
+            raise ValueError("a special token may not be empty")
+        used = {*self.ranks.values(), *self.special.values()}
+        if len(used) < len(self.ranks) + len(self.special) or min(used) < 0 or max(used) >= MAX_TOKENS:
             raise ValueError(f"ranks must differ and lie between 0 and {MAX_TOKENS - 1}")
 
+    def with_special(self, *marks: str) -> "Vocabulary":
+        """The same vocabulary, in which those of the marks that are new get the ids after the highest so far."""
+        new = [mark for mark in dict.fromkeys(marks) if mark not in self.special]
+        return Vocabulary(self.ranks, {**self.special, **dict(zip(new, count(len(self.pieces))))})
+
     @cached_property
     def pieces(self) -> Sequence[bytes | None]:
         """The bytes of each id, or None where it is unused."""
         by_rank = {rank: token for token, rank in self.ranks.items()}
+        by_rank |= {rank: mark.encode() for mark, rank in self.special.items()}
         return [by_rank.get(rank) for rank in range(max(by_rank) + 1)]
 
     @cached_property

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from spectraloom.llm import queries
 from spectraloom.llm.byte_pairs import decode_ids, encode_documents, split_words
+from spectraloom.llm.infilling import Infilling, fill_in_middle
 from spectraloom.llm.rank_files import Vocabulary, read_rank_file
 from spectraloom.runtime import local_rows
-from tests.llm.corpus import ODD_ROWS, bag, documents, numbered
+from tests.llm.corpus import ODD_ROWS, bag, documents, numbered, prose
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SINGLE_BYTES = {bytes([value]): value for value in range(256)}
@@ -71,6 +72,31 @@ def test_a_token_without_a_merge_counts_only_as_a_whole_word(spark):
     assert [row.ids for row in encoded.orderBy("doc_id").collect()] == [[256, 97, 98], [256, 257], [300], [*b"xyzz"]]
 
 
+def test_sentinels_get_their_ids_only_in_the_texts_that_were_rearranged(spark):
+    # Texts that hold a sentinel or pieces of one, made up for the test.
+    texts = [None, "", "a <P> b", "<M>", *["  <<P  x \n", "語"] * 10, *(prose(seed, 30) for seed in range(40))]
+    vocabulary = installed(spark).with_special(*Infilling().sentinels)
+    library = tiktoken.Encoding(
+        "test", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens=vocabulary.special
+    )
+    marked = fill_in_middle(documents(spark, numbered(texts)))
+    encoded = encode_documents(marked, vocabulary, has_special=F.col("form") != "plain")
+    found = encoded.withColumn("data", decode_ids(F.col("ids"), vocabulary)).toArrow().to_pylist()
+    expected = {
+        doc_id: (library.encode(text, allowed_special=set() if form == "plain" else "all", disallowed_special=()), text)
+        for doc_id, form, text in bag(marked, "doc_id", "form", "text")
+    }
+    assert {row["doc_id"]: (row["ids"], row["data"].decode()) for row in found} == expected
+    assert {sum(token >= 50_256 for token in row["ids"]) for row in found} == {0, 3}
+
+
+def test_the_longest_special_token_wins_and_an_ordinary_word_never_becomes_one(spark):
+    vocabulary = Vocabulary(SINGLE_BYTES).with_special("|.", "|.|").with_special("end", "|.")
+    docs = documents(spark, numbered(["|.|.end|.", "end"], 1))
+    encoded = encode_documents(docs, vocabulary, has_special=F.col("doc_id") == 1)
+    assert [row.ids for row in encoded.orderBy("doc_id").collect()] == [[257, ord("."), 258, 256], [*b"end"]]
+
+
 def test_the_plan_does_not_grow_with_the_frequent_words(spark):
     def plan_size(n_words: int) -> int:
         text = " ".join(map(str, range(n_words)))
@@ -91,6 +117,8 @@ def test_decoding_keeps_broken_characters_and_refuses_unknown_ids(spark):
 def test_vocabularies_that_training_cannot_give_are_refused():
     with pytest.raises(ValueError, match="every byte"):
         Vocabulary({b"a": 0})
+    with pytest.raises(ValueError, match="must differ"):
+        Vocabulary(SINGLE_BYTES, {"<P>": 255})
     with pytest.raises(ValueError, match="before one of its parts"):
         assert Vocabulary(SINGLE_BYTES | {b"abc": 256, b"bc": 257}).merges
 

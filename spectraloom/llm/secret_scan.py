@@ -42,18 +42,19 @@ class Finding(NamedTuple):
     encodings: list[str]
 
 
-def _matches(layer: Layer) -> Iterator[tuple[str, int, int]]:
+def _matches(layer: Layer, whole_assignments: bool) -> Iterator[tuple[str, int, int]]:
     for kind, (pattern, length) in _COMPILED.items():
-        yield from ((kind, *match.span(1)) for match in pattern.finditer(layer.data) if len(match[1]) >= length)
+        group = 0 if whole_assignments and kind == "assign" else 1
+        yield from ((kind, *match.span(group)) for match in pattern.finditer(layer.data) if len(match[1]) >= length)
     if layer.opaque:
         yield OPAQUE, 0, len(layer.data)
 
 
-def find_secrets(text: bytes, max_blob_bytes: float = math.inf) -> list[Finding]:
+def find_secrets(text: bytes, max_blob_bytes: float = math.inf, whole_assignments: bool = False) -> list[Finding]:
     """The findings in UTF-8 text, by start and then kind. What several layers show counts for the shallowest."""
     found = {}
     for layer in unwrap(text, max_blob_bytes):
-        for kind, start, end in _matches(layer):
+        for kind, start, end in _matches(layer, whole_assignments):
             span, encodings = layer.trace(start, end)
             found[kind, span] = min(found.get((kind, span), encodings), encodings, key=len)
     if not found:
@@ -63,7 +64,7 @@ def find_secrets(text: bytes, max_blob_bytes: float = math.inf) -> list[Finding]
     return sorted(findings, key=lambda finding: (finding.start, KINDS.index(finding.kind), finding.end))
 
 
-def scan_secrets(docs: DataFrame, max_blob_bytes: float = math.inf) -> DataFrame:
+def scan_secrets(docs: DataFrame, max_blob_bytes: float = math.inf, whole_assignments: bool = False) -> DataFrame:
     """Per document, ``doc_id`` and the array of its ``findings``: ``kind, start, end, encodings``.
 
     An encoded secret is located at the characters that encode it, and a compressed one at its whole blob. A null or
@@ -71,11 +72,13 @@ def scan_secrets(docs: DataFrame, max_blob_bytes: float = math.inf) -> DataFrame
     shuffle, so null ids and repeated rows come back as they are. Other columns are ignored, and an empty table gives no
     rows.
 
+    An 'assign' finding covers the assigned value or, with ``whole_assignments``, all from the keyword to its end.
+
     Blobs are unpacked to their end, in time that follows their unpacked size. Against deliberate bombs set
     ``max_blob_bytes``; a larger blob is then reported as 'opaque'. So is one that holds further compressed data as a
     single encoded run of over 32 MB.
     """
-    find = partial(find_secrets, max_blob_bytes=max_blob_bytes)
+    find = partial(find_secrets, max_blob_bytes=max_blob_bytes, whole_assignments=whole_assignments)
 
     def compute(column: pa.Array) -> Columns:
         texts = column.cast(pa.large_binary())

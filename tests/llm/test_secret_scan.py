@@ -168,7 +168,7 @@ def test_plain_secrets_are_counted_in_every_row(spark, out):
 
     def plain(text):
         spans = [
-            (kind, *match.span(group))
+            (kind, *match.span())
             for kind, (pattern, group, least) in kinds.items()
             for match in re.finditer(pattern, text or "")
             if len(match[group]) >= least
@@ -179,5 +179,13 @@ def test_plain_secrets_are_counted_in_every_row(spark, out):
     result = nested_secrets(spark, out)
     assert bag(result.drop("spans"), "*") == Counter((row[0], *plain(row[1])) for row in rows)
     decoded = result.where("doc_id IN (0, 1)").orderBy("doc_id").collect()
-    assert [row.spans[:9] for row in decoded] == ["assign:0:", "assign:6:"]
+    assert [row.spans[:9] for row in decoded] == ["assign:0:", "assign:0:"]
     assert scan_secrets(documents(spark, [])).collect() == []
+
+
+def test_an_assignment_is_listed_once_from_its_keyword_on(spark, out):
+    text = f"é😀 %41 Token = '{ACCESS_KEY}' secret=short"
+    documents(spark, numbered([text])).write.parquet(f"{out}/documents.parquet")
+    (row,) = nested_secrets(spark, out).collect()
+    assert (row.n_assign, row.n_access, row.n_hex, row.spans) == (1, 1, 0, "assign:7:36,access:16:36")
+    assert row.base_sha256 == hashlib.sha256(row.spans.encode()).hexdigest()

@@ -2,6 +2,7 @@
 
 import json
 import math
+import tracemalloc
 from collections.abc import Callable, Iterator
 from functools import cache
 from pathlib import Path
@@ -129,6 +130,15 @@ def count_jobs(spark: SparkSession, action: Callable) -> tuple:
     return action(), scheduler.numTotalJobs() - before
 
 
+def peak_bytes(action: Callable) -> tuple:
+    """What an action returns, and the most memory that Python and NumPy take for it."""
+    tracemalloc.start()
+    try:
+        return action(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def expected_rows(folder: str, job: str) -> list[dict]:
     """What a job's own SQL statement gives."""
     return sql(folder, f"FROM ({statements.by_job()[job]})")

@@ -17,7 +17,7 @@ from spectraloom.layout import MODEL_INPUTS
 from spectraloom.plans.inputs import prepared_examples
 from spectraloom.runtime import materialize
 from spectraloom.sources.tables import Folder
-from tests.checking import assert_same_rows, plain_adam, sql
+from tests.checking import assert_same_rows, peak_bytes, plain_adam, sql
 
 
 @pytest.fixture(scope="module")
@@ -104,3 +104,12 @@ def test_an_epoch_is_that_of_a_single_machine_on_every_row(spark, examples, odd_
         adam, _ = adam_updates(data, model, Adam.at(model.theta), phase)
     assert (len(rows), adam.n_steps) == (152, n_steps)
     np.testing.assert_allclose(adam.theta, next(plain_adam(model, rows, phase)).theta, atol=1e-10)
+
+
+def test_an_update_needs_little_memory_beside_its_result():
+    theta, gradient = np.random.default_rng(0).normal(size=(2, 1_000_003))
+    adam = Adam.at(theta)
+    stepped, n_bytes = peak_bytes(lambda: adam.step(gradient, 0.01))
+    expected = theta - 0.01 * gradient / (np.abs(gradient) + 1e-7), 0.1 * gradient, 0.001 * gradient**2
+    np.testing.assert_allclose(stepped[:3], expected, rtol=0, atol=1e-14)
+    assert n_bytes < 3.5 * theta.nbytes and not adam.mean.any()

@@ -14,6 +14,7 @@ from spectraloom.emulator.network import Emulator, Scalers
 from spectraloom.emulator.store import load_emulator, load_emulators, save_emulators
 from spectraloom.emulator.training_set import FAN_IN, Layout, training_set
 from spectraloom.layout import MODEL_INPUTS
+from spectraloom.operators.ordering import with_position
 from spectraloom.plans.inputs import prepared_examples
 from spectraloom.runtime import materialize
 from spectraloom.sources.tables import Folder
@@ -113,3 +114,16 @@ def test_an_update_needs_little_memory_beside_its_result():
     expected = theta - 0.01 * gradient / (np.abs(gradient) + 1e-7), 0.1 * gradient, 0.001 * gradient**2
     np.testing.assert_allclose(stepped[:3], expected, rtol=0, atol=1e-14)
     assert n_bytes < 3.5 * theta.nbytes and not adam.mean.any()
+
+
+def test_spectra_are_shuffled_in_the_precision_in_which_they_are_trained_on(examples, monkeypatch):
+    sorted_types = []
+
+    def numbering(rows, *order, **options):
+        sorted_types.append(dict(rows.dtypes)["log_values"])
+        return with_position(rows, *order, **options)
+
+    monkeypatch.setattr("spectraloom.emulator.training_set.with_position", numbering)
+    with shards_of(examples) as single, shards_of(examples, dtype=float) as double:
+        assert single.checksum == double.checksum
+    assert sorted_types == ["array<float>", "array<double>"]

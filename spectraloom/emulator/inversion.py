@@ -1,4 +1,7 @@
-"""Finding the parameters at which an emulator comes nearest to a spectrum. Every row is fitted on its own."""
+"""Finding the parameters at which an emulator comes nearest to a spectrum. Every row is fitted on its own.
+
+The fits of a block take their steps side by side, as the network is several times as fast on many points at once.
+"""
 
 from collections.abc import Callable, Sequence
 
@@ -7,51 +10,89 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from spectraloom.emulator.network import Emulator
-from spectraloom.functions.matrices import NewColumns, column_matrix, curve_array, curve_matrix, map_blocks
+from spectraloom.functions.matrices import BLOCK_ROWS, NewColumns, column_matrix, curve_array, curve_matrix, map_blocks
 from spectraloom.layout import SEED, ParameterRange
 
 MAX_STEPS = 60
 # A fit has converged once a step lowers the RMSE by less than this.
 TOLERANCE = 2e-8
 _NUDGE = 1e-6
+# Matrix products round odd rows differently. Whole tiles keep a fit independent of those that run beside it.
+_TILE_ROWS = 8
+
+# Takes the numbers of some fits and a stack of points for each. Gives the errors of all modes at every point.
+Errors = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
+
+def _times(matrices: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    return (matrices @ vectors[..., None])[..., 0]
+
+
+def _newton_moves(curvature: np.ndarray, slope: np.ndarray, held: np.ndarray) -> np.ndarray:
+    """The move to the minimum of each quadratic in the coordinates that are not held."""
+    moves, n_free = np.zeros_like(slope), (~held).sum(axis=1)
+    for size in np.unique(n_free[n_free > 0]):
+        fits = np.flatnonzero(n_free == size)
+        free = np.nonzero(~held[fits])[1].reshape(-1, size)
+        systems = curvature[fits[:, None, None], free[:, :, None], free[:, None, :]]
+        moves[fits[:, None], free] = -np.linalg.solve(systems, slope[fits[:, None], free, None])[..., 0]
+    return moves
 
 
-def _step_within_cube(curvature: np.ndarray, slope: np.ndarray, point: np.ndarray) -> np.ndarray:
-    """The point of the unit cube that minimizes a convex quadratic around ``point``, by an active-set method."""
-    trial, held = point.copy(), np.zeros(len(point), bool)
-    for _ in range(4 * len(point)):
-        move, free = np.zeros(len(point)), ~held
-        move[free] = -np.linalg.solve(curvature[free][:, free], (slope + curvature @ (trial - point))[free])
-        room = np.divide((move > 0) - trial, move, out=np.full(len(point), np.inf), where=move != 0)
-        trial = np.clip(trial + min(1.0, room.min()) * move, 0, 1)
-        if room.min() < 1:
-            held[room.argmin()] = True
-            continue
-        inward_pull = held * (slope + curvature @ (trial - point)) * np.sign(trial - 0.5)
-        if inward_pull.max() <= 0:
+def _steps_within_cube(curvature: np.ndarray, slope: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """For each point, that of the unit cube which minimizes a convex quadratic around it, by an active-set method."""
+    trials, held, fits = points.copy(), np.zeros(points.shape, bool), np.arange(len(points))
+
+    def slopes(fits: np.ndarray) -> np.ndarray:
+        return slope[fits] + _times(curvature[fits], trials[fits] - points[fits])
+
+    for _ in range(4 * points.shape[1]):
+        moves = _newton_moves(curvature[fits], slopes(fits), held[fits])
+        room = np.divide((moves > 0) - trials[fits], moves, out=np.full(moves.shape, np.inf), where=moves != 0)
+        trials[fits] = np.clip(trials[fits] + np.fmin(1.0, room.min(axis=1, keepdims=True)) * moves, 0, 1)
+        inward_pull = held[fits] * slopes(fits) * np.sign(trials[fits] - 0.5)
+        blocked = room.min(axis=1) < 1
+        pulled = ~blocked & (inward_pull.max(axis=1) > 0)
+        held[fits[blocked], room[blocked].argmin(axis=1)] = True
+        held[fits[pulled], inward_pull[pulled].argmax(axis=1)] = False
+        if not len(fits := fits[blocked | pulled]):
             break
-        held[inward_pull.argmax()] = False
-    return trial
+    return trials
+
 
+def _descend(errors_at: Errors, fits: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """Move the points of these fits by Levenberg-Marquardt within the unit cube. Returns their RMSE, NaN for others."""
+    n_points, identity = len(points), np.eye(points.shape[1])
+    rmse, damping = np.full(n_points, np.nan), np.full(n_points, 1e-4)
+    curvature, slope = np.empty((n_points, *identity.shape)), np.empty_like(points)
+    at_once = max(1, BLOCK_ROWS // len(identity))
 
-def _descend(errors_at: Callable[[np.ndarray], np.ndarray], point: np.ndarray) -> tuple[float, np.ndarray]:
-    """Levenberg-Marquardt within the unit cube. Returns the RMSE reached, and where."""
+    def measure(fits: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        errors = errors_at(fits, at[:, None])[:, 0]
+        return np.sqrt(np.mean(errors**2, axis=1)), errors
 
-    def measure(at: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        errors, *nudged = errors_at(np.vstack([at, at + _NUDGE * np.eye(len(at))]))
-        jacobian = (nudged - errors) / _NUDGE
-        return float(np.sqrt(np.mean(errors**2))), jacobian @ jacobian.T, jacobian @ errors
+    def linearize(fits: np.ndarray, errors: np.ndarray) -> None:
+        for first in range(0, len(fits), at_once):
+            some, own = fits[first : first + at_once], errors[first : first + at_once]
+            jacobian = (errors_at(some, points[some, None] + _NUDGE * identity) - own[:, None]) / _NUDGE
+            curvature[some], slope[some] = jacobian @ jacobian.mT, _times(jacobian, own)
 
-    (rmse, curvature, slope), damping = measure(point), 1e-4
+    rmse[fits], errors = measure(fits, points[fits])
+    moved = np.ones(len(fits), bool)
     for _ in range(MAX_STEPS):
-        trial = _step_within_cube(curvature + (damping * curvature.max() + 1e-30) * np.eye(len(point)), slope, point)
-        measured = measure(trial)
-        if (gain := rmse - measured[0]) > 0:
-            (rmse, curvature, slope), point = measured, trial
-        if abs(gain) < TOLERANCE:
+        if not len(fits):
             break
-        damping = max(damping / 6, 1e-12) if gain > 0 else damping * 8
-    return rmse, point
+        # Derivatives cost the most, so they are taken only at points from which a step sets out.
+        linearize(fits[moved], errors[moved])
+        ridge = (damping[fits] * curvature[fits].max(axis=(1, 2)) + 1e-30)[:, None, None] * identity
+        trials = _steps_within_cube(curvature[fits] + ridge, slope[fits], points[fits])
+        reached, errors = measure(fits, trials)
+        gain = rmse[fits] - reached
+        moved, goes_on = gain > 0, ~(np.abs(gain) < TOLERANCE)
+        rmse[fits[moved]], points[fits[moved]] = reached[moved], trials[moved]
+        damping[fits] = np.where(moved, np.maximum(damping[fits] / 6, 1e-12), damping[fits] * 8)
+        fits, errors, moved = fits[goes_on], errors[goes_on], moved[goes_on]
+    return rmse
 
 
 def fit_parameters(
@@ -67,25 +108,26 @@ def fit_parameters(
     lo, hi = np.array([(span.lo, span.hi) for span in free]).T
     starts = np.vstack([np.full(len(free), 0.5), np.random.default_rng(SEED).random((n_starts - 1, len(free)))])
 
-    def fit(stored: np.ndarray, truth: np.ndarray) -> tuple[float, np.ndarray]:
-        def parameters_at(points: np.ndarray) -> np.ndarray:
-            values = np.tile(stored, (len(points), 1))
-            values[:, sought] = lo * (1 - points) + hi * points
-            return values
-
-        def errors_at(points: np.ndarray) -> np.ndarray:
-            return shared.value.log_predict(parameters_at(points)[:, order]) - truth
-
-        if np.isnan(errors_at(starts[:1])).any():
-            return np.nan, stored
-        rmse, point = min((_descend(errors_at, start) for start in starts), key=lambda result: result[0])
-        (fitted,) = parameters_at(point[None])
-        fitted[sought] = fitted[sought].clip(lo, hi)
-        return rmse, fitted
+    def parameters_at(stored: np.ndarray, points: np.ndarray) -> np.ndarray:
+        values = np.repeat(stored[:, None], points.shape[1], axis=1)
+        values[..., sought] = lo * (1 - points) + hi * points
+        return values
 
     def fit_block(block: pa.RecordBatch) -> NewColumns:
-        fits = map(fit, column_matrix(block, parameters), curve_matrix(block, "log_values", shared.value.n_modes))
-        rmse, fitted = map(np.array, zip(*fits))
-        return {"fitted": curve_array(fitted[~np.isnan(rmse)], ~np.isnan(rmse)), "fit_rmse": rmse}
+        model, numbers = shared.value, np.arange(len(block))
+        stored, truth = column_matrix(block, parameters), curve_matrix(block, "log_values", model.n_modes)
+
+        def errors_at(fits: np.ndarray, points: np.ndarray) -> np.ndarray:
+            inputs = parameters_at(stored[fits // n_starts], points).reshape(-1, len(parameters))[:, order]
+            log_pred = model.log_predict(np.pad(inputs, [(0, -len(inputs) % _TILE_ROWS), (0, 0)]))[: len(inputs)]
+            return log_pred.reshape(*points.shape[:2], model.n_modes) - truth[fits // n_starts, None]
+
+        points = np.tile(starts, (len(block), 1))
+        usable = ~np.isnan(errors_at(numbers * n_starts, points[::n_starts, None])).any(axis=(1, 2))
+        rmse = _descend(errors_at, np.flatnonzero(usable.repeat(n_starts)), points)
+        best = numbers * n_starts + rmse.reshape(-1, n_starts).argsort(axis=1, stable=True)[:, 0]
+        fitted = parameters_at(stored, points[best, None])[usable, 0]
+        fitted[:, sought] = fitted[:, sought].clip(lo, hi)
+        return {"fitted": curve_array(fitted, usable), "fit_rmse": rmse[best]}
 
     return map_blocks(rows, fit_block, "fitted array<double>, fit_rmse double")

@@ -100,3 +100,14 @@ def test_merging_shuffles_the_text_once(spark, odd_dir, written_plans):
 def test_a_comparison_reads_and_deduplicates_the_points_once(spark, odd_dir, written_plans):
     plans.compare_solvers(spark, odd_dir)
     assert len(re.findall("FileScan.*computed_at", "\n".join(written_plans))) == 1
+
+
+def test_the_smaller_models_of_a_learning_curve_leave_room_for_the_largest(spark, odd_dir, monkeypatch):
+    runs = []
+
+    def fit(examples, *_, leaves_room=False, **options):
+        runs.append((examples.count(), leaves_room))
+
+    monkeypatch.setattr("spectraloom.plans.training.fit_emulator", fit)
+    plans.emulator_learning_curve(spark, odd_dir)
+    assert sorted(runs) == [(19, True), (38, True), (76, True), (152, False)]

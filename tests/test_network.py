@@ -127,3 +127,17 @@ def test_spectra_are_shuffled_in_the_precision_in_which_they_are_trained_on(exam
     with shards_of(examples) as single, shards_of(examples, dtype=float) as double:
         assert single.checksum == double.checksum
     assert sorted_types == ["array<float>", "array<double>"]
+
+
+def test_a_pass_holds_only_a_block_of_its_shard(spark):
+    rows = spark.range(9_000).select("id", F.array_repeat(F.col("id") / 2, 420).alias("log_values"))
+    with training_set(rows, ["id"], ["id"], F.col("id") < 1_000, Layout(1), dtype=float) as data:
+
+        def ends_of_rows() -> list[np.ndarray]:
+            _, *parts = data.read_shard(f"{data.folder}/0")
+            return [np.hstack(block)[:, [0, -1]] for part in parts for block in part.blocks()]
+
+        ends, n_bytes = peak_bytes(ends_of_rows)
+    assert (data.n_fit, data.n_held_out) == (8_000, 1_000)
+    assert np.vstack(ends).tolist() == [[number, number / 2] for number in [*range(1_000, 9_000), *range(1_000)]]
+    assert n_bytes < 9_000 * 420 * 8 / 3

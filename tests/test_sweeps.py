@@ -207,3 +207,20 @@ def test_a_comparison_reports_what_it_leaves_out(spark, odd_dir, out):
     assert report(out, "comparison") == {"dropped_points": n_dropped, "skipped_configs": 3}
     differences = spark.read.parquet(f"{out}/solver_differences.parquet")
     assert_same_rows(differences, rows_of(overlay.select("config_id", "z", "point_idx", "k", "rel_diff").dropna()))
+
+
+def test_a_sweep_writes_its_results_once_and_no_needless_digits(spark, odd_dir, out, monkeypatch):
+    written, write = [], sweeps.Folder.write
+    monkeypatch.setattr(sweeps.Folder, "write", lambda to, name, rows: written.append(name) or write(to, name, rows))
+    plans.spectra_sweep(spark, odd_dir, out)
+    assert "sweep_results" not in written and not any(Path(out, "sweep_journal").rglob("part-*"))
+    stored = spark.read.parquet(f"{out}/sweep_results.parquet")
+    assert_same_rows(stored.drop("error_text"), sql(odd_dir, "FROM stand_in_spectra"))
+    assert np.mean([*map(len, text_of(Path(out, "shards"), "*/part-*"))]) < 20 * 428
+
+
+@pytest.mark.parametrize("n_copies", [0, 3])
+def test_a_sweep_has_a_result_for_every_copy_of_a_sample(spark, folder_with, out, n_copies):
+    folder = folder_with(design_samples=[(1, *sample(1))] * n_copies)
+    assert plans.spectra_sweep(spark, folder, out, samples_per_commit=1).count() == n_copies
+    assert spark.read.parquet(f"{out}/sweep_results.parquet").count() == n_copies

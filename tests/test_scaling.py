@@ -9,6 +9,7 @@ from pyspark.sql.classic.dataframe import DataFrame
 
 from spectraloom import plans
 from spectraloom.cli import JOBS
+from spectraloom.functions.matrices import map_blocks
 from spectraloom.operators.keyed import skew_safe_join
 from spectraloom.operators.sampling import with_split
 from tests.checking import assert_same_rows, expected_rows, final_plan
@@ -111,3 +112,12 @@ def test_the_smaller_models_of_a_learning_curve_leave_room_for_the_largest(spark
     monkeypatch.setattr("spectraloom.plans.training.fit_emulator", fit)
     plans.emulator_learning_curve(spark, odd_dir)
     assert sorted(runs) == [(19, True), (38, True), (76, True), (152, False)]
+
+
+def test_long_lines_reach_a_worker_in_small_batches(spark):
+    def batch_size(block):
+        return {"n_bytes": [block.get_total_buffer_size()] * len(block)}
+
+    lines = spark.newSession().range(0, 3_000, 1, 1).select(F.lpad("id", 10_000, " ").alias("line_text"))
+    n_lines, n_bytes = map_blocks(lines, batch_size, "n_bytes bigint").agg(F.count("*"), F.max("n_bytes")).first()
+    assert n_lines == 3_000 and n_bytes < 2_000_000

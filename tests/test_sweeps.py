@@ -15,6 +15,7 @@ from pyspark.errors import PySparkException
 from spectraloom import plans
 from spectraloom.layout import KINDS, PARAMETERS
 from spectraloom.plans import sweeps
+from spectraloom.runtime import BATCH_BYTES, BATCH_SETTING
 from spectraloom.solvers.stand_in import StandInSolver, scaled_stand_in
 from tests.checking import assert_same_rows, expected_rows, parameters_of, report, rows_of, sql, text_of, without
 from tests.made_up import AXIS, HI, LO, TABLES, config, sample
@@ -224,3 +225,9 @@ def test_a_sweep_has_a_result_for_every_copy_of_a_sample(spark, folder_with, out
     folder = folder_with(design_samples=[(1, *sample(1))] * n_copies)
     assert plans.spectra_sweep(spark, folder, out, samples_per_commit=1).count() == n_copies
     assert spark.read.parquet(f"{out}/sweep_results.parquet").count() == n_copies
+
+
+def test_a_resumed_sweep_reads_its_shards_in_small_batches(spark, odd_dir):
+    session = spark.newSession()
+    assert_same_rows(plans.resume_spectra_sweep(session, odd_dir), expected_rows(odd_dir, "resume_spectra_sweep"))
+    assert session.conf.get(BATCH_SETTING) == str(BATCH_BYTES)

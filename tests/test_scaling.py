@@ -12,6 +12,7 @@ from spectraloom.cli import JOBS
 from spectraloom.functions.matrices import map_blocks
 from spectraloom.operators.keyed import skew_safe_join
 from spectraloom.operators.sampling import with_split
+from spectraloom.runtime import BATCH_BYTES, BATCH_SETTING
 from tests.checking import assert_same_rows, expected_rows, final_plan
 from tests.made_up import TABLES
 
@@ -121,3 +122,9 @@ def test_long_lines_reach_a_worker_in_small_batches(spark):
     lines = spark.newSession().range(0, 3_000, 1, 1).select(F.lpad("id", 10_000, " ").alias("line_text"))
     n_lines, n_bytes = map_blocks(lines, batch_size, "n_bytes bigint").agg(F.count("*"), F.max("n_bytes")).first()
     assert n_lines == 3_000 and n_bytes < 2_000_000
+
+
+def test_a_joint_split_reads_its_shards_in_small_batches(spark, odd_dir):
+    session = spark.newSession()
+    assert plans.joint_split(session, odd_dir).count()
+    assert session.conf.get(BATCH_SETTING) == str(BATCH_BYTES)

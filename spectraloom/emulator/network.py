@@ -83,17 +83,28 @@ class Emulator:
         """The last hidden layer's output. ``trace`` receives what the gradient needs of each layer."""
         x = ((inputs - self.scalers.input_mean) / self.scalers.input_std).astype(self.theta.dtype)
         for layer in self.layers()[:-1]:
-            s = x @ layer.weights.T + layer.bias
+            s = x @ layer.weights.T
+            s += layer.bias
             with np.errstate(over="ignore"):
-                gate = 1 / (1 + np.exp(-layer.beta * s))
+                gate = -layer.beta * s
+                np.exp(gate, out=gate)
+            gate += 1
+            np.divide(1, gate, out=gate)
+            factor = (1 - layer.gamma) * gate
+            factor += layer.gamma
             if trace is not None:
-                trace.append((x, s, gate))
-            x = (layer.gamma + (1 - layer.gamma) * gate) * s
+                trace.append((x, s, gate, factor))
+            x = np.multiply(factor, s, out=s if trace is None else None)
         return x
 
     def read_out(self, features: np.ndarray) -> np.ndarray:
         last = self.layers()[-1]
-        return (features @ last.weights.T + last.bias) * self.scalers.output_std + self.scalers.output_mean
+        s = features @ last.weights.T
+        s += last.bias
+        log_values = s.astype(np.result_type(s, self.scalers.output_std), copy=False)
+        log_values *= self.scalers.output_std
+        log_values += self.scalers.output_mean
+        return log_values
 
     def log_predict(self, inputs: np.ndarray) -> np.ndarray:
         """One log spectrum per row of inputs, whose columns follow ``input_names``."""
@@ -103,21 +114,27 @@ class Emulator:
         """The summed squared error of the log predictions and its gradient. Both add up over blocks."""
         trace = []
         features = self.features(inputs, trace)
-        errors = self.read_out(features) - targets
-        gradient = np.empty_like(self.theta)
+        errors = self.read_out(features)
+        errors -= targets
+        squared_error, gradient = float(np.vdot(errors, errors)), np.empty_like(self.theta)
         layers, slopes = self.layers(), self.layers(gradient)
 
-        by_sum = (2 * errors * self.scalers.output_std).astype(self.theta.dtype)
+        errors *= 2 * self.scalers.output_std
+        by_sum = errors.astype(self.theta.dtype, copy=False)
         np.matmul(by_sum.T, features, out=slopes[-1].weights)
         slopes[-1].bias[:] = by_sum.sum(axis=0)
         for depth in reversed(range(len(trace))):
-            (x, s, gate), layer, slope = trace[depth], layers[depth], slopes[depth]
+            (x, s, gate, factor), layer, slope = trace.pop(), layers[depth], slopes[depth]
+            # Each result overwrites an array that is no longer needed, and is still in the CPU caches.
             by_output = by_sum @ layers[depth + 1].weights
-            by_gamma = by_output * s * (1 - gate)
-            by_exponent = by_gamma * gate * (1 - layer.gamma)
-            by_sum = by_output * (layer.gamma + (1 - layer.gamma) * gate) + by_exponent * layer.beta
+            by_sum = np.multiply(factor, by_output, out=factor)
+            by_gamma = np.multiply(by_output, s, out=by_output)
+            by_gamma *= 1 - gate
+            slope.gamma[:] = by_gamma.sum(axis=0)
+            by_exponent = np.multiply(by_gamma, gate, out=by_gamma)
+            by_exponent *= 1 - layer.gamma
+            slope.beta[:] = np.multiply(by_exponent, s, out=s).sum(axis=0)
+            by_sum += np.multiply(by_exponent, layer.beta, out=by_exponent)
             np.matmul(by_sum.T, x, out=slope.weights)
             slope.bias[:] = by_sum.sum(axis=0)
-            slope.beta[:] = (by_exponent * s).sum(axis=0)
-            slope.gamma[:] = by_gamma.sum(axis=0)
-        return float(np.vdot(errors, errors)), gradient
+        return squared_error, gradient

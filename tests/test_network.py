@@ -141,3 +141,16 @@ def test_a_pass_holds_only_a_block_of_its_shard(spark):
     assert (data.n_fit, data.n_held_out) == (8_000, 1_000)
     assert np.vstack(ends).tolist() == [[number, number / 2] for number in [*range(1_000, 9_000), *range(1_000)]]
     assert n_bytes < 9_000 * 420 * 8 / 3
+
+
+def test_a_gradient_holds_the_errors_of_its_block_only_once():
+    random = np.random.default_rng(0)
+    scalers = Scalers(np.zeros(2), np.ones(2), random.normal(size=420), random.uniform(1, 2, 420))
+    model = Emulator.untrained("linear", ["x", "y"], scalers, [4, 3], seed=0)
+    inputs, targets = random.normal(size=(512, 2)), random.normal(size=(512, 420))
+    for given in (inputs, targets, model.theta, *scalers):
+        given.flags.writeable = False
+
+    (squared_error, _), peak = peak_bytes(lambda: model.squared_error_gradient(inputs, targets))
+    assert peak < 1.5 * targets.nbytes
+    assert squared_error == pytest.approx(np.sum((scalers.output_mean - targets) ** 2))

@@ -18,7 +18,8 @@ MAX_STEPS = 60
 TOLERANCE = 2e-8
 _NUDGE = 1e-6
 # Matrix products round odd rows differently. Whole tiles keep a fit independent of those that run beside it.
-_TILE_ROWS = 8
+# A tile's height depends on the CPU's vector width, so this is a multiple of 8, 12, 16 and 24.
+_TILE_ROWS = 48
 
 # Takes the numbers of some fits and a stack of points for each. Gives the errors of all modes at every point.
 Errors = Callable[[np.ndarray, np.ndarray], np.ndarray]

@@ -115,6 +115,13 @@ def test_the_smaller_models_of_a_learning_curve_leave_room_for_the_largest(spark
     assert sorted(runs) == [(19, True), (38, True), (76, True), (152, False)]
 
 
+def test_the_main_model_takes_the_slots_that_its_gang_leaves_over(spark, odd_dir, monkeypatch):
+    runs = []
+    monkeypatch.setattr("spectraloom.emulator.training.train", lambda data, *_: runs.append(data.takes_helpers))
+    plans.train_linear_emulator(spark, odd_dir)
+    assert runs == [True]
+
+
 def test_long_lines_reach_a_worker_in_small_batches(spark):
     def batch_size(block):
         return {"n_bytes": [block.get_total_buffer_size()] * len(block)}

resample_solver_curves: thin and gather curves in one shuffle

Symptom: Resampling 21 MB of solver points wrote and read 303 MB of shuffle data.
Evidence: On 3.2 million points, settling versions moved 72 MB, thinning by curve and gap 150 MB, and gathering by curve another 81 MB, although thinning removed only about 3% of the points.
Fix: Shuffle once by curve, then thin and gather there. Each task first drops those of its points that lie between two others of the same gap, so a very long curve still sends few rows. No broadcast is added.
Effect: at 1 GB of input CPU 725 -> 698 s, shuffle 3.62 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 18 -> 23 s, peak JVM execution memory of a task 742 -> 906 MB; at 6 GB of input CPU 3385 -> 2938 s, shuffle 22.57 -> 12.11 GB, spill 3.51 -> 3.51 GB, read 1.36 -> 1.36 GB, longest task 32 -> 32 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 729 -> 645 s, shuffle 3.62 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 742 -> 906 MB.

@@ -8,11 +8,12 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spectraloom.functions.matrices import NewColumns, map_blocks
-from spectraloom.operators.solver_points import CURVE_KEY, gather_curves
+from spectraloom.operators.solver_points import CURVE_KEY, POINT_KEY, gather_curves
 
 PIECES_PER_CELL = 8
 
@@ -81,15 +82,34 @@ def align_series(
     )
 
 
+def _is_enclosed(block: pa.RecordBatch, gaps: np.ndarray) -> np.ndarray:
+    """True for the points that stand between two others of their own curve and gap."""
+    goes_on = gaps[1:] == gaps[:-1]
+    for name in CURVE_KEY:
+        goes_on &= pc.equal(block[name][1:], block[name][:-1]).fill_null(False).to_numpy(zero_copy_only=False)
+    return np.append(False, goes_on) & np.append(goes_on, False)
+
+
 def _nearest_to_axis(points: DataFrame, axis: np.ndarray) -> DataFrame:
-    """Keep a curve's first and last point between two modes; no other point affects a mode."""
-    located = map_blocks(points, lambda block: {"gap": np.searchsorted(axis, block["k"].to_numpy())}, "gap int")
+    """Keep a curve's first and last point between two modes; no other point affects a mode.
+
+    The one shuffle is by curve, so gathering the result takes no other. Tasks thin their own points before it, which
+    keeps a very long curve from crowding the task that it goes to.
+    """
+
+    def locate(block: pa.RecordBatch) -> NewColumns:
+        gaps = np.searchsorted(axis, block["k"].to_numpy())
+        return {"gap": gaps, "enclosed": _is_enclosed(block, gaps)}
+
+    in_order = points.where(F.col("point_idx").isNotNull()).sortWithinPartitions(*POINT_KEY)
+    thinned = map_blocks(in_order, locate, "gap int, enclosed boolean").where(~F.col("enclosed"))
     ends = [
         F.struct(*[pick(name, "point_idx").alias(name) for name in ("point_idx", "k", "pk")])
         for pick in (F.min_by, F.max_by)
     ]
     return (
-        located.groupBy(*CURVE_KEY, "gap")
+        thinned.repartition(*CURVE_KEY)
+        .groupBy(*CURVE_KEY, "gap")
         .agg(F.array_distinct(F.array(*ends)).alias("ends"))
         .select(*CURVE_KEY, F.inline("ends"))
     )

@@ -152,6 +152,24 @@ def test_thinned_curves_resample_like_whole_ones(spark):
     np.testing.assert_allclose(np.array(curve["spectrum"], float), whole, rtol=1e-15)
 
 
+def test_resampling_keeps_curves_apart_whatever_their_keys_and_however_often_points_come(spark):
+    # All points lie around one mode, so neighbouring curves meet within one gap of the axis.
+    keys = [(0, "a", "linear", 0.0), (0, "a", "linear", 1.0), (0, "a", None, None), (0, None, None, 1.0), (None,) * 4]
+    below, above = AXIS[200] * np.linspace(0.99, 0.999, 5), AXIS[200] * np.linspace(1.001, 1.01, 5)
+    grids = [np.append(below, above), above, below, np.append(below, above), AXIS[200:201]]
+    powers = [np.random.default_rng(seed).uniform(1, 2, len(k)) for seed, k in enumerate(grids)]
+    rows = [(*key, i, *point) for key, *curve in zip(keys, grids, powers) for i, point in enumerate(zip(*curve))]
+    rows += rows[::3] + [(*keys[0], None, above[0], 99.0)]
+    fields = "config_id bigint, solver string, flavor string, z double, point_idx int, k double, pk double"
+
+    curves = {tuple(row[:4]): row for row in resample_curves(local_rows(spark, rows[::-1], fields), AXIS).collect()}
+    assert [curves[key].n_covered for key in keys] == [1, 0, 0, 1, 1] and len(curves) == len(keys)
+    for key, k, pk in zip(keys, grids, powers):
+        whole = np.exp(np.interp(np.log(AXIS), np.log(k), np.log(pk), left=np.nan, right=np.nan))
+        np.testing.assert_allclose(np.array(curves[key].spectrum, float), whole, rtol=1e-15)
+    assert resample_curves(local_rows(spark, [], fields), AXIS).isEmpty()
+
+
 def test_nothing_large_leaves_the_executors(spark, session_settings):
     with pytest.raises(ValueError, match="at most 5 rows"):
         collect_bounded(spark.range(6), 5, "ids")

@@ -10,11 +10,12 @@ from pyspark.sql.classic.dataframe import DataFrame
 from spectraloom import plans
 from spectraloom.cli import JOBS
 from spectraloom.functions.matrices import map_blocks
+from spectraloom.operators.interpolation import resample_curves
 from spectraloom.operators.keyed import skew_safe_join
 from spectraloom.operators.sampling import with_split
 from spectraloom.runtime import BATCH_BYTES, BATCH_SETTING
 from tests.checking import assert_same_rows, expected_rows, final_plan
-from tests.made_up import TABLES
+from tests.made_up import AXIS, TABLES
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -74,6 +75,19 @@ def test_far_apart_point_numbers_give_the_same_rows(spark, folder_with, job):
     assert_same_rows(JOBS[job](spark, folder), expected_rows(folder, job))
 
 
+def test_resampling_shuffles_once_and_only_a_few_points_of_a_long_curve(spark, capsys):
+    points = spark.range(0, 200_000, 1, 2).selectExpr(
+        *["0L AS config_id", "'a' AS solver", "'linear' AS flavor", "0D AS z"],
+        *["int(id * 7919 % 200000) AS point_idx", "exp(point_idx / 1e4 - 15) AS k", "k * k AS pk"],
+    )
+    resampled = resample_curves(points, AXIS)
+    assert shuffles(final_plan(resampled)) == 1
+    resampled.explain("formatted")
+    (n_shuffled,) = re.findall(r"ShuffleQueryStage.*rowCount=([^)]+)", capsys.readouterr().out)
+    assert float(n_shuffled) < 3_000
+    assert resampled.first().spectrum == pytest.approx(AXIS**2, rel=1e-12, abs=0)
+
+
 @pytest.fixture
 def written_plans(monkeypatch) -> list[str]:
     """The physical plan of everything that is written or checkpointed."""

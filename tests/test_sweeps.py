@@ -17,7 +17,18 @@ from spectraloom.layout import KINDS, PARAMETERS
 from spectraloom.plans import sweeps
 from spectraloom.runtime import BATCH_BYTES, BATCH_SETTING
 from spectraloom.solvers.stand_in import StandInSolver, scaled_stand_in
-from tests.checking import assert_same_rows, expected_rows, parameters_of, report, rows_of, sql, text_of, without
+from spectraloom.sources.tables import Folder
+from tests.checking import (
+    assert_same_rows,
+    count_jobs,
+    expected_rows,
+    parameters_of,
+    report,
+    rows_of,
+    sql,
+    text_of,
+    without,
+)
 from tests.made_up import AXIS, HI, LO, TABLES, config, sample
 
 STAND_IN = StandInSolver(dict(zip(PARAMETERS, zip(LO, HI))))
@@ -227,6 +238,22 @@ def test_a_sweep_has_a_result_for_every_copy_of_a_sample(spark, folder_with, out
     assert spark.read.parquet(f"{out}/sweep_results.parquet").count() == n_copies
 
 
+def test_a_first_sweep_passes_over_its_journal_once(spark, odd_dir, out):
+    Folder(spark, odd_dir).ranges()
+    _, n_jobs = count_jobs(spark, lambda: plans.spectra_sweep(spark, odd_dir, out))
+    # Two jobs count the design, two spread and solve it, and one writes the shards.
+    assert n_jobs == 5
+
+
+@pytest.mark.parametrize("n_copies", [0, 1, 3])
+def test_shards_and_failures_have_every_copy_of_a_sample(spark, folder_with, out, n_copies):
+    design = [(1, *sample(1)), (2, *sample(2, h=None)), (None, *sample(3))] * n_copies
+    plans.spectra_sweep(spark, folder_with(design_samples=design), out, samples_per_commit=1)
+    assert len(text_of(Path(out, "shards"), "*/part-*")) == 2 * len(KINDS) * n_copies
+    assert [row["sample_id"] for row in sql(out, "FROM sweep_failures")] == [2] * n_copies
+    assert report(out, "sweep") == {"submitted": 3 * n_copies, "finished": 2 * n_copies, "failed": n_copies}
+
+
 def test_a_resumed_sweep_reads_its_shards_in_small_batches(spark, odd_dir):
     session = spark.newSession()
     assert_same_rows(plans.resume_spectra_sweep(session, odd_dir), expected_rows(odd_dir, "resume_spectra_sweep"))

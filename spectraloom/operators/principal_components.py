@@ -5,6 +5,7 @@ Tasks add up the products of their own rows, so what is shuffled and decomposed
 
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -36,6 +37,26 @@ class Basis(NamedTuple):
         return self.means + coefficients @ self.components
 
 
+@dataclass
+class _Moments:
+    """The number and the means of some examples, and the sums of products of their values centred on these means.
+
+    ``sums`` has a column for each mode, and a row for each or for the last one only.
+    """
+
+    n_examples: int = 0
+    means: np.ndarray | float = 0.0
+    sums: np.ndarray | float = 0.0
+
+    def add(self, n_examples: int, means: np.ndarray, sums: np.ndarray) -> None:
+        """Pool with those of further examples, by the update of Chan, Golub and LeVeque, which cancels no digits."""
+        gap, share = means - self.means, n_examples / (self.n_examples + n_examples)
+        self.sums += sums
+        self.sums += np.outer(gap[-len(sums) :], gap * (self.n_examples * share))
+        self.means += gap * share
+        self.n_examples += n_examples
+
+
 def _by_kind(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
     for batch in batches:
         yield from ((kind.as_py(), batch.filter(pc.equal(batch["kind"], kind))) for kind in batch["kind"].unique())
@@ -46,24 +67,43 @@ def _fetch_by_kind(rows: DataFrame, n_modes: int) -> dict[str, pa.Table]:
     return {kind.as_py(): table.filter(pc.equal(table["kind"], kind)) for kind in table["kind"].unique()}
 
 
-def _centred_products(examples: DataFrame, means: Mapping[str, np.ndarray], n_modes: int) -> DataFrame:
-    """Per kind and mode, the sums of its centred value times that of every mode."""
+def _centred_products(examples: DataFrame, n_modes: int) -> DataFrame:
+    """Per kind and mode: ``n_examples``, the ``mean``, and the ``sums`` of centred products with each mode up to it.
+
+    Tasks centre on their own means, so one pass gives all three. The sums with later modes follow by symmetry.
+    """
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = defaultdict(float)
+        totals = defaultdict(_Moments)
         for kind, block in _by_kind(batches):
-            centred = curve_matrix(block, "log_values", n_modes) - means[kind]
-            totals[kind] += centred.T @ centred
+            values = curve_matrix(block, "log_values", n_modes)
+            means = values.mean(axis=0)
+            centred = values - means
+            totals[kind].add(len(block), means, centred.T @ centred)
         for kind, total in totals.items():
-            yield pa.record_batch({"kind": [kind] * n_modes, "mode_idx": range(n_modes), "sums": curve_array(total)})
+            triangle = [row[: mode + 1] for mode, row in enumerate(total.sums)]
+            yield pa.record_batch(
+                {"kind": [kind], "n_examples": [total.n_examples], "means": [total.means], "triangle": [triangle]}
+            )
 
     def add(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(curve_matrix(batch, "sums", n_modes).sum(axis=0) for batch in batches)
-        yield pa.record_batch({"kind": [key[0].as_py()], "mode_idx": [key[1].as_py()], "sums": [total]})
-
-    fields = "kind string, mode_idx bigint, sums array<double>"
-    partial = examples.select("kind", "log_values").mapInArrow(multiply, fields)
-    return partial.groupBy("kind", "mode_idx").applyInArrow(add, fields)
+        kind, mode, total = key[0].as_py(), key[1].as_py(), _Moments()
+        for batch in batches:
+            means, sums = (curve_matrix(batch, name, mode + 1) for name in ("means", "sums"))
+            for of_task in zip(batch["n_examples"].to_pylist(), means, sums[:, np.newaxis]):
+                total.add(*of_task)
+        pooled = {"n_examples": [total.n_examples], "mean": [total.means[mode]], "sums": curve_array(total.sums)}
+        yield pa.record_batch({"kind": [kind], "mode_idx": [mode], **pooled})
+
+    partial = examples.select("kind", "log_values").mapInArrow(
+        multiply, "kind string, n_examples bigint, means array<double>, triangle array<array<double>>"
+    )
+    return (
+        partial.select("kind", "n_examples", "means", by_mode("triangle", "sums"))
+        .withColumn("means", F.slice("means", 1, F.col("mode_idx") + 1))
+        .groupBy("kind", "mode_idx")
+        .applyInArrow(add, "kind string, mode_idx bigint, n_examples bigint, mean double, sums array<double>")
+    )
 
 
 def fit_bases(examples: DataFrame, n_modes: int, max_rmse: float) -> dict[str, Basis]:
@@ -71,21 +111,19 @@ def fit_bases(examples: DataFrame, n_modes: int, max_rmse: float) -> dict[str, B
     if n_modes > MAX_MODES:
         raise ValueError(f"the products of {n_modes} modes are too many to decompose; at most {MAX_MODES} modes fit")
     ship_library(examples.sparkSession)
-    values = examples.select("kind", by_mode("log_values", "value")).groupBy("kind", "mode_idx")
-    averages = _fetch_by_kind(values.agg(F.avg("value").alias("mean"), F.count("*").alias("n_examples")), n_modes)
-    means = {kind: table["mean"].to_numpy() for kind, table in averages.items()}
 
-    def decompose(kind: str, products: pa.Table) -> Basis:
-        covariance = curve_matrix(products, "sums", n_modes) / averages[kind]["n_examples"][0].as_py()
-        variances, vectors = np.linalg.eigh(covariance)
+    def decompose(products: pa.Table) -> Basis:
+        sums, covariance = pc.list_flatten(products["sums"]).to_numpy(), np.zeros((n_modes, n_modes))
+        covariance[np.tri(n_modes, dtype=bool)] = sums / products["n_examples"][0].as_py()
+        variances, vectors = np.linalg.eigh(covariance, UPLO="L")
         # The variances rise, and those left out add up to the squared error of a spectrum.
         n_dropped = np.count_nonzero(np.maximum(variances, 0).cumsum() <= n_modes * max_rmse**2)
         components = vectors.T[n_dropped:][::-1]
         signs = np.sign(np.take_along_axis(components, np.abs(components).argmax(axis=1, keepdims=True), axis=1))
-        return Basis(means[kind], components * signs, variances[n_dropped:][::-1])
+        return Basis(products["mean"].to_numpy(), components * signs, variances[n_dropped:][::-1])
 
-    products = _fetch_by_kind(_centred_products(examples, means, n_modes), n_modes)
-    return {kind: decompose(kind, table) for kind, table in products.items()}
+    products = _fetch_by_kind(_centred_products(examples, n_modes), n_modes)
+    return {kind: decompose(table) for kind, table in products.items()}
 
 
 def _convert(

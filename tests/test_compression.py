@@ -2,9 +2,11 @@ import numpy as np
 import pytest
 
 from spectraloom import plans
-from spectraloom.plans.compression import restore_spectra
+from spectraloom.operators.principal_components import fit_bases
+from spectraloom.plans.compression import load_bases, restore_spectra
+from spectraloom.sources.tables import Folder
 from tests.checking import rms, rows_of, sql
-from tests.made_up import joined, prepared
+from tests.made_up import joined, prepared, sample
 
 LIMIT = np.log10(1.0005)
 
@@ -37,3 +39,48 @@ def test_equal_train_examples_need_no_component_and_a_kind_without_any_gives_no_
     test, train = rows_of(plans.compress_spectra(spark, folder_with(**joined(*sets))).orderBy("split"))
     assert (train["n_components"], train["coefficients"], train["rmse"], train["max_abs_resid"]) == (0, [], 0, 0)
     assert (test["kind"], test["n_components"]) == ("linear", 0) and test["rmse"] > 100 * LIMIT
+
+
+def test_bases_are_fitted_in_one_pass(spark):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(row: tuple) -> tuple:
+        n_read.add(1)
+        return row
+
+    rows = spark.sparkContext.parallelize([("linear", [1.0 * i, 1.0 * i * i]) for i in range(12)], 3).map(counted)
+    bases = fit_bases(spark.createDataFrame(rows, "kind string, log_values array<double>"), 2, LIMIT)
+    assert (len(bases["linear"].components), n_read.value) == (2, 12)
+
+
+@pytest.mark.parametrize("n_tasks", [1, 7])
+def test_unlike_tasks_and_batches_far_from_zero_pool_to_the_same_basis(spark, n_tasks):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    logs = 1e6 + np.random.default_rng(0).normal(size=(40, 5)).cumsum(axis=0)
+    rows = [("linear", row) for row in logs.tolist()] + [("boost", logs[0].tolist())]
+    examples = session.sparkContext.parallelize(rows, n_tasks)
+    bases = fit_bases(session.createDataFrame(examples, "kind string, log_values array<double>"), 5, LIMIT)
+
+    means, components, variances = bases["linear"]
+    np.testing.assert_allclose(means, logs.mean(axis=0), rtol=1e-14)
+    np.testing.assert_allclose(components.T * variances @ components, np.cov(logs.T, bias=True), atol=1e-8)
+    assert bases["boost"].means.tolist() == logs[0].tolist() and not len(bases["boost"].components)
+
+
+def test_repeated_ids_count_each_time_and_null_keys_and_spectra_not_at_all(spark, folder_with, out):
+    tables = joined(prepared("linear", "train", [1, 2, 2, 3]))
+    logs = np.array([row[-1] for row in tables["prepared_spectra"]])
+    keys = [(None, "linear", "train"), (4, None, "train"), (5, "linear", None)]
+    tables["prepared_params"] += [(*key, *sample(4)) for key in [*keys, (6, "linear", "train")]]
+    tables["prepared_spectra"] += [*[(*key, logs[0].tolist()) for key in keys], (6, "linear", "train", None)]
+    rows = rows_of(plans.compress_spectra(spark, folder_with(**tables), out))
+
+    # Two parameter rows and two spectra are four examples, each of which meets four rows of coefficients.
+    assert sorted(row["row_id"] for row in rows) == [1, *[2] * 16, 3]
+    means = load_bases(Folder(spark, out))["linear"].means
+    np.testing.assert_allclose(means, np.average(logs, axis=0, weights=[1, 2, 2, 1]), atol=1e-12)
+
+
+def test_no_train_examples_give_no_basis(spark):
+    assert fit_bases(spark.createDataFrame([], "kind string, log_values array<double>"), 5, LIMIT) == {}
